@@ -1,0 +1,63 @@
+"""Guards and remedies for data whose size or spread isn't known in advance."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from ticketmill.errors import Refused
+
+_BROADCAST_ROWS = 100_000
+_BROADCAST_BYTES = 32 * 2**20
+
+# A key with at least this share of the rows is salted. Milder skew is left to adaptive execution.
+_HOT_SHARE = 0.02
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a frame that is meant to be small. More than `limit` are an error, not a cut."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise Refused(f"Found more than {limit:,} {what}.")
+    return collected
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = _BROADCAST_ROWS) -> DataFrame:
+    """The same rows, marked for broadcast if a look at them proves them small, else left to a shuffle."""
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > _BROADCAST_BYTES:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan over the cluster ahead of costly parsing, if it has fewer files than there are cores.
+
+    A Parquet file with a single row group is read by one task whatever its size. Tables of many files
+    are returned as they are, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if len(scan.inputFiles()) < cores else scan
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that spreads the facts of very frequent keys over many tasks.
+
+    The first key column must be an integer. One pass over it finds the hot values, of which there are at
+    most 50. Their lookup rows are repeated once per salt, and their facts pick a salt by `spread_by`.
+    All other rows join as usual.
+    """
+    spark = facts.sparkSession
+    keys = facts.select(on[0]).dropna().coalesce(spark.sparkContext.defaultParallelism)
+    hot_keys = keys.stat.freqItems([on[0]], _HOT_SHARE).first()[0]
+    if not hot_keys:
+        return facts.join(lookup, list(on), how)
+
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.expr(f"`{on[0]}` IN ({', '.join(map(str, hot_keys))})")
+    fact_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    lookup_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = facts.withColumn("_salt", fact_salt)
+    return salted.join(lookup.withColumn("_salt", lookup_salt), [*on, "_salt"], how).drop("_salt")
