@@ -14,7 +14,7 @@ def fixed(number: ColumnOrName, places: int) -> Column:
     """
     number = as_column(number).cast("double")
     exact = F.bround(number.try_cast("decimal(38, 9)"), places).cast("string")
-    beyond_decimal = F.when(number.isNotNull(), F.lower(number.cast("string")))
+    beyond_decimal = F.replace(F.lower(number.cast("string")), F.lit("infinity"), F.lit("inf"))
     return F.coalesce(exact, beyond_decimal, F.lit("nan"))
 
 

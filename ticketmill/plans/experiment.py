@@ -76,6 +76,7 @@ class Run:
         self.experiments = experiments
         self.options = options
         self.id = uuid.uuid4().hex
+        self._earlier_files = store.latest().files.get(RESULTS.name, [])
         self._result_files: list[str] = []
         self._call_files: list[str] = []
 
@@ -117,15 +118,18 @@ class Run:
         """Log every attempt and store a result for each answered one, in one commit.
 
         Numbering writes the attempts down, and is the only time that they are evaluated. Their calls are
-        thus not made again for the second table, nor when another job gets its commit in first.
+        thus not made again for the second table, nor when another job gets its commit in first. What such
+        a job has answered in the meantime is not stored a second time.
         """
         numbered = number_rows(attempts, "number").withColumn("run_id", F.lit(self.id))
         answers = numbered.where(F.col("outcome") == ANSWERED).withColumn("created_at", F.current_timestamp())
         for tries_left in reversed(range(_COMMIT_TRIES)):
             try:
                 with self.store.transaction() as change:
+                    of_others = change.read_unseen(RESULTS, {*self._earlier_files, *self._result_files})
+                    still_wanted = answers.join(of_others.select(*RUN_KEY).distinct(), list(RUN_KEY), "left_anti")
                     result_id = F.col("number") + highest_id(change.read(RESULTS))
-                    results = change.append(RESULTS, answers.withColumn("id", result_id))
+                    results = change.append(RESULTS, still_wanted.withColumn("id", result_id))
                     calls = change.append(CALL_LOG, numbered)
                 break
             except WriteConflict:

@@ -139,7 +139,7 @@ def unpack_archive(files: DataFrame, folder: Location) -> None:
 
 def archive_id(uri: str) -> Column:
     """The `file_id` of an archived export that was unpacked as `<file_id>.csv`, from the file's URI."""
-    return F.regexp_extract(uri, r"(-?\d+)\.csv$", 1).cast("bigint")
+    return F.regexp_extract(F.url_decode(uri), r"(-?\d+)\.csv$", 1).cast("bigint")
 
 
 def _split_files(spark: SparkSession, uris: list[str]) -> Exports:

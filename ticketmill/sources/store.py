@@ -13,7 +13,7 @@ A job that stops before that last step has changed nothing, and a frame read ear
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -107,6 +107,10 @@ class Transaction:
     def read(self, table: Table) -> DataFrame:
         return self.store.read_files(table, self._files_of(table))
 
+    def read_unseen(self, table: Table, seen_files: Collection[str]) -> DataFrame:
+        """The rows in the table's other files, among which are all that were added since."""
+        return self.store.read_files(table, [file for file in self._files_of(table) if file not in seen_files])
+
     def create(self, table: Table) -> None:
         """Create the table if it is absent."""
         if not self._files_of(table):

@@ -38,9 +38,10 @@ def triage_arrivals(
             stored = change.read(TICKETS).join(ids, "id", "left_semi")
             change.append(TICKETS, arrivals.join(stored, "id", "left_anti"))
 
+        run = Run(store, endpoint, experiments, options)
         answered = store.read(RESULTS).select(*RUN_KEY).distinct()
         their_answers = answered.join(ids, F.col("ticket_id") == F.col("id"), "left_semi")
-        Run(store, endpoint, experiments, options).answer(pending_work(arrivals, their_answers, experiments))
+        run.answer(pending_work(arrivals, their_answers, experiments))
         mark_processed(store, among=ids)
 
     return start(store, "triage", inbox, inbox.watch(store.spark, TICKETS), handle)
