@@ -28,7 +28,8 @@ _CONTENTS = [
     *[answer()] * 6, answer(confidence=0.7), answer(confidence=" .5 "), answer(confidence=True), "{}",
     answer(confidence=""), answer(confidence=" "), answer(confidence="true"), answer(confidence=[1]),
     answer(confidence="NaN"), answer(category=None, draft_response="a\nb 😀"), f"```json\n{answer()}\n```",
-    f"```JSON{answer()}```", f"\u00a0{answer()}\u001c", answer() + " thanks", answer() * 2, f"[{answer()}]", "", None, 5,
+    f"```JSON{answer()}```", f"\u00a0{answer()}\u001c", answer() + " thanks", answer() * 2, f"[{answer()}]",
+    "", None, 5,
 ]
 _BODIES = [
     *map(envelope, _CONTENTS), envelope(answer(), usage=None), envelope(answer(), choices=[]), None, "<html>",

@@ -1,6 +1,7 @@
 """Builders for small tables. All tickets, answers, addresses and keys here are made up for the tests."""
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -95,6 +96,18 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def experiment_of(row: dict) -> tuple:
+    return tuple("unknown" if row[name] is None else row[name] for name in ("provider", "model", "variant"))
+
+
+def latest_labels(folder: str) -> dict[int, dict[tuple, str | None]]:
+    """Per ticket and experiment, the case-folded category of the result with the highest id."""
+    labels = defaultdict(dict)
+    for row in sorted(read_rows(folder, "triage_results"), key=lambda row: row["id"]):
+        labels[row["ticket_id"]][experiment_of(row)] = row["pred_category"] and row["pred_category"].casefold()
+    return labels
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

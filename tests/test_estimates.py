@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tests.rows import dicts, read_rows
+from tests.rows import dicts, experiment_of, latest_labels, read_rows
 from tests.sql_check import assert_same_rows, run_sql
 from ticketmill.evaluation.consensus import CLASSES
 from ticketmill.evaluation.panel import fit_bradley_terry
@@ -21,17 +21,6 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def experiment_of(row: dict) -> tuple:
-    return tuple("unknown" if row[name] is None else row[name] for name in ("provider", "model", "variant"))
-
-
-def latest_labels(folder: str) -> dict[int, dict[tuple, str | None]]:
-    labels = defaultdict(dict)
-    for row in sorted(read_rows(folder, "triage_results"), key=lambda row: row["id"]):
-        labels[row["ticket_id"]][experiment_of(row)] = row["pred_category"] and row["pred_category"].casefold()
-    return labels
-
-
 def test_consensus_equals_iterating_over_every_ticket(spark, folder):
     votes = {
         ticket_id: ballot

@@ -29,10 +29,10 @@ from ticketmill.inference.recorded import RecordedEndpoint
 from ticketmill.plans import experiment
 from ticketmill.plans.experiment import CALL_LOG, REQUEST_LOG, Run, RunOptions, run_experiment
 from ticketmill.queries import experiments, experiments_sql, prompting_sql
-from ticketmill.sources.store import Store
+from ticketmill.sources.store import Store, Transaction
 from ticketmill.sources.tables import BATCH_REQUESTS, MODEL_CALLS, RESULTS, TICKETS
 from ticketmill.streaming.replay import replay_rows
-from ticketmill.streaming.triage import triage_arrivals
+from ticketmill.streaming.triage import REJECTED_TICKETS, triage_arrivals
 
 ZERO_SHOT_ONLY = EXPERIMENTS[:1]
 TWO_LANES = RunOptions(CallPolicy(concurrency=2))
@@ -102,14 +102,14 @@ def test_a_stopped_run_is_resumed_without_repeating_a_call(spark, store, live, s
 def test_answers_survive_a_rival_commit_without_new_calls(spark, store, live, sent, monkeypatch):
     fill(store, TICKETS, [ticket(1), ticket(2)])
     rival_results = [[result(50, 2, draft_response="rival")]]
-    highest_id = experiment.highest_id
+    highest_id = Transaction.highest_id
 
-    def commit_in_between(results):
+    def commit_in_between(change, table):
         if rival_results:
             fill(Store(spark, store.root.path), RESULTS, rival_results.pop())
-        return highest_id(results)
+        return highest_id(change, table)
 
-    monkeypatch.setattr(experiment, "highest_id", commit_in_between)
+    monkeypatch.setattr(Transaction, "highest_id", commit_in_between)
     run_experiment(Run(store, live, ZERO_SHOT_ONLY, TWO_LANES))
     assert prompts_sent(sent) == ["Sort: ticket 1", "Sort: ticket 2"]
     assert tuples(store.read(RESULTS), "ticket_id", "draft_response") == [(1, "Sort: ticket 1"), (2, "rival")]
@@ -171,10 +171,11 @@ def test_requests_are_logged_and_served_only_once(spark, store):
 
 def test_a_live_stream_calls_once_for_a_ticket_that_arrives_again(spark, store, live, sent):
     fill(store, RESULTS, [result(1, 0), result(2, 1, variant="few_shot")])
-    arrivals = frame(spark, TICKETS, [ticket(number % 3) for number in range(30)])
+    arrivals = frame(spark, TICKETS, [ticket(9, text=None), *(ticket(number % 3) for number in range(30))])
     replay_rows(arrivals, lambda inbox: triage_arrivals(store, inbox, live, ZERO_SHOT_ONLY, TWO_LANES), deliveries=2)
     assert prompts_sent(sent) == ["Sort: ticket 1", "Sort: ticket 2"]
     assert tuples(store.read(TICKETS), "id", "status") == [(0, "pending"), (1, "processed"), (2, "pending")]
+    assert tuples(store.read(REJECTED_TICKETS), "id", "reason") == [(9, "null_text")]
 
 
 def test_a_paced_run_takes_its_pauses(spark, tmp_path):

@@ -19,11 +19,11 @@ from ticketmill.vocabulary import TICKET_CONTENT
 
 HEADER = ",".join(HEADERS.values())
 
-field_text = st.text(st.sampled_from('a ,"\r\n\\\t#é😀 ﻿'), max_size=8)
+field_text = st.text(st.sampled_from('a ,"\r\n\\\t#é😀\u2028\ufeff'), max_size=8)
 
 
 def records_by_csv_module(file_id: int, content: str) -> list[dict]:
-    lines = [line for line in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if line]
+    lines = [line for line in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if line]
     if not lines or not set(HEADERS.values()) <= set(lines[0]):
         return []
     places = {field: lines[0].index(name) for field, name in HEADERS.items()}
@@ -44,7 +44,7 @@ def export_text(draw) -> str:
     text = io.StringIO()
     writer = csv.writer(text, quoting=draw(st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])))
     writer.writerows([header, *draw(st.lists(st.lists(field_text, max_size=len(header)), max_size=8))])
-    return draw(st.sampled_from(["", "﻿", "\n"])) + text.getvalue()
+    return draw(st.sampled_from(["", "\ufeff", "\n"])) + text.getvalue()
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -61,7 +61,7 @@ def test_a_very_long_field_and_a_stray_quote_come_through_whole(spark):
 
 
 def test_headers_must_match_exactly(spark):
-    checked = archive(spark, HEADER, '﻿\n"a, b",Ticket Type ,Ticket Channel\r\nx', "").check_headers()
+    checked = archive(spark, HEADER, '\ufeff\n"a, b",Ticket Type ,Ticket Channel\r\nx', "").check_headers()
     assert tuples(checked) == [
         (0, True, "", HEADER.replace(",", ", ")),
         (

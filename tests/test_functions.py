@@ -28,7 +28,7 @@ def evaluate(spark):
 def test_casefold_equals_python_for_every_character(evaluate):
     assigned = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
     texts = ["".join(assigned[start : start + 40]) for start in range(0, len(assigned), 40)]
-    texts += ["ΟΔΟΣ ΟΔΟΣ", "Straße ẞ", "ıIİi", "K", "", "Plain ASCII"]
+    texts += ["ΟΔΟΣ ΟΔΟΣ", "Straße ẞ", "ıIİi", "\u212a", "", "Plain ASCII"]
     assert evaluate(casefold("value"), texts) == [text.casefold() for text in texts]
 
 

@@ -118,7 +118,7 @@ def test_confidence_and_escalation_of_odd_answers(spark):
     invalid = (False, None, None)
     cases = {
         "{}": (True, 0.0, 1),
-        f" ```json\n{answer()}\n````\n": (True, 0.9, 0),
+        f"\u00a0```json\n{answer()}\n````\n": (True, 0.9, 0),
         f"```{answer()}": (True, 0.9, 0),
         **{answer(confidence=value): (True, 0.0, 1) for value in (None, False, "", 0)},
         **{answer(confidence=value): (True, float(value), 0) for value in (0.7, " 0.8\n", True, 85, "1e0")},

@@ -1,9 +1,10 @@
+from collections import defaultdict
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import dicts, frame, result, ticket, tuples
+from tests.rows import dicts, experiment_of, frame, latest_labels, result, ticket, tuples
 from ticketmill.learning import baselines, themes
 from ticketmill.learning.error_risk import predict_error_risk
 from ticketmill.learning.text_model import is_held_out
@@ -38,6 +39,24 @@ def test_the_category_baseline_beats_the_majority_on_held_out_texts(spark, mediu
     ]
 
 
+def test_experiments_are_compared_with_the_baseline_on_the_same_tickets(spark, awkward):
+    held_out = {row["id"]: row for row in dicts(learned.learned_category_baseline(spark, awkward)) if row["held_out"]}
+    hits = defaultdict(list)
+    for ticket_id, labels in latest_labels(awkward).items():
+        if row := held_out.get(ticket_id):
+            truth = row["true_category"].casefold()
+            for experiment, label in labels.items():
+                hits[experiment].append((label == truth, row["pred_category"].casefold() == truth))
+
+    rows = dicts(learned.gain_over_baseline(spark, awkward))
+    assert len(rows) == len(hits) > 0
+    for row in rows:
+        own, baseline = zip(*hits[experiment_of(row)])
+        assert list(row.values())[3:] == pytest.approx(
+            [len(own), mean(own), mean(baseline), 100 * (mean(own) - mean(baseline))]
+        )
+
+
 def test_the_priority_baseline_is_mostly_right_and_fills_gaps(spark, medium):
     rows = dicts(learned.learned_priority_baseline(spark, medium))
     assert mean(row["pred_priority"] == row["label"] for row in rows if row["held_out"] and row["label"]) >= 0.6
@@ -47,14 +66,16 @@ def test_the_priority_baseline_is_mostly_right_and_fills_gaps(spark, medium):
 def test_held_out_labels_and_partitioning_never_move_a_prediction(spark, awkward):
     tickets = Snapshot(spark, awkward).tickets
     plain = baselines.predict_categories(tickets).drop("true_category")
-    assert tuples(baselines.predict_categories(with_spoilt_labels(tickets, "text")).drop("true_category")) == tuples(plain)
+    spoilt = baselines.predict_categories(with_spoilt_labels(tickets, "text")).drop("true_category")
+    assert tuples(spoilt) == tuples(plain)
     per_text = plain.join(tickets.select("id", "text"), "id").drop("id").distinct()
     assert per_text.count() == tickets.select("text").distinct().count()
 
 
 def test_one_label_is_certain_and_none_gives_null(spark):
     tickets = frame(spark, TICKETS, [ticket(number, true_priority=None) for number in range(20)])
-    assert set(tuples(baselines.predict_categories(tickets), "pred_category", "confidence")) == {("Refund request", 1.0)}
+    categories = baselines.predict_categories(tickets)
+    assert set(tuples(categories, "pred_category", "confidence")) == {("Refund request", 1.0)}
     assert set(tuples(baselines.predict_priorities(tickets), "pred_priority")) == {(None,)}
 
 
@@ -84,7 +105,7 @@ def test_themes_recover_planted_topics(spark):
     topics = {
         "Refund request": "repay my money",
         "Billing inquiry": "explain this invoice",
-        "Cancellation request": "end our contract",
+        "Cancellation request": "end our plan",
     }
     texts = [(category, f"Hello, {text} {number}") for category, text in topics.items() for number in range(10)]
     tickets = [ticket(number, true_category=category, text=text) for number, (category, text) in enumerate(texts)]

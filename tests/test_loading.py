@@ -31,7 +31,7 @@ def test_the_product_goes_in_literally_and_once(spark):
     cases = {
         ("My {Product_Purchased} and {product_purchased}", "TV"): "My TV and TV",
         ("{product_purchased} {order_id}", "$5 \\1 kit"): "$5 \\1 kit {order_id}",
-        (" a{product_purchased}b\x1f", " x "): "a x b",
+        ("\u00a0a{product_purchased}b\x1f", " x "): "a x b",
         ("{product_purchased}", None): "",
         ("{product_purchased}!", "{product_purchased}"): "{product_purchased}!",
     }
@@ -63,6 +63,13 @@ def test_a_refused_sample_changes_nothing(spark, store, tmp_path, size, reason):
     assert not (tmp_path / "csv").exists()
 
 
+def test_a_load_without_tickets_does_not_empty_the_store(spark, store):
+    fill(store, TICKETS, [ticket(1)])
+    with pytest.raises(Refused, match="No ticket"):
+        load.load_tickets(store, screened(spark, [{"export_id": 1, "description": " "}]), load.LoadOptions(0))
+    assert store.read(TICKETS).count() == 1
+
+
 @pytest.mark.parametrize(("append", "ids", "results"), [(False, [1, 2], 0), (True, [7, 8, 9], 1)])
 def test_replacing_drops_the_results_and_appending_keeps_them(spark, store, tmp_path, append, ids, results):
     fill(store, TICKETS, [ticket(7)])

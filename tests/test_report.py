@@ -54,7 +54,7 @@ def test_the_report_of_a_collapsed_study(store, tmp_path):
     report = output.read_text()
     expected_in_order = [
         "groq:tiny",
-        "by -2.5 points, for 388 more tokens",
+        "by -2.5 points and its tokens per answer by 388.",
         "Billing inquiry would be right 20.0%",
         PROFILE.name,
         "| groq | tiny | few_shot | 200 | 18.0% | 0.0% | 0.90 | 0.0% | nan | 928 | $46.4000 |",

@@ -39,6 +39,17 @@ def test_a_frame_keeps_its_rows_when_the_table_is_replaced(spark, store):
     assert tuples(Store(spark, store.root.path).read(TICKETS), "id") == [(2,)]
 
 
+def test_adding_no_rows_is_no_change_and_replaced_folders_become_obsolete(spark, store):
+    fill(store, TICKETS, [ticket(1)])
+    fill(store, TICKETS, [])
+    assert (store.latest().version, store.obsolete_folders()) == (1, [])
+    (old_file,) = store.read(TICKETS).inputFiles()
+    with store.transaction() as change:
+        change.replace(TICKETS, frame(spark, TICKETS, [ticket(2)]))
+    (obsolete,) = store.obsolete_folders()
+    assert obsolete in old_file
+
+
 def test_writers_conflict_only_on_the_same_table(spark, store):
     rival = Store(spark, store.root.path)
     with store.transaction() as change:

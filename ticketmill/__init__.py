@@ -1,3 +1 @@
 """Support ticket triage with language models, and prompt evaluation, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -76,8 +76,6 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     options = load.LoadOptions(args.sample_size, args.seed, args.append, args.sample_csv)
     screened = load.screen_files(Exports.from_path(spark, args.csv))
     _show("Refused exports", screened.refused)
-    if screened.kept.isEmpty():
-        raise Refused(f"No ticket in {args.csv} can be loaded; the store is unchanged.")
     _show("Loaded tickets", load.load_tickets(Store(spark, args.store), screened, options).class_counts)
 
 
@@ -174,6 +172,8 @@ def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
         case "compact":
             upkeep.compact(store, tables.TICKETS)
             upkeep.compact(store, tables.RESULTS)
+        case "list-obsolete":
+            print(*store.obsolete_folders(), sep="\n")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -274,7 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=[*_STANDING_JOBS, "metrics"])
 
     option = command("upkeep", _upkeep, _threshold_option)
-    option("task", choices=["status", "threshold", "latest", "spend", "coverage", "compact"])
+    option("task", choices=["status", "threshold", "latest", "spend", "coverage", "compact", "list-obsolete"])
 
     option = command("query", _query)
     option("name", help="a function of ticketmill.queries, such as confusion_matrix")

@@ -97,7 +97,7 @@ def headline_findings(tally: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("token_delta"),
     )
     comparison_sentence = F.format_string(
-        "Giving %s worked examples moved its category accuracy by %s points, for %s more tokens per answer.",
+        "Giving %s worked examples moved its category accuracy by %s points and its tokens per answer by %s.",
         "subject",
         fixed("points", 1),
         fixed("token_delta", 0),

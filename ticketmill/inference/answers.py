@@ -74,8 +74,8 @@ def read_exchanges(exchanges: DataFrame, policy: CallPolicy, threshold: float =
     `outcome` is 'answered' or the reason for the failure. A failure keeps the last reply's `body`, since
     that may have been paid for and shows what went wrong.
     """
-    last_body = F.get("replies", F.col("attempts") - 1)["body"]
-    settled = settle_calls(exchanges, policy).withColumn("body", last_body)
+    settled = settle_calls(exchanges, policy).withColumn("last_body", F.get("replies", F.col("attempts") - 1)["body"])
+    accepted = settled.withColumn("body", F.when(F.col("outcome") == OK, F.col("last_body")))
     outcome = (
         F.when(F.col("withheld").isNotNull(), F.col("withheld"))
         .when(F.col("outcome") != OK, F.col("outcome"))
@@ -84,10 +84,10 @@ def read_exchanges(exchanges: DataFrame, policy: CallPolicy, threshold: float =
         .otherwise(ANSWERED)
     )
     return (
-        parse_contents(unpack_bodies(settled), threshold)
+        parse_contents(unpack_bodies(accepted), threshold)
         .withColumn("outcome", outcome)
-        .withColumn("body", F.when(F.col("outcome") != ANSWERED, F.col("body")))
-        .drop("replies", "withheld", "readable", "content", "valid")
+        .withColumn("body", F.when(F.col("outcome") != ANSWERED, F.col("last_body")))
+        .drop("replies", "last_body", "withheld", "readable", "content", "valid")
     )
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import commonest
-from ticketmill.functions.text import casefold
+from ticketmill.evaluation.scoring import latest_scored
+from ticketmill.functions.columns import commonest, share
+from ticketmill.functions.text import casefold, same_label
 from ticketmill.learning.text_model import classify, is_held_out, with_terms
-from ticketmill.vocabulary import DEFAULT_SEED, PRIORITIES
+from ticketmill.vocabulary import DEFAULT_SEED, EXPERIMENT, PRIORITIES
 
 
 def predict_categories(tickets: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -49,6 +50,22 @@ def held_out_accuracy(predictions: DataFrame, label: str, predicted: str) -> Dat
     )
 
 
+def compare_with_experiments(predictions: DataFrame, results: DataFrame) -> DataFrame:
+    """Each experiment's accuracy beside that of `predict_categories`, on the held-out tickets it answered."""
+    baseline_correct = same_label("pred_category", "true_category").alias("baseline_correct")
+    held_out = predictions.where("held_out").select("id", "true_category", baseline_correct)
+    return (
+        latest_scored(results, held_out)
+        .groupBy(*EXPERIMENT)
+        .agg(
+            F.count("*").alias("tickets"),
+            share("correct").alias("accuracy"),
+            share("baseline_correct").alias("baseline_accuracy"),
+            (100 * (share("correct") - share("baseline_correct"))).alias("gain_points"),
+        )
+    )
+
+
 def _predict(tickets: DataFrame, label: str, seed: int) -> DataFrame:
     split = tickets.withColumn("held_out", is_held_out("text", seed))
     return classify(with_terms(split), F.when(~F.col("held_out"), F.col(label)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,6 @@ def forecast_pending_cost(
         (F.avg(F.when(trains, F.col("used.completion_tokens"))) * F.count_if(pending)).alias("completion_tokens"),
     )
 
-    configured = fan_out(tickets.sparkSession.range(1, numPartitions=1), experiments).select(*EXPERIMENT)
+    configured = tickets.sparkSession.createDataFrame(pa.Table.from_pylist([each.key for each in experiments]))
     complete = configured.join(forecasts, list(EXPERIMENT), "left").fillna(0, subset=["trained_on", "pending"])
     return complete.withColumn("cost_usd", F.when(F.col("trained_on") > 0, profile.cost()))

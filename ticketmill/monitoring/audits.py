@@ -8,6 +8,7 @@ from ticketmill.functions.columns import commonest, is_true, lookup
 from ticketmill.functions.hashing import digest
 from ticketmill.functions.text import casefold, is_empty, strip
 from ticketmill.operators.sizing import broadcast_if_small
+from ticketmill.sources.scratch import materialize
 from ticketmill.vocabulary import CATEGORIES, EXPERIMENT, PRIORITIES, RUN_KEY, SENTIMENTS
 
 _ALLOWED = {"category": CATEGORIES, "priority": PRIORITIES, "sentiment": SENTIMENTS}
@@ -85,8 +86,8 @@ def frequent_drafts(results: DataFrame, min_percent: int = 1) -> DataFrame:
     """
     drafts = name_unknown_models(results).where(F.col("draft_response") != "")
     hashed = drafts.withColumn("hash", F.xxhash64("draft_response"))
-    counts = hashed.groupBy(*EXPERIMENT, "hash").agg(F.count("*").alias("est_results"))
-    totals = counts.groupBy(*EXPERIMENT).agg(F.sum("est_results").alias("drafts"))
+    counts = materialize(hashed.groupBy(*EXPERIMENT, "hash").agg(F.count("*").alias("est_results")), "hashes")
+    totals = broadcast_if_small(counts.groupBy(*EXPERIMENT).agg(F.sum("est_results").alias("drafts")))
     is_frequent = 100 * F.col("est_results") >= min_percent * F.col("drafts")
     candidates = counts.join(totals, list(EXPERIMENT)).where(is_frequent).drop("est_results")
     return (

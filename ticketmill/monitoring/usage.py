@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.evaluation.scoring import name_unknown_models
+from ticketmill.evaluation.scoring import name_unknown_models, total_tokens
 from ticketmill.functions.dates import MINUTE, floor_time, utc_date, utc_monday
-from ticketmill.inference.policy import TOO_MANY_REQUESTS
+from ticketmill.inference.answers import read_exchanges
+from ticketmill.inference.policy import TOO_MANY_REQUESTS, CallPolicy
 from ticketmill.operators.numbering import running_total
 from ticketmill.operators.sizing import broadcast_if_small
 from ticketmill.sources.tables import MODEL_COLUMNS, Table
@@ -125,5 +126,16 @@ def peak_call_rate(calls: DataFrame) -> DataFrame:
     )
 
 
+def call_outcomes(calls: DataFrame, policy: CallPolicy) -> DataFrame:
+    """Per experiment and outcome: the distinct calls, their share, and the tokens and time that they took."""
+    exchanges = calls.dropDuplicates(["call_id"]).withColumn("withheld", F.lit(None).cast("string"))
+    counts = (
+        read_exchanges(exchanges, policy)
+        .groupBy(*EXPERIMENT, "outcome")
+        .agg(F.count("*").alias("calls"), F.sum(total_tokens()).alias("tokens"), F.sum("latency_ms").alias("time_ms"))
+    )
+    return counts.withColumn("share", F.col("calls") / F.sum("calls").over(Window.partitionBy(*EXPERIMENT)))
+
+
 def _timed(results: DataFrame) -> DataFrame:
     return name_unknown_models(results.where(F.col("created_at").isNotNull()))

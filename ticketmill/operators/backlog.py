@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import constant, is_true, or_zero
+from ticketmill.functions.columns import constant, is_true
 from ticketmill.operators.numbering import first_rows, number_rows
 from ticketmill.settings import Experiment, in_experiments
-from ticketmill.vocabulary import EXPERIMENT, PROCESSED, VARIANTS
+from ticketmill.vocabulary import EXPERIMENT, VARIANTS
 
 
 def summarize_per_ticket(
@@ -89,10 +89,3 @@ def variants_answered(results: DataFrame) -> DataFrame:
 def completed_tickets(results: DataFrame) -> DataFrame:
     """The `id` of every ticket that is answered under both variants."""
     return variants_answered(results).where(F.col("variants") == len(VARIANTS)).select("id")
-
-
-def with_current_status(tickets: DataFrame, variants: DataFrame) -> DataFrame:
-    """The tickets with their `variants_answered`. Completed ones are processed; none reverts."""
-    counted = tickets.join(variants, "id", "left").withColumn("variants", or_zero("variants"))
-    status = F.when(F.col("variants") == len(VARIANTS), PROCESSED).otherwise(F.col("status"))
-    return counted.withColumns({"changed": ~status.eqNullSafe(F.col("status")), "status": status})

@@ -47,4 +47,5 @@ def judge_insertions(messages: DataFrame, tickets: DataFrame) -> DataFrame:
 
     ids = grants.unionByName(numbered).withColumnRenamed("id", "stored_id")
     outcome = F.coalesce("fault", F.when(F.col("stored_id").isNull(), "id_taken").otherwise(INSERTED))
-    return checked.distinct().join(ids, "message_id", "left").withColumn("outcome", outcome).drop("fault")
+    distinct = checked.dropDuplicates(["message_id"])
+    return distinct.join(ids, "message_id", "left").withColumn("outcome", outcome).drop("fault")

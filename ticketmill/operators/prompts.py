@@ -1,55 +1,72 @@
 """Prompts and chat requests."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import lookup
+from ticketmill.functions.columns import constant, lookup
 from ticketmill.operators.sizing import collect_at_most
 from ticketmill.settings import Experiment
-from ticketmill.vocabulary import ESCALATION_THRESHOLD
+from ticketmill.vocabulary import ESCALATION_THRESHOLD, EXPERIMENT
 
 TEXT_SLOT = "{{ticket_text}}"
 TEMPERATURE = 0.1
 
+_REQUEST_FORM_TYPE = "struct<url: string, key_env: string, fixed_chars: bigint, pieces: array<string>>"
+
 # Every prompt repeats all examples, so more than this would fit no model's context.
 _MAX_EXAMPLES = 10_000
 
 
-def fill_template(template: Column) -> Column:
-    """The template with the row's `text` in every slot, literally and in one pass."""
-    return F.replace(template, F.lit(TEXT_SLOT), F.col("text"))
+def fill_slots(pieces: Column, text: Column) -> Column:
+    """Put the text, as it is, between the pieces of a template that was cut at its slots."""
+    return F.call_function("concat_ws", text, pieces)
 
 
 def render_prompts(tickets: DataFrame, templates: Mapping[str, str]) -> DataFrame:
     """The prompt for every ticket under every variant."""
-    variant = F.explode(F.lit(list(templates))).alias("variant")
-    pairs = tickets.select(F.col("id").alias("ticket_id"), "text", variant)
-    return pairs.select("ticket_id", "variant", fill_template(lookup(templates, "variant")).alias("prompt"))
+    cut = [{"variant": variant, "pieces": template.split(TEXT_SLOT)} for variant, template in templates.items()]
+    variants = F.inline(constant(cut, "array<struct<variant: string, pieces: array<string>>>"))
+    return tickets.select("id", "text", variants).select(
+        F.col("id").alias("ticket_id"), "variant", fill_slots(F.col("pieces"), F.col("text")).alias("prompt")
+    )
 
 
 def chat_requests(work: DataFrame, experiments: Sequence[Experiment]) -> DataFrame:
     """The work with its `text` turned into a request: `url`, `key_env`, `prompt_chars` and the JSON `body`.
 
-    Only the name of the key's variable travels with a request. The key stays on the executors.
+    Most of a body is the same for every ticket, so that part is encoded once and only the text per row.
+    A request carries the name of the key's variable; the key itself stays on the executors.
     """
-    providers = {experiment.provider for experiment in experiments}
-    templates = {experiment.variant: experiment.template for experiment in experiments}
-    body = F.struct(
-        "model",
-        F.array(F.struct(F.lit("user").alias("role"), F.col("prompt").alias("content"))).alias("messages"),
-        F.lit(TEMPERATURE).alias("temperature"),
-        F.struct(F.lit("json_object").alias("type")).alias("response_format"),
-    )
+    forms = {":".join(experiment.key.values()): _request_form(experiment) for experiment in experiments}
+    form = lookup(forms, F.concat_ws(":", *EXPERIMENT), _REQUEST_FORM_TYPE)
+    in_array = F.to_json(F.array("text"))
+    escaped_text = F.col("_json").substr(F.lit(3), F.length("_json") - 4)
     request = {
-        "url": lookup({provider.name: provider.url for provider in providers}, "provider"),
-        "key_env": lookup({provider.name: provider.key_env for provider in providers}, "provider"),
-        "prompt_chars": F.length("prompt").cast("bigint"),
-        "body": F.to_json(body),
+        "url": F.col("_form.url"),
+        "key_env": F.col("_form.key_env"),
+        "prompt_chars": F.col("_form.fixed_chars") + (F.size("_form.pieces") - 1) * F.length("text").cast("bigint"),
+        "body": fill_slots(F.col("_form.pieces"), escaped_text),
+    }
+    return work.withColumns({"_form": form, "_json": in_array}).withColumns(request).drop("text", "_form", "_json")
+
+
+def _request_form(experiment: Experiment) -> dict:
+    # The members of a chat completion request that asks for one JSON object.
+    body = {
+        "model": experiment.provider.model,
+        "messages": [{"role": "user", "content": experiment.template}],
+        "temperature": TEMPERATURE,
+        "response_format": {"type": "json_object"},
+    }
+    return {
+        "url": experiment.provider.url,
+        "key_env": experiment.provider.key_env,
+        "fixed_chars": len(experiment.template.replace(TEXT_SLOT, "")),
+        "pieces": json.dumps(body, ensure_ascii=False).split(TEXT_SLOT),
     }
-    prompted = work.withColumn("prompt", fill_template(lookup(templates, "variant")))
-    return prompted.withColumns(request).drop("text", "prompt")
 
 
 def best_examples(tickets: DataFrame, results: DataFrame, min_confidence: float = ESCALATION_THRESHOLD) -> DataFrame:
@@ -68,8 +85,10 @@ def few_shot_prompts(tickets: DataFrame, examples: DataFrame, template: str) ->
     """Prompts that open with the labelled `examples`, for every ticket that isn't one of them."""
     shown = sorted(collect_at_most(examples.select("true_category", "text"), _MAX_EXAMPLES, "examples"))
     opening = "".join(f"Message: {text}\nCategory: {category}\n\n" for category, text in shown)
+    first_piece, *other_pieces = template.split(TEXT_SLOT)
+    pieces = constant([opening + first_piece, *other_pieces], "array<string>")
     return tickets.where(~F.col("text").isin([example.text for example in shown])).select(
         F.col("id").alias("ticket_id"),
         F.lit(len(shown)).alias("examples"),
-        F.concat(F.lit(opening), fill_template(F.lit(template))).alias("prompt"),
+        fill_slots(pieces, F.col("text")).alias("prompt"),
     )

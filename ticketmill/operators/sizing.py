@@ -40,6 +40,22 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if len(scan.inputFiles()) < cores else scan
 
 
+class KeySet:
+    """The values in one column of a small batch, for finding their rows in large stored tables.
+
+    Their range is handed to the Parquet scan, which skips all data outside it. Since new rows tend to have
+    new ids, a batch usually reads just the recent end of a table.
+    """
+
+    def __init__(self, batch: DataFrame, column: str):
+        self._values = batch.select(F.col(column).alias("_key")).distinct()
+        self._range = tuple(batch.agg(F.min(column), F.max(column)).first())
+
+    def find(self, stored: DataFrame, column: str) -> DataFrame:
+        in_range = stored.where(F.col(column).between(*self._range))
+        return in_range.join(self._values, F.col(column) == F.col("_key"), "left_semi")
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from ticketmill.inference.endpoint import Endpoint
 from ticketmill.inference.policy import CallPolicy
 from ticketmill.inference.recorded import RecordedEndpoint
 from ticketmill.operators import backlog, batch_requests
-from ticketmill.operators.numbering import highest_id, number_rows
+from ticketmill.operators.numbering import number_rows
 from ticketmill.operators.prompts import chat_requests
 from ticketmill.operators.sizing import salted_join
 from ticketmill.plans.upkeep import mark_processed
@@ -45,7 +46,7 @@ CALL_LOG = Table(
 
 REQUEST_LOG = Table("request_log", {**BATCH_REQUESTS.columns, "rejection": "string"}, key=("request_id",))
 
-_COMMIT_TRIES = 5
+_COMMIT_RETRIES = 4
 
 
 @dataclass(frozen=True)
@@ -122,19 +123,21 @@ class Run:
         a job has answered in the meantime is not stored a second time.
         """
         numbered = number_rows(attempts, "number").withColumn("run_id", F.lit(self.id))
-        answers = numbered.where(F.col("outcome") == ANSWERED).withColumn("created_at", F.current_timestamp())
-        for tries_left in reversed(range(_COMMIT_TRIES)):
-            try:
-                with self.store.transaction() as change:
-                    of_others = change.read_unseen(RESULTS, {*self._earlier_files, *self._result_files})
-                    still_wanted = answers.join(of_others.select(*RUN_KEY).distinct(), list(RUN_KEY), "left_anti")
-                    result_id = F.col("number") + highest_id(change.read(RESULTS))
-                    results = change.append(RESULTS, still_wanted.withColumn("id", result_id))
-                    calls = change.append(CALL_LOG, numbered)
-                break
-            except WriteConflict:
-                if not tries_left:
-                    raise
+        for _ in range(_COMMIT_RETRIES):
+            with suppress(WriteConflict):
+                return self._commit(numbered)
+        return self._commit(numbered)
+
+    def _commit(self, numbered: DataFrame) -> None:
+        with self.store.transaction() as change:
+            of_others = change.read_unseen(RESULTS, {*self._earlier_files, *self._result_files})
+            answers = (
+                numbered.where(F.col("outcome") == ANSWERED)
+                .join(of_others.select(*RUN_KEY).distinct(), list(RUN_KEY), "left_anti")
+                .withColumns({"id": F.col("number") + change.highest_id(RESULTS), "created_at": F.current_timestamp()})
+            )
+            results = change.append(RESULTS, answers)
+            calls = change.append(CALL_LOG, numbered)
         self._result_files += results.inputFiles()
         self._call_files += calls.inputFiles()
 
@@ -161,12 +164,18 @@ def drain_backlog(run: Run) -> None:
     if isinstance(run.endpoint, RecordedEndpoint):
         _drain_recorded(run, run.endpoint)
     else:
-        answered = -1
-        while answered < (answered := run.results.count()):
-            run.answer(run.pending())
+        _drain_live(run)
     mark_processed(run.store)
 
 
+def _drain_live(run: Run) -> None:
+    while True:
+        stored_before = run.results.count()
+        run.answer(run.pending())
+        if run.results.count() == stored_before:
+            return
+
+
 def _drain_recorded(run: Run, endpoint: RecordedEndpoint) -> None:
     """All passes at once: an item uses its recorded calls in order, up to the first that answers it."""
     exchanges = endpoint.every_call(run.requests_for(run.pending()), run.experiments, run.options.policy)

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.errors import Refused
 from ticketmill.operators import cleaning, feed, sampling
-from ticketmill.operators.numbering import highest_id, number_rows
+from ticketmill.operators.numbering import number_rows
 from ticketmill.sources.exports import Exports
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.store import Store, Transaction
@@ -78,7 +79,7 @@ def load_tickets(store: Store, screened: Screened, options: LoadOptions) -> Load
     """Store the distinct kept records, or an exact stratified sample of them, as pending tickets.
 
     Ids are given in random order, so that any run of consecutive ids mixes the categories. If the sample
-    can't be drawn, `Refused` is raised and the store is as it was.
+    can't be drawn, or nothing would replace the stored tickets, `Refused` is raised and the store is as it was.
     """
     tickets = screened.kept.select(*TICKET_CONTENT).distinct()
     if options.sample_size > 0:
@@ -88,6 +89,8 @@ def load_tickets(store: Store, screened: Screened, options: LoadOptions) -> Load
         first_id = _make_room(change, options.append)
         numbered = sampling.shuffled_numbers(tickets, "id", seed=options.seed, start=first_id)
         loaded = append_pending(change, numbered)
+        if not options.append and loaded.isEmpty():
+            raise Refused("No ticket can be loaded, so the stored ones were kept.")
         refused = change.append(REFUSED_EXPORTS, screened.refused)
     if options.csv_folder is not None:
         log.info("Wrote the loaded tickets to %s", write_ticket_csv(loaded, options.csv_folder))
@@ -129,6 +132,6 @@ def append_pending(change: Transaction, numbered: DataFrame) -> DataFrame:
 def _make_room(change: Transaction, append: bool) -> int:
     """The first id for new tickets. A replacing load reuses ids, so everything that names one must go."""
     if append:
-        return highest_id(change.read(TICKETS)) + 1
+        return change.highest_id(TICKETS) + 1
     change.clear_all()
     return 1

@@ -9,6 +9,7 @@ from ticketmill.functions.dates import utc_date
 from ticketmill.inference.answers import escalation_flag
 from ticketmill.monitoring import usage
 from ticketmill.operators.backlog import completed_tickets
+from ticketmill.operators.sizing import KeySet
 from ticketmill.plans.setup import in_current_schema
 from ticketmill.settings import CostProfile
 from ticketmill.sources.scratch import materialize
@@ -37,16 +38,16 @@ DAILY_SPEND = Table(
 )
 
 
-def mark_processed(store: Store, among: DataFrame | None = None) -> DataFrame:
+def mark_processed(store: Store, among: KeySet | None = None) -> DataFrame:
     """Mark the tickets that are answered under both variants, and return the `id` of those that changed.
 
     Passing the tickets that a job has touched as `among` spares looking at all others.
     """
     with store.transaction() as change:
         completed = completed_tickets(change.read(RESULTS))
-        if among is not None:
-            completed = completed.join(among, "id", "left_semi")
         unmarked = change.read(TICKETS).where(~F.col("status").eqNullSafe(PROCESSED))
+        if among is not None:
+            completed, unmarked = among.find(completed, "id"), among.find(unmarked, "id")
         due = materialize(unmarked.select("id").join(completed, "id", "left_semi"), "completed")
 
         def mark(tickets: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def mark_processed(store: Store, among: DataFrame | None = None) -> DataFrame:
             return marked.withColumn("status", F.coalesce("new_status", "status"))
 
         if not due.isEmpty():
-            change.update(TICKETS, find=lambda tickets: tickets.join(due, "id", "left_semi"), edit=mark)
+            change.update(TICKETS, find=lambda tickets: KeySet(due, "id").find(tickets, "id"), edit=mark)
     return due
 
 
@@ -130,7 +131,7 @@ def _take_in_new_results(
     """
     mark = f"{table.name}/last_result_id"
     with store.transaction() as change:
-        taken = change.base.marks.get(mark)
+        taken = change.mark(mark)
         new = results if taken is None else results.where(F.col("id") > taken)
         highest = new.agg(F.max("id")).first()[0]
         if highest is not None:

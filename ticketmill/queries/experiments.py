@@ -132,7 +132,10 @@ def experiment_to_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trial_run(
-    snapshot: Snapshot, provider: str | None = None, endpoint: Endpoint | None = None, options: RunOptions = RunOptions()
+    snapshot: Snapshot,
+    provider: str | None = None,
+    endpoint: Endpoint | None = None,
+    options: RunOptions = RunOptions(),
 ) -> Run:
     store = snapshot.trial_store(TICKETS, RESULTS)
     return Run(store, endpoint or RecordedEndpoint(snapshot.calls), snapshot.settings.experiments(provider), options)

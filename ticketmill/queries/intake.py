@@ -88,22 +88,13 @@ def write_tickets_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_ticket_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets after loading a stratified sample of 200 from the exports; none if that is refused."""
-    snapshot = Snapshot(spark, folder)
-    store = snapshot.trial_store()
-    options = load.LoadOptions(csv_folder=(store.root / "sample").path)
-    try:
-        load.load_tickets(store, load.screen_files(_exports(snapshot)), options)
-    except Refused as refusal:
-        log.warning("The load was refused: %s", refusal)
-    return store.read(TICKETS)
+    options = load.LoadOptions(csv_folder=scratch.new_folder(spark, "sample-csv").path)
+    return _load_exports(Snapshot(spark, folder), options)
 
 
 def load_all_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets after replacing them with every distinct clean record of the exports."""
-    snapshot = Snapshot(spark, folder)
-    store = snapshot.trial_store()
-    load.load_tickets(store, load.screen_files(_exports(snapshot)), load.LoadOptions(sample_size=0))
-    return store.read(TICKETS)
+    return _load_exports(Snapshot(spark, folder), load.LoadOptions(sample_size=0))
 
 
 def append_tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,5 +120,14 @@ def insert_feed_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return load.insert_messages(snapshot.trial_store(TICKETS), snapshot.read(TICKET_FEED))
 
 
+def _load_exports(snapshot: Snapshot, options: load.LoadOptions) -> DataFrame:
+    store = snapshot.trial_store()
+    try:
+        load.load_tickets(store, load.screen_files(_exports(snapshot)), options)
+    except Refused as refusal:
+        log.warning("The load was refused: %s", refusal)
+    return store.read(TICKETS)
+
+
 def _exports(snapshot: Snapshot) -> Exports:
     return Exports.from_contents(use_all_cores(snapshot.read(EXPORT_FILES), "file_id"))

@@ -21,6 +21,13 @@ def learned_category_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return predictions
 
 
+def gain_over_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each experiment beats that classifier, on tickets that the classifier never saw."""
+    snapshot = Snapshot(spark, folder)
+    predictions = baselines.predict_categories(use_all_cores(snapshot.tickets, "id"))
+    return baselines.compare_with_experiments(predictions, snapshot.results)
+
+
 def learned_priority_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """A text classifier's priority for every ticket, also where the human label is missing."""
     return baselines.predict_priorities(use_all_cores(Snapshot(spark, folder).tickets, "id"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketmill.inference.policy import CallPolicy
 from ticketmill.monitoring import audits, desk, usage
 from ticketmill.plans.upkeep import refresh_weekly_coverage
 from ticketmill.sources.snapshot import Snapshot
@@ -54,6 +55,11 @@ def peak_call_rate(spark: SparkSession, folder: str) -> DataFrame:
     return usage.peak_call_rate(Snapshot(spark, folder).calls)
 
 
+def call_outcome_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each experiment's recorded calls fail, and the tokens and time spent on each kind of failure."""
+    return usage.call_outcomes(Snapshot(spark, folder).calls, CallPolicy())
+
+
 def approx_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and tail latency of each experiment, which a mean hides."""
     return usage.latency_percentiles(Snapshot(spark, folder).results)

@@ -1,6 +1,6 @@
 """DuckDB definitions of the oversight queries."""
 
-from ticketmill.queries.common_sql import ANSWERS, TOKENS, folded, stripped, utc_date
+from ticketmill.queries.common_sql import ANSWERS, CALLS, TOKENS, folded, stripped, utc_date
 from ticketmill.vocabulary import CATEGORIES, PRIORITIES, SENTIMENTS
 
 VOCABULARY_VIOLATIONS = f"""
@@ -92,3 +92,15 @@ SELECT provider, model, {utc_date("started_at")} AS call_date, count(*) AS calls
     count(*) FILTER (list_contains(list_transform(replies, lambda r: r.status), 429)) AS throttled_calls,
     max(busy) AS peak_load, first(started_at ORDER BY busy DESC, started_at) AS peak_at
 FROM loads GROUP BY 1, 2, 3"""
+
+CALL_OUTCOME_MIX = f"""
+WITH {CALLS}, last_replies AS (
+    SELECT call_id, attempt AS attempts, readable, valid, u.prompt_tokens, u.completion_tokens
+    FROM unpacked u JOIN parsed USING (call_id, attempt)
+)
+SELECT provider, model, variant,
+    CASE WHEN o.outcome <> 'ok' THEN o.outcome WHEN NOT readable THEN 'unreadable_response'
+        WHEN NOT valid THEN 'invalid_answer' ELSE 'answered' END AS outcome,
+    count(*) AS calls, sum({TOKENS})::BIGINT AS tokens, sum(latency_ms)::BIGINT AS time_ms,
+    count(*) / sum(count(*)) OVER (PARTITION BY provider, model, variant) AS share
+FROM calls JOIN outcomes o USING (call_id) LEFT JOIN last_replies USING (call_id, attempts) GROUP BY 1, 2, 3, 4"""

@@ -6,7 +6,6 @@ from ticketmill.inference import answers
 from ticketmill.inference.policy import CallPolicy, settle_calls
 from ticketmill.operators import backlog, prompts
 from ticketmill.operators.batch_requests import DEFAULT_TICKET_LIMIT
-from ticketmill.operators.sizing import use_all_cores
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.vocabulary import ZERO_SHOT
 
@@ -60,7 +59,7 @@ def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpack_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The answer text and token usage in every recorded response that isn't an error."""
-    replies = answers.accepted_replies(use_all_cores(Snapshot(spark, folder).calls, "call_id")).distinct()
+    replies = answers.accepted_replies(Snapshot(spark, folder).calls).distinct()
     return answers.unpack_bodies(replies).select("call_id", "attempt", "readable", "content", *answers.TOKEN_COLUMNS)
 
 

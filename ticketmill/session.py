@@ -1,7 +1,8 @@
 """Starting Spark. The library also works in any session that its caller brings."""
 
 import io
-from pathlib import Path
+import threading
+from importlib import resources
 from zipfile import ZipFile
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,8 @@ _CONFIGURATION = {
     "spark.ui.enabled": "false",
 }
 
+_shipping_lock = threading.Lock()
+
 
 def session_builder(job: str) -> SparkSession.Builder:
     """A builder with this library's settings. Master and sizes are left to `spark-submit`."""
@@ -25,13 +28,21 @@ def session_builder(job: str) -> SparkSession.Builder:
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, so that executors need no install of it."""
-    archive = application_folder(spark) / "ticketmill.zip"
-    if archive.exists():
-        return
-    package = Path(__file__).parent
+    archive = application_folder(spark) / "ticketmill-tasks.zip"
+    with _shipping_lock:
+        if not archive.exists():
+            archive.write_bytes([_zipped_package()])
+            spark.sparkContext.addPyFile(archive.uri)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
+    folders = [("ticketmill", resources.files("ticketmill"))]
     with ZipFile(content, "w") as zipped:
-        for module in sorted(package.rglob("*.py")):
-            zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    archive.write_bytes([content.getvalue()])
-    spark.sparkContext.addPyFile(archive.uri)
+        for path, folder in folders:
+            for entry in folder.iterdir():
+                if entry.is_dir():
+                    folders.append((f"{path}/{entry.name}", entry))
+                elif entry.name.endswith(".py"):
+                    zipped.writestr(f"{path}/{entry.name}", entry.read_bytes())
+    return content.getvalue()

@@ -5,8 +5,8 @@ the line breaks inside such fields. Exports differ in layout from file to file a
 verbatim, so records and fields are cut out with regular expressions instead, still inside the JVM.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -47,7 +47,6 @@ class Exports:
 
     headers: DataFrame
     pieces: DataFrame
-    required: Mapping[str, str] = field(default_factory=HEADERS.copy)
 
     @classmethod
     def from_contents(cls, files: DataFrame) -> "Exports":
@@ -67,10 +66,11 @@ class Exports:
     def from_scan(cls, files: DataFrame) -> "Exports":
         """Exports from the rows of `scan_files`. A file's id is its URI."""
         small = cls.from_contents(files.where(~F.col("is_large")))
-        large = collect_at_most(files.where("is_large").select("file_id"), _MAX_LARGE_FILES, "large exports")
-        if not large:
+        large = files.where("is_large").select("file_id")
+        uris = [row.file_id for row in collect_at_most(large, _MAX_LARGE_FILES, "large exports")]
+        if not uris:
             return small
-        split = _split_files(files.sparkSession, [row.file_id for row in large])
+        split = _find_headers(large, _split_files(files.sparkSession, uris))
         return cls(small.headers.unionByName(split.headers), small.pieces.unionByName(split.pieces))
 
     @classmethod
@@ -80,7 +80,7 @@ class Exports:
 
     def check_headers(self) -> DataFrame:
         """One row per file: whether it is `accepted`, with its missing and its available columns."""
-        absent = [F.when(~F.array_contains("names", name), name) for name in self.required.values()]
+        absent = [F.when(~F.array_contains("names", name), name) for name in HEADERS.values()]
         checked = self.headers.select("file_id", _header_names().alias("names")).select(
             "file_id",
             F.concat_ws(", ", *absent).alias("missing_columns"),
@@ -92,21 +92,26 @@ class Exports:
     def records(self) -> DataFrame:
         """The required fields of every record of the accepted files. Empty and missing fields are null."""
         named = self.pieces.select("file_id", "records", _header_names().alias("names"))
-        positions = F.array(*(F.array_position("names", name).cast("int") for name in self.required.values()))
+        positions = F.array(*(F.array_position("names", name).cast("int") for name in HEADERS.values()))
         located = named.select("file_id", "records", positions.alias("positions"))
         record = F.explode(F.when(F.array_min("positions") > 0, F.col("records")))
         split = located.select("file_id", "positions", record.alias("record")).select(
             "file_id", "positions", _raw_fields(F.col("record")).alias("fields")
         )
-        raw = {name: F.get("fields", F.col("positions")[index] - 1) for index, name in enumerate(self.required)}
-        values = (F.when(~text.isin("", '""'), _unquote(text)).alias(name) for name, text in raw.items())
-        return split.select("file_id", *values)
+        values = F.transform("positions", lambda position: _unquote(F.try_element_at("fields", position)))
+        return split.select("file_id", values.alias("values")).select(
+            "file_id",
+            *(F.nullif(F.get("values", index), F.lit("")).alias(name) for index, name in enumerate(HEADERS)),
+        )
 
 
 def scan_files(
     reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """One row per file under `path`: `file_id`, `is_large` and, unless it is large, its `content`."""
+    """One row per file under `path`: `file_id`, `is_large` and, unless it is large, its `content`.
+
+    Spark passes over files that are empty or whose name starts with a dot or an underscore.
+    """
     files = (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -142,7 +147,7 @@ def archive_id(uri: str) -> Column:
     return F.regexp_extract(F.url_decode(uri), r"(-?\d+)\.csv$", 1).cast("bigint")
 
 
-def _split_files(spark: SparkSession, uris: list[str]) -> Exports:
+def _split_files(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Read large files line by line in parallel, and put records that span lines together again.
 
     A line with an odd number of quotes opens such a record or closes it. The running count of those lines
@@ -165,16 +170,19 @@ def _split_files(spark: SparkSession, uris: list[str]) -> Exports:
         )
     )
     columns = ["file_id", "place", F.regexp_extract_all("text", F.lit(_RECORD), 0).alias("records")]
-    pieces = materialize(counted.where(~spans_lines).select(columns).union(rejoined.select(columns)), "records")
+    return materialize(counted.where(~spans_lines).select(columns).union(rejoined.select(columns)), "records")
+
 
+def _find_headers(files: DataFrame, pieces: DataFrame) -> Exports:
+    """Take each split file's first record out of its pieces, and hand it to all of them as the header."""
     place_if_filled = F.when(F.size("records") > 0, F.col("place"))
     headers = pieces.groupBy("file_id").agg(
-        F.coalesce(F.min_by(F.get("records", 0), place_if_filled), F.lit("")).alias("header"),
+        F.min_by(F.get("records", 0), place_if_filled).alias("header"),
         F.min(place_if_filled).alias("header_place"),
     )
     first_record = F.when(F.col("place") == F.col("header_place"), 2).otherwise(1)
     return Exports(
-        headers=headers.select("file_id", "header"),
+        headers=files.join(headers, "file_id", "left").select("file_id", "header"),
         pieces=pieces.join(broadcast_if_small(headers), "file_id").select(
             "file_id", "header", F.slice("records", first_record, F.size("records")).alias("records")
         ),

@@ -9,7 +9,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +37,7 @@ def application_folder(spark: SparkSession) -> Location:
     if application not in _application_folders:
         root = OwnFolder(Location(spark, shared_folder(spark)), "ticketmill")
         root.remove_at_exit()
-        _application_folders[application] = root.path
+        _application_folders.setdefault(application, root.path)
     return Location(spark, _application_folders[application])
 
 
@@ -69,9 +68,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_in_chunks(rows: DataFrame, purpose: str, chunk_size: int) -> Iterator[DataFrame]:
-    """Compute the rows once and hand all of them out in frames of at most `chunk_size` rows."""
+    """Compute the rows once and hand all of them out in frames of at most `chunk_size` rows.
+
+    A chunk is a set of whole files, so reading it doesn't touch the others.
+    """
     spark = rows.sparkSession
-    files_per_chunk = -(-chunk_size // _ROWS_PER_CHUNK_FILE)
-    written = write_parquet(rows, new_folder(spark, purpose), maxRecordsPerFile=chunk_size // files_per_chunk)
-    for files in batched(sorted(written.inputFiles()), files_per_chunk):
-        yield spark.read.schema(rows.schema).parquet(*map(uri_pattern, files))
+    rows_per_file = min(chunk_size, _ROWS_PER_CHUNK_FILE)
+    written = write_parquet(rows, new_folder(spark, purpose), maxRecordsPerFile=rows_per_file)
+    chunks: list[list[str]] = []
+    room = 0
+    for uri, size in sorted(written.groupBy("_metadata.file_path").count().collect()):
+        if size > room:
+            chunks.append([])
+            room = chunk_size
+        chunks[-1].append(uri_pattern(uri))
+        room -= size
+    return (spark.read.schema(rows.schema).parquet(*files) for files in chunks)

@@ -9,10 +9,12 @@ that make up each table:
     <root>/commits/0000000007.json
 
 A job that stops before that last step has changed nothing, and a frame read earlier keeps its rows.
+Separate applications may write at once only where a rename refuses to overwrite, as on HDFS.
 """
 
 import json
 import re
+import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.errors import WriteConflict
+from ticketmill.operators.sizing import KeySet
 from ticketmill.sources.files import Location, OwnFolder, uri_pattern, write_parquet
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.tables import Table
@@ -29,6 +32,8 @@ type Transform = Callable[[DataFrame], DataFrame]
 
 _COMMIT_NAME = re.compile(r"(\d+)\.json")
 
+_commit_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -63,7 +68,14 @@ class Store:
         change = Transaction(self, self.latest())
         yield change
         if change.files or change.marks:
-            self._commit(change)
+            with _commit_lock:
+                self._commit(change)
+
+    def obsolete_folders(self) -> list[str]:
+        """The data folders that no table uses any more. They may be deleted while no job is running."""
+        in_use = {file.rsplit("/", 2)[1] for files in self.latest().files.values() for file in files}
+        tables = [self.root / f"data/{name}" for name in (self.root / "data").names()]
+        return [(table / write).path for table in tables for write in table.names() if write not in in_use]
 
     def latest(self) -> Commit:
         version = self._known.version or self._highest_listed_version()
@@ -111,6 +123,19 @@ class Transaction:
         """The rows in the table's other files, among which are all that were added since."""
         return self.store.read_files(table, [file for file in self._files_of(table) if file not in seen_files])
 
+    def highest_id(self, table: Table) -> int:
+        """The table's highest `id`, or 0. It is noted, so that the next search can skip everything below it."""
+        mark = f"{table.name}/highest_id"
+        noted = self.mark(mark)
+        rows = self.read(table) if noted is None else self.read(table).where(F.col("id") > noted)
+        found = rows.agg(F.max("id")).first()[0]
+        if found is not None:
+            self.marks[mark] = found
+        return self.mark(mark) or 0
+
+    def mark(self, name: str) -> int | None:
+        return self.marks.get(name, self.base.marks.get(name))
+
     def create(self, table: Table) -> None:
         """Create the table if it is absent."""
         if not self._files_of(table):
@@ -121,8 +146,16 @@ class Transaction:
         self.files[table.name] = self._files_of(table) + sorted(files)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as written."""
-        return self._swap(table, [], rows)
+        """Add rows and return them as written. Adding none is no change."""
+        folder = self._new_folder(table)
+        written = write_parquet(table.conform(rows), folder)
+        files = written.inputFiles()
+        # For no rows, Spark writes a single file that holds just the schema.
+        if len(files) == 1 and written.isEmpty():
+            folder.remove()
+            return table.empty(self.store.spark)
+        self.adopt(table, files)
+        return written
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows and return the new ones as written."""
@@ -146,16 +179,17 @@ class Transaction:
     def merge(
         self, table: Table, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the files that share a key with `changes` by `resolve(their rows, changes)`.
+        """Replace the files that may share a key with `changes` by `resolve(their rows, changes)`.
 
         A large table is written in key order, so that changes to nearby keys keep touching few files.
         """
-        is_large = len(self._files_of(table)) > self.store.few_files
-        if is_large:
-            changes = materialize(changes, "changes")
-        files = self._files_holding(table, lambda rows: rows.join(changes, list(table.key), "left_semi"))
-        merged = resolve(self.store.read_files(table, files), changes)
-        self._swap(table, files, merged.orderBy(*table.key) if is_large else merged)
+        if len(self._files_of(table)) <= self.store.few_files:
+            self.replace(table, resolve(self.read(table), changes))
+            return
+        changes = materialize(changes, "changes")
+        leading = table.key[0]
+        files = self._files_holding(table, lambda rows: KeySet(changes, leading).find(rows, leading))
+        self._swap(table, files, resolve(self.store.read_files(table, files), changes).orderBy(*table.key))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows with unique keys, replacing stored rows that have the same key."""
@@ -181,9 +215,11 @@ class Transaction:
         found = {_canonical(row[0]) for row in find(located).select("_file").distinct().collect()}
         return [file for file in files if _canonical(file) in found]
 
+    def _new_folder(self, table: Table) -> OwnFolder:
+        return OwnFolder(self.store.root / f"data/{table.name}", f"{self.base.version + 1:010d}")
+
     def _swap(self, table: Table, old_files: Sequence[str], rows: DataFrame) -> DataFrame:
-        folder = OwnFolder(self.store.root / f"data/{table.name}", f"{self.base.version + 1:010d}")
-        written = write_parquet(table.conform(rows), folder)
+        written = write_parquet(table.conform(rows), self._new_folder(table))
         dropped = set(old_files)
         kept = [file for file in self._files_of(table) if file not in dropped]
         self.files[table.name] = kept + sorted(written.inputFiles())

@@ -14,6 +14,7 @@ from ticketmill.functions.columns import is_true, or_zero
 from ticketmill.functions.dates import HOUR, floor_time
 from ticketmill.functions.text import casefold
 from ticketmill.inference.policy import FIRST_ERROR_STATUS, TOO_MANY_REQUESTS
+from ticketmill.operators.sizing import KeySet
 from ticketmill.settings import CostProfile
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.store import Store, Transaction
@@ -138,7 +139,7 @@ def track_call_health(store: Store, inbox: Inbox) -> StreamingQuery:
 
     def apply(change: Transaction, calls: DataFrame) -> None:
         delivered = materialize(calls.distinct(), "calls")
-        counted = change.read(COUNTED_CALLS).join(delivered, "call_id", "left_semi")
+        counted = KeySet(delivered, "call_id").find(change.read(COUNTED_CALLS), "call_id")
         new = delivered.join(counted, "call_id", "left_anti")
         change.accumulate(CALL_HEALTH, CALL_HEALTH.sum_by_key(new), CALL_HEALTH.sum_by_key)
         change.append(COUNTED_CALLS, new)

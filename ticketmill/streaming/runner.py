@@ -1,6 +1,7 @@
 """What the standing jobs share: watching a folder, and applying each batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,13 @@ from ticketmill.sources.files import escape_wildcards, write_parquet
 from ticketmill.sources.store import Store, Transaction
 from ticketmill.sources.tables import Table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -27,6 +33,9 @@ class Inbox:
     bytes_per_batch: int = 8 * 2**30
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default Spark looks up the files of a batch with one task each, which is slow for many small ones.
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
         # By default Spark skips files dated a week before the newest, as a moved-in old file would be.
         return spark.readStream.options(
             maxBytesPerTrigger=self.bytes_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
@@ -55,20 +64,28 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{inbox.poll_seconds} seconds")
-    return writer.start(checkpointLocation=(store.root / f"streams/{name}").path)
+    with _state_on_disk(store.spark):
+        return writer.start(checkpointLocation=(store.root / f"streams/{name}").path)
+
+
+def claim_batch(change: Transaction, name: str, batch_id: int) -> bool:
+    """Note in the transaction that it applies this batch. Returns False if an earlier one already did."""
+    mark = f"streams/{name}"
+    if change.mark(mark) == batch_id:
+        return False
+    change.marks[mark] = batch_id
+    return True
 
 
 def start_exactly_once(
     store: Store, name: str, inbox: Inbox, rows: DataFrame, apply: Callable[[Transaction, DataFrame], None]
 ) -> StreamingQuery:
     """Commit what `apply` does with a batch together with the batch's number, and skip a repeated batch."""
-    mark = f"streams/{name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as change:
-            if change.base.marks.get(mark) != batch_id:
+            if claim_batch(change, name, batch_id):
                 apply(change, batch)
-                change.marks[mark] = batch_id
 
     return start(store, name, inbox, rows, handle)
 
@@ -76,22 +93,25 @@ def start_exactly_once(
 def start_aggregation(
     store: Store, name: str, inbox: Inbox, aggregated: DataFrame, apply: Callable[[Transaction, DataFrame], None]
 ) -> StreamingQuery:
-    """Commit what `apply` does with the groups that each batch changed. Repeating that must be harmless.
-
-    The aggregation's state goes to RocksDB, unless the session names a state store of its own.
-    """
-    spark = store.spark
+    """Commit what `apply` does with the groups that each batch changed. Repeating that must be harmless."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Read back through the store's session: the batch's own has adaptive execution switched off.
-        changed = write_parquet(batch, scratch.new_folder(spark, "changed"))
+        changed = write_parquet(batch, scratch.new_folder(store.spark, "changed"))
         with store.transaction() as change:
             apply(change, changed)
 
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        return start(store, name, inbox, aggregated, handle, "update")
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    return start(store, name, inbox, aggregated, handle, "update")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a query that starts in this block keep its state in RocksDB, unless the session says otherwise."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
-        return start(store, name, inbox, aggregated, handle, "update")
+        yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketmill.functions.hashing import digest
 from ticketmill.operators import cleaning, feed
 from ticketmill.operators.constraints import ticket_fault
-from ticketmill.operators.numbering import highest_id, number_rows
+from ticketmill.operators.numbering import number_rows
+from ticketmill.operators.sizing import KeySet, use_all_cores
 from ticketmill.plans.load import REFUSED_EXPORTS, REJECTED_MESSAGES, append_pending, screen_files
 from ticketmill.sources.exports import Exports, scan_files
 from ticketmill.sources.files import escape_wildcards
@@ -36,7 +37,7 @@ def ingest_exports(store: Store, inbox: Inbox) -> StreamingQuery:
     """Append the distinct clean records of each CSV export that lands. A refused file is noted and passed."""
 
     def apply(change: Transaction, files: DataFrame) -> None:
-        screened = screen_files(Exports.from_scan(materialize(files, "exports")))
+        screened = screen_files(Exports.from_scan(materialize(use_all_cores(files, "file_id"), "exports")))
         numbered = _with_new_ids(change, screened.kept.distinct())
         append_pending(change, numbered)
         change.append(TICKET_ORIGINS, numbered)
@@ -73,7 +74,8 @@ def follow_feed(store: Store, inbox: Inbox) -> StreamingQuery:
     def apply(change: Transaction, batch: DataFrame) -> None:
         usable = batch.where(F.col("reason").isNull())
         newest = feed.newest_per_ticket(usable, *TICKET_CONTENT, "status", "sent_at", "message_id")
-        applied = change.read(TICKET_VERSIONS).select("id", feed.message_order().alias("applied"))
+        versions = KeySet(usable, "ticket_id").find(change.read(TICKET_VERSIONS), "id")
+        applied = versions.select("id", feed.message_order().alias("applied"))
         winners = (
             newest.withColumnRenamed("ticket_id", "id")
             .join(applied, "id", "left")
@@ -91,4 +93,4 @@ def follow_feed(store: Store, inbox: Inbox) -> StreamingQuery:
 
 
 def _with_new_ids(change: Transaction, rows: DataFrame) -> DataFrame:
-    return number_rows(rows, "id", start=highest_id(change.read(TICKETS)) + 1)
+    return number_rows(rows, "id", start=change.highest_id(TICKETS) + 1)

@@ -8,15 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.inference.endpoint import Endpoint
 from ticketmill.operators.backlog import pending_work
+from ticketmill.operators.constraints import ticket_fault
+from ticketmill.operators.sizing import KeySet
 from ticketmill.plans.experiment import Run, RunOptions
 from ticketmill.plans.upkeep import mark_processed
 from ticketmill.settings import Experiment
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.store import Store
-from ticketmill.sources.tables import RESULTS, TICKETS
-from ticketmill.streaming.runner import Inbox, start
+from ticketmill.sources.tables import RESULTS, TICKETS, Table
+from ticketmill.streaming.runner import Inbox, claim_batch, start
 from ticketmill.vocabulary import RUN_KEY
 
+REJECTED_TICKETS = Table("rejected_tickets", {**TICKETS.columns, "reason": "string"})
+
+_NAME = "triage"
+
 
 def triage_arrivals(
     store: Store,
@@ -28,20 +34,21 @@ def triage_arrivals(
     """Store each arriving ticket that is new, and answer those that an experiment has no result for.
 
     Every step looks at the store first, so a batch that is repeated after a crash only does what is left.
-    Failures are logged and stay pending for a batch run.
+    Tickets that break the table's rules are set aside. Failed calls are logged and stay pending for a batch run.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(batch.dropDuplicates(["id"]), "arrivals")
-        ids = arrivals.select("id")
+        arrivals = materialize(batch.where(F.col("reason").isNull()).dropDuplicates(["id"]), "arrivals")
+        arrived = KeySet(arrivals, "id")
         with store.transaction() as change:
-            stored = change.read(TICKETS).join(ids, "id", "left_semi")
-            change.append(TICKETS, arrivals.join(stored, "id", "left_anti"))
+            if claim_batch(change, _NAME, batch_id):
+                change.append(TICKETS, arrivals.join(arrived.find(change.read(TICKETS), "id"), "id", "left_anti"))
+                change.append(REJECTED_TICKETS, batch.where(F.col("reason").isNotNull()))
 
         run = Run(store, endpoint, experiments, options)
-        answered = store.read(RESULTS).select(*RUN_KEY).distinct()
-        their_answers = answered.join(ids, F.col("ticket_id") == F.col("id"), "left_semi")
-        run.answer(pending_work(arrivals, their_answers, experiments))
-        mark_processed(store, among=ids)
+        answered = arrived.find(store.read(RESULTS).select(*RUN_KEY).distinct(), "ticket_id")
+        run.answer(pending_work(arrivals, answered, experiments))
+        mark_processed(store, among=arrived)
 
-    return start(store, "triage", inbox, inbox.watch(store.spark, TICKETS), handle)
+    reason = F.when(F.col("id").isNull(), "null_id").otherwise(ticket_fault())
+    return start(store, _NAME, inbox, inbox.watch(store.spark, TICKETS).withColumn("reason", reason), handle)
