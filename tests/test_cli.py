@@ -38,12 +38,16 @@ def recorded(inputs) -> list:
 
 def test_from_an_export_to_a_report(run, store, inputs, recorded, tmp_path, monkeypatch, capsys):
     report = tmp_path / "report.md"
+    assert run("run", *recorded) == 1
     assert run("setup") == 0
+    assert run("load", "--csv", inputs / "absent.csv") == 1
+    assert run("run", "--recorded", inputs / "tickets.parquet") == 1
     assert run("report", "--output", report) == 1
     assert run("load", "--csv", inputs / "export.csv") == 1
     assert run("load", "--csv", inputs / "export.csv", "--sample-size", 2) == 0
     assert run("run", "--provider", "inhouse", *recorded) == 1
     assert run("run", "--provider", "Groq", *recorded) == 0
+    assert run("run", "--provider", "openai", *recorded) == 3
     monkeypatch.setenv("GROQ_MODEL", "next")
     assert run("run", "--variant", "zero_shot", *recorded) == 0
     assert run("upkeep", "threshold", "--threshold", 0.95) == 0
@@ -60,6 +64,7 @@ def test_from_an_export_to_a_report(run, store, inputs, recorded, tmp_path, monk
 
 def test_other_sources_and_a_whole_study(run, store, inputs, recorded, tmp_path):
     mapping = ["--map", "text", "text", "--map", "true_category", "source"]
+    assert run("setup") == 0
     assert run("load-table", "--source", inputs / "tickets.parquet", *mapping, "--order-by", "id") == 0
     assert run("insert-feed", "--messages", inputs / "ticket_feed.parquet") == 0
     assert run("setup", "--legacy-results", inputs / "legacy_results.parquet") == 0

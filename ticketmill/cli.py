@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill import queries
@@ -16,6 +17,7 @@ from ticketmill.inference.endpoint import Endpoint
 from ticketmill.inference.http import HttpEndpoint
 from ticketmill.inference.policy import CallPolicy
 from ticketmill.inference.recorded import RecordedEndpoint
+from ticketmill.operators.cleaning import require_columns
 from ticketmill.plans import experiment, load, upkeep
 from ticketmill.plans.publish import publish_report, tally_store
 from ticketmill.plans.setup import set_up_store
@@ -40,7 +42,10 @@ from ticketmill.vocabulary import (
 
 log = logging.getLogger(__name__)
 
-type Command = Callable[[SparkSession, argparse.Namespace], None]
+type Command = Callable[[SparkSession, argparse.Namespace], int | None]
+
+EXIT_REFUSED = 1
+EXIT_NOTHING_ANSWERED = 3
 
 _STANDING_JOBS = {
     "exports": tickets.ingest_exports,
@@ -54,16 +59,19 @@ _STANDING_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the job was refused."""
+    """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ticketmill").setLevel(logging.INFO)
     try:
-        args.run(session_builder(args.command).getOrCreate(), args)
+        return args.run(session_builder(args.command).getOrCreate(), args) or 0
     except Refused as refusal:
         log.error("%s", refusal)
-        return 1
-    return 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.error("%s does not exist.", error.getMessageParameters()["path"])
+    return EXIT_REFUSED
 
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,28 +82,29 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean CSV exports and store their tickets, or an exact stratified sample of them."""
     options = load.LoadOptions(args.sample_size, args.seed, args.append, args.sample_csv)
+    store = _open_store(spark, args)
     screened = load.screen_files(Exports.from_path(spark, args.csv))
     _show("Refused exports", screened.refused)
-    _show("Loaded tickets", load.load_tickets(Store(spark, args.store), screened, options).class_counts)
+    _show("Loaded tickets", load.load_tickets(store, screened, options).class_counts)
 
 
 def _load_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the rows of any labelled Parquet table as tickets, through a column mapping."""
     source = spark.read.parquet(args.source)
-    loaded = load.load_mapped(Store(spark, args.store), source, dict(args.map), args.order_by, args.append)
+    loaded = load.load_mapped(_open_store(spark, args), source, dict(args.map), args.order_by, args.append)
     log.info("Loaded %d tickets", loaded.count())
 
 
 def _insert_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert a feed's messages as tickets, and set the rejected ones aside."""
-    outcomes = load.insert_messages(Store(spark, args.store), _read(spark, tables.TICKET_FEED, args.messages))
+    outcomes = load.insert_messages(_open_store(spark, args), _read(spark, tables.TICKET_FEED, args.messages))
     _show("Messages", outcomes.groupBy("outcome").count())
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Have a provider's model answer the tickets that it hasn't answered yet."""
     experiments = _settings(spark, args).experiments(args.provider, args.variant)
-    run = experiment.Run(Store(spark, args.store), _endpoint(spark, args), experiments, _run_options(args))
+    run = experiment.Run(_open_store(spark, args), _endpoint(spark, args), experiments, _run_options(args))
     deadline = time.monotonic() + 60 * args.stop_after
     if args.drain and (args.limit or math.isfinite(deadline)):
         raise Refused("--drain works through everything, so it can't go with --limit or --stop-after.")
@@ -103,21 +112,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         experiment.drain_backlog(run)
     elif not experiment.run_experiment(run, args.limit, should_stop=lambda: time.monotonic() > deadline):
         log.info("Stopped at the time limit; start the run again to go on.")
-    _show_outcomes(run)
+    return _sum_up(run)
 
 
-def _serve_requests(spark: SparkSession, args: argparse.Namespace) -> None:
+def _serve_requests(spark: SparkSession, args: argparse.Namespace) -> int:
     """Let each batch request in a table triage its next pending tickets."""
     experiments = _settings(spark, args).experiments()
-    run = experiment.Run(Store(spark, args.store), _endpoint(spark, args), experiments, _run_options(args))
+    run = experiment.Run(_open_store(spark, args), _endpoint(spark, args), experiments, _run_options(args))
     experiment.serve_requests(run, _read(spark, tables.BATCH_REQUESTS, args.requests))
-    _show_outcomes(run)
+    return _sum_up(run)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the stored answers and write the Markdown report."""
     profile = _settings(spark, args).cost_profile(args.cost_profile)
-    publish_report(tally_store(Store(spark, args.store)), args.output, profile)
+    publish_report(tally_store(_open_store(spark, args)), args.output, profile)
     log.info("Published %s", args.output)
 
 
@@ -140,13 +149,13 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
 def _triage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer tickets as they arrive in a folder."""
     experiments = _settings(spark, args).experiments(args.provider, args.variant)
-    store = Store(spark, args.store)
+    store = _open_store(spark, args)
     triage_arrivals(store, _inbox(args), _endpoint(spark, args), experiments, _run_options(args)).awaitTermination()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the tickets or a monitoring table current as files arrive in a folder."""
-    store = Store(spark, args.store)
+    store = _open_store(spark, args)
     if args.job == "metrics":
         profile = _settings(spark, args).cost_profile(args.cost_profile)
         monitors.track_variant_metrics(store, _inbox(args), profile).awaitTermination()
@@ -156,7 +165,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring stored rows or a derived table up to date."""
-    store = Store(spark, args.store)
+    store = _open_store(spark, args)
     results = store.read(tables.RESULTS)
     match args.task:
         case "status":
@@ -185,8 +194,19 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(args.name, result)
 
 
+def _open_store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    store = Store(spark, args.store)
+    if store.latest().version == 0:
+        raise Refused(f"There is no store in {args.store}; create one with the setup command.")
+    return store
+
+
 def _read(spark: SparkSession, table: tables.Table, path: str | None) -> DataFrame | None:
-    return None if path is None else spark.read.schema(table.schema).parquet(path)
+    """The Parquet table at `path`, if one is given. Spark alone would read a missing column as null."""
+    if path is None:
+        return None
+    require_columns(spark.read.parquet(path), *table.columns)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
@@ -219,8 +239,12 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(50, truncate=120)
 
 
-def _show_outcomes(run: experiment.Run) -> None:
+def _sum_up(run: experiment.Run) -> int:
     _show("Calls", run.calls.groupBy(*EXPERIMENT, "outcome").count().orderBy(*EXPERIMENT, "outcome"))
+    if run.results.isEmpty() and not run.calls.isEmpty():
+        log.error("No request was answered.")
+        return EXIT_NOTHING_ANSWERED
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:

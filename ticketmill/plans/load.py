@@ -69,7 +69,7 @@ def screen_rows(records: DataFrame) -> Screened:
 
 
 def _screen(cleaned: DataFrame, incomplete: DataFrame | None = None) -> Screened:
-    reason = F.format_string("product placeholder left in %d records", F.count("*"))
+    reason = F.format_string("records with a product placeholder left: %d", F.count("*"))
     tainted = cleaned.where(cleaning.has_placeholder("text")).groupBy("export").agg(reason.alias("reason"))
     refused = materialize(tainted if incomplete is None else tainted.union(incomplete), "refused")
     return Screened(cleaning.drop_blank(cleaned).join(refused, "export", "left_anti"), refused)

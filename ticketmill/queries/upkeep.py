@@ -19,13 +19,14 @@ def setup_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows of the tickets, the feed and the results break each of the store's rules."""
+    """How many rows of the tickets, the results and any feed break each of the store's rules."""
     snapshot = Snapshot(spark, folder)
-    return (
-        constraints.ticket_violations(snapshot.tickets, TICKETS.name)
-        .union(constraints.ticket_violations(snapshot.read(TICKET_FEED), TICKET_FEED.name, "ticket_id"))
-        .union(constraints.result_violations(snapshot.results, snapshot.tickets, RESULTS.name))
+    violations = constraints.ticket_violations(snapshot.tickets, TICKETS.name).union(
+        constraints.result_violations(snapshot.results, snapshot.tickets, RESULTS.name)
     )
+    if not snapshot.has(TICKET_FEED):
+        return violations
+    return violations.union(constraints.ticket_violations(snapshot.read(TICKET_FEED), TICKET_FEED.name, "ticket_id"))
 
 
 def completed_tickets(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ticketmill.operators.numbering import running_total
 from ticketmill.operators.sizing import broadcast_if_small, collect_at_most, use_all_cores
 from ticketmill.sources.files import Location, uri_pattern
 from ticketmill.sources.scratch import materialize
@@ -39,10 +38,10 @@ _RECORD_PAST_BYTE_ORDER_MARK = rf"(?!\A\ufeff){_RECORD}"
 
 @dataclass(frozen=True)
 class Exports:
-    """CSV files, as `pieces` of whole records and as one row of `headers` per file.
+    """CSV files, cut into records but not yet into fields.
 
-    Both frames have `file_id` and `header`, the text of the file's first record. A piece also has
-    `records`, an array with the text of each of its data records.
+    `headers` has each `file_id` with the `names` in its header. `pieces` has one or more rows per file, with
+    the text of some of its `records` and the `positions` of the required fields, 0 for a missing one.
     """
 
     headers: DataFrame
@@ -52,15 +51,13 @@ class Exports:
     def from_contents(cls, files: DataFrame) -> "Exports":
         """Exports from a table with one whole file per row, in `file_id` and `content`."""
         pattern = _RECORD_PAST_BYTE_ORDER_MARK
-        cut = files.select("file_id", F.regexp_extract_all("content", F.lit(pattern), 0).alias("records"))
-        return cls(
-            headers=files.select("file_id", F.regexp_extract("content", pattern, 0).alias("header")),
-            pieces=cut.select(
-                "file_id",
-                F.get("records", 0).alias("header"),
-                F.slice("records", 2, F.size("records")).alias("records"),
-            ),
+        headers = files.select("file_id", _names(F.regexp_extract("content", pattern, 0)).alias("names"))
+        pieces = (
+            files.select("file_id", F.regexp_extract_all("content", F.lit(pattern), 0).alias("records"))
+            .withColumn("names", _names(F.get("records", 0)))
+            .select("file_id", _positions(), F.slice("records", 2, F.size("records")).alias("records"))
         )
+        return cls(headers, pieces)
 
     @classmethod
     def from_scan(cls, files: DataFrame) -> "Exports":
@@ -70,7 +67,7 @@ class Exports:
         uris = [row.file_id for row in collect_at_most(large, _MAX_LARGE_FILES, "large exports")]
         if not uris:
             return small
-        split = _find_headers(large, _split_files(files.sparkSession, uris))
+        split = _with_headers(large, _join_lines(_read_lines(files.sparkSession, uris)))
         return cls(small.headers.unionByName(split.headers), small.pieces.unionByName(split.pieces))
 
     @classmethod
@@ -80,28 +77,24 @@ class Exports:
 
     def check_headers(self) -> DataFrame:
         """One row per file: whether it is `accepted`, with its missing and its available columns."""
-        absent = [F.when(~F.array_contains("names", name), name) for name in HEADERS.values()]
-        checked = self.headers.select("file_id", _header_names().alias("names")).select(
+        missing = F.concat_ws(", ", *(F.when(~F.array_contains("names", name), name) for name in HEADERS.values()))
+        return self.headers.select(
             "file_id",
-            F.concat_ws(", ", *absent).alias("missing_columns"),
+            (missing == "").alias("accepted"),
+            missing.alias("missing_columns"),
             F.concat_ws(", ", "names").alias("available_columns"),
         )
-        accepted = (F.col("missing_columns") == "").alias("accepted")
-        return checked.select("file_id", accepted, "missing_columns", "available_columns")
 
     def records(self) -> DataFrame:
         """The required fields of every record of the accepted files. Empty and missing fields are null."""
-        named = self.pieces.select("file_id", "records", _header_names().alias("names"))
-        positions = F.array(*(F.array_position("names", name).cast("int") for name in HEADERS.values()))
-        located = named.select("file_id", "records", positions.alias("positions"))
-        record = F.explode(F.when(F.array_min("positions") > 0, F.col("records")))
-        split = located.select("file_id", "positions", record.alias("record")).select(
-            "file_id", "positions", _raw_fields(F.col("record")).alias("fields")
-        )
+        accepted_records = F.when(F.array_min("positions") > 0, F.col("records"))
         values = F.transform("positions", lambda position: _unquote(F.try_element_at("fields", position)))
-        return split.select("file_id", values.alias("values")).select(
-            "file_id",
-            *(F.nullif(F.get("values", index), F.lit("")).alias(name) for index, name in enumerate(HEADERS)),
+        named = [F.nullif(F.get("values", index), F.lit("")).alias(name) for index, name in enumerate(HEADERS)]
+        return (
+            self.pieces.withColumn("record", F.explode(accepted_records))
+            .withColumn("fields", _raw_fields(F.col("record")))
+            .withColumn("values", values)
+            .select("file_id", *named)
         )
 
 
@@ -119,10 +112,10 @@ def scan_files(
         .load(path)
     )
     file_id = F.col("_metadata.file_path").alias("file_id")
-    small = files.where(F.col("length") <= whole_file_bytes).select(
-        file_id, F.lit(False).alias("is_large"), F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    )
-    large = files.where(F.col("length") > whole_file_bytes).select(file_id, F.lit(True).alias("is_large"))
+    is_large = F.col("length") > whole_file_bytes
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    small = files.where(~is_large).select(file_id, F.lit(False).alias("is_large"), content)
+    large = files.where(is_large).select(file_id, F.lit(True).alias("is_large"))
     return small.unionByName(large, allowMissingColumns=True)
 
 
@@ -147,45 +140,56 @@ def archive_id(uri: str) -> Column:
     return F.regexp_extract(F.url_decode(uri), r"(-?\d+)\.csv$", 1).cast("bigint")
 
 
-def _split_files(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Read large files line by line in parallel, and put records that span lines together again.
+def _read_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """The lines of large files, each with its `place` and the file's number of `odd_lines` up to it.
 
-    A line with an odd number of quotes opens such a record or closes it. The running count of those lines
-    therefore tells for every line whether it lies in one, and in which.
+    A line `is_odd` if its number of quotes is. They are counted within each block that Spark reads, on top
+    of the totals of the file's earlier blocks.
     """
     lines = spark.read.text([uri_pattern(uri) for uri in uris], lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place"),
-        F.concat("value", F.lit("\n")).alias("text"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
         (F.regexp_count("value", F.lit('"')) % 2).alias("is_odd"),
     )
-    counted = running_total(materialize(lines, "lines"), "odd_lines", "is_odd", ["place"], within=["file_id"])
+    odd_before = F.sum("odd").over(Window.partitionBy("file_id").orderBy("block")) - F.col("odd")
+    blocks = lines.groupBy("file_id", "block").agg(F.sum("is_odd").alias("odd")).withColumn("odd", odd_before)
+    in_block = Window.partitionBy("file_id", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        lines.withColumn("line", F.monotonically_increasing_id())
+        .join(broadcast_if_small(blocks), ["file_id", "block"])
+        .withColumns({"place": F.struct("block", "line"), "odd_lines": F.col("odd") + F.sum("is_odd").over(in_block)})
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Join lines into pieces of whole `records`.
+
+    A record that spans lines runs from one odd line to the next and makes a piece of its own. The lines
+    between two such records are joined about a thousand at a time.
+    """
     spans_lines = (F.col("is_odd") == 1) | (F.col("odd_lines") % 2 == 1)
-    rejoined = (
-        counted.where(spans_lines)
-        .groupBy("file_id", F.shiftright(F.col("odd_lines") - F.col("is_odd"), 1))
-        .agg(
-            F.min("place").alias("place"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "").alias("text"),
-        )
+    spanning_records_before = F.shiftright(F.col("odd_lines") - F.col("is_odd"), 1)
+    stretch = F.when(~spans_lines, F.struct("block", F.shiftright("line", 10)))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "")
+    pieces = lines.groupBy("file_id", spanning_records_before, stretch).agg(
+        F.min("place").alias("place"), F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records")
     )
-    columns = ["file_id", "place", F.regexp_extract_all("text", F.lit(_RECORD), 0).alias("records")]
-    return materialize(counted.where(~spans_lines).select(columns).union(rejoined.select(columns)), "records")
+    return materialize(pieces.select("file_id", "place", "records"), "records")
 
 
-def _find_headers(files: DataFrame, pieces: DataFrame) -> Exports:
-    """Take each split file's first record out of its pieces, and hand it to all of them as the header."""
+def _with_headers(files: DataFrame, pieces: DataFrame) -> Exports:
+    """Take each split file's first record out of its pieces, and use it as the header of them all."""
     place_if_filled = F.when(F.size("records") > 0, F.col("place"))
-    headers = pieces.groupBy("file_id").agg(
-        F.min_by(F.get("records", 0), place_if_filled).alias("header"),
-        F.min(place_if_filled).alias("header_place"),
+    first_records = pieces.groupBy("file_id").agg(
+        F.min_by(F.get("records", 0), place_if_filled).alias("header"), F.min(place_if_filled).alias("header_place")
     )
-    first_record = F.when(F.col("place") == F.col("header_place"), 2).otherwise(1)
+    headers = files.join(first_records, "file_id", "left").withColumn("names", _names(F.col("header")))
+    layouts = broadcast_if_small(headers.select("file_id", "header_place", _positions()))
+    first_data_record = F.when(F.col("place") == F.col("header_place"), 2).otherwise(1)
+    records = F.slice("records", first_data_record, F.size("records")).alias("records")
     return Exports(
-        headers=files.join(headers, "file_id", "left").select("file_id", "header"),
-        pieces=pieces.join(broadcast_if_small(headers), "file_id").select(
-            "file_id", "header", F.slice("records", first_record, F.size("records")).alias("records")
-        ),
+        headers.select("file_id", "names"), pieces.join(layouts, "file_id").select("file_id", "positions", records)
     )
 
 
@@ -198,6 +202,9 @@ def _unquote(raw: Column) -> Column:
     return F.when(raw.startswith('"') & raw.endswith('"'), inner).otherwise(raw)
 
 
-def _header_names() -> Column:
-    header = F.col("header")
+def _names(header: Column) -> Column:
     return F.when(header != "", F.transform(_raw_fields(header), _unquote)).otherwise(F.array())
+
+
+def _positions() -> Column:
+    return F.array(*(F.array_position("names", name).cast("int") for name in HEADERS.values())).alias("positions")

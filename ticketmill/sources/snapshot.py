@@ -25,6 +25,9 @@ class Snapshot:
     def path_of(self, name: str) -> str:
         return (self.folder / f"{name}.parquet").pattern
 
+    def has(self, table: Table) -> bool:
+        return table.name in self._stored_files or (self.folder / f"{table.name}.parquet").exists()
+
     def read(self, table: Table) -> DataFrame:
         if table.name in self._stored_files:
             return self._store.read_files(table, self._stored_files[table.name])

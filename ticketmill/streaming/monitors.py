@@ -163,14 +163,20 @@ def track_call_health(store: Store, inbox: Inbox) -> StreamingQuery:
     return start_exactly_once(store, CALL_HEALTH.name, inbox, calls, apply)
 
 
-def track_disagreements(store: Store, inbox: Inbox) -> StreamingQuery:
-    """Keep the list of tickets on which a model's current zero-shot and few-shot answers differ."""
+def track_disagreements(store: Store, inbox: Inbox, state_partitions: int | None = None) -> StreamingQuery:
+    """Keep the list of tickets on which a model's current zero-shot and few-shot answers differ.
+
+    The state has one entry per ticket and model, by default in one partition per core.
+    """
 
     def relist(listed: DataFrame, changed: DataFrame) -> DataFrame:
         untouched = listed.join(changed, list(DISAGREEMENTS.key), "left_anti")
         differ = ~casefold("zero_shot_category").eqNullSafe(casefold("few_shot_category"))
         return untouched.unionByName(changed.where(differ))
 
+    def apply(change: Transaction, changed: DataFrame) -> None:
+        change.merge(DISAGREEMENTS, changed, relist)
+
     pairs = (
         latest_pairs(inbox.watch(store.spark, RESULTS), "id", "pred_category")
         .where(has_both_variants())
@@ -180,15 +186,19 @@ def track_disagreements(store: Store, inbox: Inbox) -> StreamingQuery:
             *(F.col(f"{variant}.pred_category").alias(f"{variant}_category") for variant in VARIANTS),
         )
     )
-    return start_aggregation(
-        store, DISAGREEMENTS.name, inbox, pairs, lambda change, changed: change.merge(DISAGREEMENTS, changed, relist)
-    )
+    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
+    return start_aggregation(store, DISAGREEMENTS.name, inbox, pairs, apply, partitions)
+
 
+def track_escalations(store: Store, inbox: Inbox, alert_rate: float = 0.25, min_results: int = 10) -> StreamingQuery:
+    """Keep each experiment's escalation rate over days that start every six hours, and flag high ones.
+
+    The state grows by four windows per experiment and day, however many results there are.
+    """
+
+    def apply(change: Transaction, changed: DataFrame) -> None:
+        change.upsert(ESCALATION_WINDOWS, changed)
 
-def track_escalations(
-    store: Store, inbox: Inbox, alert_rate: float = 0.25, min_results: int = 10
-) -> StreamingQuery:
-    """Keep each experiment's escalation rate over days that start every six hours, and flag high ones."""
     day = F.window("created_at", "24 hours", "6 hours")
     rate = F.col("escalations") / F.col("results")
     windows = (
@@ -204,6 +214,4 @@ def track_escalations(
             }
         )
     )
-    return start_aggregation(
-        store, ESCALATION_WINDOWS.name, inbox, windows, lambda change, rows: change.upsert(ESCALATION_WINDOWS, rows)
-    )
+    return start_aggregation(store, ESCALATION_WINDOWS.name, inbox, windows, apply, state_partitions=2)

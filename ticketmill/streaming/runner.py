@@ -12,6 +12,8 @@ from ticketmill.sources.files import escape_wildcards, write_parquet
 from ticketmill.sources.store import Store, Transaction
 from ticketmill.sources.tables import Table
 
+type BatchChange = Callable[[Transaction, DataFrame], None]
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,8 +66,7 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{inbox.poll_seconds} seconds")
-    with _state_on_disk(store.spark):
-        return writer.start(checkpointLocation=(store.root / f"streams/{name}").path)
+    return writer.start(checkpointLocation=(store.root / f"streams/{name}").path)
 
 
 def claim_batch(change: Transaction, name: str, batch_id: int) -> bool:
@@ -77,9 +78,7 @@ def claim_batch(change: Transaction, name: str, batch_id: int) -> bool:
     return True
 
 
-def start_exactly_once(
-    store: Store, name: str, inbox: Inbox, rows: DataFrame, apply: Callable[[Transaction, DataFrame], None]
-) -> StreamingQuery:
+def start_exactly_once(store: Store, name: str, inbox: Inbox, rows: DataFrame, apply: BatchChange) -> StreamingQuery:
     """Commit what `apply` does with a batch together with the batch's number, and skip a repeated batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -91,9 +90,12 @@ def start_exactly_once(
 
 
 def start_aggregation(
-    store: Store, name: str, inbox: Inbox, aggregated: DataFrame, apply: Callable[[Transaction, DataFrame], None]
+    store: Store, name: str, inbox: Inbox, aggregated: DataFrame, apply: BatchChange, state_partitions: int
 ) -> StreamingQuery:
-    """Commit what `apply` does with the groups that each batch changed. Repeating that must be harmless."""
+    """Commit what `apply` does with the groups that each batch changed. Repeating that must be harmless.
+
+    The aggregation's state is kept in RocksDB. Its number of partitions is fixed by the job's first start.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Read back through the store's session: the batch's own has adaptive execution switched off.
@@ -101,17 +103,21 @@ def start_aggregation(
         with store.transaction() as change:
             apply(change, changed)
 
-    return start(store, name, inbox, aggregated, handle, "update")
+    with _configured(store.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions)}):
+        return start(store, name, inbox, aggregated, handle, "update")
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a query that starts in this block keep its state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings just long enough for a query to copy them as it starts."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
