@@ -34,8 +34,9 @@ def records_by_csv_module(file_id: int, content: str) -> list[dict]:
 
 
 def archive(spark, *contents: str) -> Exports:
+    """The contents as an archive in which all but the shortest files count as large."""
     files = [{"file_id": number, "content": content} for number, content in enumerate(contents)]
-    return Exports.from_contents(frame(spark, EXPORT_FILES, files))
+    return Exports.from_archive(frame(spark, EXPORT_FILES, files), whole_row_bytes=150)
 
 
 @st.composite

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import ColumnOrName, constant
 from ticketmill.functions.hashing import random_fraction
-from ticketmill.operators.sizing import collect_at_most
+from ticketmill.operators.sizing import collect_at_most, in_fewer_tasks
 
 HELD_OUT_SHARE = 0.2
 
@@ -54,7 +54,7 @@ def classify(rows: DataFrame, label: Column) -> DataFrame:
     names = constant(labels, "array<string>")
     width = min(_MAX_FEATURES, _MAX_WEIGHTS // len(labels))
     hashed = HashingTF(inputCol="terms", outputCol="_features", numFeatures=width, binary=True).transform(labelled)
-    training = hashed.where(F.col("_label").isNotNull())
+    training = in_fewer_tasks(hashed.where(F.col("_label").isNotNull()))
     model = NaiveBayes(
         featuresCol="_features",
         labelCol="_index",

@@ -8,7 +8,7 @@ from ticketmill.functions.dates import MINUTE, floor_time, utc_date, utc_monday
 from ticketmill.inference.answers import read_exchanges
 from ticketmill.inference.policy import TOO_MANY_REQUESTS, CallPolicy
 from ticketmill.operators.numbering import running_total
-from ticketmill.operators.sizing import broadcast_if_small
+from ticketmill.operators.sizing import broadcast_if_small, in_fewer_tasks
 from ticketmill.sources.tables import MODEL_COLUMNS, Table
 from ticketmill.vocabulary import EXPERIMENT, MODEL
 
@@ -31,7 +31,7 @@ def latency_percentiles(results: DataFrame) -> DataFrame:
     """Median, tail and maximum latency of each experiment."""
     estimates = F.percentile_approx("latency_ms", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
     return (
-        name_unknown_models(results.where(F.col("latency_ms").isNotNull()))
+        name_unknown_models(in_fewer_tasks(results).where(F.col("latency_ms").isNotNull()))
         .groupBy(*EXPERIMENT)
         .agg(
             F.count("*").alias("results"),
@@ -44,7 +44,7 @@ def latency_percentiles(results: DataFrame) -> DataFrame:
 def sketch_weeks(results: DataFrame) -> DataFrame:
     """Per model and week, the number of results and a HyperLogLog sketch of their tickets."""
     return (
-        _timed(results)
+        _timed(in_fewer_tasks(results))
         .groupBy(*MODEL, utc_monday("created_at").alias("week_start"))
         .agg(F.count("*").alias("results"), F.hll_sketch_agg("ticket_id", _SKETCH_PRECISION).alias("sketch"))
     )

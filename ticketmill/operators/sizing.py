@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.errors import Refused
@@ -40,6 +40,16 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if len(scan.inputFiles()) < cores else scan
 
 
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, ahead of an aggregate with few groups and a large state.
+
+    Every task sends its own copy of such a state, be it a sketch or a vector, to the few tasks that finish
+    the aggregate. This ties the number of copies to the size of the cluster, not of the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark)))
+
+
 class KeySet:
     """The values in one column of a small batch, for finding their rows in large stored tables.
 
@@ -65,15 +75,18 @@ def salted_join(
     most 50. Their lookup rows are repeated once per salt, and their facts pick a salt by `spread_by`.
     All other rows join as usual.
     """
-    spark = facts.sparkSession
-    keys = facts.select(on[0]).dropna().coalesce(spark.sparkContext.defaultParallelism)
+    keys = in_fewer_tasks(facts.select(on[0]).dropna())
     hot_keys = keys.stat.freqItems([on[0]], _HOT_SHARE).first()[0]
     if not hot_keys:
         return facts.join(lookup, list(on), how)
 
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_partitions(facts.sparkSession)
     is_hot = F.expr(f"`{on[0]}` IN ({', '.join(map(str, hot_keys))})")
     fact_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     lookup_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", fact_salt)
     return salted.join(lookup.withColumn("_salt", lookup_salt), [*on, "_salt"], how).drop("_salt")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

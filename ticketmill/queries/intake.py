@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ticketmill.errors import Refused
 from ticketmill.operators import cleaning, sampling
-from ticketmill.operators.sizing import use_all_cores
 from ticketmill.plans import load
 from ticketmill.sources import scratch
 from ticketmill.sources.exports import Exports, archive_id, unpack_archive
@@ -34,7 +33,7 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_export_headers(spark: SparkSession, folder: str) -> DataFrame:
     """For each CSV export, which required columns it lacks and which columns it has."""
-    return Exports.from_contents(Snapshot(spark, folder).read(EXPORT_FILES)).check_headers()
+    return _exports(Snapshot(spark, folder)).check_headers()
 
 
 def clean_export_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,4 +129,4 @@ def _load_exports(snapshot: Snapshot, options: load.LoadOptions) -> DataFrame:
 
 
 def _exports(snapshot: Snapshot) -> Exports:
-    return Exports.from_contents(use_all_cores(snapshot.read(EXPORT_FILES), "file_id"))
+    return Exports.from_archive(snapshot.read(EXPORT_FILES))

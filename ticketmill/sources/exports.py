@@ -59,6 +59,19 @@ class Exports:
         )
         return cls(headers, pieces)
 
+    @classmethod
+    def from_archive(cls, files: DataFrame, whole_row_bytes: int = 4 * 2**20) -> "Exports":
+        """As `from_contents`, but the records of a large file are dealt out to all tasks for the further work."""
+        is_large = F.octet_length("content") > whole_row_bytes
+        small = cls.from_contents(use_all_cores(files.where(~is_large), "file_id"))
+        dealt = (
+            cls.from_contents(files.where(is_large))
+            .pieces.select("file_id", "positions", F.posexplode("records").alias("index", "record"))
+            .repartition("file_id", "index")
+            .select("file_id", "positions", F.array("record").alias("records"))
+        )
+        return cls(cls.from_contents(files).headers, small.pieces.unionByName(dealt))
+
     @classmethod
     def from_scan(cls, files: DataFrame) -> "Exports":
         """Exports from the rows of `scan_files`. A file's id is its URI."""
