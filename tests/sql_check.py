@@ -30,7 +30,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 
 def _sort_key(row: dict) -> list:
-    exact = [str(value) if value is not None else "\0" for value in row.values() if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row.values() if not isinstance(value, float)]
     return [exact, [value for value in row.values() if isinstance(value, float)]]
 
 

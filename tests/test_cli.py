@@ -59,7 +59,16 @@ def test_from_an_export_to_a_report(run, store, inputs, recorded, tmp_path, monk
     capsys.readouterr()
     assert run("query", "confusion_matrix") == 0
     assert "Refund request" in capsys.readouterr().out
-    assert run("query", "no_such_query") == 1
+    assert run("table", "call_log") == 0
+    assert "no_reply" in capsys.readouterr().out
+    assert run("query", "no_such_query") == run("table", "no_such_table") == 1
+
+
+@pytest.mark.parametrize("task", ["status", "latest", "spend", "coverage", "compact", "list-obsolete"])
+def test_upkeep_of_a_store_that_starts_from_existing_tables(run, store, inputs, task):
+    assert run("setup", "--start-from", inputs) == run("setup", "--start-from", inputs) == 0
+    assert run("upkeep", task) == 0
+    assert (store.read(TICKETS).count(), store.read(RESULTS).count()) == (2, 1)
 
 
 def test_other_sources_and_a_whole_study(run, store, inputs, recorded, tmp_path):

@@ -116,6 +116,18 @@ def test_answers_survive_a_rival_commit_without_new_calls(spark, store, live, se
     assert tuples(store.read(RESULTS).where("id > 50"), "ticket_id") == [(1,)]
 
 
+def test_answers_never_attach_to_tickets_that_were_reloaded_meanwhile(spark, store):
+    fill(store, TICKETS, [ticket(1)])
+    run = Run(store, RecordedEndpoint(frame(spark, MODEL_CALLS, [call(1, 1)])), ZERO_SHOT_ONLY)
+    work = run.pending()
+    with store.transaction() as change:
+        change.clear_all()
+        change.append(TICKETS, frame(spark, TICKETS, [ticket(1, text="another matter")]))
+    with pytest.raises(Refused, match="replaced"):
+        run.answer(work)
+    assert store.read(RESULTS).isEmpty()
+
+
 def test_failures_are_logged_with_their_reason(spark, store):
     fill(store, TICKETS, map(ticket, range(1, 6)))
     calls = [

@@ -19,7 +19,7 @@ from ticketmill.vocabulary import TICKET_CONTENT
 
 HEADER = ",".join(HEADERS.values())
 
-field_text = st.text(st.sampled_from('a ,"\r\n\\\t#é😀\u2028\ufeff'), max_size=8)
+field_text = st.text(st.sampled_from('a\0 ,"\r\n\\\t#é😀\u2028\ufeff'), max_size=8)
 
 
 def records_by_csv_module(file_id: int, content: str) -> list[dict]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.rows import tuples
 from ticketmill.errors import Refused
 from ticketmill.operators.numbering import first_rows, number_rows, running_total
-from ticketmill.operators.sizing import broadcast_if_small, collect_at_most, salted_join
+from ticketmill.sizing import broadcast_if_small, collect_at_most, salted_join
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from tests.rows import fill, frame, ticket
-from ticketmill.operators.sizing import KeySet
 from ticketmill.queries import catalog
+from ticketmill.sizing import KeySet
 from ticketmill.sources.tables import TICKETS
 
 pytestmark = pytest.mark.usefixtures("as_if_large")

@@ -79,6 +79,11 @@ def test_an_update_rewrites_only_the_files_that_it_finds(three_files):
     assert (len(before & set(after.inputFiles())), after.count()) == (2, 29)
 
 
+def test_a_store_can_be_moved(spark, three_files, tmp_path):
+    Path(three_files.root.path).rename(tmp_path / "moved")
+    assert Store(spark, str(tmp_path / "moved")).read(TICKETS).count() == 30
+
+
 def test_a_trial_store_leaves_its_snapshot_alone(spark, tmp_path):
     folder = write_snapshot(tmp_path, tickets=[ticket(1)])
     contents = {path: path.read_bytes() for path in tmp_path.iterdir()}

@@ -1,14 +1,12 @@
-"""The command line: `python -m ticketmill <command> --help`."""
+"""What each command does. Its docstring is its help text, and it may return an exit status."""
 
 import argparse
 import logging
 import math
 import os
 import time
-from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill import queries
@@ -17,37 +15,28 @@ from ticketmill.inference.endpoint import Endpoint
 from ticketmill.inference.http import HttpEndpoint
 from ticketmill.inference.policy import CallPolicy
 from ticketmill.inference.recorded import RecordedEndpoint
+from ticketmill.monitoring import usage
 from ticketmill.operators.cleaning import require_columns
 from ticketmill.plans import experiment, load, upkeep
 from ticketmill.plans.publish import publish_report, tally_store
 from ticketmill.plans.setup import set_up_store
 from ticketmill.plans.study import run_study
-from ticketmill.session import session_builder
 from ticketmill.settings import Settings
 from ticketmill.sources import tables
 from ticketmill.sources.exports import Exports
+from ticketmill.sources.files import uri_pattern
+from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.store import Store
 from ticketmill.streaming import monitors, tickets
 from ticketmill.streaming.runner import Inbox
 from ticketmill.streaming.triage import triage_arrivals
-from ticketmill.vocabulary import (
-    BOTH_VARIANTS,
-    DEFAULT_COST_PROFILE,
-    DEFAULT_PROVIDER,
-    ESCALATION_THRESHOLD,
-    EXPERIMENT,
-    VARIANTS,
-    ZERO_SHOT,
-)
+from ticketmill.vocabulary import EXPERIMENT
 
 log = logging.getLogger(__name__)
 
-type Command = Callable[[SparkSession, argparse.Namespace], int | None]
-
-EXIT_REFUSED = 1
 EXIT_NOTHING_ANSWERED = 3
 
-_STANDING_JOBS = {
+STANDING_JOBS = {
     "exports": tickets.ingest_exports,
     "records": tickets.ingest_distinct_records,
     "feed": tickets.follow_feed,
@@ -58,28 +47,13 @@ _STANDING_JOBS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("ticketmill").setLevel(logging.INFO)
-    try:
-        return args.run(session_builder(args.command).getOrCreate(), args) or 0
-    except Refused as refusal:
-        log.error("%s", refusal)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        log.error("%s does not exist.", error.getMessageParameters()["path"])
-    return EXIT_REFUSED
-
-
-def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
+def setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the store's tables if they are absent, and migrate results of the older schema."""
-    set_up_store(spark, args.store, _read(spark, tables.LEGACY_RESULTS, args.legacy_results))
+    start_from = Snapshot(spark, args.start_from) if args.start_from else None
+    set_up_store(spark, args.store, _read(spark, tables.LEGACY_RESULTS, args.legacy_results), start_from)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean CSV exports and store their tickets, or an exact stratified sample of them."""
     options = load.LoadOptions(args.sample_size, args.seed, args.append, args.sample_csv)
     store = _open_store(spark, args)
@@ -88,20 +62,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Loaded tickets", load.load_tickets(store, screened, options).class_counts)
 
 
-def _load_table(spark: SparkSession, args: argparse.Namespace) -> None:
+def load_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the rows of any labelled Parquet table as tickets, through a column mapping."""
     source = spark.read.parquet(args.source)
     loaded = load.load_mapped(_open_store(spark, args), source, dict(args.map), args.order_by, args.append)
     log.info("Loaded %d tickets", loaded.count())
 
 
-def _insert_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+def insert_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert a feed's messages as tickets, and set the rejected ones aside."""
     outcomes = load.insert_messages(_open_store(spark, args), _read(spark, tables.TICKET_FEED, args.messages))
     _show("Messages", outcomes.groupBy("outcome").count())
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+def run_provider(spark: SparkSession, args: argparse.Namespace) -> int:
     """Have a provider's model answer the tickets that it hasn't answered yet."""
     experiments = _settings(spark, args).experiments(args.provider, args.variant)
     run = experiment.Run(_open_store(spark, args), _endpoint(spark, args), experiments, _run_options(args))
@@ -115,7 +89,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     return _sum_up(run)
 
 
-def _serve_requests(spark: SparkSession, args: argparse.Namespace) -> int:
+def serve_requests(spark: SparkSession, args: argparse.Namespace) -> int:
     """Let each batch request in a table triage its next pending tickets."""
     experiments = _settings(spark, args).experiments()
     run = experiment.Run(_open_store(spark, args), _endpoint(spark, args), experiments, _run_options(args))
@@ -123,14 +97,14 @@ def _serve_requests(spark: SparkSession, args: argparse.Namespace) -> int:
     return _sum_up(run)
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the stored answers and write the Markdown report."""
     profile = _settings(spark, args).cost_profile(args.cost_profile)
     publish_report(tally_store(_open_store(spark, args)), args.output, profile)
     log.info("Published %s", args.output)
 
 
-def _study(spark: SparkSession, args: argparse.Namespace) -> None:
+def study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set up the store, run several providers under both variants, and write the report."""
     settings = _settings(spark, args)
     run_study(
@@ -146,24 +120,24 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-def _triage(spark: SparkSession, args: argparse.Namespace) -> None:
+def triage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer tickets as they arrive in a folder."""
     experiments = _settings(spark, args).experiments(args.provider, args.variant)
     store = _open_store(spark, args)
     triage_arrivals(store, _inbox(args), _endpoint(spark, args), experiments, _run_options(args)).awaitTermination()
 
 
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the tickets or a monitoring table current as files arrive in a folder."""
     store = _open_store(spark, args)
     if args.job == "metrics":
         profile = _settings(spark, args).cost_profile(args.cost_profile)
         monitors.track_variant_metrics(store, _inbox(args), profile).awaitTermination()
     else:
-        _STANDING_JOBS[args.job](store, _inbox(args)).awaitTermination()
+        STANDING_JOBS[args.job](store, _inbox(args)).awaitTermination()
 
 
-def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
+def do_upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring stored rows or a derived table up to date."""
     store = _open_store(spark, args)
     results = store.read(tables.RESULTS)
@@ -175,9 +149,13 @@ def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
         case "latest":
             upkeep.merge_latest_results(store, results)
         case "spend":
+            profile = _settings(spark, args).cost_profile(args.cost_profile)
             upkeep.refresh_daily_spend(store, results)
+            _show("Daily spend", upkeep.daily_spend(store, profile).orderBy("spend_date", ascending=False))
         case "coverage":
             upkeep.refresh_weekly_coverage(store, results)
+            coverage = usage.ticket_coverage(store.read(usage.WEEKLY_COVERAGE))
+            _show("Weekly coverage", coverage.orderBy("week_start", ascending=False))
         case "compact":
             upkeep.compact(store, tables.TICKETS)
             upkeep.compact(store, tables.RESULTS)
@@ -185,13 +163,17 @@ def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
             print(*store.obsolete_folders(), sep="\n")
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a store or a snapshot, without changing it."""
-    result = queries.find(args.name)(spark, args.store)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(args.name, result)
+    _hand_over(queries.find(args.name)(spark, args.store), args)
+
+
+def show_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or export one of the store's tables."""
+    stored = {name: files for name, files in _open_store(spark, args).latest().files.items() if files}
+    if args.name not in stored:
+        raise Refused(f"The store has no table {args.name!r}; it has {', '.join(sorted(stored))}.")
+    _hand_over(spark.read.parquet(*map(uri_pattern, stored[args.name])), args)
 
 
 def _open_store(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -239,110 +221,16 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(50, truncate=120)
 
 
+def _hand_over(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(args.name, rows)
+
+
 def _sum_up(run: experiment.Run) -> int:
     _show("Calls", run.calls.groupBy(*EXPERIMENT, "outcome").count().orderBy(*EXPERIMENT, "outcome"))
     if run.results.isEmpty() and not run.calls.isEmpty():
         log.error("No request was answered.")
         return EXIT_NOTHING_ANSWERED
     return 0
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ticketmill", description="Triage support tickets and compare prompts.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, run: Command, *option_groups: Callable) -> Callable:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        subparser.add_argument("--store", required=True, help="the store's folder")
-        for add_options in option_groups:
-            add_options(subparser.add_argument)
-        return subparser.add_argument
-
-    command("setup", _setup, _legacy_option)
-
-    option = command("load", _load, _append_option)
-    option("--csv", required=True, help="a CSV export, or a folder of them")
-    option("--sample-size", type=int, default=load.LoadOptions.sample_size, help="0 loads every ticket")
-    option("--seed", type=int, default=load.LoadOptions.seed)
-    option("--sample-csv", help="a folder in which to publish the loaded tickets as CSV")
-
-    option = command("load-table", _load_table, _append_option)
-    option("--source", required=True, help="a Parquet table")
-    option("--map", required=True, action="append", nargs=2, metavar=("TICKET_COLUMN", "SOURCE_COLUMN"))
-    option("--order-by", required=True, help="a unique column of the source that orders the ids")
-
-    option = command("insert-feed", _insert_feed)
-    option("--messages", required=True, help="a Parquet table of feed messages")
-
-    option = command("run", _run, _settings_option, _provider_option, _call_options)
-    option("--variant", choices=[*VARIANTS, BOTH_VARIANTS], default=BOTH_VARIANTS)
-    option("--limit", type=int, help="try only this many of the lowest pending tickets per variant")
-    option("--stop-after", type=float, default=math.inf, metavar="MINUTES", help="stop between two chunks")
-    option("--drain", action="store_true", help="retry all that is pending until nothing more gets answered")
-
-    option = command("serve-requests", _serve_requests, _settings_option, _call_options)
-    option("--requests", required=True, help="a Parquet table of batch requests")
-
-    option = command("report", _report, _settings_option, _cost_option)
-    option("--output", required=True, help="the Markdown file to write")
-
-    option = command("study", _study, _settings_option, _legacy_option, _call_options, _cost_option)
-    option("--providers", nargs="+", help="all configured providers if left out")
-    option("--output", required=True, help="the Markdown file to write")
-
-    option = command("triage", _triage, _settings_option, _provider_option, _call_options, _inbox_options)
-    option("--variant", choices=[*VARIANTS, BOTH_VARIANTS], default=ZERO_SHOT)
-
-    option = command("watch", _watch, _settings_option, _cost_option, _inbox_options)
-    option("job", choices=[*_STANDING_JOBS, "metrics"])
-
-    option = command("upkeep", _upkeep, _threshold_option)
-    option("task", choices=["status", "threshold", "latest", "spend", "coverage", "compact", "list-obsolete"])
-
-    option = command("query", _query)
-    option("name", help="a function of ticketmill.queries, such as confusion_matrix")
-    option("--output", help="a new folder for the result as Parquet; else its first rows are shown")
-    return parser
-
-
-def _legacy_option(option: Callable) -> None:
-    option("--legacy-results", help="a Parquet table of results without provider and model")
-
-
-def _append_option(option: Callable) -> None:
-    option("--append", action="store_true", help="keep what is stored; otherwise the store is emptied first")
-
-
-def _settings_option(option: Callable) -> None:
-    option("--settings", help="a folder with providers, prompt_templates or cost_profiles as <name>.parquet")
-
-
-def _provider_option(option: Callable) -> None:
-    option("--provider", default=DEFAULT_PROVIDER)
-
-
-def _cost_option(option: Callable) -> None:
-    option("--cost-profile", default=DEFAULT_COST_PROFILE)
-
-
-def _threshold_option(option: Callable) -> None:
-    option("--threshold", type=float, default=ESCALATION_THRESHOLD, help="escalate below this confidence")
-
-
-def _call_options(option: Callable) -> None:
-    _threshold_option(option)
-    option("--recorded", help="answer from this Parquet table of recorded calls, and call no provider")
-    option("--timeout", type=float, default=CallPolicy.timeout, metavar="SECONDS")
-    option("--max-retries", type=int, default=CallPolicy.max_retries, help="after a rate limit")
-    option("--max-retry-wait", type=int, default=CallPolicy.max_retry_wait, metavar="SECONDS")
-    option("--pause", type=float, default=CallPolicy.pause, metavar="SECONDS", help="between calls, cluster-wide")
-    option("--concurrency", type=int, default=CallPolicy.concurrency, help="calls under way at once")
-    option("--chunk-size", type=int, help="store the answers after this many requests")
-
-
-def _inbox_options(option: Callable) -> None:
-    option("--inbox", required=True, help="the folder in which files arrive")
-    option("--poll", type=float, default=Inbox.poll_seconds, metavar="SECONDS")
-    option("--once", action="store_true", help="take in what is there and end")
-    option("--bytes-per-batch", type=int, default=Inbox.bytes_per_batch)

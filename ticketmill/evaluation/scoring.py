@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import or_zero
 from ticketmill.functions.text import same_label
-from ticketmill.operators.sizing import salted_join
 from ticketmill.settings import CostProfile
+from ticketmill.sizing import salted_join
 from ticketmill.vocabulary import EXPERIMENT, FEW_SHOT, MODEL, RUN_KEY, UNKNOWN, VARIANTS, ZERO_SHOT
 
 

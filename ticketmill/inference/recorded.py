@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ticketmill.inference.pacing import Caller, Pacer, call_in_lanes
 from ticketmill.inference.policy import CallPolicy
-from ticketmill.operators.sizing import salted_join
 from ticketmill.settings import Experiment, in_experiments
+from ticketmill.sizing import salted_join
 from ticketmill.vocabulary import RUN_KEY
 
 

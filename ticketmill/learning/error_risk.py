@@ -16,7 +16,7 @@ from ticketmill.functions.columns import step_index
 from ticketmill.functions.hashing import random_fraction
 from ticketmill.functions.text import casefold
 from ticketmill.learning.text_model import classify, is_held_out, with_terms
-from ticketmill.operators.sizing import broadcast_if_small
+from ticketmill.sizing import broadcast_if_small
 from ticketmill.sources.scratch import materialize
 from ticketmill.vocabulary import CATEGORIES, DEFAULT_SEED, EXPERIMENT
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import ColumnOrName, constant
 from ticketmill.functions.hashing import random_fraction
-from ticketmill.operators.sizing import collect_at_most, in_fewer_tasks
+from ticketmill.sizing import collect_at_most, in_fewer_tasks
 
 HELD_OUT_SHARE = 0.2
 

@@ -7,7 +7,7 @@ from ticketmill.evaluation.scoring import name_unknown_models, total_tokens
 from ticketmill.functions.columns import commonest, is_true, lookup
 from ticketmill.functions.hashing import digest
 from ticketmill.functions.text import casefold, is_empty, strip
-from ticketmill.operators.sizing import broadcast_if_small
+from ticketmill.sizing import broadcast_if_small
 from ticketmill.sources.scratch import materialize
 from ticketmill.vocabulary import CATEGORIES, EXPERIMENT, PRIORITIES, RUN_KEY, SENTIMENTS
 

@@ -8,7 +8,7 @@ from ticketmill.functions.dates import MINUTE, floor_time, utc_date, utc_monday
 from ticketmill.inference.answers import read_exchanges
 from ticketmill.inference.policy import TOO_MANY_REQUESTS, CallPolicy
 from ticketmill.operators.numbering import running_total
-from ticketmill.operators.sizing import broadcast_if_small, in_fewer_tasks
+from ticketmill.sizing import broadcast_if_small, in_fewer_tasks
 from ticketmill.sources.tables import MODEL_COLUMNS, Table
 from ticketmill.vocabulary import EXPERIMENT, MODEL
 

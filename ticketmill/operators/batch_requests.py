@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.operators.numbering import running_total
-from ticketmill.operators.sizing import broadcast_if_small
+from ticketmill.sizing import broadcast_if_small
 from ticketmill.vocabulary import BOTH_VARIANTS, DEFAULT_PROVIDER, EXPERIMENT, VARIANTS, ZERO_SHOT
 
 DEFAULT_TICKET_LIMIT = 5

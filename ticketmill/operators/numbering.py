@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import ColumnOrName, constant
-from ticketmill.operators.sizing import broadcast_if_small
+from ticketmill.sizing import broadcast_if_small
 from ticketmill.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps a row's position within its partition in this many low bits.

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import constant, lookup
-from ticketmill.operators.sizing import collect_at_most
 from ticketmill.settings import Experiment
+from ticketmill.sizing import collect_at_most
 from ticketmill.vocabulary import ESCALATION_THRESHOLD, EXPERIMENT
 
 TEXT_SLOT = "{{ticket_text}}"

@@ -17,11 +17,11 @@ from ticketmill.inference.recorded import RecordedEndpoint
 from ticketmill.operators import backlog, batch_requests
 from ticketmill.operators.numbering import number_rows
 from ticketmill.operators.prompts import chat_requests
-from ticketmill.operators.sizing import salted_join
 from ticketmill.plans.upkeep import mark_processed
 from ticketmill.settings import Experiment
+from ticketmill.sizing import salted_join
 from ticketmill.sources import scratch
-from ticketmill.sources.store import Store
+from ticketmill.sources.store import GENERATION, Store
 from ticketmill.sources.tables import BATCH_REQUESTS, RESULTS, RUN_KEY_COLUMNS, TICKETS, Table
 from ticketmill.vocabulary import ESCALATION_THRESHOLD, RUN_KEY
 
@@ -77,7 +77,7 @@ class Run:
         self.experiments = experiments
         self.options = options
         self.id = uuid.uuid4().hex
-        self._earlier_files = store.latest().files.get(RESULTS.name, [])
+        self._start = store.latest()
         self._result_files: list[str] = []
         self._call_files: list[str] = []
 
@@ -130,7 +130,9 @@ class Run:
 
     def _commit(self, numbered: DataFrame) -> None:
         with self.store.transaction() as change:
-            of_others = change.read_unseen(RESULTS, {*self._earlier_files, *self._result_files})
+            if change.mark(GENERATION) != self._start.marks.get(GENERATION):
+                raise Refused("The tickets were replaced during this run, so its answers no longer fit their ids.")
+            of_others = change.read_unseen(RESULTS, {*self._start.files.get(RESULTS.name, []), *self._result_files})
             answers = (
                 numbered.where(F.col("outcome") == ANSWERED)
                 .join(of_others.select(*RUN_KEY).distinct(), list(RUN_KEY), "left_anti")

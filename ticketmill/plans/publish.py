@@ -54,7 +54,7 @@ def _markdown(
     yield f"- Costs follow the profile `{profile.name}`.\n"
     for section in sections:
         yield f"\n## {section.title}\n\n{_table_line(section.columns)}{_table_line(['---'] * len(section.columns))}"
-        lines = rows.where(F.col("section") == section.name).coalesce(1).sortWithinPartitions("line_no")
+        lines = rows.where(F.col("section") == section.name).orderBy("line_no")
         for page in batched(lines.toLocalIterator(), 1_000):
             yield "".join(_table_line(row.cells) for row in page)
     yield _READING_GUIDE

@@ -2,16 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.store import Store
 from ticketmill.sources.tables import RESULTS, TICKETS
 
 
-def set_up_store(spark: SparkSession, location: str, legacy_results: DataFrame | None = None) -> Store:
-    """Create the ticket and result tables where they are absent, and migrate `legacy_results` if given."""
+def set_up_store(
+    spark: SparkSession, location: str, legacy_results: DataFrame | None = None, start_from: Snapshot | None = None
+) -> Store:
+    """Create the ticket and result tables where they are absent, and migrate `legacy_results` if given.
+
+    A new table starts out empty, or with the files that it has in `start_from`, which are not copied.
+    """
     store = Store(spark, location)
     with store.transaction() as change:
-        change.create(TICKETS)
-        change.create(RESULTS)
+        for table in (TICKETS, RESULTS):
+            if table.name in change.base.files:
+                continue
+            if start_from is None:
+                change.replace(table, table.empty(spark))
+            else:
+                change.adopt(table, start_from.read(table).inputFiles())
     if legacy_results is not None:
         migrate_results(store, legacy_results)
     return store

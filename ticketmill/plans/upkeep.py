@@ -9,9 +9,9 @@ from ticketmill.functions.dates import utc_date
 from ticketmill.inference.answers import escalation_flag
 from ticketmill.monitoring import usage
 from ticketmill.operators.backlog import completed_tickets
-from ticketmill.operators.sizing import KeySet
 from ticketmill.plans.setup import in_current_schema
 from ticketmill.settings import CostProfile
+from ticketmill.sizing import KeySet
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.store import Store, Transform
 from ticketmill.sources.tables import MODEL_COLUMNS, RESULTS, RUN_KEY_COLUMNS, TICKETS, Table

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.learning import baselines, error_risk, forecast, themes
-from ticketmill.operators.sizing import use_all_cores
+from ticketmill.sizing import use_all_cores
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.snapshot import Snapshot
 

@@ -7,6 +7,7 @@ from ticketmill.functions.columns import is_true, or_zero
 from ticketmill.operators import backlog, constraints
 from ticketmill.plans import upkeep
 from ticketmill.plans.setup import set_up_store
+from ticketmill.sources import scratch
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.tables import LEGACY_RESULTS, RESULTS, TICKET_FEED, TICKETS
 
@@ -14,8 +15,8 @@ from ticketmill.sources.tables import LEGACY_RESULTS, RESULTS, TICKET_FEED, TICK
 def setup_store(spark: SparkSession, folder: str) -> DataFrame:
     """The results after setting up the store and migrating those of the older schema into it."""
     snapshot = Snapshot(spark, folder)
-    location = snapshot.trial_store(TICKETS, RESULTS).root.path
-    return set_up_store(spark, location, snapshot.read(LEGACY_RESULTS)).read(RESULTS)
+    location = scratch.new_folder(spark, "store").path
+    return set_up_store(spark, location, snapshot.read(LEGACY_RESULTS), start_from=snapshot).read(RESULTS)
 
 
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ticketmill import defaults
 from ticketmill.errors import Refused
 from ticketmill.functions.columns import ColumnOrName, or_zero
-from ticketmill.operators.sizing import collect_at_most
+from ticketmill.sizing import collect_at_most
 from ticketmill.sources.files import Location
 from ticketmill.sources.tables import COST_PROFILES, PROMPT_TEMPLATES, PROVIDERS, Table
 from ticketmill.vocabulary import BOTH_VARIANTS, DEFAULT_COST_PROFILE, VARIANTS

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ticketmill.operators.sizing import broadcast_if_small, collect_at_most, use_all_cores
+from ticketmill.sizing import broadcast_if_small, collect_at_most, use_all_cores
 from ticketmill.sources.files import Location, uri_pattern
 from ticketmill.sources.scratch import materialize
 

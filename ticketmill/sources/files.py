@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from functools import cached_property
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +37,7 @@ class Location:
 
     @property
     def uri(self) -> str:
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        return canonical_uri(self._file_system.makeQualified(self._hadoop_path).toUri().toString())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -99,6 +99,11 @@ def escape_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def canonical_uri(uri: str) -> str:
+    """One spelling for each file. Spark reports the same one as `file:/x` or `file:///x`, more or less escaped."""
+    return quote(unquote(uri).replace(":///", ":/", 1), safe="/:@=")
+
+
 def uri_pattern(uri: str) -> str:
     """Turn a file's URI, as Spark reports it, into the path by which Spark's readers find that file."""
     return escape_wildcards(unquote(uri))

@@ -17,19 +17,22 @@ import re
 import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.errors import WriteConflict
-from ticketmill.operators.sizing import KeySet
-from ticketmill.sources.files import Location, OwnFolder, uri_pattern, write_parquet
+from ticketmill.sizing import KeySet
+from ticketmill.sources.files import Location, OwnFolder, canonical_uri, uri_pattern, write_parquet
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.tables import Table
 
 type Transform = Callable[[DataFrame], DataFrame]
 
+# The mark that changes whenever a store is emptied. Ids of different generations are unrelated.
+GENERATION = "generation"
+
 _COMMIT_NAME = re.compile(r"(\d+)\.json")
 
 _commit_lock = threading.Lock()
@@ -37,12 +40,28 @@ _commit_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class Commit:
-    """The files of each table, and marks in which jobs note how far they have come."""
+    """The files of each table, and marks in which jobs note how far they have come.
+
+    Files inside the store are written down relative to its root, so that a store can be moved or copied.
+    """
 
     version: int = 0
     files: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int | None] = field(default_factory=dict)
 
+    def to_json(self, root: str) -> str:
+        files = {name: [uri.removeprefix(f"{root}/") for uri in uris] for name, uris in self.files.items()}
+        return json.dumps({"version": self.version, "files": files, "marks": self.marks})
+
+    @classmethod
+    def from_json(cls, text: str, root: str) -> "Commit":
+        saved = json.loads(text)
+        files = {
+            name: [f"{root}/{path}" if path.startswith("data/") else path for path in paths]
+            for name, paths in saved["files"].items()
+        }
+        return cls(saved["version"], files, saved["marks"])
+
 
 class Store:
     """Tables under `root`. Up to `few_files`, rewriting a table is cheaper than searching its files."""
@@ -82,7 +101,7 @@ class Store:
         while self._commit_file(version + 1).exists():
             version += 1
         if version != self._known.version:
-            self._known = Commit(**json.loads(self._commit_file(version).read_text()))
+            self._known = Commit.from_json(self._commit_file(version).read_text(), self.root.uri)
         return self._known
 
     def _highest_listed_version(self) -> int:
@@ -99,7 +118,7 @@ class Store:
             raise WriteConflict(f"Another job changed {', '.join(sorted(stale))} in {self.root.path}.")
         commit = Commit(latest.version + 1, latest.files | change.files, latest.marks | change.marks)
         try:
-            self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
+            self._commit_file(commit.version).create_text(commit.to_json(self.root.uri))
         except FileExistsError:
             if self.latest().version < commit.version:
                 raise
@@ -136,14 +155,9 @@ class Transaction:
     def mark(self, name: str) -> int | None:
         return self.marks.get(name, self.base.marks.get(name))
 
-    def create(self, table: Table) -> None:
-        """Create the table if it is absent."""
-        if not self._files_of(table):
-            self.replace(table, table.empty(self.store.spark))
-
     def adopt(self, table: Table, files: Sequence[str]) -> None:
         """Add existing Parquet files, given as URIs, to the table where they lie. They are only ever read."""
-        self.files[table.name] = self._files_of(table) + sorted(files)
+        self.files[table.name] = self._files_of(table) + sorted(map(canonical_uri, files))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written. Adding none is no change."""
@@ -162,8 +176,8 @@ class Transaction:
         return self._swap(table, self._files_of(table), rows)
 
     def clear_all(self) -> None:
-        """Empty every table and forget every mark."""
-        self.marks = dict.fromkeys(self.base.marks)
+        """Empty every table and forget every mark. This begins a new `GENERATION`."""
+        self.marks = dict.fromkeys(self.base.marks) | {GENERATION: self.base.version + 1}
         self.files = {name: [] for name in self.base.files | self.files}
         self.used.update(self.files)
 
@@ -176,9 +190,7 @@ class Transaction:
         if files:
             self._swap(table, files, edit(self.store.read_files(table, files)))
 
-    def merge(
-        self, table: Table, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, table: Table, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the files that may share a key with `changes` by `resolve(their rows, changes)`.
 
         A large table is written in key order, so that changes to nearby keys keep touching few files.
@@ -212,8 +224,7 @@ class Transaction:
         if len(files) <= self.store.few_files:
             return files
         located = self.store.read_files(table, files).withColumn("_file", F.col("_metadata.file_path"))
-        found = {_canonical(row[0]) for row in find(located).select("_file").distinct().collect()}
-        return [file for file in files if _canonical(file) in found]
+        return sorted(canonical_uri(row[0]) for row in find(located).select("_file").distinct().collect())
 
     def _new_folder(self, table: Table) -> OwnFolder:
         return OwnFolder(self.store.root / f"data/{table.name}", f"{self.base.version + 1:010d}")
@@ -221,11 +232,6 @@ class Transaction:
     def _swap(self, table: Table, old_files: Sequence[str], rows: DataFrame) -> DataFrame:
         written = write_parquet(table.conform(rows), self._new_folder(table))
         dropped = set(old_files)
-        kept = [file for file in self._files_of(table) if file not in dropped]
-        self.files[table.name] = kept + sorted(written.inputFiles())
+        self.files[table.name] = [file for file in self._files_of(table) if file not in dropped]
+        self.adopt(table, written.inputFiles())
         return written
-
-
-def _canonical(uri: str) -> str:
-    """Spark spells a URI without a host both as `file:/x` and as `file:///x`."""
-    return uri.replace(":///", ":/", 1)

@@ -14,8 +14,8 @@ from ticketmill.functions.columns import is_true, or_zero
 from ticketmill.functions.dates import HOUR, floor_time
 from ticketmill.functions.text import casefold
 from ticketmill.inference.policy import FIRST_ERROR_STATUS, TOO_MANY_REQUESTS
-from ticketmill.operators.sizing import KeySet
 from ticketmill.settings import CostProfile
+from ticketmill.sizing import KeySet
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.store import Store, Transaction
 from ticketmill.sources.tables import EXPERIMENT_COLUMNS, MODEL_CALLS, MODEL_COLUMNS, RESULTS, TICKETS, Table

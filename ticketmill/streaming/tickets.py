@@ -8,8 +8,8 @@ from ticketmill.functions.hashing import digest
 from ticketmill.operators import cleaning, feed
 from ticketmill.operators.constraints import ticket_fault
 from ticketmill.operators.numbering import number_rows
-from ticketmill.operators.sizing import KeySet, use_all_cores
 from ticketmill.plans.load import REFUSED_EXPORTS, REJECTED_MESSAGES, append_pending, screen_files
+from ticketmill.sizing import KeySet, use_all_cores
 from ticketmill.sources.exports import Exports, scan_files
 from ticketmill.sources.files import escape_wildcards
 from ticketmill.sources.scratch import materialize

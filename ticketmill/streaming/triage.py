@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketmill.inference.endpoint import Endpoint
 from ticketmill.operators.backlog import pending_work
 from ticketmill.operators.constraints import ticket_fault
-from ticketmill.operators.sizing import KeySet
 from ticketmill.plans.experiment import Run, RunOptions
 from ticketmill.plans.upkeep import mark_processed
 from ticketmill.settings import Experiment
+from ticketmill.sizing import KeySet
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.store import Store
 from ticketmill.sources.tables import RESULTS, TICKETS, Table
