@@ -2,6 +2,7 @@
 
 import csv
 import io
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -106,6 +107,12 @@ def test_ticket_csv_reads_back_intact_here_and_elsewhere(spark, tmp_path_factory
     assert_same_rows(elsewhere, expected)
 
 
+def test_every_short_mix_of_special_characters_reads_back_intact(spark, tmp_path):
+    texts = ["".join(mix) for length in range(1, 5) for mix in product('a\0", \n\r\\', repeat=length)]
+    write_ticket_csv(frame(spark, TICKETS, [dict.fromkeys(TICKET_CONTENT, text) for text in texts]), str(tmp_path))
+    assert tuples(read_ticket_csv(spark, str(tmp_path))) == [(text,) * 4 for text in sorted(texts)]
+
+
 def test_the_newest_complete_edition_replaces_earlier_ones(spark, tmp_path):
     with pytest.raises(Refused):
         read_ticket_csv(spark, str(tmp_path))

@@ -24,6 +24,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Without the second option, Spark's reader takes NUL for an escape character and drops it.
+_READING = {"multiLine": True, "charToEscapeQuoteEscaping": '"'}
+
 # A file with line breaks inside its fields is read by a single task, so files are kept moderate.
 _ROWS_PER_FILE = 250_000
 
@@ -44,7 +47,7 @@ def read_ticket_csv(spark: SparkSession, folder: str) -> DataFrame:
     for number in sorted(_edition_numbers(root), reverse=True):
         edition = _edition(root, number)
         if (edition / "_COMPLETE").exists():
-            return spark.read.schema(TICKET_CSV.schema).options(**_DIALECT, multiLine=True).csv(edition.pattern)
+            return spark.read.schema(TICKET_CSV.schema).options(**_DIALECT, **_READING).csv(edition.pattern)
     raise Refused(f"No ticket CSV has been published in {folder}.")
 
 
