@@ -27,8 +27,10 @@ class HttpEndpoint:
     find_key: Callable[[str], str | None] = os.getenv
 
     def send(self, requests: DataFrame, experiments: Sequence[Experiment], policy: CallPolicy) -> DataFrame:
+        connect, find_key = self.connect, self.find_key
+
         def open_lane(pacer: Pacer) -> HttpLane:
-            return HttpLane(self.connect(), self.find_key, policy, pacer)
+            return HttpLane(connect(), find_key, policy, pacer)
 
         return call_in_lanes(requests, policy, open_lane, EXCHANGE_COLUMNS)
 

@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from ticketmill.inference.policy import CallPolicy
 from ticketmill.operators.numbering import number_rows
-from ticketmill.session import ship_library
+from ticketmill.session import ship_with_tasks
+
+Caller = Callable[[dict], dict]
 
 
 class Pacer:
@@ -38,9 +40,6 @@ class Pacer:
         return datetime.now(UTC)
 
 
-type Caller = Callable[[dict], dict]
-
-
 def call_in_lanes(
     requests: DataFrame, policy: CallPolicy, open_lane: Callable[[Pacer], Caller], added_columns: str
 ) -> DataFrame:
@@ -48,7 +47,7 @@ def call_in_lanes(
 
     The calls are made whenever the result is evaluated, so write it down before reading it twice.
     """
-    ship_library(requests.sparkSession)
+    ship_with_tasks()
     added = StructType.fromDDL(added_columns)
     added_schema = to_arrow_schema(added)
     kept = requests.drop("body").schema

@@ -1,13 +1,9 @@
 """Starting Spark. The library also works in any session that its caller brings."""
 
-import io
-import threading
-from importlib import resources
-from zipfile import ZipFile
-
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from ticketmill.sources.scratch import application_folder
+import ticketmill
 
 _CONFIGURATION = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,31 +14,15 @@ _CONFIGURATION = {
     "spark.ui.enabled": "false",
 }
 
-_shipping_lock = threading.Lock()
-
 
 def session_builder(job: str) -> SparkSession.Builder:
     """A builder with this library's settings. Master and sizes are left to `spark-submit`."""
     return SparkSession.builder.appName(f"ticketmill {job}").config(map=_CONFIGURATION)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks, so that executors need no install of it."""
-    archive = application_folder(spark) / "ticketmill-tasks.zip"
-    with _shipping_lock:
-        if not archive.exists():
-            archive.write_bytes([_zipped_package()])
-            spark.sparkContext.addPyFile(archive.uri)
-
-
-def _zipped_package() -> bytes:
-    content = io.BytesIO()
-    folders = [("ticketmill", resources.files("ticketmill"))]
-    with ZipFile(content, "w") as zipped:
-        for path, folder in folders:
-            for entry in folder.iterdir():
-                if entry.is_dir():
-                    folders.append((f"{path}/{entry.name}", entry))
-                elif entry.name.endswith(".py"):
-                    zipped.writestr(f"{path}/{entry.name}", entry.read_bytes())
-    return content.getvalue()
+def ship_with_tasks() -> None:
+    """Have Spark send the library code that a task uses along with it, so that executors need no install.
+
+    Everything that a task's function refers to is sent, so it should refer to small helpers only.
+    """
+    cloudpickle.register_pickle_by_value(ticketmill)

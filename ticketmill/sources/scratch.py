@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     raise Refused("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
-def application_folder(spark: SparkSession) -> Location:
+def _application_folder(spark: SparkSession) -> Location:
     """This application's own folder in the shared one."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
@@ -43,7 +43,7 @@ def application_folder(spark: SparkSession) -> Location:
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """A location that doesn't exist yet."""
-    folder = OwnFolder(application_folder(spark), purpose)
+    folder = OwnFolder(_application_folder(spark), purpose)
     if (scoped := _scoped_folders.get()) is not None:
         scoped.append(folder)
     return folder

@@ -1,20 +1,20 @@
 """Rehearsing a standing job on data at rest.
 
-The data reaches the job's inbox in a few deliveries, in no particular order, and the job is stopped and
+The data reaches the job's inbox in a few deliveries, out of order, and the job is stopped and
 started again for each. That shows what it makes of late rows, repeated rows and restarts.
 """
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.sources import scratch
 from ticketmill.sources.exports import unpack_archive
-from ticketmill.sources.files import Location
+from ticketmill.sources.files import Location, write_parquet
 from ticketmill.streaming.runner import Inbox
-from ticketmill.vocabulary import DEFAULT_SEED
 
 type Job = Callable[[Inbox], StreamingQuery]
 
@@ -22,28 +22,34 @@ DELIVERIES = 3
 
 
 def replay_rows(rows: DataFrame, job: Job, deliveries: int = DELIVERIES) -> None:
-    """Deliver all rows to the job as Parquet files."""
-    outbox = scratch.new_folder(rows.sparkSession, "outbox")
-    delivery = F.floor(F.rand(DEFAULT_SEED) * deliveries)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox.path)
-    _deliver(outbox, job, deliveries)
+    """Deliver all rows to the job as Parquet files, the last rows first."""
+    parts = scratch.new_folder(rows.sparkSession, "parts")
+    written = write_parquet(rows, parts, maxRecordsPerFile=math.ceil(rows.count() / deliveries))
+    outbox = _new_outbox(rows.sparkSession, deliveries)
+    for place, uri in enumerate(sorted(written.inputFiles(), reverse=True)):
+        name = uri.rpartition("/")[2]
+        (parts / name).move_to(outbox / f"{place % deliveries}/{name}")
+    _deliver(outbox, job)
 
 
 def replay_exports(archive: DataFrame, job: Job, deliveries: int = DELIVERIES) -> None:
     """Deliver every file of an archive table to the job, as `<file_id>.csv`."""
-    outbox = scratch.new_folder(archive.sparkSession, "outbox")
-    for number in range(deliveries):
-        (outbox / f"delivery={number}").make_folder()
-    name = F.format_string("delivery=%d/%d.csv", F.pmod(F.hash("file_id"), F.lit(deliveries)), "file_id")
+    outbox = _new_outbox(archive.sparkSession, deliveries)
+    name = F.format_string("%d/%d.csv", F.pmod(F.hash("file_id"), F.lit(deliveries)), "file_id")
     unpack_archive(archive.withColumn("name", name), outbox)
-    _deliver(outbox, job, deliveries)
+    _deliver(outbox, job)
+
 
+def _new_outbox(spark: SparkSession, deliveries: int) -> Location:
+    outbox = scratch.new_folder(spark, "outbox")
+    for number in range(deliveries):
+        (outbox / str(number)).make_folder()
+    return outbox
 
-def _deliver(outbox: Location, job: Job, deliveries: int) -> None:
+
+def _deliver(outbox: Location, job: Job) -> None:
     inbox = scratch.new_folder(outbox.spark, "inbox")
     inbox.make_folder()
-    for number in range(deliveries):
-        delivery = outbox / f"delivery={number}"
-        if delivery.exists():
-            delivery.move_to(inbox / str(number))
-            job(Inbox(inbox.path, poll_seconds=None)).awaitTermination()
+    for delivery in outbox.names():
+        (outbox / delivery).move_to(inbox / delivery)
+        job(Inbox(inbox.path, poll_seconds=None)).awaitTermination()
