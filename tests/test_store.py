@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.rows import fill, frame, result, ticket, tuples, write_snapshot
 from ticketmill.errors import Refused, WriteConflict
 from ticketmill.sources import scratch
+from ticketmill.sources.files import Location
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.store import Store
 from ticketmill.sources.tables import RESULTS, TICKETS
@@ -94,6 +95,21 @@ def test_a_trial_store_leaves_its_snapshot_alone(spark, tmp_path):
     assert {path: path.read_bytes() for path in tmp_path.iterdir()} == contents
 
 
+def test_a_file_keeps_its_text_if_the_new_one_breaks_off(spark, tmp_path):
+    def broken_text():
+        yield "half of it"
+        raise KeyboardInterrupt
+
+    file = Location(spark, str(tmp_path / "report.md"))
+    file.replace_text(["first"])
+    file.replace_text(["second ", "😀"])
+    with pytest.raises(KeyboardInterrupt):
+        file.replace_text(broken_text())
+    with pytest.raises(FileExistsError):
+        file.create_text("third")
+    assert file.read_text() == "second 😀"
+
+
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
     outer = scratch.materialize(spark.range(3), "outer")
     with scratch.scope():

@@ -33,10 +33,11 @@ def words(text: ColumnOrName) -> Column:
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
-    """Add `terms`: the words of `text` and the pairs of neighbouring words."""
+    """Add `terms`: a hash of each word of `text` and of each pair of neighbouring words."""
     following = F.slice("terms", 2, F.size("terms"))
-    pairs = F.zip_with("terms", following, lambda word, next_word: F.concat_ws(" ", word, next_word))
-    return rows.withColumn("terms", words("text")).withColumn("terms", F.concat("terms", pairs))
+    pairs = F.zip_with("terms", following, lambda word, next_word: F.hash(word, next_word))
+    hashed_words = F.transform(words("text"), lambda word: F.hash(word))
+    return rows.withColumn("terms", hashed_words).withColumn("terms", F.concat("terms", pairs))
 
 
 def classify(rows: DataFrame, label: Column) -> DataFrame:

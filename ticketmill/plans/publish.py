@@ -42,7 +42,7 @@ def publish_report(tally: DataFrame, output: str, profile: CostProfile) -> DataF
     sections = report.sections(tally, profile)
     rows = materialize(report.table_rows(sections), "report-rows")
     findings = [row.sentence for row in report.headline_findings(tally).collect()]
-    Location(tally.sparkSession, output).write_text(_markdown(findings, profile, sections, rows))
+    Location(tally.sparkSession, output).replace_text(_markdown(findings, profile, sections, rows))
     return rows.select("section", "line_no", F.array_join("cells", " | ").alias("line"))
 
 

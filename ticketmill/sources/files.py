@@ -62,23 +62,30 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, pieces: Iterable[str]) -> None:
-        self.write_bytes(piece.encode() for piece in pieces)
-
-    def write_bytes(self, pieces: Iterable[bytes]) -> None:
-        """Write this file, replacing what it held."""
-        stream = self._file_system.create(self._hadoop_path, True)
+    def create_text(self, text: str) -> None:
+        """Make this file appear whole or not at all. Raises `FileExistsError` if it is there already."""
+        self._write_draft([text]).move_to(self)
+
+    def replace_text(self, pieces: Iterable[str]) -> None:
+        """Write this file. What it held stays until the new text is complete."""
+        draft = self._write_draft(pieces)
+        rename_option = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
+            self._file_system.getUri(), self._file_system.getConf()
+        )
+        context.rename(draft._hadoop_path, self._hadoop_path, options)
+
+    def _write_draft(self, pieces: Iterable[str]) -> "Location":
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft._hadoop_path, False)
         try:
             for piece in pieces:
-                stream.write(piece)
+                stream.write(piece.encode())
         finally:
             stream.close()
-
-    def create_text(self, text: str) -> None:
-        """Make this file appear whole or not at all. Raises `FileExistsError` if it is there already."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        draft.write_text([text])
-        draft.move_to(self)
+        return draft
 
 
 class OwnFolder(Location):

@@ -37,7 +37,7 @@ def write_ticket_csv(tickets: DataFrame, folder: str) -> str:
     edition = _edition(root, max(_edition_numbers(root), default=0) + 1)
     writer = TICKET_CSV.conform(tickets).write
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(edition.path)
-    (edition / "_COMPLETE").write_text([])
+    (edition / "_COMPLETE").create_text("")
     return edition.path
 
 
