@@ -182,10 +182,11 @@ def test_requests_are_logged_and_served_only_once(spark, store):
 
 
 def test_a_live_stream_calls_once_for_a_ticket_that_arrives_again(spark, store, live, sent):
+    fill(store, TICKETS, [ticket(2, text="as stored")])
     fill(store, RESULTS, [result(1, 0), result(2, 1, variant="few_shot")])
     arrivals = frame(spark, TICKETS, [ticket(9, text=None), *(ticket(number % 3) for number in range(30))])
     replay_rows(arrivals, lambda inbox: triage_arrivals(store, inbox, live, ZERO_SHOT_ONLY, TWO_LANES), deliveries=2)
-    assert prompts_sent(sent) == ["Sort: ticket 1", "Sort: ticket 2"]
+    assert prompts_sent(sent) == ["Sort: as stored", "Sort: ticket 1"]
     assert tuples(store.read(TICKETS), "id", "status") == [(0, "pending"), (1, "processed"), (2, "pending")]
     assert tuples(store.read(REJECTED_TICKETS), "id", "reason") == [(9, "null_text")]
 

@@ -10,7 +10,7 @@ from tests.rows import at
 from ticketmill.functions import formats
 from ticketmill.functions.columns import step_index
 from ticketmill.functions.dates import HOUR, floor_time, utc_date, utc_monday
-from ticketmill.functions.hashing import digest
+from ticketmill.functions.hashing import digest, random_order
 from ticketmill.functions.strict_json import is_object, parse_strict
 from ticketmill.functions.text import casefold, strip
 
@@ -64,6 +64,7 @@ def test_numbers_print_with_halves_to_even(evaluate):
     assert evaluate(formats.dollars("value"), [0.0, 0.00015, None]) == ["$0.0000", "$0.0002", "$nan"]
 
 
-def test_digest_keeps_nulls_blanks_and_boundaries_apart(spark):
+def test_digests_and_random_orders_keep_nulls_blanks_and_boundaries_apart(spark):
     rows = pa.table({"a": [None, "", "x", "", None, "x"], "b": ["x", "x", "", "", None, None]})
-    assert spark.createDataFrame(rows).select(digest("a", "b")).distinct().count() == rows.num_rows
+    for key in (digest("a", "b"), random_order(1, "test", "a", "b")):
+        assert spark.createDataFrame(rows).select(key).distinct().count() == rows.num_rows

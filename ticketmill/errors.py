@@ -1,5 +1,9 @@
 """Errors that callers are expected to handle."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 
 class Refused(ValueError):
     """A job declined its input or options before changing anything."""
@@ -7,3 +11,12 @@ class Refused(ValueError):
 
 class WriteConflict(RuntimeError):
     """Another job changed the same table first. Nothing was committed, so the job can run again."""
+
+
+@contextmanager
+def refusal_logged() -> Iterator[None]:
+    """Log a refusal as a warning and go on after the block."""
+    try:
+        yield
+    except Refused as refusal:
+        logging.getLogger("ticketmill").warning("Refused: %s", refusal)

@@ -20,6 +20,15 @@ def random_fraction(seed: int, purpose: str, *identity: ColumnOrName) -> Column:
     return random_key(seed, purpose, *identity) / 2.0**64 + 0.5
 
 
+def random_order(seed: int, purpose: str, *identity: ColumnOrName) -> list[Column]:
+    """Sort keys for a random order. They have 128 bits, so rows that differ don't tie.
+
+    Spark's hashes pass over nulls, which would make (null, 'a') and ('a', null) alike without the flags.
+    """
+    flagged = [*identity, *map(F.isnull, identity)]
+    return [random_key(seed, purpose, *flagged), random_key(seed, f"{purpose} tie", *flagged)]
+
+
 def digest(*texts: ColumnOrName) -> Column:
     """32 bytes that stand in for the texts in a shuffle. Null and the empty string stay apart."""
     return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))

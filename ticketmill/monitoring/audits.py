@@ -7,7 +7,7 @@ from ticketmill.evaluation.scoring import name_unknown_models, total_tokens
 from ticketmill.functions.columns import commonest, is_true, lookup
 from ticketmill.functions.hashing import digest
 from ticketmill.functions.text import casefold, is_empty, strip
-from ticketmill.sizing import broadcast_if_small
+from ticketmill.sizing import broadcast_if_small, fetch_texts
 from ticketmill.sources.scratch import materialize
 from ticketmill.vocabulary import CATEGORIES, EXPERIMENT, PRIORITIES, RUN_KEY, SENTIMENTS
 
@@ -57,8 +57,10 @@ def conflicting_labels(tickets: DataFrame) -> DataFrame:
             (F.sum("copies") - F.max("copies")).alias("unavoidable_errors"),
         )
         .where(F.col("categories") > 1)
+        .drop("digest")
     )
-    return tickets.select(F.col("id").alias("first_id"), "text").join(conflicts.drop("digest"), "first_id")
+    with_texts = fetch_texts(materialize(conflicts, "conflicts"), tickets, "first_id")
+    return with_texts.select("first_id", "text", "tickets", "categories", "top_category", "unavoidable_errors")
 
 
 def audit_drafts(results: DataFrame) -> DataFrame:

@@ -56,10 +56,6 @@ def next_batch(work: DataFrame, limit: int) -> DataFrame:
     return first_rows(run_keys, "queue_position", limit, ["ticket_id"], within=EXPERIMENT)
 
 
-def with_text(run_keys: DataFrame, tickets: DataFrame) -> DataFrame:
-    return run_keys.join(tickets.select(F.col("id").alias("ticket_id"), "text"), "ticket_id")
-
-
 def progress(
     tickets: DataFrame, results: DataFrame, calls: DataFrame, experiments: Sequence[Experiment]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import constant, lookup
 from ticketmill.settings import Experiment
-from ticketmill.sizing import collect_at_most
+from ticketmill.sizing import collect_at_most, fetch_texts
 from ticketmill.vocabulary import ESCALATION_THRESHOLD, EXPERIMENT
 
 TEXT_SLOT = "{{ticket_text}}"
@@ -42,6 +42,7 @@ def chat_requests(work: DataFrame, experiments: Sequence[Experiment]) -> DataFra
     """
     forms = {":".join(experiment.key.values()): _request_form(experiment) for experiment in experiments}
     form = lookup(forms, F.concat_ws(":", *EXPERIMENT), _REQUEST_FORM_TYPE)
+    # Spark won't encode a bare string, so the text goes into an array whose [" and "] are cut off again.
     in_array = F.to_json(F.array("text"))
     escaped_text = F.col("_json").substr(F.lit(3), F.length("_json") - 4)
     request = {
@@ -76,9 +77,9 @@ def best_examples(tickets: DataFrame, results: DataFrame, min_confidence: float
         .groupBy(F.col("ticket_id").alias("id"), F.col("pred_category").alias("true_category"))
         .agg(F.max("confidence").alias("confidence"))
     )
-    merit = F.struct(-F.col("confidence"), F.length("text"), "id")
-    candidates = sure.join(tickets, ["id", "true_category"])
-    return candidates.groupBy("true_category").agg(F.min_by("text", merit).alias("text"))
+    candidates = sure.join(tickets.withColumn("length", F.length("text")), ["id", "true_category"])
+    best = F.min_by("id", F.struct(-F.col("confidence"), "length", "id"))
+    return fetch_texts(candidates.groupBy("true_category").agg(best.alias("id")), tickets, "id")
 
 
 def few_shot_prompts(tickets: DataFrame, examples: DataFrame, template: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ticketmill.errors import Refused
 from ticketmill.functions.columns import or_zero
-from ticketmill.functions.hashing import random_key
+from ticketmill.functions.hashing import random_order
 from ticketmill.operators.numbering import first_rows, number_rows
+from ticketmill.sizing import fetch_texts
 from ticketmill.vocabulary import DEFAULT_SEED, TICKET_CONTENT
 
 
@@ -27,13 +28,12 @@ def shuffled_numbers(
     rows: DataFrame, name: str, identity: Sequence[str] = TICKET_CONTENT, seed: int = DEFAULT_SEED, start: int = 1
 ) -> DataFrame:
     """Number the rows from `start` in a random order. The `identity` columns tell rows apart."""
-    return number_rows(rows, name, [random_key(seed, "shuffle", *identity), *identity], start=start)
+    return number_rows(rows, name, random_order(seed, "shuffle", *identity), start=start)
 
 
 def draw_per_category(tickets: DataFrame, quota: int, identity: Sequence[str], seed: int) -> DataFrame:
     """Draw up to `quota` tickets of each category without replacement, numbered in `draw_no`."""
-    order = [random_key(seed, "draw", *identity), *identity]
-    return first_rows(tickets, "draw_no", quota, order, within=["true_category"])
+    return first_rows(tickets, "draw_no", quota, random_order(seed, "draw", *identity), within=["true_category"])
 
 
 def stratified_sample(
@@ -60,4 +60,4 @@ def balanced_sample(tickets: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """
     quota = category_sizes(tickets).agg(or_zero(F.min("tickets"))).first()[0]
     drawn = draw_per_category(tickets.select("id", "true_category"), quota, ["id"], seed)
-    return drawn.join(tickets.select("id", "text"), "id").select("true_category", "draw_no", "id", "text")
+    return fetch_texts(drawn, tickets, "id").select("true_category", "draw_no", "id", "text")

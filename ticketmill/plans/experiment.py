@@ -19,7 +19,7 @@ from ticketmill.operators.numbering import number_rows
 from ticketmill.operators.prompts import chat_requests
 from ticketmill.plans.upkeep import mark_processed
 from ticketmill.settings import Experiment
-from ticketmill.sizing import salted_join
+from ticketmill.sizing import fetch_texts, salted_join
 from ticketmill.sources import scratch
 from ticketmill.sources.store import GENERATION, Store
 from ticketmill.sources.tables import BATCH_REQUESTS, RESULTS, RUN_KEY_COLUMNS, TICKETS, Table
@@ -153,8 +153,7 @@ def run_experiment(run: Run, limit: int | None = None, should_stop: Callable[[],
         raise Refused("The limit can't be negative.")
     work = run.pending()
     if limit:
-        batch = scratch.materialize(backlog.next_batch(work, limit), "next-batch")
-        work = backlog.with_text(batch, run.store.read(TICKETS))
+        work = fetch_texts(backlog.next_batch(work, limit), run.store.read(TICKETS), "ticket_id")
     finished = run.answer(work, should_stop)
     if finished:
         mark_processed(run.store)
@@ -199,7 +198,7 @@ def serve_requests(run: Run, requests: DataFrame) -> DataFrame:
         checked.where(F.col("rejection").isNull()), backlog.queue_positions(run.pending())
     )
     taken = scratch.materialize(taken, "taken")
-    run.answer(backlog.with_text(taken, run.store.read(TICKETS)))
+    run.answer(fetch_texts(taken, run.store.read(TICKETS), "ticket_id"))
     with run.store.transaction() as change:
         change.append(REQUEST_LOG, checked)
     mark_processed(run.store)

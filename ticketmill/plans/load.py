@@ -88,9 +88,7 @@ def load_tickets(store: Store, screened: Screened, options: LoadOptions) -> Load
     with store.transaction() as change:
         first_id = _make_room(change, options.append)
         numbered = sampling.shuffled_numbers(tickets, "id", seed=options.seed, start=first_id)
-        loaded = append_pending(change, numbered)
-        if not options.append and loaded.isEmpty():
-            raise Refused("No ticket can be loaded, so the stored ones were kept.")
+        loaded = _store_loaded(change, numbered, options.append)
         refused = change.append(REFUSED_EXPORTS, screened.refused)
     if options.csv_folder is not None:
         log.info("Wrote the loaded tickets to %s", write_ticket_csv(loaded, options.csv_folder))
@@ -110,7 +108,7 @@ def load_mapped(
     distinct = cleaning.collapse_copies(cleaning.drop_blank(content), "row_id")
     with store.transaction() as change:
         numbered = number_rows(distinct, "id", ["first_row_id"], start=_make_room(change, append))
-        return append_pending(change, numbered)
+        return _store_loaded(change, numbered, append)
 
 
 def insert_messages(store: Store, messages: DataFrame) -> DataFrame:
@@ -135,3 +133,10 @@ def _make_room(change: Transaction, append: bool) -> int:
         return change.highest_id(TICKETS) + 1
     change.clear_all()
     return 1
+
+
+def _store_loaded(change: Transaction, numbered: DataFrame, append: bool) -> DataFrame:
+    loaded = append_pending(change, numbered)
+    if not append and loaded.isEmpty():
+        raise Refused("No ticket can be loaded, so the stored ones were kept.")
+    return loaded

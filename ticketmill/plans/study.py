@@ -1,11 +1,11 @@
 """The whole way from a store to a published comparison of providers."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketmill.errors import refusal_logged
 from ticketmill.inference.endpoint import Endpoint
 from ticketmill.plans.experiment import Run, RunOptions, run_experiment
 from ticketmill.plans.publish import publish_report, tally_store
@@ -13,8 +13,6 @@ from ticketmill.plans.setup import set_up_store
 from ticketmill.settings import Settings
 from ticketmill.vocabulary import DEFAULT_COST_PROFILE
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Study:
@@ -46,8 +44,6 @@ def run_study(
     run = Run(store, endpoint, experiments, options)
     run_experiment(run)
     tally = tally_store(store)
-    if tally.isEmpty():
-        log.warning("No ticket has an answer, so no report was published.")
-    else:
+    with refusal_logged():
         publish_report(tally, output, profile)
     return Study(run.results, tally)

@@ -1,11 +1,9 @@
 """Getting tickets in: reading, cleaning, sampling and loading."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.errors import Refused
+from ticketmill.errors import refusal_logged
 from ticketmill.operators import cleaning, sampling
 from ticketmill.plans import load
 from ticketmill.sources import scratch
@@ -14,8 +12,6 @@ from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.tables import EXPORT_FILES, EXPORT_ROWS, TICKET_FEED, TICKETS
 from ticketmill.sources.ticket_csv import read_ticket_csv, write_ticket_csv
 
-log = logging.getLogger(__name__)
-
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The five required fields of every record in the CSV exports, whatever each file's layout."""
@@ -66,11 +62,9 @@ def balanced_sample(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_sample(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:
     """Exactly `size` stored tickets, equally many of each category; none if that can't be had."""
     tickets = Snapshot(spark, folder).tickets
-    try:
+    with refusal_logged():
         return sampling.stratified_sample(tickets, size, identity=["id"])
-    except Refused as refusal:
-        log.warning("The sample was refused: %s", refusal)
-        return TICKETS.empty(spark)
+    return TICKETS.empty(spark)
 
 
 def seeded_shuffle(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +104,10 @@ def load_mapped_source(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     documents = spark.read.parquet(snapshot.path_of("documents"))
     mapping = {"text": "text", "true_category": "lang", "source": "source"}
-    return load.load_mapped(snapshot.trial_store(), documents, mapping, order_by="doc_id")
+    store = snapshot.trial_store()
+    with refusal_logged():
+        load.load_mapped(store, documents, mapping, order_by="doc_id")
+    return store.read(TICKETS)
 
 
 def insert_feed_tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,10 +118,8 @@ def insert_feed_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load_exports(snapshot: Snapshot, options: load.LoadOptions) -> DataFrame:
     store = snapshot.trial_store()
-    try:
+    with refusal_logged():
         load.load_tickets(store, load.screen_files(_exports(snapshot)), options)
-    except Refused as refusal:
-        log.warning("The load was refused: %s", refusal)
     return store.read(TICKETS)
 
 

@@ -1,10 +1,8 @@
 """The metrics report and its parts. Every stored answer counts, repeats included."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.errors import Refused
+from ticketmill.errors import refusal_logged
 from ticketmill.evaluation import metrics, report
 from ticketmill.evaluation.scoring import label_results, score_results
 from ticketmill.plans.publish import publish_report, tally_store
@@ -12,8 +10,6 @@ from ticketmill.sources.scratch import materialize
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.tables import RESULTS, TICKETS
 
-log = logging.getLogger(__name__)
-
 
 def labeled_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored answer that has a ticket, with the model's labels beside the human ones."""
@@ -74,11 +70,9 @@ def publish_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = snapshot.trial_store(TICKETS, RESULTS)
     tally, profile = tally_store(store), snapshot.settings.cost_profile()
-    try:
+    with refusal_logged():
         return publish_report(tally, (store.root / "report.md").path, profile)
-    except Refused as refusal:
-        log.warning("The report was refused: %s", refusal)
-        return spark.createDataFrame([], "section string, line_no bigint, line string")
+    return spark.createDataFrame([], "section string, line_no bigint, line string")
 
 
 def _tally(snapshot: Snapshot) -> DataFrame:

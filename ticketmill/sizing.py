@@ -30,6 +30,16 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = _BROADCAST_ROWS) -> Data
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def fetch_texts(rows: DataFrame, tickets: DataFrame, id_column: str) -> DataFrame:
+    """The rows with the `text` of the ticket in their `id_column`. They should be cheap to read twice.
+
+    Few rows are sent to the texts, so that those needn't be shuffled. The texts are never broadcast, as
+    Spark might choose to do since it takes every string to be short.
+    """
+    texts = tickets.select(F.col("id").alias(id_column), "text").hint("shuffle_merge")
+    return broadcast_if_small(rows).join(texts, id_column)
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan over the cluster ahead of costly parsing, if it has fewer files than there are cores.
 

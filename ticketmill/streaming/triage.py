@@ -33,8 +33,9 @@ def triage_arrivals(
 ) -> StreamingQuery:
     """Store each arriving ticket that is new, and answer those that an experiment has no result for.
 
-    Every step looks at the store first, so a batch that is repeated after a crash only does what is left.
-    Tickets that break the table's rules are set aside. Failed calls are logged and stay pending for a batch run.
+    Where an id is stored already, the stored ticket is the one answered. Tickets that break the table's rules
+    are set aside, and failed calls are logged and stay pending for a batch run. Every step looks at the store
+    first, so a batch that is repeated after a crash only does what is left.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -47,7 +48,7 @@ def triage_arrivals(
 
         run = Run(store, endpoint, experiments, options)
         answered = arrived.find(store.read(RESULTS).select(*RUN_KEY).distinct(), "ticket_id")
-        run.answer(pending_work(arrivals, answered, experiments))
+        run.answer(pending_work(arrived.find(store.read(TICKETS), "id"), answered, experiments))
         mark_processed(store, among=arrived)
 
     reason = F.when(F.col("id").isNull(), "null_id").otherwise(ticket_fault())
