@@ -1,5 +1,6 @@
 """Every query against its SQL definition where it has one, and every query on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -18,15 +19,29 @@ DEFINITIONS = {
 ROWS_WITHOUT_DATA = {"class_counts": 1, "constraint_check": 12, "headline_findings": 2, "forecast_pending_cost": 4}
 
 
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """The selected tests' queries, under way several at a time, since a small one leaves most cores idle."""
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], params["snapshot"]) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, snapshot): pool.submit(run, name, request.getfixturevalue(snapshot)) for name, snapshot in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("snapshot", ["small", "awkward"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_sql(spark, request, name, snapshot):
-    folder = request.getfixturevalue(snapshot)
-    rows = QUERIES[name](spark, folder).toArrow()
+def test_query_matches_its_sql(running, request, name, snapshot):
+    rows = running[name, snapshot].result()
     assert rows.num_rows > 0
-    assert_matches_sql(rows, DEFINITIONS[name], folder)
+    assert_matches_sql(rows, DEFINITIONS[name], request.getfixturevalue(snapshot))
 
 
+@pytest.mark.parametrize("snapshot", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty, name):
-    assert len(QUERIES[name](spark, empty).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_copes_with_empty_tables(running, name, snapshot):
+    assert running[name, snapshot].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)

@@ -1,5 +1,6 @@
 """What the standing jobs share: watching a folder, and applying each batch to a store exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_start_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -103,7 +106,8 @@ def start_aggregation(
         with store.transaction() as change:
             apply(change, changed)
 
-    with _configured(store.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions)}):
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions)}
+    with _start_lock, _configured(store.spark, settings):
         return start(store, name, inbox, aggregated, handle, "update")
 
 
