@@ -81,6 +81,14 @@ def test_without_scored_results_nothing_is_published(store, tmp_path):
     assert not (tmp_path / "report.md").exists()
 
 
+def test_without_predictions_the_last_tables_are_empty_but_there(store, tmp_path):
+    fill(store, TICKETS, [ticket(1)])
+    fill(store, RESULTS, [result(1, 1, pred_category=None)])
+    publish_report(tally_store(store), str(tmp_path / "report.md"), PROFILE)
+    tables = (tmp_path / "report.md").read_text().split("\n## ")[1:5]
+    assert [(table.count("| provider |"), table.count("| groq |")) for table in tables] == [(1, 1)] * 2 + [(1, 0)] * 2
+
+
 def test_one_variant_gives_no_comparison_and_a_bar_does_not_break_the_table(store, tmp_path):
     fill(store, TICKETS, [ticket(1)])
     fill(store, RESULTS, [result(1, 1, pred_category="a|b\nc")])

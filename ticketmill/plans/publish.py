@@ -1,7 +1,7 @@
 """Publishing the metrics report as one Markdown file."""
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, groupby, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +52,13 @@ def _markdown(
     yield "# Triage metrics\n\n"
     yield from (f"- {finding}\n" for finding in findings)
     yield f"- Costs follow the profile `{profile.name}`.\n"
-    for section in sections:
+
+    # Only the last sections can be empty, when no answer has a predicted category.
+    section_no = F.array_position(F.lit([section.name for section in sections]), F.col("section"))
+    filled = groupby(rows.orderBy(section_no, "line_no").toLocalIterator(), key=lambda row: row.section)
+    for section, (_, lines) in zip_longest(sections, filled, fillvalue=(None, [])):
         yield f"\n## {section.title}\n\n{_table_line(section.columns)}{_table_line(['---'] * len(section.columns))}"
-        lines = rows.where(F.col("section") == section.name).orderBy("line_no")
-        for page in batched(lines.toLocalIterator(), 1_000):
+        for page in batched(lines, 1_000):
             yield "".join(_table_line(row.cells) for row in page)
     yield _READING_GUIDE
 
