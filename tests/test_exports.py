@@ -62,6 +62,10 @@ def test_a_very_long_field_and_a_stray_quote_come_through_whole(spark):
     assert tuples(archive(spark, content).records(), "description", "product") == [(log, '27" screen'), ("next", "TV")]
 
 
+def test_a_large_file_with_only_a_header_has_no_records(spark):
+    assert archive(spark, HEADER + "\n" * 200).records().isEmpty()
+
+
 def test_headers_must_match_exactly(spark):
     checked = archive(spark, HEADER, '\ufeff\n"a, b",Ticket Type ,Ticket Channel\r\nx', "").check_headers()
     assert tuples(checked) == [

@@ -56,6 +56,11 @@ def test_pending_work_shuffles_each_table_once_and_filters_in_the_scan(spark, sm
     assert re.search(r"PushedFilters: .*EqualTo\(provider,groq\)", plan)
 
 
+@pytest.mark.parametrize("name", ["read_export_files", "parse_answers"])
+def test_no_filter_repeats_the_parsing(spark, small, name):
+    assert not re.search(r"Condition : .*(regexp_extract|parseJson)", plan_of(QUERIES[name](spark, small)))
+
+
 def test_a_batch_hands_its_id_range_to_the_scan(spark, store):
     fill(store, TICKETS, map(ticket, range(10)))
     found = KeySet(frame(spark, TICKETS, [ticket(7), ticket(9), ticket(9)]), "id").find(store.read(TICKETS), "id")

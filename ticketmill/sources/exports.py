@@ -64,9 +64,11 @@ class Exports:
         """As `from_contents`, but the records of a large file are dealt out to all tasks for the further work."""
         is_large = F.octet_length("content") > whole_row_bytes
         small = cls.from_contents(use_all_cores(files.where(~is_large), "file_id"))
+        # From an inner explode Spark would infer a filter that cuts the file into records several times over.
         dealt = (
             cls.from_contents(files.where(is_large))
-            .pieces.select("file_id", "positions", F.posexplode("records").alias("index", "record"))
+            .pieces.select("file_id", "positions", F.posexplode_outer("records").alias("index", "record"))
+            .where(F.col("index").isNotNull())
             .repartition("file_id", "index")
             .select("file_id", "positions", F.array("record").alias("records"))
         )
