@@ -92,7 +92,7 @@ class Exports:
 
     def check_headers(self) -> DataFrame:
         """One row per file: whether it is `accepted`, with its missing and its available columns."""
-        missing = F.concat_ws(", ", *(F.when(~F.array_contains("names", name), name) for name in HEADERS.values()))
+        missing = F.concat_ws(", ", F.array_except(F.lit(list(HEADERS.values())), "names"))
         return self.headers.select(
             "file_id",
             (missing == "").alias("accepted"),
