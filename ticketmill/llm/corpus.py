@@ -35,7 +35,7 @@ class Corpus:
 
     def __init__(self, docs: DataFrame):
         self._names = docs.columns
-        rows = docs.toDF(*(f"_{index}" for index in range(len(self._names))))
+        rows = docs.toDF(*positional(docs.columns))
         self.doc_id = self.column("doc_id").cast("bigint")
         self.text = F.coalesce(self.column("text").cast("string"), F.lit(""))
         n_rows, n_ids = rows.agg(F.count("*"), F.count_distinct(self.doc_id)).first()
@@ -62,8 +62,15 @@ class Corpus:
     def attach(self, results: DataFrame, how: str = "left") -> DataFrame:
         """The input's columns followed by those of `results`, matched by `key`. The texts are never sorted."""
         added = [name for name in results.columns if name != "key"]
-        passed = [F.col(f"_{index}").alias(name) for index, name in enumerate(self._names) if name.lower() not in added]
-        return self.rows.join(results.hint("shuffle_hash"), "key", how).select(*passed, *added)
+        return self.rows.join(results.hint("shuffle_hash"), "key", how).select(*_restored(self._names, added), *added)
+
+
+def positional(names: Sequence[str]) -> list[str]:
+    return [f"_{index}" for index in range(len(names))]
+
+
+def _restored(names: Sequence[str], replaced: Sequence[str]) -> list[Column]:
+    return [F.col(held).alias(name) for held, name in zip(positional(names), names) if name.lower() not in replaced]
 
 
 def text_or_empty() -> Column:
@@ -91,17 +98,21 @@ def map_texts(
 
     computed = F.arrow_udf(compute_batch, spark_type)(text_or_empty(), *arguments)
     # Spark moves no filter below `inline`, so a filter on the results doesn't run the function twice.
-    return docs.drop(*spark_type.names).select("*", F.inline(F.array(computed)))
+    extended = docs.select("*", F.inline(F.array(computed)))
+    renamed = extended.toDF(*positional(docs.columns), *spark_type.names)
+    return renamed.select(*_restored(docs.columns, spark_type.names), *spark_type.names)
 
 
-def with_group_totals(rows: DataFrame, group: Sequence[str], lowest: Column | None = None) -> DataFrame:
-    """Add `group_size` and, if asked, the group's `lowest` value to rows that have a `key`.
+def with_group_totals(
+    rows: DataFrame, group: Sequence[str], lowest: Column | None = None, size: Column | int = 1
+) -> DataFrame:
+    """Add `group_size`, the sum of `size`, and if asked the group's `lowest` value to rows that have a `key`.
 
     Groups are counted and joined back in salted parts, so one of any size is spread over many tasks.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(_SALTS)))
     whole_group = Window.partitionBy(*group)
-    parts, totals = [F.count("*").alias("group_size")], {"group_size": F.sum("group_size").over(whole_group)}
+    parts, totals = [F.sum(F.lit(size)).alias("group_size")], {"group_size": F.sum("group_size").over(whole_group)}
     if lowest is not None:
         parts.append(F.min(lowest).alias("lowest"))
         totals["lowest"] = F.min("lowest").over(whole_group)

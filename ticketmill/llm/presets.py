@@ -1,5 +1,13 @@
 """The settings that the ready-made queries and the corpus pipeline use."""
 
+import os
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from ticketmill.errors import Refused
+from ticketmill.llm.bpe import Codec
+from ticketmill.llm.mixing import Recipe
 from ticketmill.llm.url_filter import UrlRule
 
 # Decisions about whole sites and their sections. They outrank the keyword rules.
@@ -28,3 +36,32 @@ KEYWORD_RULES = (
 )
 
 URL_RULES = SITE_RULES + KEYWORD_RULES
+
+# Four fifths of the corpus, tilted toward edited sources and smaller languages. Nothing is read more than twice.
+MIXTURE = Recipe(
+    domain_of={
+        f"src{number}": domain
+        for domain, numbers in {"web": range(12), "books": range(12, 17), "science": range(17, 20)}.items()
+        for number in numbers
+    },
+    weights={
+        "domain": {"web": 10, "books": 6, "science": 4},
+        "lang": {"en": 8, "de": 4, "fr": 4, "es": 4},
+        "source": {"src0": 3},
+    },
+    budget_share=0.8,
+    max_epochs=2,
+)
+
+# A document counts as good from this expected share of good bytes on.
+MIN_QUALITY = 0.3
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+
+def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> Codec:
+    """The tokenizer with word ends, from a local folder that defaults to the variable TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.getenv("TOKENIZER_DIR")
+    if not folder:
+        raise Refused(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
+    return Codec.from_file(spark, f"file://{Path(folder, TOKENIZER_FILE).absolute()}")

@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.llm import presets
+from ticketmill.llm.bpe import encode_texts
 from ticketmill.llm.corpus import SPACES, text_or_empty
 from ticketmill.llm.exact_dedup import mark_copies, without_spaces
+from ticketmill.llm.jaccard_join import link_similar
+from ticketmill.llm.labelled import is_held_out
+from ticketmill.llm.mixing import mix_sources
+from ticketmill.llm.quality_classifier import classify_quality
 from ticketmill.llm.quality_rules import apply_quality_rules
 from ticketmill.llm.substring_dedup import remove_repeated_passages
+from ticketmill.llm.suffix_dedup import remove_repeated_bytes
+from ticketmill.llm.toxicity import DEFAULT_THRESHOLD, detect_toxicity
 from ticketmill.llm.url_filter import filter_urls, rule_table
 from ticketmill.sources.files import Location
 
@@ -34,6 +41,27 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of the training mixture, once for each epoch in which they are drawn."""
+    mixture = mix_sources(read_table(spark, folder, "documents"), presets.MIXTURE)
+    return mixture.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once every 400-byte string that occurs twice is cut everywhere."""
+    cleaned = remove_repeated_bytes(_texts(spark, folder))
+    n_spans = F.size("removed_spans").cast("bigint").alias("n_spans")
+    digest = _sha256("kept_bytes", "kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, digest, "removed_spans")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ids, and the text that they decode to."""
+    encoded = encode_texts(_texts(spark, folder), presets.word_codec(spark, tokenizer_dir), round_trip=True)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", "n_tokens", _sha256(ids, "ids_sha256"), _sha256("decoded_text", "decoded_sha256"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's length and repetition, and whether it passes the rules."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -41,6 +69,19 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *base, "kept", "covered_fraction", "longest_repeat")
 
 
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. `predicted` uses one threshold for all, and `flagged` that of its language."""
+    judged = detect_toxicity(read_table(spark, folder, "documents"), _training_labels(spark, folder))
+    return judged.select(*_prediction(DEFAULT_THRESHOLD), "lang", "threshold", "flagged")
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, and how many of its lines are more likely bad than good."""
+    judged = classify_quality(_texts(spark, folder), _training_labels(spark, folder))
+    bad_lines = F.size(F.filter("line_scores", lambda good: good < 0.5)).alias("n_bad_lines")
+    return judged.select(*_prediction(presets.MIN_QUALITY), F.size("line_scores").alias("n_lines"), bad_lines)
+
+
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's verdict. `rule` names the site rule that decided, and `pattern` any rule that did."""
     judged = filter_urls(read_table(spark, folder, "pages"), rule_table(spark, presets.URL_RULES))
@@ -49,9 +90,23 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", site.alias("rule"), "verdict", "pattern")
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents are at least 0.8 similar to it."""
+    return link_similar(_texts(spark, folder)).select("doc_id", "class_id", "n_links", "kept")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def _prediction(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
+
+
 def _sha256(content: Column | str, name: str) -> Column:
     return F.sha2(content, 256).alias(name)

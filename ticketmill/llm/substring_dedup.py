@@ -12,9 +12,8 @@ from ticketmill.errors import Refused
 from ticketmill.llm.arrays import group_sums, ranges
 from ticketmill.llm.corpus import Corpus, map_texts, workspace
 from ticketmill.llm.texts import Slices, Texts, pieces
-from ticketmill.llm.windows import WINDOWS_PER_TASK, Windows, read_spans, repeated_spans, rolling_hashes, spans_or_none
+from ticketmill.llm.windows import WINDOWS_PER_TASK, Windows, read_spans, repeated_spans, spans_or_none
 
-_BASES = (0xD1342543DE82EF95, 0xF1357AEA2E62A9C5)
 _USUAL_WORD_BYTES = 6
 
 
@@ -55,8 +54,7 @@ def _word_windows(batch: pa.RecordBatch, width: int) -> Iterator[Windows]:
         tokens = texts.hashes(words.starts, words.stops)
         counts = np.maximum(words.counts - width + 1, 0)
         firsts = ranges(words.bounds[:-1], counts)
-        hashes = [rolling_hashes(tokens, firsts, firsts + width, base) for base in _BASES]
-        yield Windows(np.repeat(keys[rows], counts), ranges(0, counts), *hashes)
+        yield Windows.hashed(np.repeat(keys[rows], counts), ranges(0, counts), tokens, firsts, width)
 
 
 def _cut_words(texts: Texts, removed_spans: pa.Array) -> dict:

@@ -80,10 +80,15 @@ class Texts:
         stops = np.flatnonzero(marked & ~continues[1:]) + 1
         return Slices(starts, stops, np.searchsorted(starts, self.bounds))
 
-    def octets(self) -> np.ndarray:
-        """The eight bytes from each position as one integer, with zeros after the last text."""
+    def octets(self, count: int = 8) -> np.ndarray:
+        """Up to eight bytes from each position as one integer, with zeros after the last text."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        return np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        octets = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        return octets if count >= 8 else octets & _LOW_BYTES[count]
+
+    def excerpts(self, starts: np.ndarray, stops: np.ndarray) -> "Texts":
+        """These byte ranges as texts of their own."""
+        return Texts(self.data[ranges(starts, stops - starts)], bounds_of(stops - starts))
 
     def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each of these byte ranges, which must not be empty."""

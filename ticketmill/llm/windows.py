@@ -9,7 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.arrays import in_longer_run, merge_spans, owners, run_starts, scramble, stable_order
+from ticketmill.llm.arrays import (
+    HASH_BASES,
+    in_longer_run,
+    merge_spans,
+    owners,
+    rolling_hashes,
+    run_starts,
+    scramble,
+    stable_order,
+)
 from ticketmill.llm.exchange import in_blocks, receive, send
 from ticketmill.llm.texts import Slices, list_column
 
@@ -32,6 +41,11 @@ class Windows:
     routes: np.ndarray
     fingerprints: np.ndarray
 
+    @classmethod
+    def hashed(cls, keys: np.ndarray, starts: np.ndarray, tokens: np.ndarray, at: np.ndarray, width: int) -> "Windows":
+        """The windows whose content is the `width` tokens from each position `at`."""
+        return cls(keys, starts, *(rolling_hashes(tokens, at, at + width, base) for base in HASH_BASES))
+
 
 def repeated_spans(
     rows: DataFrame,
@@ -98,17 +112,6 @@ def _occurrences(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return alike[is_first & in_longer_run(is_first)], alike[~is_first]
 
 
-def rolling_hashes(tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray, base: int) -> np.ndarray:
-    """Rabin-Karp hashes of ranges of 64-bit tokens: polynomials in an odd base, modulo 2**64.
-
-    Each is the difference of two prefix sums, scaled back, so the cost doesn't depend on the ranges' length.
-    """
-    sums = np.zeros(len(tokens) + 1, np.uint64)
-    np.cumsum(tokens * np.cumprod(np.full(len(tokens), base, np.uint64)), out=sums[1:])
-    inverses = np.cumprod(np.full(len(tokens), pow(base, -1, 2**64), np.uint64))
-    return scramble((sums[stops] - sums[starts]) * inverses[starts])
-
-
 def span_column(spans: Slices) -> pa.Array:
     pairs = pa.StructArray.from_arrays([spans.starts.astype(np.int32), spans.stops.astype(np.int32)], ["start", "stop"])
     return list_column(pairs, spans.bounds)
