@@ -18,7 +18,7 @@ from ticketmill.sources.files import write_parquet
 
 SPACES = " \t\n\v\f\r"
 
-_SALTS = 4096
+_FEWEST_SALTS = 256
 _SIEVE_WORDS = 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -108,9 +108,11 @@ def with_group_totals(
 ) -> DataFrame:
     """Add `group_size`, the sum of `size`, and if asked the group's `lowest` value to rows that have a `key`.
 
-    Groups are counted and joined back in salted parts, so one of any size is spread over many tasks.
+    Groups are counted and joined back in salted parts, so one of any size is spread over many tasks. There are
+    about as many parts as tasks, since the parts of a group are added up in one place.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(_SALTS)))
+    salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(salts)))
     whole_group = Window.partitionBy(*group)
     parts, totals = [F.sum(F.lit(size)).alias("group_size")], {"group_size": F.sum("group_size").over(whole_group)}
     if lowest is not None:
