@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import spans_of, words_of
@@ -70,16 +69,16 @@ def test_records_reach_their_bucket_over_several_hops(spark):
     def produce(batches):
         for batch in batches:
             numbers = batch["id"].to_numpy()
-            yield np.stack([numbers % 7, numbers, numbers * -(2**50)])
+            yield np.stack([numbers % 20, numbers, numbers * -(2**50)])
 
     def consume(batches):
-        buckets, numbers, large = receive(batches, 3)
-        intact = (buckets == TaskContext.get().partitionId()) & (buckets == numbers % 7) & (large == numbers * -(2**50))
-        yield pa.record_batch({"number": numbers[intact]})
+        for block in receive(batches, 3):
+            yield pa.record_batch({"records": [sorted(block.T.tolist())]})
 
     ship_with_tasks()
-    arrived = send(spark.range(500, numPartitions=3), produce, 3, 7, fan_out=2).mapInArrow(consume, "number bigint")
-    assert sorted(row.number for row in arrived.collect()) == list(range(500))
+    parcels = send(spark.range(500, numPartitions=3), produce, 3, 20, fan_out=3)
+    arrived = sorted(row.records for row in parcels.mapInArrow(consume, "records array<array<bigint>>").collect())
+    assert arrived == [[[bucket, n, n * -(2**50)] for n in range(bucket, 500, 20)] for bucket in range(20)]
 
 
 def test_components_of_a_shuffled_path_and_a_hub(spark):
@@ -94,8 +93,8 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
 
 def test_a_hot_group_is_spread_over_tasks(spark, as_if_large):
     rows = spark.range(9_000).select(F.col("id").alias("key"), F.least("id", F.lit(10)).alias("group"))
-    hot = with_group_totals(rows, ["group"], F.col("key")).withColumn("task", F.spark_partition_id()).where("group = 10")
-    tasks = hot.groupBy("task", "group_size", "lowest").count().collect()
+    hot = with_group_totals(rows, ["group"], F.col("key")).withColumn("task", F.spark_partition_id())
+    tasks = hot.where("group = 10").groupBy("task", "group_size", "lowest").count().collect()
     assert {(row.group_size, row.lowest) for row in tasks} == {(8_990, 10)}
     assert max(row["count"] for row in tasks) < 1_500
 

@@ -15,7 +15,7 @@ def kept_words(text: str | None, marks: bytearray) -> list[str]:
 @pytest.mark.parametrize("window", [1, 20])
 def test_matches_brute_force(spark, window):
     texts = overlapping_texts()
-    cleaned = remove_repeated_passages(documents(spark, texts), window, windows_per_task=8_000)
+    cleaned = remove_repeated_passages(documents(spark, texts), window, windows_per_bucket=8_000)
     rows = by_id(cleaned, "removed_spans", "n_words", "n_removed", "kept_text")
     for row, text, marks in zip(rows, texts, words_seen_before(texts, window), strict=True):
         assert words_of(row.pop("kept_text")) == kept_words(text, marks)

@@ -6,6 +6,8 @@ bucket that the record goes to.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,33 +21,35 @@ type Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 FAN_OUT = 4096
 
 _BLOCK_RECORDS = 2**19
-_PARCELS = pa.schema([("task", pa.int32()), ("size", pa.int32()), ("parcel", pa.binary())])
+_PARCELS = pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("parcel", pa.binary())])
 
 
 def send(rows: DataFrame, produce: Producer, fields: int, buckets: int, fan_out: int = FAN_OUT) -> DataFrame:
-    """Parcels of the records that `produce` makes of each partition, with a partition for each bucket.
+    """Parcels of the records that `produce` makes of each partition, arranged for `receive`.
 
-    A task addresses at most `fan_out` others, so that parcels stay large. With more buckets than that,
-    records travel in several hops, each to some task within a narrower range of buckets.
+    A block is cut into at most `fan_out` parcels, so that they stay large. With more buckets than that,
+    records travel in several hops, each to some bucket within a narrower range, and a task has several buckets.
     """
     span = 1
     while span * fan_out < buckets:
         span *= fan_out
-    parcels = _hop(rows, produce, buckets, span)
+    partitions = min(buckets, max(fan_out, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    parcels = _hop(rows, produce, buckets, span, partitions)
     while span > 1:
         span //= fan_out
-        parcels = _hop(parcels, lambda batches: [receive(batches, fields)], buckets, span)
+        parcels = _hop(parcels, lambda batches: receive(batches, fields), buckets, span, partitions)
     return parcels
 
 
-def receive(batches: Iterator[pa.RecordBatch], fields: int) -> np.ndarray:
-    """The records in one partition of what `send` returned."""
-    parcels = [pair for batch in batches for pair in zip(batch["size"].to_pylist(), batch["parcel"].to_pylist())]
-    bounds = bounds_of([size for size, _ in parcels])
-    records = np.empty((fields, bounds[-1]), np.int64)
-    for start, (size, parcel) in zip(bounds, parcels):
-        records[:, start : start + size] = _unpack(parcel, fields, size)
-    return records
+def receive(batches: Iterator[pa.RecordBatch], fields: int) -> Iterator[np.ndarray]:
+    """The records of each bucket in one partition of what `send` returned."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, parcels in groupby(rows, itemgetter(0)):
+        _, sizes, contents = zip(*parcels)
+        records = np.empty((fields, sum(sizes)), np.int64)
+        for start, size, content in zip(bounds_of(sizes), sizes, contents):
+            records[:, start : start + size] = _unpack(content, fields, size)
+        yield records
 
 
 def in_blocks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -61,7 +65,7 @@ def in_blocks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
-def _hop(rows: DataFrame, produce: Producer, buckets: int, span: int) -> DataFrame:
+def _hop(rows: DataFrame, produce: Producer, buckets: int, span: int, partitions: int) -> DataFrame:
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, block in enumerate(produce(batches), TaskContext.get().partitionId() * 7919):
             lowest = block[0] // span * span
@@ -71,10 +75,11 @@ def _hop(rows: DataFrame, produce: Producer, buckets: int, span: int) -> DataFra
                 continue
             parcels = [_pack(block.take(members, axis=1)) for members in np.split(order, firsts[1:])]
             lowest = lowest[order[firsts]]
-            tasks = lowest + turn % np.minimum(span, buckets - lowest)
-            yield pa.record_batch([tasks, np.diff(firsts, append=len(order)), parcels], schema=_PARCELS)
+            targets = lowest + turn % np.minimum(span, buckets - lowest)
+            yield pa.record_batch([targets, np.diff(firsts, append=len(order)), parcels], schema=_PARCELS)
 
-    return rows.mapInArrow(address, "task int, size int, parcel binary").repartitionById(buckets, "task")
+    dealt = rows.mapInArrow(address, "bucket int, size int, parcel binary").repartitionById(partitions, "bucket")
+    return dealt if partitions == buckets else dealt.sortWithinPartitions("bucket")
 
 
 def _pack(records: np.ndarray) -> bytes:

@@ -12,12 +12,14 @@ from ticketmill.errors import Refused
 from ticketmill.llm.arrays import group_sums, ranges
 from ticketmill.llm.corpus import Corpus, map_texts, workspace
 from ticketmill.llm.texts import Slices, Texts, pieces
-from ticketmill.llm.windows import WINDOWS_PER_TASK, Windows, read_spans, repeated_spans, spans_or_none
+from ticketmill.llm.windows import WINDOWS_PER_BUCKET, Windows, read_spans, repeated_spans, spans_or_none
 
 _USUAL_WORD_BYTES = 6
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, windows_per_task: int = WINDOWS_PER_TASK) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 20, windows_per_bucket: int = WINDOWS_PER_BUCKET
+) -> DataFrame:
     """Cut every word that lies in a run of `window` words which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. Windows are judged on the
@@ -40,7 +42,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, windows_per_task
             window,
             n_bytes // _USUAL_WORD_BYTES,
             spare_first=True,
-            windows_per_task=windows_per_task,
+            windows_per_bucket=windows_per_bucket,
         )
         spans = keep(found.withColumnRenamed("spans", "removed_spans"))
     marked = corpus.attach(spans).withColumn("removed_spans", spans_or_none("removed_spans"))

@@ -24,15 +24,15 @@ from ticketmill.llm.texts import Slices, list_column
 
 SPANS = "array<struct<start:int,stop:int>>"
 
-# A task needs about 100 bytes of memory for each window that it counts.
-WINDOWS_PER_TASK = 1_200_000
+# A task counts one bucket at a time, and needs about 100 bytes of memory for each window in it.
+WINDOWS_PER_BUCKET = 1_200_000
 
 
 @dataclass(frozen=True)
 class Windows:
     """Windows by document and start. Two count as equal if they agree in both 64-bit hashes.
 
-    `routes` picks the counting task and `fingerprints` is compared there. So the chance that a window is
+    `routes` picks the bucket and `fingerprints` is compared there. So the chance that a window is
     mistaken for another is about 1e-13, however large the corpus.
     """
 
@@ -54,61 +54,61 @@ def repeated_spans(
     expected_windows: int,
     *,
     spare_first: bool,
-    windows_per_task: int = WINDOWS_PER_TASK,
+    windows_per_bucket: int = WINDOWS_PER_BUCKET,
 ) -> DataFrame:
     """`key` and `spans` of every document with repeated windows: the maximal spans that these cover, in order.
 
     With `spare_first`, the earliest occurrence of a window, by key and start, doesn't count as a repeat.
 
     Each block of the input settles its own repeats and sends on one occurrence of each window, so a window
-    found in a third of all documents costs its counting task one record per block.
+    found in a third of all documents costs its bucket one record per block.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(expected_windows / windows_per_task))
+    buckets = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(expected_windows / windows_per_bucket))
 
-    def task_of(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(32)).view(np.int64) * tasks >> 32
+    def bucket_of(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(32)).view(np.int64) * buckets >> 32
 
     def as_records(found: Windows) -> np.ndarray:
-        """Task, fingerprint, key, start and stop. The stop is 0 as long as the window isn't known to repeat."""
+        """Bucket, fingerprint, key, start and stop. The stop is 0 as long as the window isn't known to repeat."""
         fingerprints, unsettled = found.fingerprints.view(np.int64), np.zeros_like(found.starts)
-        return np.stack([task_of(found.routes), fingerprints, found.keys, found.starts, unsettled])
+        return np.stack([bucket_of(found.routes), fingerprints, found.keys, found.starts, unsettled])
 
     def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for block in in_blocks(as_records(found) for batch in batches for found in windows_of(batch)):
             firsts, later = _occurrences(block)
             keys, starts = block[2:4, later if spare_first else np.concatenate([firsts, later])]
             keys, starts, stops = merge_spans(keys, starts, starts + width)
-            settled = np.stack([task_of(scramble(keys)), np.zeros_like(keys), keys, starts, stops])
+            settled = np.stack([bucket_of(scramble(keys)), np.zeros_like(keys), keys, starts, stops])
             yield np.hstack([np.delete(block, later, axis=1), settled])
 
     def count_across_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        records = receive(batches, 5)
-        firsts, later = _occurrences(records)
-        repeats = later if spare_first else np.concatenate([firsts, later])
-        records[4, repeats] = records[3, repeats] + width
-        keys, starts, stops = records[2:, records[4] > 0]
-        yield np.stack([task_of(scramble(keys)), keys, starts, stops - starts])
+        for records in receive(batches, 5):
+            firsts, later = _occurrences(records)
+            repeats = later if spare_first else np.concatenate([firsts, later])
+            records[4, repeats] = records[3, repeats] + width
+            keys, starts, stops = records[2:, records[4] > 0]
+            yield np.stack([bucket_of(scramble(keys)), keys, starts, stops - starts])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, keys, starts, lengths = receive(batches, 4)
-        keys, starts, stops = merge_spans(keys, starts, starts + lengths)
-        firsts = np.flatnonzero(run_starts(keys))
-        spans = span_column(Slices(starts, stops, np.append(firsts, len(keys))))
-        yield pa.record_batch({"key": keys[firsts], "spans": spans})
+        for _, keys, starts, lengths in receive(batches, 4):
+            keys, starts, stops = merge_spans(keys, starts, starts + lengths)
+            firsts = np.flatnonzero(run_starts(keys))
+            spans = span_column(Slices(starts, stops, np.append(firsts, len(keys))))
+            yield pa.record_batch({"key": keys[firsts], "spans": spans})
 
-    by_window = send(rows, count_in_blocks, 5, tasks)
-    return send(by_window, count_across_blocks, 4, tasks).mapInArrow(merge, f"key bigint, spans {SPANS}")
+    by_window = send(rows, count_in_blocks, 5, buckets)
+    return send(by_window, count_across_blocks, 4, buckets).mapInArrow(merge, f"key bigint, spans {SPANS}")
 
 
 def _occurrences(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Among the unsettled records, the earliest and the later occurrences of the windows that have several."""
-    tasks, fingerprints, keys, starts, stops = records
+    buckets, fingerprints, keys, starts, stops = records
     leading = fingerprints.view(np.uint64) >> np.uint64(len(keys).bit_length() + 1)
     order = stable_order(leading)
     alike = order[in_longer_run(run_starts(leading[order]))]
     alike = alike[stops[alike] == 0]
-    alike = alike[np.lexsort((starts[alike], keys[alike], tasks[alike], fingerprints[alike]))]
-    is_first = run_starts(fingerprints[alike], tasks[alike])
+    alike = alike[np.lexsort((starts[alike], keys[alike], buckets[alike], fingerprints[alike]))]
+    is_first = run_starts(fingerprints[alike], buckets[alike])
     return alike[is_first & in_longer_run(is_first)], alike[~is_first]
 
 
