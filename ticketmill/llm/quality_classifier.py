@@ -17,7 +17,7 @@ from ticketmill.llm.texts import Slices, Texts, list_column, pieces
 
 _SENTENCE_ENDS = b".?!"
 _PROSE_MARKS = b".,"
-_PENALTY = 3e-4
+_PENALTY = 1e-4
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> DataFrame:

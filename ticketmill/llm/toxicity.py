@@ -6,6 +6,7 @@ strongest response. One abusive phrase therefore weighs the same in a sentence a
 """
 
 from dataclasses import dataclass
+from itertools import compress
 from math import ceil
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.hashing import random_fraction
-from ticketmill.llm.arrays import bounds_of, owners, ranges, scramble
+from ticketmill.llm.arrays import bounds_of, ranges, scramble
 from ticketmill.llm.corpus import map_texts
 from ticketmill.llm.labelled import Sample, SampleBound, draw_sample, known_labels, sigmoid
 from ticketmill.llm.texts import Texts, pieces
@@ -191,8 +192,8 @@ def _untrained(hashed: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
     The first dimension starts as the hash's evidence for toxicity, and the filters start out responding to it.
     From a random start, max pooling would rarely land on the few words that matter in a long text.
     """
-    hashes, n_texts, evidence = _evidence(hashed, labels)
-    ranked = np.lexsort((-n_texts, -evidence))[: _EMBEDDINGS - 1]
+    hashes, uses, evidence = _evidence(hashed, labels)
+    ranked = np.lexsort((-uses, -evidence))[: _EMBEDDINGS - 1]
     taken, winners = np.unique(hashes[ranked] & np.uint64(_SLOTS - 1), return_index=True)
     chosen = ranked[winners]
     slots = np.zeros(_SLOTS, np.uint16)
@@ -208,24 +209,25 @@ def _untrained(hashed: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
 
 
 def _evidence(hashed: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each distinct hash, the number of texts that have it, and a value from 0 to 1 for how toxic those are.
+    """Each distinct hash, its number of uses, and a value from 0 to 1 for how toxic those are.
 
     That is their toxic share, scaled down to 0 unless a likelihood-ratio test puts it further above the
-    sample's than chance would among so many hashes.
+    sample's than chance would among so many hashes. A word counts once per text, and a stem once per word.
     """
     by_text = [
-        np.unique(hashes[:, start:stop])
+        hashes[:, start + np.unique(hashes[0, start:stop], return_index=True)[1]].ravel()
         for hashes, counts in hashed
         for start, stop in zip(bounds_of(counts), np.cumsum(counts))
     ]
-    hashes, places = np.unique_inverse(np.concatenate([np.zeros(0, np.uint64), *by_text]))
-    n_texts = np.bincount(places)
-    share = np.bincount(places, labels[owners(bounds_of(list(map(len, by_text))))]) / n_texts
-    usual, held = (labels.sum() + 0.5) / (len(labels) + 1), np.clip(share, 1e-9, 1 - 1e-9)
+    nothing = np.zeros(0, np.uint64)
+    hashes, uses = np.unique(np.concatenate([nothing, *by_text]), return_counts=True)
+    toxic_hashes, toxic_uses = np.unique(np.concatenate([nothing, *compress(by_text, labels)]), return_counts=True)
+    share = np.bincount(np.searchsorted(hashes, toxic_hashes), toxic_uses, len(hashes)) / uses
+    usual, held = (toxic_uses.sum() + 0.5) / (uses.sum() + 1), np.clip(share, 1e-9, 1 - 1e-9)
     divergence = held * np.log(held / usual) + (1 - held) * np.log((1 - held) / (1 - usual))
-    deviations = np.sqrt(2 * n_texts * np.abs(divergence)) * (share > usual)
-    by_chance = np.sqrt(2 * np.log1p(np.count_nonzero(n_texts > 3)))
-    return hashes, n_texts, share**2 * np.tanh(np.maximum(deviations - by_chance, 0))
+    deviations = np.sqrt(2 * uses * np.abs(divergence)) * (share > usual)
+    by_chance = np.sqrt(2 * np.log1p(np.count_nonzero(uses > 3)))
+    return hashes, uses, share**2 * np.tanh(np.maximum(deviations - by_chance, 0))
 
 
 def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
