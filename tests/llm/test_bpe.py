@@ -15,7 +15,8 @@ from ticketmill.llm import queries
 from ticketmill.llm.bpe import Codec, decoded_text, encode_texts
 from ticketmill.llm.merges import MergeTable
 
-FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\x1c", "\u0301", "e", "'s", "'LL", "ΟΔΟΣ", "İ", "ﬁ", "12", "<|endoftext|>", "</w>"]
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\x1c", "\u0301", "e", "'s", "'LL", "ΟΔΟΣ", "İ", "ﬁ", "12"]
+FRAGMENTS += ["<|endoftext|>", "</w>"]
 
 
 def definition(name: str) -> str:

@@ -26,11 +26,13 @@ def as_sample(texts: list[str], labels: list[int]) -> Sample:
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_accuracy"), [(queries.toxicity, "toxic", 0.92), (queries.quality_classifier, "quality", 0.96)]
+    ("query", "label", "least_accuracy"),
+    [(queries.toxicity, "toxic", 0.92), (queries.quality_classifier, "quality", 0.96)],
 )
 def test_held_out_rows_are_predicted_well_and_never_learned_from(spark, medium, tmp_path, query, label, least_accuracy):
     scores = query(spark, medium).select("doc_id", "held_out", "score", "predicted").toArrow().sort_by("doc_id")
-    judged = scores.filter(scores["held_out"]).join(pq.read_table(f"{medium}/labels.parquet"), "doc_id", join_type="inner")
+    held_out = scores.filter(scores["held_out"])
+    judged = held_out.join(pq.read_table(f"{medium}/labels.parquet"), "doc_id", join_type="inner")
     truth, predicted = judged[label].to_numpy(), judged["predicted"].to_numpy()
     assert (truth == predicted).mean() >= least_accuracy
     assert min((predicted[truth == value] == value).mean() for value in (0, 1)) >= 0.6

@@ -62,7 +62,7 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 
 def test_a_long_list_of_rules_needs_no_python_and_no_nested_loop(spark, as_if_large, capsys):
     pattern = F.format_string("||site%d.example.com/", F.col("id") * 2)
-    rules = spark.range(20_000).select(pattern.alias("pattern"), F.lit("block").alias("verdict"), F.lit(0).alias("priority"))
+    rules = spark.range(20_000).select(pattern, F.lit("block"), F.lit(0)).toDF(*UrlRule._fields)
     judged = filter_urls(pages_of(spark, [f"https://www.site{number}.example.com/" for number in range(1_000)]), rules)
     assert sorted(row.page_id for row in judged.where("verdict = 'block'").collect()) == list(range(0, 1_000, 2))
     judged.explain()

@@ -44,7 +44,8 @@ class Codec:
         self._suffix = model["end_of_word_suffix"] or ""
         ids = {self._spelt(token): token_id for token, token_id in model["vocab"].items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._table = MergeTable([token for token in ids if len(token) == 1], (map(self._spelt, pair) for pair in pairs))
+        alphabet = [token for token in ids if len(token) == 1]
+        self._table = MergeTable(alphabet, (map(self._spelt, pair) for pair in pairs))
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._ids = np.array([*map(ids.get, self._table.spellings), *self._specials.values()], np.int32)
         self._splitter = json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
@@ -171,7 +172,7 @@ def _ended(word: str) -> str:
 def _require_plain_bpe(spec: dict) -> None:
     model, splitter, decoder = spec["model"], spec["pre_tokenizer"] or {}, spec["decoder"]
     last_split = splitter.get("pretokenizers", [splitter])[-1]
-    if model.get("type") != "BPE" or last_split.get("type") != "ByteLevel" or decoder and decoder["type"] != "ByteLevel":
+    if model.get("type") != "BPE" or {last_split.get("type"), (decoder or last_split).get("type")} != {"ByteLevel"}:
         raise Refused("Only byte-level BPE tokenizers are supported.")
     options = [
         (model, ("dropout", "continuing_subword_prefix", "ignore_merges")),

@@ -44,7 +44,7 @@ def minhashes(tokens: np.ndarray, bounds: np.ndarray, seed: int) -> dict[str, pa
 
 
 class ChosenPaths:
-    """A search that brings a pair at the `threshold` together with probability `recall`, and closer pairs more surely."""
+    """A search that finds a pair at the `threshold` with probability `recall`, and closer pairs more surely."""
 
     def __init__(self, threshold: float, recall: float, bucket_limit: int, seed: int):
         self.threshold, self.recall, self.bucket_limit, self.seed = threshold, recall, bucket_limit, seed
@@ -89,7 +89,8 @@ class ChosenPaths:
             if crowded.isEmpty():
                 break
             dense = materialize(self._dense_paths(crowded), "dense")
-            edges.append(crowded.join(dense, "path").where("key != lowest").select("key", F.col("lowest").alias("root")))
+            stars = crowded.join(dense, "path").where("key != lowest")
+            edges.append(stars.select("key", F.col("lowest").alias("root")))
             frontier = crowded.join(dense, "path", "left_anti").withColumn("paths", F.array("path"))
             splits = _SPLITS_PER_PASS
         compare = partial(_link_similar, min_agreement=self.min_agreement)

@@ -1,5 +1,6 @@
 """What the operators share on the Spark side: document keys, per-text functions, hot groups and scratch space."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -22,6 +23,10 @@ _FEWEST_SALTS = 256
 _SIEVE_WORDS = 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session with open workspaces, one entry per workspace: the cleanup setting as it was on opening.
+_earlier_cleanup: dict[SparkSession, list[str]] = {}
+_cleanup_lock = threading.Lock()
+
 
 class Corpus:
     """A table of documents in which each has a unique integer `key` that follows the order of the ids.
@@ -142,11 +147,19 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame
     All other scratch tables go when the block ends, and shuffle files as soon as their job has written its table.
     """
     outcome = scratch.new_folder(spark, purpose)
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     ship_with_tasks()
+    with _prompt_shuffle_cleanup(spark), scratch.scope():
+        yield lambda rows: write_parquet(rows, outcome)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Blocks in several threads may end in any order. The last one restores what the first one found."""
+    with _cleanup_lock:
+        _earlier_cleanup.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with scratch.scope():
-            yield lambda rows: write_parquet(rows, outcome)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _earlier_cleanup[spark].pop())

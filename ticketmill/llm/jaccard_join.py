@@ -100,8 +100,9 @@ def _classes(corpus: Corpus, similarity: Similarity) -> DataFrame:
         tiles = materialize(_verify(component_roots(search.candidate_edges(sets)), sets, corpus, similarity), "tiles")
         roots = component_roots(tiles.where("key != root"))
         linked = tiles.groupBy("key").agg(F.sum("links").alias("links")).join(roots, "key", "left")
+        linked = materialize(linked.withColumnRenamed("key", "lowest"), "linked")
 
-        classes = copies.join(materialize(linked.withColumnRenamed("key", "lowest"), "linked"), "lowest", "left").select(
+        classes = copies.join(linked, "lowest", "left").select(
             "key",
             F.coalesce("root", "lowest").alias("class_id"),
             (F.col("group_size") - 1 + or_zero("links")).alias("n_links"),

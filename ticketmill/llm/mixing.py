@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from math import isfinite
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,9 +16,6 @@ from ticketmill.vocabulary import DEFAULT_SEED, UNKNOWN
 
 TREE = ("domain", "lang", "source")
 
-# Each leaf is dealt into shards, so that a leaf of any size is summed and ordered by many tasks.
-_SHARDS = 4096
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -26,7 +23,8 @@ class Recipe:
 
     A node that isn't listed weighs 1, and weight 0 leaves it out. `domain_of` maps sources to domains. The
     budget is `budget_tokens` or, without that, `budget_share` of all tokens. No leaf is read more than
-    `max_epochs` times.
+    `max_epochs` times. Each leaf is dealt into so many `shards`, which tasks sum and order separately; raise
+    their number where one source has billions of documents. It changes the draw like the `seed` does.
     """
 
     weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
@@ -34,16 +32,17 @@ class Recipe:
     budget_tokens: int | None = None
     budget_share: float = 1.0
     max_epochs: int = 1
+    shards: int = 256
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
         if not set(self.weights) <= set(TREE):
             raise Refused(f"Weights can be given for {', '.join(TREE)}.")
         amounts = [weight for level in self.weights.values() for weight in level.values()]
-        if not all(isfinite(amount) and amount >= 0 for amount in (*amounts, self.budget_tokens or 0, self.budget_share)):
+        if not all(0 <= amount < inf for amount in (*amounts, self.budget_tokens or 0, self.budget_share)):
             raise Refused("Weights and the budget must be finite and not negative.")
-        if self.max_epochs < 1:
-            raise Refused("At least one epoch must be allowed.")
+        if min(self.max_epochs, self.shards) < 1:
+            raise Refused("There must be at least one epoch and one shard.")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, tokens_column: str | None = None) -> DataFrame:
@@ -116,18 +115,21 @@ def _share_out(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:
 
 def _draws(corpus: Corpus, recipe: Recipe, tokens_column: str | None) -> DataFrame:
     """An epoch reads a leaf's shards in a seeded order, and each shard's documents in another."""
+
+    def last_epoch(unit: str, *within: str) -> WindowSpec:
+        return Window.partitionBy(*TREE, *within).orderBy(random_key(recipe.seed, "order", "full_epochs", unit), unit)
+
     with workspace(corpus.spark, "mixture") as keep:
         counted = materialize(_token_counts(corpus, recipe, tokens_column), "token-counts")
         shards = materialize(counted.groupBy(*TREE, "shard").agg(F.sum("n_tokens").alias("in_shard")), "shards")
         leaves = materialize(shards.groupBy(*TREE).agg(F.sum("in_shard").alias("tokens")), "leaves")
-        plan = plan_budgets(leaves, recipe).selectExpr(*TREE, "budget div tokens AS full_epochs", "budget % tokens AS room")
-
-        shard_order = Window.partitionBy(*TREE).orderBy(random_key(recipe.seed, "shards", "full_epochs", "shard"), "shard")
-        rooms = shards.join(materialize(plan, "budgets"), list(TREE)).withColumn(
-            "room", F.col("room") - _sum_before("in_shard", shard_order)
-        )
-        order = Window.partitionBy(*TREE, "shard").orderBy(random_key(recipe.seed, "order", "full_epochs", "key"), "key")
-        epochs = F.col("full_epochs") + (_sum_before("n_tokens", order) < F.col("room")).cast("int")
+        plan = materialize(plan_budgets(leaves, recipe), "budgets")
+
+        room = F.col("budget") % F.col("tokens") - _sum_before("in_shard", last_epoch("shard"))
+        rooms = shards.join(plan, list(TREE)).withColumn("full_epochs", F.expr("budget div tokens"))
+        rooms = rooms.select(*TREE, "shard", "full_epochs", room.alias("room"))
+        in_prefix = _sum_before("n_tokens", last_epoch("key", "shard")) < F.col("room")
+        epochs = F.col("full_epochs") + in_prefix.cast("int")
         drawn = counted.join(rooms, [*TREE, "shard"]).withColumn("epochs", epochs.cast("int")).where("epochs > 0")
         epoch = F.explode(F.sequence(F.lit(0), F.col("epochs") - 1))
         return keep(drawn.select("key", "domain", "n_tokens", epoch.alias("epoch")))
@@ -141,7 +143,7 @@ def _token_counts(corpus: Corpus, recipe: Recipe, tokens_column: str | None) ->
     else:
         counted = corpus.rows.select("key", *leaf, corpus.column(tokens_column).cast("bigint").alias("n_tokens"))
     domain = F.coalesce(lookup(recipe.domain_of, "source"), F.lit(UNKNOWN))
-    shard = F.pmod(random_key(recipe.seed, "shard", "key"), F.lit(_SHARDS))
+    shard = F.pmod(random_key(recipe.seed, "shard", "key"), F.lit(recipe.shards))
     return counted.where("n_tokens > 0").withColumns({"domain": domain, "shard": shard})
 
 

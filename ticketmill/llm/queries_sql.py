@@ -20,7 +20,7 @@ WITH parts AS (
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
            host || regexp_extract(coalesce(url, ''), '(?s)://[^/?#]*(.*)', 1) AS address
-    FROM pages
+    FROM (SELECT page_id, url FROM pages)
 ), sites(site, section, verdict) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
            ('org', '/fr/', 'allow')

@@ -115,7 +115,8 @@ class SuffixIndex:
         to_check = sieve(reduce(DataFrame.union, self._texts), doubtful).join(stretches.hint("shuffle_hash"), "key")
         windows_of = partial(_windows_in_spans, width=self.min_match)
         checked = repeated_spans(to_check, windows_of, self.min_match, n_windows, spare_first=False)
-        found = matches.where("certain").select("key", span.alias("span")).union(checked.select("key", F.explode("spans")))
+        certain = matches.where("certain").select("key", span.alias("span"))
+        found = certain.union(checked.select("key", F.explode("spans")))
         return found.groupBy("key").agg(F.collect_list("span").alias("spans"))
 
     def _merge_equal_levels(self) -> None:
