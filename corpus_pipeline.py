@@ -3,8 +3,12 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return
 the documents' own columns. A null or empty text is too short and goes in the first stage; rows delivered twice
 become one in the second; a null id, language or source stops nothing; and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from ticketmill.llm.jaccard_join import drop_similar
 from ticketmill.llm.mixing import mixed_documents
 from ticketmill.llm.quality_rules import drop_low_quality
 from ticketmill.llm.queries import read_table
+from ticketmill.session import session_builder
 from ticketmill.sources.files import write_parquet
 from ticketmill.sources.scratch import new_folder
 
@@ -67,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("folder", help="a folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    args = parser.parse_args()
+    run(session_builder("corpus").getOrCreate(), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
