@@ -56,7 +56,8 @@ class EchoSession:
         is_first_try = prompt not in prompts_sent(self.folder)
         (self.folder / uuid.uuid4().hex).write_bytes(prompt.encode())
         content = json.dumps({"category": "Refund request", "confidence": 0.5, "draft_response": prompt})
-        body = json.dumps({"choices": [{"message": {"content": content}}]}, ensure_ascii=False)
+        usage = {"completion_tokens": len(prompt)}
+        body = json.dumps({"choices": [{"message": {"content": content}}], "usage": usage}, ensure_ascii=False)
         fails = "broken" in prompt or ("flaky" in prompt and is_first_try)
         return SimpleNamespace(status_code=503 if fails else 200, headers={}, content=body.encode())
 

@@ -64,7 +64,7 @@ def test_from_an_export_to_a_report(run, store, inputs, recorded, tmp_path, monk
     assert run("query", "no_such_query") == run("table", "no_such_table") == 1
 
 
-@pytest.mark.parametrize("task", ["status", "latest", "spend", "coverage", "compact", "list-obsolete"])
+@pytest.mark.parametrize("task", ["status", "latest", "spend", "coverage", "baseline", "compact", "list-obsolete"])
 def test_upkeep_of_a_store_that_starts_from_existing_tables(run, store, inputs, task):
     assert run("setup", "--start-from", inputs) == run("setup", "--start-from", inputs) == 0
     assert run("upkeep", task) == 0
@@ -87,3 +87,15 @@ def test_other_sources_and_a_whole_study(run, store, inputs, recorded, tmp_path)
     (tmp_path / "inbox" / "results.parquet").write_bytes((inputs / "triage_results.parquet").read_bytes())
     assert run("watch", "metrics", "--inbox", tmp_path / "inbox", "--once") == 0
     assert tuples(store.read(VARIANT_METRICS), "tickets") == [(1,)]
+
+
+def test_polling_takes_its_prompts_from_text_files(run, store, inputs, recorded, capsys):
+    assert run("setup") == run("load", "--csv", inputs / "export.csv", "--sample-size", 0) == 0
+    (inputs / "zero_shot.txt").write_text("Label this: {{ticket_text}}")
+    (inputs / "few_shot.txt").write_text("This one forgot the ticket")
+    assert run("poll", "--drain", "--variant", "both", *recorded) == 1
+    (inputs / "few_shot.txt").write_text("As before: {{ticket_text}}")
+    assert run("poll", "--drain", "--variant", "both", *recorded) == 0
+    assert tuples(store.read(TICKETS), "id", "status") == [(1, "processed"), (2, "pending")]
+    assert run("table", "triage_results") == 0
+    assert " tiny|" in capsys.readouterr().out

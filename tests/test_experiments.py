@@ -1,10 +1,11 @@
+from dataclasses import replace
 from functools import partial
 
 import pytest
 from pyspark import cloudpickle
 
 from tests import fake_http
-from tests.fake_http import MADE_UP_KEY, EchoSession, prompts_sent
+from tests.fake_http import MADE_UP_KEY, EchoSession, FakeClock, prompts_sent
 from tests.rows import (
     EXPERIMENTS,
     PROVIDER,
@@ -29,8 +30,10 @@ from ticketmill.inference.recorded import RecordedEndpoint
 from ticketmill.plans import experiment
 from ticketmill.plans.experiment import CALL_LOG, REQUEST_LOG, Run, RunOptions, run_experiment
 from ticketmill.queries import experiments, experiments_sql, prompting_sql
+from ticketmill.settings import Settings
 from ticketmill.sources.store import Store, Transaction
 from ticketmill.sources.tables import BATCH_REQUESTS, MODEL_CALLS, RESULTS, TICKETS
+from ticketmill.streaming.polling import PollRequest, poll_backlog
 from ticketmill.streaming.replay import replay_rows
 from ticketmill.streaming.triage import REJECTED_TICKETS, triage_arrivals
 
@@ -204,3 +207,53 @@ def test_without_keys_the_live_query_sends_nothing_and_says_so(spark, awkward):
     pending = run_sql(prompting_sql.PENDING_WORK, awkward).num_rows
     outcomes = tuples(experiments.live_model_inference(spark, awkward), "outcome", "attempts", "pred_category")
     assert outcomes == [("missing_key", 0, None)] * pending
+
+
+def test_paced_lanes_make_the_same_of_recorded_calls_as_a_run_at_full_speed(spark, awkward):
+    paced, unpaced = (experiments.paced_inference(spark, awkward, pause).drop("sent_at") for pause in (1e-6, 0))
+    assert tuples(paced) == tuples(unpaced)
+
+
+def test_the_live_query_keeps_its_answers_and_resumes(spark, store, live, sent, tmp_path):
+    (tmp_path / "tables").mkdir()
+    folder = write_snapshot(tmp_path / "tables", tickets=[ticket(1), ticket(2)])
+    outcomes = experiments.live_model_inference(spark, folder, store.root.path, replace(live, chunk_size=2))
+    assert tuples(outcomes, "provider", "outcome") == [("groq", "answered")] * 4 + [("openai", "missing_key")] * 4
+    assert len(store.latest().paths[CALL_LOG.name]) == 2
+    stored = dicts(store.read(RESULTS))
+    assert sorted(row["draft_response"] for row in stored) == prompts_sent(sent)
+    assert all(row["completion_tokens"] == len(row["draft_response"]) and row["latency_ms"] >= 0 for row in stored)
+
+    experiments.live_model_inference(spark, folder, store.root.path, live)
+    assert len(prompts_sent(sent)) == 4
+
+
+def test_a_missing_key_is_found_before_any_work_is_read(store):
+    with pytest.raises(Refused, match=PROVIDER.key_env):
+        Run(store, HttpEndpoint(), EXPERIMENTS)
+
+
+def test_later_polls_answer_a_new_ticket_and_a_failed_one_under_the_edited_prompt(spark, store, live, sent, tmp_path):
+    (tmp_path / "settings").mkdir()
+    read_settings = partial(Settings, spark, write_snapshot(tmp_path / "settings"))
+    prompt, clock = tmp_path / "settings" / "zero_shot.txt", FakeClock()
+    requests = [PollRequest(limit=1, options=TWO_LANES), *[PollRequest(options=TWO_LANES)] * 2, PollRequest("inhouse")]
+    polls = poll_backlog(store, live, read_settings, requests, clock=clock)
+
+    prompt.write_text("Old: {{ticket_text}}")
+    fill(store, TICKETS, [ticket(1, text="flaky"), ticket(2, text="waiting")])
+    assert next(polls).results.isEmpty()
+    prompt.write_text("New: {{ticket_text}}")
+    fill(Store(spark, store.root.path), TICKETS, [ticket(3, text="loaded")])
+    assert tuples(next(polls).results, "ticket_id") == [(2,), (3,)]
+    assert tuples(next(polls).results, "ticket_id") == [(1,)]
+    assert prompts_sent(sent) == ["New: flaky", "New: flaky", "New: loaded", "New: waiting", "Old: flaky"]
+    assert clock.now == 2 * 30
+    with pytest.raises(Refused, match="inhouse"):
+        next(polls)
+
+    prompt.write_text("No place for the ticket")
+    with pytest.raises(Refused, match="lacks the slot"):
+        read_settings().experiments()
+    with pytest.raises(Refused):
+        PollRequest(limit=0)

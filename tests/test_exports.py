@@ -2,12 +2,14 @@
 
 import csv
 import io
+import random
 from itertools import product
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.rows import dicts, frame, ticket, tuples
@@ -35,9 +37,26 @@ def records_by_csv_module(file_id: int, content: str) -> list[dict]:
 
 
 def archive(spark, *contents: str) -> Exports:
-    """The contents as an archive in which all but the shortest files count as large."""
     files = [{"file_id": number, "content": content} for number, content in enumerate(contents)]
-    return Exports.from_archive(frame(spark, EXPORT_FILES, files), whole_row_bytes=150)
+    return Exports.from_contents(frame(spark, EXPORT_FILES, files))
+
+
+def split_files(spark, folder: Path, *contents: str) -> Exports:
+    """The contents as files that are all split."""
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content.encode())
+    return Exports.from_path(spark, str(folder), whole_file_bytes=0)
+
+
+def numbered_records(exports: Exports) -> list[dict]:
+    return dicts(exports.records().withColumn("file_id", archive_id("file_id")))
+
+
+@pytest.fixture
+def tiny_blocks(configure, as_if_large, monkeypatch):
+    """Makes many records cross a block, and each a piece of its own, so that any misplaced cut shows."""
+    configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
+    monkeypatch.setattr("ticketmill.sources.exports._RECORDS_PER_PIECE", 1)
 
 
 @st.composite
@@ -49,11 +68,28 @@ def export_text(draw) -> str:
     return draw(st.sampled_from(["", "\ufeff", "\n"])) + text.getvalue()
 
 
-@settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(export_text(), min_size=3, max_size=6))
-def test_records_equal_those_of_the_csv_module(spark, contents):
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(export_text(), min_size=8, max_size=12))
+def test_records_equal_those_of_the_csv_module(spark, tmp_path_factory, contents):
     expected = [row for number, content in enumerate(contents) for row in records_by_csv_module(number, content)]
     assert_same_rows(dicts(archive(spark, *contents).records()), expected)
+    assert_same_rows(numbered_records(split_files(spark, tmp_path_factory.mktemp("split"), *contents)), expected)
+
+
+def test_any_quoting_reads_the_same_whole_and_split(spark, tmp_path, tiny_blocks):
+    chance = random.Random(0)
+    parts = ['"', '""', ',"', '",', ",", "\n", "\r\n", "\r", "a", "b" * 30]
+    contents = [HEADER + "\n" + "".join(chance.choices(parts, k=size)) for size in [*range(30), 300, 600, 900]]
+    whole = dicts(archive(spark, *contents).records())
+    assert_same_rows(numbered_records(split_files(spark, tmp_path, *contents)), whole)
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_its_file(spark, tmp_path):
+    rest = "plain,TV,Bug\n" * 2_000
+    contents = [f"{HEADER}\nx,{product},Bug\n{rest}" for product in ('27" screen', '"never closed')]
+    exports = split_files(spark, tmp_path, *contents)
+    assert max(len(records) for (records,) in tuples(exports.pieces, "records")) <= 256
+    assert exports.records().count() == 2 * 2_001
 
 
 def test_a_very_long_field_and_a_stray_quote_come_through_whole(spark):
@@ -81,9 +117,10 @@ def test_headers_must_match_exactly(spark):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 2])
-def test_files_read_the_same_whole_and_split(spark, tmp_path, configure, as_if_large, whole_file_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
+def test_files_read_the_same_whole_and_split(spark, tmp_path, tiny_blocks, whole_file_bytes):
+    after_an_inch_mark = f'{HEADER}\nfirst,27" screen,Bug\n' + '"line a\nline b",TV,Bug\n' * 60
     files = [file for file in awkward_tables()["export_files"] if file["content"]]
+    files.append({"file_id": 99, "content": after_an_inch_mark})
     for file in files:
         (tmp_path / f"week [1] {file['file_id']}.csv").write_bytes(file["content"].encode())
 
@@ -117,10 +154,13 @@ def test_every_short_mix_of_special_characters_reads_back_intact(spark, tmp_path
     assert tuples(read_ticket_csv(spark, str(tmp_path))) == [(text,) * 4 for text in sorted(texts)]
 
 
-def test_the_newest_complete_edition_replaces_earlier_ones(spark, tmp_path):
+def test_any_reader_sees_only_the_newest_complete_hand_over(spark, tmp_path):
     with pytest.raises(Refused):
         read_ticket_csv(spark, str(tmp_path))
     for number in (1, 2):
         write_ticket_csv(frame(spark, TICKETS, [ticket(number)]), str(tmp_path))
-    (tmp_path / "edition-000003").mkdir()
+    broken = frame(spark, TICKETS, [ticket(3)]).repartition(1).withColumn("text", F.raise_error("broken off"))
+    with pytest.raises(Exception, match="broken off"):
+        write_ticket_csv(broken, str(tmp_path))
     assert tuples(read_ticket_csv(spark, str(tmp_path)), "text") == [("ticket 2",)]
+    assert tuples(spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True), "text") == [("ticket 2",)]

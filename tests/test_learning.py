@@ -1,13 +1,17 @@
 from collections import defaultdict
+from itertools import product
 from statistics import mean
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import dicts, experiment_of, frame, latest_labels, result, ticket, tuples
+from ticketmill.errors import Refused
+from ticketmill.evaluation.panel import experiment_strengths
 from ticketmill.learning import baselines, themes
 from ticketmill.learning.error_risk import predict_error_risk
-from ticketmill.learning.text_model import is_held_out
+from ticketmill.learning.text_model import ModelSize, is_held_out
 from ticketmill.queries import learned
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.tables import RESULTS, TICKETS
@@ -20,8 +24,8 @@ def with_spoilt_labels(tickets, unit: str):
     return tickets.withColumn("true_category", label).repartition(3)
 
 
-def test_the_category_baseline_beats_the_majority_on_held_out_texts(spark, medium):
-    predictions = learned.learned_category_baseline(spark, medium)
+def test_the_category_baseline_beats_the_majority_on_held_out_texts(spark, medium, store):
+    predictions = learned.learned_category_baseline(spark, medium, store.root.path)
     rows = dicts(predictions)
     held_out = [row for row in rows if row["held_out"]]
     accuracy = mean(row["pred_category"] == row["true_category"] for row in held_out)
@@ -29,7 +33,7 @@ def test_the_category_baseline_beats_the_majority_on_held_out_texts(spark, mediu
     assert 0.15 <= len(held_out) / len(rows) <= 0.25
     assert accuracy >= 0.7
     assert all(0 <= row["confidence"] <= 1 for row in rows)
-    assert dicts(baselines.held_out_accuracy(predictions, "true_category", "pred_category")) == [
+    assert dicts(store.read(baselines.BASELINE_SCORE)) == [
         {
             "held_out_tickets": len(held_out),
             "accuracy": pytest.approx(accuracy),
@@ -126,3 +130,20 @@ def test_every_misrouted_ticket_lands_in_a_theme(spark, awkward):
     snapshot = Snapshot(spark, awkward)
     misrouted = themes.misrouted_tickets(snapshot.results, snapshot.tickets).count()
     assert sum(row["tickets"] for row in dicts(learned.misrouted_ticket_themes(spark, awkward))) == misrouted > 0
+
+
+def test_themes_in_rare_words_are_found_among_thousands_of_commoner_ones(spark):
+    common = ["".join(letters) for letters in product(ascii_lowercase[:20], repeat=3)]
+    texts = [" ".join(common[:4_000]), " ".join(common[4_000:])] * 12 + ["zither tuning", "yacht mooring"] * 5
+    tickets = frame(spark, TICKETS, [ticket(number, text=text) for number, text in enumerate(texts)])
+    found = themes.find_themes(tickets.withColumn("mistaken_for", F.lit("other")), themes=4)
+    assert tuples(found.where("tickets = 5"), "keywords") == [("mooring, yacht",), ("tuning, zither",)]
+
+
+def test_callers_set_the_bounds_on_labels_and_experiments(spark):
+    tickets = frame(spark, TICKETS, [ticket(number, true_category=str(number)) for number in range(20)])
+    with pytest.raises(Refused, match="more than 3 labels"):
+        baselines.predict_categories(tickets, size=ModelSize(max_labels=3))
+    strangers = frame(spark, RESULTS, [result(number, number, model=str(number)) for number in range(4)])
+    with pytest.raises(Refused, match="more than 3 experiments"):
+        experiment_strengths(strangers, tickets, max_experiments=3)

@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -63,12 +64,26 @@ def test_a_refused_sample_changes_nothing(spark, store, tmp_path, size, reason):
     assert not (tmp_path / "csv").exists()
 
 
-def test_a_load_without_tickets_does_not_empty_the_store(spark, store):
+def test_only_an_accepted_export_can_empty_the_store(spark, store, tmp_path):
+    def load_folder() -> load.LoadReport:
+        return load.load_tickets(store, load.screen_files(Exports.from_path(spark, str(folder))), load.LoadOptions(0))
+
     fill(store, TICKETS, [ticket(1)])
-    with pytest.raises(Refused, match="No ticket"):
-        load.load_tickets(store, screened(spark, [{"export_id": 1, "description": " "}]), load.LoadOptions(0))
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    with pytest.raises(Refused, match="No export was found"):
+        load_folder()
+    (folder / "empty.csv").touch()
+    with pytest.raises(Refused, match="All exports were refused.*empty.csv"):
+        load_folder()
     assert store.read(TICKETS).count() == 1
 
+    for name in ("bare.csv", "_week.csv"):
+        (folder / name).write_text(",".join(HEADERS.values()))
+    assert sorted(Path(export).name for export, _ in tuples(load_folder().refused)) == ["_week.csv", "empty.csv"]
+    assert store.read(TICKETS).isEmpty()
+    assert tuples(store.read(load.LOAD_COUNTS)) == [(1, True, None, 0)]
+
 
 @pytest.mark.parametrize(("append", "ids", "results"), [(False, [1, 2], 0), (True, [7, 8, 9], 1)])
 def test_replacing_drops_the_results_and_appending_keeps_them(spark, store, tmp_path, append, ids, results):

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.rows import fill, frame, ticket
+from tests.rows import EXPERIMENTS, fill, frame, result, ticket
+from ticketmill.operators.backlog import pending_work
 from ticketmill.queries import catalog
 from ticketmill.sizing import KeySet
-from ticketmill.sources.tables import TICKETS
+from ticketmill.sources.tables import RESULTS, TICKETS
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -61,8 +62,30 @@ def test_no_filter_repeats_the_parsing(spark, small, name):
     assert not re.search(r"Condition : .*(regexp_extract|parseJson)", plan_of(QUERIES[name](spark, small)))
 
 
-def test_a_batch_hands_its_id_range_to_the_scan(spark, store):
-    fill(store, TICKETS, map(ticket, range(10)))
-    found = KeySet(frame(spark, TICKETS, [ticket(7), ticket(9), ticket(9)]), "id").find(store.read(TICKETS), "id")
-    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in plan_of(found)
-    assert found.count() == 2
+def test_dropping_blank_records_does_not_repeat_their_cleaning(spark, small):
+    assert plan_of(QUERIES["dedup_export_rows"](spark, small)).count("regexp_replace") == 1
+
+
+def test_the_pending_check_opens_only_its_own_experiment(store):
+    fill(store, TICKETS, [ticket(1), ticket(2)])
+    fill(store, RESULTS, [result(1, 1), result(2, 2, model="other")])
+    pending = pending_work(store.read(TICKETS), store.read(RESULTS), EXPERIMENTS[:1])
+    assert re.search(r"PartitionFilters: .*groq.*tiny.*zero_shot", plan_of(pending))
+    assert [row.ticket_id for row in pending.collect()] == [2]
+
+
+def test_a_batch_hands_its_id_ranges_to_the_scan_and_a_late_id_does_not_widen_them(spark, store):
+    fill(store, TICKETS, map(ticket, range(1_000)))
+    keys = KeySet(frame(spark, TICKETS, map(ticket, [3, 990, 999, 999, None])), "id")
+    found = keys.find(store.read(TICKETS), "id")
+    assert keys.ranges == [(3, 3), (990, 999)]
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(id,3\).*GreaterThanOrEqual\(id,990\)", plan_of(found))
+    assert found.count() == 3
+
+
+@pytest.mark.parametrize("key", ["xxhash64(id)", "unhex(md5(string(id)))", "string(id)"])
+def test_scattered_keys_of_any_type_are_found_through_few_ranges(spark, key):
+    stored = spark.range(3_000).selectExpr("id", f"{key} AS key")
+    keys = KeySet(stored.where("id % 30 = 0"), "key")
+    assert len(keys.ranges) <= 64
+    assert keys.find(stored, "key").count() == 100

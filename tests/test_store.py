@@ -80,6 +80,28 @@ def test_an_update_rewrites_only_the_files_that_it_finds(three_files):
     assert (len(before & set(after.inputFiles())), after.count()) == (2, 29)
 
 
+def test_partitioned_results_keep_their_model_names_through_a_partial_rewrite(spark, three_files):
+    models = [None, "", "3.10", "lab/slate:v2", "a b+c%20=é", "__HIVE_DEFAULT_PARTITION__"]
+    fill(three_files, RESULTS, [result(number, 1, model=model) for number, model in enumerate(models)])
+    assert len(three_files.latest().paths[RESULTS.name]) == 1
+    before = set(three_files.read(RESULTS).inputFiles())
+    with three_files.transaction() as change:
+        change.update(RESULTS, lambda rows: rows.where("id = 4"), lambda rows: rows.withColumn("escalated", F.lit(1)))
+    after = three_files.read(RESULTS)
+    assert len(before & set(after.inputFiles())) == len(models) - 1
+    assert tuples(after, "id", "model", "escalated") == [(n, model, n == 4) for n, model in enumerate(models)]
+    assert three_files.obsolete_folders() == []
+
+
+def test_results_lie_in_ticket_order_and_their_highest_id_is_kept_current(spark, store):
+    fill(store, RESULTS, [result(number, -number) for number in range(9)])
+    assert store.read(RESULTS).toArrow()["ticket_id"].to_pylist() == list(range(-8, 1))
+    for next_id, highest in ((20, 8), (3, 20), (None, 20)):
+        with store.transaction() as change:
+            assert change.highest_id(RESULTS) == highest
+        fill(store, RESULTS, [result(next_id, 1)])
+
+
 def test_a_store_can_be_moved(spark, three_files, tmp_path):
     Path(three_files.root.path).rename(tmp_path / "moved")
     assert Store(spark, str(tmp_path / "moved")).read(TICKETS).count() == 30
@@ -96,18 +118,18 @@ def test_a_trial_store_leaves_its_snapshot_alone(spark, tmp_path):
 
 
 def test_a_file_keeps_its_text_if_the_new_one_breaks_off(spark, tmp_path):
-    def broken_text():
-        yield "half of it"
-        raise KeyboardInterrupt
+    def lines(text):
+        return spark.range(1, numPartitions=1).select(F.lit(text).cast("string"))
 
     file = Location(spark, str(tmp_path / "report.md"))
-    file.replace_text(["first"])
-    file.replace_text(["second ", "😀"])
-    with pytest.raises(KeyboardInterrupt):
-        file.replace_text(broken_text())
+    file.replace_text(lines("first"))
+    file.replace_text(lines("second 😀"))
+    with pytest.raises(Exception, match="broken off"):
+        file.replace_text(lines(F.raise_error("broken off")))
+    assert Location(spark, str(tmp_path)).names() == ["report.md"]
     with pytest.raises(FileExistsError):
         file.create_text("third")
-    assert file.read_text() == "second 😀"
+    assert file.read_text() == "second 😀\n"
 
 
 def test_a_scope_removes_its_own_scratch_folders_only(spark):

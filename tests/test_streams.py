@@ -5,9 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import PROFILE, arrow, at, call, fill, result, ticket, tuples
+from tests.rows import PROFILE, arrow, at, call, fill, frame, result, ticket, tuples
 from tests.sql_check import assert_matches_sql
-from ticketmill.plans.load import REFUSED_EXPORTS, REJECTED_MESSAGES
+from ticketmill.plans.load import REFUSED_EXPORTS, REJECTED_MESSAGES, LoadOptions, load_tickets, screen_rows
 from ticketmill.queries import streams, streams_sql
 from ticketmill.sources.exports import HEADERS
 from ticketmill.sources.store import Store
@@ -54,6 +54,8 @@ def test_an_export_is_loaded_once_however_old_and_a_bad_one_is_passed(store, inb
     export = ",".join(HEADERS.values()) + "\nsame,,a\nsame,,a\n"
     Path(inbox.folder, "first.csv").write_text(export)
     Path(inbox.folder, "bad.csv").write_text("a;b\n1;2\n")
+    Path(inbox.folder, "empty.csv").touch()
+    Path(inbox.folder, "_week.csv").write_text(export)
     tickets.ingest_exports(store, inbox).awaitTermination()
     forget_last_batch(store)
     Path(inbox.folder, "old.csv").write_text(export)
@@ -61,8 +63,12 @@ def test_an_export_is_loaded_once_however_old_and_a_bad_one_is_passed(store, inb
     tickets.ingest_exports(store, inbox).awaitTermination()
 
     assert tuples(store.read(TICKETS), "id", "text") == [(1, "same"), (2, "same")]
-    ((refused, reason),) = tuples(store.read(REFUSED_EXPORTS))
-    assert refused.endswith("bad.csv") and reason.startswith("missing columns")
+    refused = [(Path(export).name, reason.partition(":")[0]) for export, reason in tuples(store.read(REFUSED_EXPORTS))]
+    assert sorted(refused) == [
+        ("_week.csv", "hidden name"),
+        ("bad.csv", "missing columns"),
+        ("empty.csv", "missing columns"),
+    ]
 
 
 def test_a_late_copy_is_dropped_and_a_leftover_placeholder_set_aside(store, inbox):
@@ -104,6 +110,26 @@ def test_a_newer_answer_ends_a_disagreement_even_across_a_crash(store, inbox):
     assert store.read(monitors.DISAGREEMENTS).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("track", "table", "column", "expected"),
+    [
+        (monitors.track_disagreements, monitors.DISAGREEMENTS, "few_shot_id", []),
+        (monitors.track_escalations, monitors.ESCALATION_WINDOWS, "results", [(1,)] * 8),
+    ],
+)
+def test_no_answer_outlives_a_replacing_load(spark, store, inbox, track, table, column, expected):
+    deliver(inbox, RESULTS, result(49, 1), result(50, 1, variant="few_shot", pred_category="Other"))
+    track(store, inbox).awaitTermination()
+    assert not store.read(table).isEmpty()
+    forget_last_batch(store)
+    records = frame(spark, EXPORT_ROWS, [{"export_id": 1, "description": "new", "category": "a"}])
+    load_tickets(store, screen_rows(records), LoadOptions(sample_size=0))
+
+    deliver(inbox, RESULTS, result(1, 1), result(2, 1, variant="few_shot"))
+    track(store, inbox).awaitTermination()
+    assert tuples(store.read(table), column) == expected
+
+
 def test_a_polling_job_takes_bounded_batches_and_revises_past_hours(store, inbox):
     deliver(inbox, MODEL_CALLS, call(1, 1))
     deliver(inbox, MODEL_CALLS, call(2, 1, started_at=at(days=30)))

@@ -18,7 +18,7 @@ def store(spark, tmp_path, request) -> Store:
 
 def test_setup_creates_the_tables_and_can_be_repeated(spark, tmp_path):
     store = set_up_store(spark, str(tmp_path))
-    assert store.latest().files.keys() == {TICKETS.name, RESULTS.name}
+    assert store.latest().paths.keys() == {TICKETS.name, RESULTS.name}
     fill(store, RESULTS, [result(1, 1, model="3.10")])
     legacy = frame(spark, LEGACY_RESULTS, [result(1, 7), result(2, 7)])
     for _ in range(2):

@@ -6,6 +6,7 @@ import math
 import os
 import time
 from dataclasses import replace
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from ticketmill.inference.endpoint import Endpoint
 from ticketmill.inference.http import HttpEndpoint
 from ticketmill.inference.policy import CallPolicy
 from ticketmill.inference.recorded import RecordedEndpoint
+from ticketmill.learning import baselines
 from ticketmill.monitoring import usage
 from ticketmill.operators.cleaning import require_columns
 from ticketmill.plans import experiment, load, upkeep
@@ -28,6 +30,7 @@ from ticketmill.sources.files import uri_pattern
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.store import Store
 from ticketmill.streaming import monitors, tickets
+from ticketmill.streaming.polling import PollRequest, poll_backlog
 from ticketmill.streaming.runner import Inbox
 from ticketmill.streaming.triage import triage_arrivals
 from ticketmill.vocabulary import EXPERIMENT
@@ -127,6 +130,17 @@ def triage(spark: SparkSession, args: argparse.Namespace) -> None:
     triage_arrivals(store, _inbox(args), _endpoint(spark, args), experiments, _run_options(args)).awaitTermination()
 
 
+def poll(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep answering whatever is pending in the store: newly loaded tickets, and those that failed before."""
+    store, endpoint = _open_store(spark, args), _endpoint(spark, args)
+    if args.recorded:
+        endpoint = replace(endpoint, call_log=lambda: store.read(experiment.CALL_LOG))
+    request = PollRequest(args.provider, args.variant, args.limit, args.drain, _run_options(args))
+    requests = [request] if args.drain else repeat(request)
+    for run in poll_backlog(store, endpoint, lambda: _settings(spark, args), requests, args.poll):
+        log.info("The poll stored %d answers", run.results.count())
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the tickets or a monitoring table current as files arrive in a folder."""
     store = _open_store(spark, args)
@@ -156,6 +170,9 @@ def do_upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
             upkeep.refresh_weekly_coverage(store, results)
             coverage = usage.ticket_coverage(store.read(usage.WEEKLY_COVERAGE))
             _show("Weekly coverage", coverage.orderBy("week_start", ascending=False))
+        case "baseline":
+            baselines.store_category_baseline(store, store.read(tables.TICKETS))
+            _show("Category baseline", store.read(baselines.BASELINE_SCORE))
         case "compact":
             upkeep.compact(store, tables.TICKETS)
             upkeep.compact(store, tables.RESULTS)
@@ -170,10 +187,13 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or export one of the store's tables."""
-    stored = {name: files for name, files in _open_store(spark, args).latest().files.items() if files}
+    stored = {name: paths for name, paths in _open_store(spark, args).latest().paths.items() if paths}
     if args.name not in stored:
         raise Refused(f"The store has no table {args.name!r}; it has {', '.join(sorted(stored))}.")
-    _hand_over(spark.read.parquet(*map(uri_pattern, stored[args.name])), args)
+    if args.name == tables.RESULTS.name:
+        _hand_over(tables.RESULTS.read(spark, stored[args.name]), args)
+    else:
+        _hand_over(spark.read.parquet(*map(uri_pattern, stored[args.name])), args)
 
 
 def _open_store(spark: SparkSession, args: argparse.Namespace) -> Store:

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from ticketmill.cli import commands
 from ticketmill.inference.policy import CallPolicy
 from ticketmill.plans.load import LoadOptions
+from ticketmill.streaming.polling import POLL_SECONDS
 from ticketmill.streaming.runner import Inbox
 from ticketmill.vocabulary import (
     BOTH_VARIANTS,
@@ -67,11 +68,18 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("triage", commands.triage, _settings_option, _provider_option, _call_options, _inbox_options)
     option("--variant", choices=[*VARIANTS, BOTH_VARIANTS], default=ZERO_SHOT)
 
+    option = command("poll", commands.poll, _settings_option, _provider_option, _call_options)
+    option("--variant", choices=[*VARIANTS, BOTH_VARIANTS], default=ZERO_SHOT)
+    option("--limit", type=int, help="try only this many of the lowest pending tickets per variant and poll")
+    option("--poll", type=float, default=POLL_SECONDS, metavar="SECONDS")
+    option("--drain", action="store_true", help="go on until nothing more gets answered, and then end")
+
     option = command("watch", commands.watch, _settings_option, _cost_option, _inbox_options)
     option("job", choices=[*commands.STANDING_JOBS, "metrics"])
 
     option = command("upkeep", commands.do_upkeep, _settings_option, _cost_option, _threshold_option)
-    option("task", choices=["status", "threshold", "latest", "spend", "coverage", "compact", "list-obsolete"])
+    tasks = ["status", "threshold", "latest", "spend", "coverage", "baseline", "compact", "list-obsolete"]
+    option("task", choices=tasks)
 
     option = command("query", commands.run_query, _output_option)
     option("name", help="a function of ticketmill.queries, such as confusion_matrix")
@@ -94,7 +102,7 @@ def _append_option(option: Callable) -> None:
 
 
 def _settings_option(option: Callable) -> None:
-    option("--settings", help="a folder with providers, prompt_templates or cost_profiles as <name>.parquet")
+    option("--settings", help="a folder with zero_shot.txt, few_shot.txt, or settings tables as <name>.parquet")
 
 
 def _provider_option(option: Callable) -> None:

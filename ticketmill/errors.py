@@ -9,6 +9,10 @@ class Refused(ValueError):
     """A job declined its input or options before changing anything."""
 
 
+class Reloaded(Refused):
+    """The tickets were replaced while a job was working on them."""
+
+
 class WriteConflict(RuntimeError):
     """Another job changed the same table first. Nothing was committed, so the job can run again."""
 

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.columns import commonest, or_zero
+from ticketmill.evaluation.scoring import compare_labels, ticket_columns
+from ticketmill.functions.columns import commonest, or_zero, sum_if
 from ticketmill.settings import CostProfile
 from ticketmill.sources.tables import EXPERIMENT_COLUMNS, Table
 from ticketmill.vocabulary import EXPERIMENT, MODEL, VARIANTS
@@ -37,16 +38,23 @@ TALLY = Table(
 )
 
 
-def tally_results(labeled: DataFrame) -> DataFrame:
-    return labeled.groupBy(*_CELL).agg(
-        F.count("*").alias("tickets"),
-        F.count_if("category_correct").alias("category_hits"),
-        F.count_if("priority_correct").alias("priority_hits"),
-        F.sum(or_zero("prompt_tokens")).alias("prompt_tokens"),
-        F.sum(or_zero("completion_tokens")).alias("completion_tokens"),
-        *(F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in _AVERAGED),
-        *(F.count(name).alias(f"{name}_count") for name in _AVERAGED),
+def tally_results(results: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The tally of the results that have a ticket.
+
+    A ticket's equal answers are summed before they meet the ticket, so one with very many causes no skew.
+    """
+    sums = {
+        "tickets": F.count("*"),
+        **{name: F.sum(or_zero(name)) for name in ("prompt_tokens", "completion_tokens")},
+        **{f"{name}_sum": F.sum(F.col(name).cast("double")) for name in _AVERAGED},
+        **{f"{name}_count": F.count(name) for name in _AVERAGED},
+    }
+    answers = results.groupBy("ticket_id", *EXPERIMENT, "pred_category", "pred_priority").agg(
+        *(total.alias(name) for name, total in sums.items())
     )
+    cells = compare_labels(answers.join(ticket_columns(tickets), "ticket_id")).groupBy(*_CELL)
+    hits = (sum_if(f"{label}_correct", "tickets").alias(f"{label}_hits") for label in ("category", "priority"))
+    return cells.agg(*hits, *(F.sum(name).alias(name) for name in sums))
 
 
 def add_up(tally: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -33,7 +33,10 @@ def ticket_columns(tickets: DataFrame, *columns: Column | str) -> DataFrame:
 
 def label_results(results: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every result that has a ticket, with the human labels, `category_correct` and `priority_correct`."""
-    labeled = salted_join(results, ticket_columns(tickets), ["ticket_id"], spread_by="id")
+    return compare_labels(salted_join(results, ticket_columns(tickets), ["ticket_id"], spread_by="id"))
+
+
+def compare_labels(labeled: DataFrame) -> DataFrame:
     return name_unknown_models(labeled).withColumns(
         {
             "category_correct": same_label("pred_category", "true_category"),

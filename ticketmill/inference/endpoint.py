@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.inference.policy import CallPolicy
 from ticketmill.settings import Experiment
+from ticketmill.sizing import KeySet
 from ticketmill.sources.tables import REPLIES_TYPE
 
 # `withheld` gives the reason if a request was not sent at all.
@@ -19,3 +20,9 @@ class Endpoint(Protocol):
 
     def send(self, requests: DataFrame, experiments: Sequence[Experiment], policy: CallPolicy) -> DataFrame:
         """One row per request of the `experiments`: its columns but `body`, and the exchange columns."""
+
+    def missing_keys(self, spark: SparkSession, experiments: Sequence[Experiment]) -> set[str]:
+        """The `key_env` of each provider that can't be called for want of its key."""
+
+    def for_tickets(self, tickets: KeySet) -> "Endpoint":
+        """An endpoint that will be asked about these tickets only."""

@@ -1,16 +1,19 @@
 """A live chat completion endpoint, called from the executors."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from requests import RequestException, Session
 
 from ticketmill.inference.endpoint import EXCHANGE_COLUMNS
 from ticketmill.inference.pacing import Pacer, call_in_lanes
 from ticketmill.inference.policy import TOO_MANY_REQUESTS, CallPolicy, requested_wait
+from ticketmill.session import ship_with_tasks
 from ticketmill.settings import Experiment
+from ticketmill.sizing import KeySet
 
 
 @dataclass(frozen=True)
@@ -34,19 +37,39 @@ class HttpEndpoint:
 
         return call_in_lanes(requests, policy, open_lane, EXCHANGE_COLUMNS)
 
+    def missing_keys(self, spark: SparkSession, experiments: Sequence[Experiment]) -> set[str]:
+        """An executor is asked, since that is where the keys are kept."""
+        names, find_key = {experiment.provider.key_env for experiment in experiments}, self.find_key
+
+        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _ in batches:
+                yield pa.record_batch({"name": pa.array([name for name in names if not find_key(name)], pa.string())})
+
+        ship_with_tasks()
+        return {row.name for row in spark.range(1, numPartitions=1).mapInArrow(look, "name string").collect()}
+
+    def for_tickets(self, tickets: KeySet) -> "HttpEndpoint":
+        return self
+
 
 class HttpLane:
-    """Makes one task's calls and notes every reply. Spark judges the replies afterwards."""
+    """Makes one task's calls and notes every reply. Spark judges the replies afterwards.
+
+    Calls and the waits between their attempts are timed by `clock`, which defaults to the pacer's.
+    """
 
-    def __init__(self, session: Session, find_key: Callable[[str], str | None], policy: CallPolicy, pacer: Pacer):
+    def __init__(
+        self, session: Session, find_key: Callable[[str], str | None], policy: CallPolicy, pacer: Pacer, clock=None
+    ):
         self._session = session
         self._find_key = find_key
         self._policy = policy
         self._pacer = pacer
+        self._clock = clock or pacer.clock
         self._closed_until: dict[str, float] = {}
 
     def __call__(self, request: dict) -> dict:
-        clock = self._pacer.clock
+        clock = self._clock
         key = self._find_key(request["key_env"])
         if not key:
             return {"withheld": "missing_key"}
@@ -65,7 +88,7 @@ class HttpLane:
         return {"sent_at": sent_at, "replies": replies}
 
     def _post(self, request: dict, key: str) -> dict:
-        clock = self._pacer.clock
+        clock = self._clock
         begun = clock.monotonic()
         try:
             response = self._session.post(

@@ -45,12 +45,13 @@ def call_in_lanes(
 ) -> DataFrame:
     """Hand every request to its lane's caller, and add what that returns in place of the `body`.
 
-    The calls are made whenever the result is evaluated, so write it down before reading it twice.
+    Added columns replace those of the same name. The calls are made whenever the result is evaluated, so
+    write it down before reading it twice.
     """
     ship_with_tasks()
     added = StructType.fromDDL(added_columns)
     added_schema = to_arrow_schema(added)
-    kept = requests.drop("body").schema
+    kept = requests.drop("body", *added.names).schema
 
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         call = open_lane(Pacer(policy, TaskContext.get().partitionId()))

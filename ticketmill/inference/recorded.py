@@ -4,49 +4,90 @@ It lets a run be repeated under another retry policy or threshold without paying
 answers that were fetched elsewhere, such as through a provider's batch service.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from fractions import Fraction
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from requests import Timeout
 
+from ticketmill.inference.endpoint import EXCHANGE_COLUMNS
+from ticketmill.inference.http import HttpLane
 from ticketmill.inference.pacing import Caller, Pacer, call_in_lanes
 from ticketmill.inference.policy import CallPolicy
 from ticketmill.settings import Experiment, in_experiments
-from ticketmill.sizing import salted_join
+from ticketmill.sizing import KeySet, salted_join
 from ticketmill.vocabulary import RUN_KEY
 
 
 @dataclass(frozen=True)
 class RecordedEndpoint:
+    """If there is a `call_log` to read, the calls in it are spent, so that each new try gets the next one."""
+
     calls: DataFrame
     chunk_size: int | None = None
+    call_log: Callable[[], DataFrame] | None = None
 
     def send(self, requests: DataFrame, experiments: Sequence[Experiment], policy: CallPolicy) -> DataFrame:
         """Give each request the replies of the first call with its run key, if there is one."""
         first_call = F.min_by(F.struct("call_id", "replies"), "call_id").alias("call")
         first_calls = self._calls_of(experiments).groupBy(*RUN_KEY).agg(first_call).select(*RUN_KEY, "call.*")
-        return _release(requests, policy).join(first_calls, list(RUN_KEY), "left")
+        return _exchanges(requests.join(first_calls.hint("shuffle_merge"), list(RUN_KEY), "left"), policy)
 
     def every_call(self, requests: DataFrame, experiments: Sequence[Experiment], policy: CallPolicy) -> DataFrame:
         """As `send`, but with one row for each distinct call that has a request's run key."""
-        calls = self._calls_of(experiments)
-        matched = salted_join(calls, _release(requests, policy), RUN_KEY, spread_by="call_id")
-        return matched.dropDuplicates(["call_id"])
+        matched = salted_join(self._calls_of(experiments), requests, RUN_KEY, spread_by="call_id")
+        return _exchanges(matched.dropDuplicates(["call_id"]), policy)
+
+    def missing_keys(self, spark: SparkSession, experiments: Sequence[Experiment]) -> set[str]:
+        return set()
+
+    def for_tickets(self, tickets: KeySet) -> "RecordedEndpoint":
+        return replace(self, calls=tickets.find(self.calls, "ticket_id"))
 
     def _calls_of(self, experiments: Sequence[Experiment]) -> DataFrame:
-        return self.calls.where(in_experiments(experiments)).select(*RUN_KEY, "call_id", "replies")
+        calls = self.calls.where(in_experiments(experiments)).select(*RUN_KEY, "call_id", "replies")
+        return calls.join(self.call_log().select("call_id"), "call_id", "left_anti") if self.call_log else calls
 
 
-def _release(requests: DataFrame, policy: CallPolicy) -> DataFrame:
-    """The requests with their `sent_at`, let through at the policy's pace."""
+def _exchanges(matched: DataFrame, policy: CallPolicy) -> DataFrame:
+    """At full speed the recorded replies are taken as they are. At a set pace they pass through live lanes."""
+    if not policy.pause:
+        at_once = {"sent_at": F.current_timestamp(), "withheld": F.lit(None).cast("string")}
+        return matched.drop("body").withColumns(at_once)
 
     def open_lane(pacer: Pacer) -> Caller:
-        return lambda request: {"sent_at": pacer.take_turn()}
-
-    waiting = requests.drop("body")
-    if policy.pause:
-        released = call_in_lanes(waiting, policy, open_lane, "sent_at timestamp")
-    else:
-        released = waiting.withColumn("sent_at", F.current_timestamp())
-    return released.withColumn("withheld", F.lit(None).cast("string"))
+        def replay(request: dict) -> dict:
+            recorded = request["replies"] or []
+            playback = _Playback(recorded)
+            exchange = HttpLane(playback, lambda name: name, policy, pacer, clock=playback)(request)
+            # An attempt beyond the recording has no reply, which is not the same as a timeout.
+            return exchange | {"call_id": request["call_id"], "replies": exchange["replies"][: len(recorded)]}
+
+        return replay
+
+    return call_in_lanes(matched, policy, open_lane, EXCHANGE_COLUMNS)
+
+
+class _Playback:
+    """The session and the clock of one recorded call. Its attempts and waits take no real time."""
+
+    def __init__(self, replies: list[dict | None]):
+        self._replies = iter(replies)
+        self._now = Fraction(0)
+
+    def post(self, url: str, **options) -> SimpleNamespace:
+        reply = next(self._replies, None) or {}
+        self._now += Fraction(reply.get("elapsed_ms") or 0, 1000)
+        if reply.get("status") is None:
+            raise Timeout
+        headers = {"Retry-After": reply["retry_after"]}
+        return SimpleNamespace(status_code=reply["status"], headers=headers, content=(reply["body"] or "").encode())
+
+    def monotonic(self) -> Fraction:
+        return self._now
+
+    def sleep(self, seconds: float) -> None:
+        self._now += Fraction(seconds)

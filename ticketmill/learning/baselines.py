@@ -6,13 +6,37 @@ from pyspark.sql import functions as F
 from ticketmill.evaluation.scoring import latest_scored
 from ticketmill.functions.columns import commonest, share
 from ticketmill.functions.text import casefold, same_label
-from ticketmill.learning.text_model import classify, is_held_out, with_terms
+from ticketmill.learning.text_model import ModelSize, classify, is_held_out, with_terms
+from ticketmill.sources.store import Store
+from ticketmill.sources.tables import Table
 from ticketmill.vocabulary import DEFAULT_SEED, EXPERIMENT, PRIORITIES
 
+BASELINE_PREDICTIONS = Table(
+    "baseline_predictions",
+    {
+        "id": "bigint",
+        "true_category": "string",
+        "held_out": "boolean",
+        "pred_category": "string",
+        "confidence": "double",
+    },
+)
+BASELINE_SCORE = Table(
+    "baseline_score",
+    {"held_out_tickets": "bigint", "accuracy": "double", "majority_label": "string", "majority_accuracy": "double"},
+)
 
-def predict_categories(tickets: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+
+def store_category_baseline(store: Store, tickets: DataFrame, size: ModelSize = ModelSize()) -> None:
+    """Replace the stored `predict_categories` of the tickets, and their `held_out_accuracy`."""
+    with store.transaction() as change:
+        predictions = change.replace(BASELINE_PREDICTIONS, predict_categories(tickets, size=size))
+        change.replace(BASELINE_SCORE, held_out_accuracy(predictions, "true_category", "pred_category"))
+
+
+def predict_categories(tickets: DataFrame, seed: int = DEFAULT_SEED, size: ModelSize = ModelSize()) -> DataFrame:
     """A category for every ticket, learned from the texts that aren't `held_out`."""
-    return _predict(tickets, "true_category", seed).select(
+    return _predict(tickets, "true_category", seed, size).select(
         "id",
         "true_category",
         "held_out",
@@ -21,11 +45,11 @@ def predict_categories(tickets: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
     )
 
 
-def predict_priorities(tickets: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def predict_priorities(tickets: DataFrame, seed: int = DEFAULT_SEED, size: ModelSize = ModelSize()) -> DataFrame:
     """A priority for every ticket, including those whose human `label` is missing or unreadable."""
     folded = casefold("true_priority")
     labelled = tickets.withColumn("label", F.when(folded.isin([name.casefold() for name in PRIORITIES]), folded))
-    predictions = _predict(labelled, "label", seed)
+    predictions = _predict(labelled, "label", seed, size)
     return predictions.select("id", "label", "held_out", F.col("predicted").alias("pred_priority"))
 
 
@@ -66,6 +90,6 @@ def compare_with_experiments(predictions: DataFrame, results: DataFrame) -> Data
     )
 
 
-def _predict(tickets: DataFrame, label: str, seed: int) -> DataFrame:
+def _predict(tickets: DataFrame, label: str, seed: int, size: ModelSize) -> DataFrame:
     split = tickets.withColumn("held_out", is_held_out("text", seed))
-    return classify(with_terms(split), F.when(~F.col("held_out"), F.col(label)))
+    return classify(with_terms(split), F.when(~F.col("held_out"), F.col(label)), size)

@@ -15,7 +15,7 @@ from ticketmill.evaluation.scoring import latest_scored
 from ticketmill.functions.columns import step_index
 from ticketmill.functions.hashing import random_fraction
 from ticketmill.functions.text import casefold
-from ticketmill.learning.text_model import classify, is_held_out, with_terms
+from ticketmill.learning.text_model import ModelSize, classify, is_held_out, with_terms
 from ticketmill.sizing import broadcast_if_small
 from ticketmill.sources.scratch import materialize
 from ticketmill.vocabulary import CATEGORIES, DEFAULT_SEED, EXPERIMENT
@@ -28,7 +28,9 @@ _TRAITS = [name for names in _REFINEMENTS for name in names]
 _PRIOR_ANSWERS = 20
 
 
-def predict_error_risk(results: DataFrame, tickets: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def predict_error_risk(
+    results: DataFrame, tickets: DataFrame, seed: int = DEFAULT_SEED, size: ModelSize = ModelSize()
+) -> DataFrame:
     """The `risk` of every latest answer that has a ticket, and whether it is in fact `wrong`."""
     answers = latest_scored(results, tickets, F.col("id").alias("result_id"), "confidence").select(
         "result_id",
@@ -42,7 +44,7 @@ def predict_error_risk(results: DataFrame, tickets: DataFrame, seed: int = DEFAU
 
     held_out = is_held_out("ticket_id", seed)
     in_first_half = random_fraction(seed, "half", "ticket_id") < 0.5
-    readings = _read_tickets(tickets, answers.where(~held_out & in_first_half))
+    readings = _read_tickets(tickets, answers.where(~held_out & in_first_half), size)
     is_usual = F.col("label").isin([name.casefold() for name in CATEGORIES])
     described = answers.join(readings, "ticket_id").withColumns(
         {"backing": _backing(), "usual_label": F.when(is_usual, F.col("label")).otherwise("other")}
@@ -52,11 +54,11 @@ def predict_error_risk(results: DataFrame, tickets: DataFrame, seed: int = DEFAU
     return described.join(rates, _TRAITS).select("result_id", "ticket_id", "wrong", held_out.alias("held_out"), "risk")
 
 
-def _read_tickets(tickets: DataFrame, training: DataFrame) -> DataFrame:
+def _read_tickets(tickets: DataFrame, training: DataFrame, size: ModelSize) -> DataFrame:
     """The label that each ticket's wording suggests, learned from the training answers that were right."""
     confirmed = training.where(~F.col("wrong")).select("ticket_id", "label").distinct()
     texts = tickets.select(F.col("id").alias("ticket_id"), "text").join(confirmed, "ticket_id", "left")
-    return classify(with_terms(texts), F.col("label")).select("ticket_id", "predicted", "probability")
+    return classify(with_terms(texts), F.col("label"), size).select("ticket_id", "predicted", "probability")
 
 
 def _backing() -> Column:

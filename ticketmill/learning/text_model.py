@@ -4,6 +4,8 @@ It is trained by counting, in one pass. Unlike an iterative fit it therefore giv
 for any partitioning, and its cost is one scan of the texts.
 """
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -16,10 +18,17 @@ from ticketmill.sizing import collect_at_most, in_fewer_tasks
 
 HELD_OUT_SHARE = 0.2
 
-# The model is one weight per label and feature. Features give way to labels, so its size has this bound.
-_MAX_WEIGHTS = 2**22
-_MAX_FEATURES = 2**16
-_MAX_LABELS = 10_000
+
+@dataclass(frozen=True)
+class ModelSize:
+    """Terms are hashed into `features` slots, however many labels there are.
+
+    The model is one 8-byte weight per label and feature. More than `max_labels` labels are refused, so that
+    a free-text column can't exhaust the memory; raise it where there is room.
+    """
+
+    features: int = 2**16
+    max_labels: int = 1_000
 
 
 def is_held_out(unit: ColumnOrName, seed: int) -> Column:
@@ -40,21 +49,21 @@ def with_terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", hashed_words).withColumn("terms", F.concat("terms", pairs))
 
 
-def classify(rows: DataFrame, label: Column) -> DataFrame:
+def classify(rows: DataFrame, label: Column, size: ModelSize = ModelSize()) -> DataFrame:
     """Learn the string `label` from `terms` on the rows where it isn't null, and predict it for all rows.
 
     Adds `predicted` and its `probability`. Both are null if no row has a label.
     """
     labelled = rows.withColumn("_label", label)
     seen = labelled.select("_label").dropna().distinct()
-    labels = sorted(row[0] for row in collect_at_most(seen, _MAX_LABELS, "labels"))
+    labels = sorted(row[0] for row in collect_at_most(seen, size.max_labels, "labels"))
     if len(labels) < 2:
         only = F.lit(labels[0] if labels else None).cast("string")
         return rows.withColumns({"predicted": only, "probability": F.when(only.isNotNull(), 1.0)})
 
     names = constant(labels, "array<string>")
-    width = min(_MAX_FEATURES, _MAX_WEIGHTS // len(labels))
-    hashed = HashingTF(inputCol="terms", outputCol="_features", numFeatures=width, binary=True).transform(labelled)
+    hashing = HashingTF(inputCol="terms", outputCol="_features", numFeatures=size.features, binary=True)
+    hashed = hashing.transform(labelled)
     training = in_fewer_tasks(hashed.where(F.col("_label").isNotNull()))
     model = NaiveBayes(
         featuresCol="_features",

@@ -1,11 +1,8 @@
 """Themes in the wording of the tickets that the models put in the wrong category."""
 
-import math
-
-import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +10,10 @@ from ticketmill.evaluation.scoring import latest_scored
 from ticketmill.functions.columns import commonest, constant
 from ticketmill.functions.text import casefold
 from ticketmill.learning.text_model import words
+from ticketmill.operators.numbering import first_rows
 from ticketmill.sources.scratch import materialize
 from ticketmill.vocabulary import DEFAULT_SEED
 
-_VOCABULARY_SIZE = 5_000
 _KEYWORDS = 8
 
 # A word in more than this share of the tickets doesn't set any theme apart.
@@ -39,14 +36,16 @@ def misrouted_tickets(results: DataFrame, tickets: DataFrame) -> DataFrame:
     return tickets.join(verdicts.where("misrouted"), "id").select("id", "text", "true_category", "mistaken_for")
 
 
-def find_themes(misrouted: DataFrame, themes: int = 12, seed: int = DEFAULT_SEED) -> DataFrame:
+def find_themes(misrouted: DataFrame, themes: int = 12, seed: int = DEFAULT_SEED, features: int = 2**16) -> DataFrame:
     """Cluster `misrouted_tickets` by k-means over TF-IDF vectors. Every ticket falls in one theme.
 
     One row per theme: its size, keywords, commonest mistake, and the shortest ticket with most keywords,
-    which is a candidate for a worked example.
+    which is a candidate for a worked example. All words count, hashed into so many `features`.
     """
     worded = materialize(misrouted.withColumn("words", F.array_distinct(words("text"))), "misrouted")
-    clustered, keywords = _cluster(worded, themes, seed)
+    tickets = worded.count()
+    clustered = _cluster(worded, themes, seed, features) if tickets else worded.withColumn("theme", F.lit(0))
+    keywords = _keywords(clustered, themes, tickets)
 
     own_keywords = F.get(constant(keywords, "array<array<string>>"), "theme")
     fit = F.struct((-F.size(F.array_intersect("words", own_keywords))).alias("misses"), F.length("text"), "id", "text")
@@ -72,35 +71,28 @@ def find_themes(misrouted: DataFrame, themes: int = 12, seed: int = DEFAULT_SEED
     )
 
 
-def _cluster(worded: DataFrame, themes: int, seed: int) -> tuple[DataFrame, list[list[str]]]:
-    """The tickets with their `theme`, and each theme's keywords."""
-    weights = _word_weights(worded)
-    if not weights:
-        return worded.withColumn("theme", F.lit(0)), [[]]
-
-    vocabulary = list(weights)
-    vectorize = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-            ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    )
+def _cluster(worded: DataFrame, themes: int, seed: int, features: int) -> DataFrame:
+    """The tickets with their `theme`. A slot that only one ticket has can't link any two, and weighs nothing."""
+    stages = [
+        HashingTF(inputCol="words", outputCol="slots", numFeatures=features, binary=True),
+        IDF(minDocFreq=2, inputCol="slots", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        # The block solver fails where there are fewer distinct tickets than themes.
+        KMeans(k=themes, seed=seed, maxIter=15, solver="row", predictionCol="theme"),
+    ]
     # The seeded start picks rows by position, so the rows are put in a fixed arrangement.
     cores = worded.sparkSession.sparkContext.defaultParallelism
     arranged = worded.select("id", "words").repartition(cores, "id").sortWithinPartitions("id")
-    model = KMeans(k=themes, seed=seed, maxIter=15, predictionCol="theme").fit(vectorize.transform(arranged))
-    keywords = [
-        [vocabulary[index] for index in np.argsort(-centre.round(9), kind="stable")[:_KEYWORDS] if centre[index] > 0]
-        for centre in model.clusterCenters()
-    ]
-    return model.transform(vectorize.transform(worded)), keywords
-
-
-def _word_weights(worded: DataFrame) -> dict[str, float]:
-    """The inverse document frequency of the commonest words that tell tickets apart."""
-    tickets = worded.count()
-    frequencies = worded.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = frequencies.where(F.col("count").between(2, _MAX_WORD_SHARE * tickets))
-    commonest_words = telling.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
-    return {word: math.log(tickets / count) for word, count in commonest_words}
+    clustered = Pipeline(stages=stages).fit(arranged).transform(worded)
+    return materialize(clustered.select(*worded.columns, "theme"), "themes")
+
+
+def _keywords(clustered: DataFrame, themes: int, tickets: int) -> list[list[str]]:
+    """For each theme, the words that most of its tickets have and few others do."""
+    counts = clustered.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    telling = counts.join(totals.where(F.col("total").between(2, _MAX_WORD_SHARE * tickets)), "word")
+    weight = F.col("count") * F.log(tickets / F.col("total"))
+    best = first_rows(telling, "place", _KEYWORDS, [weight.desc(), "word"], ["theme"])
+    ranked = sorted(best.select("theme", "place", "word").collect())
+    return [[row.word for row in ranked if row.theme == theme] for theme in range(themes)]

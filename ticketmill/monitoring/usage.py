@@ -128,11 +128,13 @@ def peak_call_rate(calls: DataFrame) -> DataFrame:
 
 def call_outcomes(calls: DataFrame, policy: CallPolicy) -> DataFrame:
     """Per experiment and outcome: the distinct calls, their share, and the tokens and time that they took."""
-    exchanges = calls.dropDuplicates(["call_id"]).withColumn("withheld", F.lit(None).cast("string"))
+    exchanges = calls.withColumn("withheld", F.lit(None).cast("string"))
     counts = (
         read_exchanges(exchanges, policy)
+        .select("call_id", *EXPERIMENT, "outcome", total_tokens().alias("tokens"), "latency_ms")
+        .distinct()
         .groupBy(*EXPERIMENT, "outcome")
-        .agg(F.count("*").alias("calls"), F.sum(total_tokens()).alias("tokens"), F.sum("latency_ms").alias("time_ms"))
+        .agg(F.count("*").alias("calls"), F.sum("tokens").alias("tokens"), F.sum("latency_ms").alias("time_ms"))
     )
     return counts.withColumn("share", F.col("calls") / F.sum("calls").over(Window.partitionBy(*EXPERIMENT)))
 

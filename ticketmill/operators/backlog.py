@@ -23,8 +23,13 @@ def summarize_per_ticket(
     return rows.where(in_experiments(experiments)).groupBy("ticket_id").agg(summaries.alias(name))
 
 
-def fan_out(tickets: DataFrame, experiments: Sequence[Experiment], *summaries: DataFrame) -> DataFrame:
-    """One row per ticket and experiment, with that experiment's entry from each of the `summaries`."""
+def fan_out(
+    tickets: DataFrame, experiments: Sequence[Experiment], *summaries: DataFrame, per_experiment: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ticket and experiment, with that experiment's entry from each of the `summaries`.
+
+    `per_experiment` names such arrays that the tickets have already.
+    """
     rows = tickets.withColumnRenamed("id", "ticket_id")
     for summary in summaries:
         rows = rows.join(summary, "ticket_id", "left")
@@ -32,7 +37,8 @@ def fan_out(tickets: DataFrame, experiments: Sequence[Experiment], *summaries: D
         [{"_entry": index, **experiment.key} for index, experiment in enumerate(experiments)],
         "array<struct<_entry: int, provider: string, model: string, variant: string>>",
     )
-    entries = {summary.columns[-1]: F.get(summary.columns[-1], "_entry") for summary in summaries}
+    arrays = [*per_experiment, *(summary.columns[-1] for summary in summaries)]
+    entries = {name: F.get(name, "_entry") for name in arrays}
     return rows.select("*", F.inline(keys)).withColumns(entries).drop("_entry")
 
 

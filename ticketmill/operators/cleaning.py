@@ -52,7 +52,8 @@ def require_columns(rows: DataFrame, *names: str) -> None:
 
 
 def drop_blank(cleaned: DataFrame) -> DataFrame:
-    return cleaned.where(verdict() == KEPT)
+    """A plain filter would be pushed below the cleaning, and repeat it for each mention of the text."""
+    return cleaned.withColumn("_kept", F.explode(F.when(verdict() == KEPT, F.array(F.lit(True))))).drop("_kept")
 
 
 def collapse_copies(cleaned: DataFrame, row_id: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.columns import ColumnOrName, constant
 from ticketmill.sizing import broadcast_if_small
+from ticketmill.sources.files import observed
 from ticketmill.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps a row's position within its partition in this many low bits.
@@ -40,6 +41,14 @@ def number_rows(
     return numbered.withColumn(name, F.col(name) + start).drop("_partition", "_position")
 
 
+def number_loosely(rows: DataFrame, name: str) -> DataFrame:
+    """Add column `name` with distinct numbers from 1 that may have gaps. It takes one job, which writes the rows."""
+    placed, totals = observed(_placed(rows), last=F.max("_partition"))
+    pinned = materialize(placed, "numbered")
+    number = F.col("_position") * ((totals.get["last"] or 0) + 1) + F.col("_partition") + 1
+    return pinned.withColumn(name, number).drop("_partition", "_position")
+
+
 def first_rows(
     rows: DataFrame, name: str, limit: int, order: Sequence[ColumnOrName], within: Sequence[str]
 ) -> DataFrame:
@@ -74,10 +83,12 @@ def running_total(
 
 
 def _pin(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    arranged = rows.orderBy(*order) if order else rows
+    return materialize(_placed(rows.orderBy(*order) if order else rows), "numbered")
+
+
+def _placed(rows: DataFrame) -> DataFrame:
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
-    placed = arranged.withColumns({"_partition": F.spark_partition_id(), "_position": position})
-    return materialize(placed, "numbered")
+    return rows.withColumns({"_partition": F.spark_partition_id(), "_position": position})
 
 
 def _partition_starts(pinned: DataFrame, total: Column) -> list[int]:

@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 from ticketmill.functions.columns import constant, lookup
 from ticketmill.settings import Experiment
 from ticketmill.sizing import collect_at_most, fetch_texts
-from ticketmill.vocabulary import ESCALATION_THRESHOLD, EXPERIMENT
+from ticketmill.vocabulary import ESCALATION_THRESHOLD, EXPERIMENT, TEXT_SLOT
 
-TEXT_SLOT = "{{ticket_text}}"
 TEMPERATURE = 0.1
 
 _REQUEST_FORM_TYPE = "struct<url: string, key_env: string, fixed_chars: bigint, pieces: array<string>>"
 
-# Every prompt repeats all examples, so more than this would fit no model's context.
-_MAX_EXAMPLES = 10_000
-
 
 def fill_slots(pieces: Column, text: Column) -> Column:
     """Put the text, as it is, between the pieces of a template that was cut at its slots."""
@@ -82,9 +78,12 @@ def best_examples(tickets: DataFrame, results: DataFrame, min_confidence: float
     return fetch_texts(candidates.groupBy("true_category").agg(best.alias("id")), tickets, "id")
 
 
-def few_shot_prompts(tickets: DataFrame, examples: DataFrame, template: str) -> DataFrame:
-    """Prompts that open with the labelled `examples`, for every ticket that isn't one of them."""
-    shown = sorted(collect_at_most(examples.select("true_category", "text"), _MAX_EXAMPLES, "examples"))
+def few_shot_prompts(tickets: DataFrame, examples: DataFrame, template: str, max_examples: int = 10_000) -> DataFrame:
+    """Prompts that open with the labelled `examples`, for every ticket that isn't one of them.
+
+    Every prompt repeats all examples, so more than `max_examples` are refused.
+    """
+    shown = sorted(collect_at_most(examples.select("true_category", "text"), max_examples, "examples"))
     opening = "".join(f"Message: {text}\nCategory: {category}\n\n" for category, text in shown)
     first_piece, *other_pieces = template.split(TEXT_SLOT)
     pieces = constant([opening + first_piece, *other_pieces], "array<string>")

@@ -2,26 +2,26 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.errors import Refused, WriteConflict
+from ticketmill.errors import Refused, Reloaded, WriteConflict
 from ticketmill.inference.answers import ANSWERED, read_exchanges
 from ticketmill.inference.endpoint import Endpoint
 from ticketmill.inference.policy import CallPolicy
 from ticketmill.inference.recorded import RecordedEndpoint
 from ticketmill.operators import backlog, batch_requests
-from ticketmill.operators.numbering import number_rows
+from ticketmill.operators.numbering import number_loosely
 from ticketmill.operators.prompts import chat_requests
 from ticketmill.plans.upkeep import mark_processed
 from ticketmill.settings import Experiment
 from ticketmill.sizing import fetch_texts, salted_join
 from ticketmill.sources import scratch
-from ticketmill.sources.store import GENERATION, Store
+from ticketmill.sources.store import GENERATION, Store, Transaction
 from ticketmill.sources.tables import BATCH_REQUESTS, RESULTS, RUN_KEY_COLUMNS, TICKETS, Table
 from ticketmill.vocabulary import ESCALATION_THRESHOLD, RUN_KEY
 
@@ -48,6 +48,9 @@ REQUEST_LOG = Table("request_log", {**BATCH_REQUESTS.columns, "rejection": "stri
 
 _COMMIT_RETRIES = 4
 
+# Further changes to commit together with a chunk. It is given the chunk's results.
+type Rider = Callable[[Transaction, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -66,30 +69,32 @@ class Run:
     """One sitting in which `experiments` are put to an endpoint and the answers go into a store.
 
     Work is pending as long as it has no result. A failed request is therefore tried again by the next run,
-    and a run that is stopped or lost is resumed simply by starting another.
+    and a run that is stopped or lost is resumed simply by starting another. A run for which the endpoint lacks
+    a key is refused at once, before any prompt is rendered.
     """
 
     def __init__(
         self, store: Store, endpoint: Endpoint, experiments: Sequence[Experiment], options: RunOptions = RunOptions()
     ):
+        if missing := endpoint.missing_keys(store.spark, experiments):
+            raise Refused(f"The executors have no API key in {', '.join(sorted(missing))}.")
         self.store = store
         self.endpoint = endpoint
         self.experiments = experiments
         self.options = options
         self.id = uuid.uuid4().hex
         self._start = store.latest()
-        self._result_files: list[str] = []
-        self._call_files: list[str] = []
+        self._written: dict[str, list[str]] = {RESULTS.name: [], CALL_LOG.name: []}
 
     @property
     def results(self) -> DataFrame:
         """The results that this run has stored."""
-        return self.store.read_files(RESULTS, self._result_files)
+        return RESULTS.read(self.store.spark, self._written[RESULTS.name])
 
     @property
     def calls(self) -> DataFrame:
         """This run's rows of the call log."""
-        return self.store.read_files(CALL_LOG, self._call_files)
+        return CALL_LOG.read(self.store.spark, self._written[CALL_LOG.name])
 
     def pending(self) -> DataFrame:
         return backlog.pending_work(self.store.read(TICKETS), self.store.read(RESULTS), self.experiments)
@@ -100,48 +105,55 @@ class Run:
 
     def answer(self, work: DataFrame, should_stop: Callable[[], bool] = lambda: False) -> bool:
         """Send the work and store its answers chunk by chunk. Returns False if `should_stop` cut it short."""
-        size = self.options.chunk_size or self.endpoint.chunk_size
-        chunks = scratch.materialize_in_chunks(work, "work", size) if size else [work]
-        for done, chunk in enumerate(chunks):
+        for done, chunk in enumerate(self.in_chunks(work)):
             if done and should_stop():
                 return False
-            with scratch.scope():
-                exchanges = self.endpoint.send(self.requests_for(chunk), self.experiments, self.options.policy)
-                self.record(self.read(exchanges))
+            self.answer_chunk(chunk)
             log.info("Run %s stored chunk %d", self.id, done + 1)
         return True
 
+    def in_chunks(self, rows: DataFrame, requests_per_row: int = 1) -> Iterable[DataFrame]:
+        size = self.options.chunk_size or self.endpoint.chunk_size
+        return scratch.materialize_in_chunks(rows, "work", max(1, size // requests_per_row)) if size else [rows]
+
+    def answer_chunk(self, work: DataFrame, rider: Rider | None = None) -> None:
+        with scratch.scope():
+            exchanges = self.endpoint.send(self.requests_for(work), self.experiments, self.options.policy)
+            self.record(self.read(exchanges), rider)
+
     def read(self, exchanges: DataFrame) -> DataFrame:
         answers = read_exchanges(exchanges, self.options.policy, self.options.threshold)
         return answers.drop("url", "key_env", "prompt_chars")
 
-    def record(self, attempts: DataFrame) -> None:
+    def record(self, attempts: DataFrame, rider: Rider | None = None) -> None:
         """Log every attempt and store a result for each answered one, in one commit.
 
         Numbering writes the attempts down, and is the only time that they are evaluated. Their calls are
         thus not made again for the second table, nor when another job gets its commit in first. What such
         a job has answered in the meantime is not stored a second time.
         """
-        numbered = number_rows(attempts, "number").withColumn("run_id", F.lit(self.id))
+        numbered = number_loosely(attempts, "number").withColumn("run_id", F.lit(self.id))
         for _ in range(_COMMIT_RETRIES):
             with suppress(WriteConflict):
-                return self._commit(numbered)
-        return self._commit(numbered)
+                return self._commit(numbered, rider)
+        return self._commit(numbered, rider)
 
-    def _commit(self, numbered: DataFrame) -> None:
+    def _commit(self, numbered: DataFrame, rider: Rider | None) -> None:
         with self.store.transaction() as change:
             if change.mark(GENERATION) != self._start.marks.get(GENERATION):
-                raise Refused("The tickets were replaced during this run, so its answers no longer fit their ids.")
-            of_others = change.read_unseen(RESULTS, {*self._start.files.get(RESULTS.name, []), *self._result_files})
+                raise Reloaded("The tickets were replaced during this run, so its answers no longer fit their ids.")
+            seen = {*self._start.paths.get(RESULTS.name, []), *self._written[RESULTS.name]}
             answers = (
                 numbered.where(F.col("outcome") == ANSWERED)
-                .join(of_others.select(*RUN_KEY).distinct(), list(RUN_KEY), "left_anti")
+                .join(change.read(RESULTS, seen).select(*RUN_KEY).distinct(), list(RUN_KEY), "left_anti")
                 .withColumns({"id": F.col("number") + change.highest_id(RESULTS), "created_at": F.current_timestamp()})
             )
             results = change.append(RESULTS, answers)
-            calls = change.append(CALL_LOG, numbered)
-        self._result_files += results.inputFiles()
-        self._call_files += calls.inputFiles()
+            change.append(CALL_LOG, numbered)
+            if rider is not None:
+                rider(change, results)
+        for name, written in self._written.items():
+            written += change.paths.get(name, [])[len(change.base.paths.get(name, [])) :]
 
 
 def run_experiment(run: Run, limit: int | None = None, should_stop: Callable[[], bool] = lambda: False) -> bool:

@@ -1,15 +1,18 @@
 """Loading tickets into a store, from exports, from any labelled table, or from a live feed."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.errors import Refused
+from ticketmill.functions.columns import constant
+from ticketmill.functions.hashing import digest
 from ticketmill.operators import cleaning, feed, sampling
 from ticketmill.operators.numbering import number_rows
+from ticketmill.sizing import in_one_task_if_small
 from ticketmill.sources.exports import Exports
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.store import Store, Transaction
@@ -20,6 +23,9 @@ from ticketmill.vocabulary import DEFAULT_SEED, PENDING, TICKET_CONTENT
 log = logging.getLogger(__name__)
 
 REFUSED_EXPORTS = Table("refused_exports", {"export": "string", "reason": "string"})
+LOAD_COUNTS = Table(
+    "load_counts", {"first_id": "bigint", "is_total": "boolean", "true_category": "string", "tickets": "bigint"}
+)
 REJECTED_MESSAGES = Table("rejected_messages", {**TICKET_FEED.columns, "reason": "string"})
 
 
@@ -38,61 +44,85 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class Screened:
-    """The exports that were `refused`, and the `export` and clean content of what was `kept` of the rest."""
+    """The exports that were `refused`, and the `export` and clean content of each record of the `accepted` ones.
 
-    kept: DataFrame
+    An accepted file without records has one blank row.
+    """
+
+    accepted: DataFrame
     refused: DataFrame
 
+    @property
+    def kept(self) -> DataFrame:
+        return cleaning.drop_blank(self.accepted)
+
 
 @dataclass(frozen=True)
 class LoadReport:
     first_id: int
     loaded: DataFrame
     refused: DataFrame
-
-    @property
-    def class_counts(self) -> DataFrame:
-        return sampling.class_counts(self.loaded)
+    class_counts: DataFrame
 
 
 def screen_files(exports: Exports) -> Screened:
-    """Clean CSV exports. A file is refused whole if it lacks a column or a placeholder survives in it."""
-    records = exports.records().withColumnRenamed("file_id", "export")
-    reason = F.format_string("missing columns: %s (available: %s)", "missing_columns", "available_columns")
-    incomplete = exports.check_headers().where(~F.col("accepted")).select("file_id", reason)
-    return _screen(materialize(cleaning.clean_records(records, "export"), "cleaned"), incomplete)
+    """Clean CSV exports in one scan.
+
+    A file is refused whole if it lacks a column, if a placeholder survives in it, or if Spark doesn't read it.
+    """
+    records = exports.records_and_faults().withColumnRenamed("file_id", "export")
+    return _screen(materialize(cleaning.clean_records(records, "export", "fault"), "cleaned"), exports.unread)
 
 
 def screen_rows(records: DataFrame) -> Screened:
     """Clean records that are split into fields. An `export_id` is refused whole if a placeholder survives."""
-    return _screen(cleaning.clean_records(records.withColumnRenamed("export_id", "export"), "export"))
+    cleaned = cleaning.clean_records(records.withColumnRenamed("export_id", "export"), "export")
+    return _screen(cleaned.withColumn("fault", F.lit(None).cast("string")))
 
 
-def _screen(cleaned: DataFrame, incomplete: DataFrame | None = None) -> Screened:
-    reason = F.format_string("records with a product placeholder left: %d", F.count("*"))
-    tainted = cleaned.where(cleaning.has_placeholder("text")).groupBy("export").agg(reason.alias("reason"))
-    refused = materialize(tainted if incomplete is None else tainted.union(incomplete), "refused")
-    return Screened(cleaning.drop_blank(cleaned).join(refused, "export", "left_anti"), refused)
+def _screen(cleaned: DataFrame, unread: Sequence[tuple[str, str]] = ()) -> Screened:
+    tainted = F.format_string("records with a product placeholder left: %d", F.count("*"))
+    faulty = cleaned.where(F.col("fault").isNotNull() | cleaning.has_placeholder("text"))
+    refused = faulty.groupBy("export").agg(F.coalesce(F.max("fault"), tainted).alias("reason"))
+    if unread:
+        refused = refused.union(cleaned.sparkSession.tvf.explode(constant(dict(unread), "map<string, string>")))
+    refused = materialize(refused, "refused")
+    return Screened(cleaned.drop("fault").join(refused, "export", "left_anti"), refused)
 
 
 def load_tickets(store: Store, screened: Screened, options: LoadOptions) -> LoadReport:
     """Store the distinct kept records, or an exact stratified sample of them, as pending tickets.
 
-    Ids are given in random order, so that any run of consecutive ids mixes the categories. If the sample
-    can't be drawn, or nothing would replace the stored tickets, `Refused` is raised and the store is as it was.
+    Ids are given in random order, so that any run of consecutive ids mixes the categories. The refused exports
+    and the counts per category are stored with them. If the sample can't be drawn, or a load that replaces
+    the tickets has no accepted export, `Refused` is raised and the store is as it was.
     """
-    tickets = screened.kept.select(*TICKET_CONTENT).distinct()
+    if not options.append and screened.accepted.isEmpty():
+        example = screened.refused.first()
+        why = "All exports were refused, such as {} ({})".format(*example) if example else "No export was found"
+        raise Refused(f"{why}, so the stored tickets were kept.")
+    tickets = screened.kept.select(*TICKET_CONTENT)
     if options.sample_size > 0:
-        tickets = sampling.stratified_sample(materialize(tickets, "distinct"), options.sample_size, seed=options.seed)
+        tickets = _sampled(tickets, options)
 
     with store.transaction() as change:
         first_id = _make_room(change, options.append)
-        numbered = sampling.shuffled_numbers(tickets, "id", seed=options.seed, start=first_id)
-        loaded = _store_loaded(change, numbered, options.append)
+        numbered = sampling.shuffled_numbers(tickets.distinct(), "id", seed=options.seed, start=first_id)
+        loaded = append_pending(change, numbered)
         refused = change.append(REFUSED_EXPORTS, screened.refused)
+        counts = sampling.class_counts(in_one_task_if_small(loaded))
+        counts = change.append(LOAD_COUNTS, counts.withColumn("first_id", F.lit(first_id)))
     if options.csv_folder is not None:
         log.info("Wrote the loaded tickets to %s", write_ticket_csv(loaded, options.csv_folder))
-    return LoadReport(first_id, loaded, refused)
+    return LoadReport(first_id, loaded, refused, counts.drop("first_id"))
+
+
+def _sampled(tickets: DataFrame, options: LoadOptions) -> DataFrame:
+    """The rows of the sample, copies included. Only digests take part in the draw, so no other text is shuffled."""
+    digested = tickets.withColumn("digest", digest(*TICKET_CONTENT))
+    distinct = in_one_task_if_small(materialize(digested.select("digest", "true_category").distinct(), "digests"))
+    drawn = sampling.stratified_sample(distinct, options.sample_size, ["digest"], options.seed)
+    return digested.join(materialize(drawn.select("digest"), "drawn"), "digest", "left_semi").drop("digest")
 
 
 def load_mapped(
@@ -108,7 +138,10 @@ def load_mapped(
     distinct = cleaning.collapse_copies(cleaning.drop_blank(content), "row_id")
     with store.transaction() as change:
         numbered = number_rows(distinct, "id", ["first_row_id"], start=_make_room(change, append))
-        return _store_loaded(change, numbered, append)
+        loaded = append_pending(change, numbered)
+        if not append and loaded.isEmpty():
+            raise Refused("No ticket can be loaded, so the stored ones were kept.")
+    return loaded
 
 
 def insert_messages(store: Store, messages: DataFrame) -> DataFrame:
@@ -133,10 +166,3 @@ def _make_room(change: Transaction, append: bool) -> int:
         return change.highest_id(TICKETS) + 1
     change.clear_all()
     return 1
-
-
-def _store_loaded(change: Transaction, numbered: DataFrame, append: bool) -> DataFrame:
-    loaded = append_pending(change, numbered)
-    if not append and loaded.isEmpty():
-        raise Refused("No ticket can be loaded, so the stored ones were kept.")
-    return loaded

@@ -1,16 +1,17 @@
 """Publishing the metrics report as one Markdown file."""
 
-from collections.abc import Iterator
-from itertools import batched, groupby, zip_longest
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.errors import Refused
 from ticketmill.evaluation import report
 from ticketmill.evaluation.metrics import tally_results
-from ticketmill.evaluation.scoring import label_results
+from ticketmill.functions.columns import constant
+from ticketmill.operators.numbering import number_rows
 from ticketmill.settings import CostProfile
+from ticketmill.sizing import in_one_task_if_small
 from ticketmill.sources.files import Location
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.store import Store
@@ -22,46 +23,57 @@ _READING_GUIDE = """
 - Every stored answer counts, repeats included. An answer is right if its label equals the human one in any
   letter case; a missing label is wrong.
 - An answer counts as escalated by the flag that is stored with it.
-- One cost profile prices the tokens of all providers.
-"""
+- One cost profile prices the tokens of all providers."""
 
 
 def tally_store(store: Store) -> DataFrame:
     """Score the stored results, once for all the tables that are made from them."""
-    return materialize(tally_results(label_results(store.read(RESULTS), store.read(TICKETS))), "tally")
+    return materialize(tally_results(store.read(RESULTS), store.read(TICKETS)), "tally")
 
 
 def publish_report(tally: DataFrame, output: str, profile: CostProfile) -> DataFrame:
     """Write the report to `output`, and return its table rows as `section`, `line_no` and `line`.
 
-    If no result has a ticket, `Refused` is raised and an earlier report stays.
+    If no result has a ticket, `Refused` is raised and an earlier report stays. Predicted labels are free text,
+    so the tables may be long. Spark builds and numbers their lines, and only writing the one file is one task.
     """
     if tally.isEmpty():
         raise Refused("No stored result has a ticket; run an experiment first.")
-
+    spark, tally = tally.sparkSession, in_one_task_if_small(tally)
     sections = report.sections(tally, profile)
-    rows = materialize(report.table_rows(sections), "report-rows")
-    findings = [row.sentence for row in report.headline_findings(tally).collect()]
-    Location(tally.sparkSession, output).replace_text(_markdown(findings, profile, sections, rows))
+    rows = reduce(DataFrame.union, (_table_rows(section, part) for part, section in enumerate(sections, start=2)))
+    rows = number_rows(rows, "line_no", ["group", "rank"], within=["part"])
+
+    fixed_text = [
+        "# Triage metrics\n",
+        f"- Costs follow the profile `{profile.name}`.",
+        *map(_table_head, sections),
+        _READING_GUIDE,
+    ]
+    openings = spark.tvf.posexplode(constant(fixed_text, "array<string>")).select("pos", F.lit(0), "col")
+    findings = report.headline_findings(tally).select(
+        F.lit(0), F.when(F.col("finding") == "ab_delta", 1).otherwise(2), F.concat(F.lit("- "), "sentence")
+    )
+    lines = rows.select("part", "line_no", _table_line(F.col("cells")).alias("text")).union(openings).union(findings)
+    Location(spark, output).replace_text(lines.repartition(1).sortWithinPartitions("part", "line_no").select("text"))
     return rows.select("section", "line_no", F.array_join("cells", " | ").alias("line"))
 
 
-def _markdown(
-    findings: list[str], profile: CostProfile, sections: list[report.Section], rows: DataFrame
-) -> Iterator[str]:
-    yield "# Triage metrics\n\n"
-    yield from (f"- {finding}\n" for finding in findings)
-    yield f"- Costs follow the profile `{profile.name}`.\n"
+def _table_rows(section: report.Section, part: int) -> DataFrame:
+    rank = F.col("pred_rank") if "pred_rank" in section.rows.columns else F.lit(1)
+    return section.rows.select(
+        F.lit(part).alias("part"),
+        F.lit(section.name).alias("section"),
+        F.array(*section.order).alias("group"),
+        rank.alias("rank"),
+        F.array(*map(report.formatted, section.columns)).alias("cells"),
+    )
+
 
-    # Only the last sections can be empty, when no answer has a predicted category.
-    section_no = F.array_position(F.lit([section.name for section in sections]), F.col("section"))
-    filled = groupby(rows.orderBy(section_no, "line_no").toLocalIterator(), key=lambda row: row.section)
-    for section, (_, lines) in zip_longest(sections, filled, fillvalue=(None, [])):
-        yield f"\n## {section.title}\n\n{_table_line(section.columns)}{_table_line(['---'] * len(section.columns))}"
-        for page in batched(lines, 1_000):
-            yield "".join(_table_line(row.cells) for row in page)
-    yield _READING_GUIDE
+def _table_head(section: report.Section) -> str:
+    return f"\n## {section.title}\n\n| {' | '.join(section.columns)} |\n|{' --- |' * len(section.columns)}"
 
 
-def _table_line(cells: list[str]) -> str:
-    return "| " + " | ".join(cell.replace("|", r"\|") for cell in cells) + " |\n"
+def _table_line(cells: Column) -> Column:
+    escaped = F.transform(cells, lambda cell: F.replace(cell, F.lit("|"), F.lit(r"\|")))
+    return F.concat(F.lit("| "), F.array_join(escaped, " | "), F.lit(" |"))

@@ -12,17 +12,17 @@ def set_up_store(
 ) -> Store:
     """Create the ticket and result tables where they are absent, and migrate `legacy_results` if given.
 
-    A new table starts out empty, or with the files that it has in `start_from`, which are not copied.
+    A new table starts out empty, or with its files in `start_from`. Those are not copied, and must stay as they are.
     """
     store = Store(spark, location)
     with store.transaction() as change:
         for table in (TICKETS, RESULTS):
-            if table.name in change.base.files:
+            if table.name in change.base.paths:
                 continue
             if start_from is None:
                 change.replace(table, table.empty(spark))
             else:
-                change.adopt(table, start_from.read(table).inputFiles())
+                change.adopt(table, start_from.uris_of(table))
     if legacy_results is not None:
         migrate_results(store, legacy_results)
     return store

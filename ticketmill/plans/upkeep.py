@@ -13,7 +13,7 @@ from ticketmill.plans.setup import in_current_schema
 from ticketmill.settings import CostProfile
 from ticketmill.sizing import KeySet
 from ticketmill.sources.scratch import materialize
-from ticketmill.sources.store import Store, Transform
+from ticketmill.sources.store import Store, Transaction, Transform
 from ticketmill.sources.tables import MODEL_COLUMNS, RESULTS, RUN_KEY_COLUMNS, TICKETS, Table
 from ticketmill.vocabulary import ESCALATION_THRESHOLD, MODEL, PROCESSED, RUN_KEY
 
@@ -38,27 +38,26 @@ DAILY_SPEND = Table(
 )
 
 
-def mark_processed(store: Store, among: KeySet | None = None) -> DataFrame:
-    """Mark the tickets that are answered under both variants, and return the `id` of those that changed.
-
-    Passing the tickets that a job has touched as `among` spares looking at all others.
-    """
+def mark_processed(store: Store) -> DataFrame:
+    """Mark the tickets that are answered under both variants, and return the `id` of those that changed."""
     with store.transaction() as change:
-        completed = completed_tickets(change.read(RESULTS))
-        unmarked = change.read(TICKETS).where(~F.col("status").eqNullSafe(PROCESSED))
-        if among is not None:
-            completed, unmarked = among.find(completed, "id"), among.find(unmarked, "id")
-        due = materialize(unmarked.select("id").join(completed, "id", "left_semi"), "completed")
-
-        def mark(tickets: DataFrame) -> DataFrame:
-            marked = tickets.join(due.withColumn("new_status", F.lit(PROCESSED)), "id", "left")
-            return marked.withColumn("status", F.coalesce("new_status", "status"))
-
-        if not due.isEmpty():
-            change.update(TICKETS, find=lambda tickets: KeySet(due, "id").find(tickets, "id"), edit=mark)
+        unmarked = change.read(TICKETS).where(~F.col("status").eqNullSafe(PROCESSED)).select("id")
+        due = materialize(unmarked.join(completed_tickets(change.read(RESULTS)), "id", "left_semi"), "completed")
+        set_processed(change, due)
     return due
 
 
+def set_processed(change: Transaction, due: DataFrame) -> None:
+    """Mark the stored tickets that have an `id` in `due`, which is read more than once."""
+
+    def mark(tickets: DataFrame) -> DataFrame:
+        marked = tickets.join(due.withColumn("new_status", F.lit(PROCESSED)), "id", "left")
+        return marked.withColumn("status", F.coalesce("new_status", "status"))
+
+    if not due.isEmpty():
+        change.update(TICKETS, find=lambda tickets: KeySet(due, "id").find(tickets, "id"), edit=mark)
+
+
 def reapply_threshold(store: Store, threshold: float = ESCALATION_THRESHOLD) -> DataFrame:
     """Set every stored escalation flag by `threshold`, and return the results whose flag changed."""
     flag = escalation_flag("confidence", threshold)
@@ -116,10 +115,10 @@ def refresh_weekly_coverage(store: Store, results: DataFrame) -> None:
 
 
 def compact(store: Store, table: Table) -> None:
-    """Rewrite a table that many small writes have split up, in key order."""
+    """Rewrite a table that many small writes have split up, in the order in which its rows are looked up."""
     with store.transaction() as change:
-        rows = change.read(table)
-        change.replace(table, rows.orderBy(*table.key) if table.key else rows.hint("rebalance"))
+        rows, order = change.read(table), table.partition_by + (table.sort_by or table.key)
+        change.replace(table, rows.orderBy(*order) if order else rows.hint("rebalance"))
 
 
 def _take_in_new_results(

@@ -1,5 +1,8 @@
 """Whole experiment runs. All but `live_model_inference` are answered from the snapshot's recorded calls."""
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +13,20 @@ from ticketmill.inference.endpoint import Endpoint
 from ticketmill.inference.http import HttpEndpoint
 from ticketmill.inference.policy import CallPolicy
 from ticketmill.inference.recorded import RecordedEndpoint
+from ticketmill.operators.backlog import pending_work
 from ticketmill.operators.numbering import highest_id
 from ticketmill.plans import experiment
 from ticketmill.plans.experiment import Run, RunOptions
+from ticketmill.plans.setup import set_up_store
 from ticketmill.plans.study import run_study
 from ticketmill.settings import in_experiments
+from ticketmill.sources.scratch import shared_folder
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.tables import BATCH_REQUESTS, LEGACY_RESULTS, RESULTS, TICKETS
 from ticketmill.vocabulary import DEFAULT_PROVIDER, EXPERIMENT, RUN_KEY, VARIANTS
 
+log = logging.getLogger(__name__)
+
 SMOKE_TICKETS = 5
 
 
@@ -93,7 +101,8 @@ def serve_batch_requests(spark: SparkSession, folder: str) -> DataFrame:
 def paced_inference(spark: SparkSession, folder: str, pause: float = 0.00002) -> DataFrame:
     """When each pending item was sent, and how it fared, with the cluster held to one call per `pause`.
 
-    The pauses are really taken. Recorded calls have no rate limit to respect, so the default is short.
+    The recorded replies are served to the same lanes that call a live endpoint, and the pauses are really taken.
+    They have no rate limit to respect, so the default is short.
     """
     policy = CallPolicy(pause=pause, concurrency=spark.sparkContext.defaultParallelism)
     run = _trial_run(Snapshot(spark, folder), options=RunOptions(policy))
@@ -101,16 +110,31 @@ def paced_inference(spark: SparkSession, folder: str, pause: float = 0.00002) ->
     return run.calls.select(*RUN_KEY, "sent_at", "outcome", "attempts", "latency_ms")
 
 
-def live_model_inference(spark: SparkSession, folder: str, endpoint: Endpoint = HttpEndpoint(None)) -> DataFrame:
+def live_model_inference(
+    spark: SparkSession, folder: str, store_location: str | None = None, endpoint: Endpoint = HttpEndpoint()
+) -> DataFrame:
     """Send every pending item to its provider over HTTP, and return each outcome with its answer.
 
-    These calls cost money. Where an executor has no key for a provider, nothing is sent and the outcome is
-    'missing_key'.
+    These calls cost money, so the answers are stored chunk by chunk in a store that stays: at `store_location`,
+    where a later call resumes, or else in a new folder under the shared one. The items of a provider without a
+    key are neither rendered nor sent, and their outcome is 'missing_key'.
     """
-    run = _trial_run(Snapshot(spark, folder), endpoint=endpoint)
-    experiment.run_experiment(run)
-    calls = run.calls.select(*RUN_KEY, "outcome", "attempts")
-    return _with_results(calls, run).select(*calls.columns, *ANSWER_COLUMNS, "latency_ms", *TOKEN_COLUMNS)
+    snapshot = Snapshot(spark, folder)
+    experiments = snapshot.settings.experiments()
+    missing = endpoint.missing_keys(spark, experiments)
+    reachable = [each for each in experiments if each.provider.key_env not in missing]
+    pending = pending_work(snapshot.tickets, snapshot.results, experiments)
+    unsent = pending.where(~F.col("provider").isin([each.provider.name for each in reachable]))
+    calls = unsent.select(*RUN_KEY, F.lit("missing_key").alias("outcome"), F.lit(0).alias("attempts"))
+    results = RESULTS.empty(spark)
+    if reachable:
+        location = store_location or f"{shared_folder(spark)}/ticketmill-answers-{uuid.uuid4().hex}"
+        log.warning("Making paid calls. The answers are stored in %s", location)
+        run = Run(set_up_store(spark, location, start_from=snapshot), endpoint, reachable)
+        experiment.run_experiment(run)
+        calls, results = calls.union(run.calls.select(*calls.columns)), run.results
+    outcomes = calls.join(results, list(RUN_KEY), "left")
+    return outcomes.select(*calls.columns, *ANSWER_COLUMNS, "latency_ms", *TOKEN_COLUMNS)
 
 
 def experiment_to_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,14 +155,9 @@ def experiment_to_report(spark: SparkSession, folder: str) -> DataFrame:
     return added.join(metrics, list(EXPERIMENT), "right").fillna(0, subset=["new_results"])
 
 
-def _trial_run(
-    snapshot: Snapshot,
-    provider: str | None = None,
-    endpoint: Endpoint | None = None,
-    options: RunOptions = RunOptions(),
-) -> Run:
+def _trial_run(snapshot: Snapshot, provider: str | None = None, options: RunOptions = RunOptions()) -> Run:
     store = snapshot.trial_store(TICKETS, RESULTS)
-    return Run(store, endpoint or RecordedEndpoint(snapshot.calls), snapshot.settings.experiments(provider), options)
+    return Run(store, RecordedEndpoint(snapshot.calls), snapshot.settings.experiments(provider), options)
 
 
 def _with_results(items: DataFrame, run: Run) -> DataFrame:

@@ -7,7 +7,7 @@ from ticketmill.errors import refusal_logged
 from ticketmill.operators import cleaning, sampling
 from ticketmill.plans import load
 from ticketmill.sources import scratch
-from ticketmill.sources.exports import Exports, archive_id, unpack_archive
+from ticketmill.sources.exports import WHOLE_FILE_BYTES, Exports, archive_id, unpack_archive
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.tables import EXPORT_FILES, EXPORT_ROWS, TICKET_FEED, TICKETS
 from ticketmill.sources.ticket_csv import read_ticket_csv, write_ticket_csv
@@ -15,21 +15,18 @@ from ticketmill.sources.ticket_csv import read_ticket_csv, write_ticket_csv
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The five required fields of every record in the CSV exports, whatever each file's layout."""
-    return _exports(Snapshot(spark, folder)).records()
+    return _export_files(Snapshot(spark, folder)).records().withColumn("file_id", archive_id("file_id"))
 
 
-def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The same records, read from the exports as real files in a folder; large files are split."""
-    unpacked = scratch.new_folder(spark, "exports")
-    unpacked.make_folder()
-    archive = Snapshot(spark, folder).read(EXPORT_FILES)
-    unpack_archive(archive.withColumn("name", F.format_string("%d.csv", "file_id")), unpacked)
-    return Exports.from_path(spark, unpacked.pattern).records().withColumn("file_id", archive_id("file_id"))
+def csv_scan(spark: SparkSession, folder: str, whole_file_bytes: int = 2**16) -> DataFrame:
+    """The same records, with every file over `whole_file_bytes` split across tasks as a huge export would be."""
+    exports = _export_files(Snapshot(spark, folder), whole_file_bytes)
+    return exports.records().withColumn("file_id", archive_id("file_id"))
 
 
 def check_export_headers(spark: SparkSession, folder: str) -> DataFrame:
     """For each CSV export, which required columns it lacks and which columns it has."""
-    return _exports(Snapshot(spark, folder)).check_headers()
+    return Exports.from_contents(Snapshot(spark, folder).read(EXPORT_FILES)).check_headers()
 
 
 def clean_export_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +116,13 @@ def insert_feed_tickets(spark: SparkSession, folder: str) -> DataFrame:
 def _load_exports(snapshot: Snapshot, options: load.LoadOptions) -> DataFrame:
     store = snapshot.trial_store()
     with refusal_logged():
-        load.load_tickets(store, load.screen_files(_exports(snapshot)), options)
+        load.load_tickets(store, load.screen_files(_export_files(snapshot)), options)
     return store.read(TICKETS)
 
 
-def _exports(snapshot: Snapshot) -> Exports:
-    return Exports.from_archive(snapshot.read(EXPORT_FILES))
+def _export_files(snapshot: Snapshot, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Exports:
+    """The archived exports, restored byte for byte as CSV files and read from there."""
+    unpacked = scratch.new_folder(snapshot.spark, "exports")
+    unpacked.make_folder()
+    unpack_archive(snapshot.read(EXPORT_FILES).withColumn("name", F.format_string("%d.csv", "file_id")), unpacked)
+    return Exports.from_path(snapshot.spark, unpacked.pattern, whole_file_bytes)

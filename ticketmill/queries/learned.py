@@ -1,24 +1,22 @@
 """Predictions from small models that are trained on the snapshot itself."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.learning import baselines, error_risk, forecast, themes
 from ticketmill.sizing import use_all_cores
-from ticketmill.sources.scratch import materialize
 from ticketmill.sources.snapshot import Snapshot
+from ticketmill.sources.store import Store
 
-log = logging.getLogger(__name__)
 
+def learned_category_baseline(spark: SparkSession, folder: str, store_location: str | None = None) -> DataFrame:
+    """A text classifier's category for every ticket.
 
-def learned_category_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """A text classifier's category for every ticket. Its held-out accuracy is logged."""
-    tickets = use_all_cores(Snapshot(spark, folder).tickets, "id")
-    predictions = materialize(baselines.predict_categories(tickets), "predictions")
-    score = baselines.held_out_accuracy(predictions, "true_category", "pred_category").first()
-    log.info("Category baseline: %s", score.asDict())
-    return predictions
+    Its held-out accuracy is stored beside that of the majority class, in a trial store or at `store_location`.
+    """
+    snapshot = Snapshot(spark, folder)
+    store = Store(spark, store_location) if store_location else snapshot.trial_store()
+    baselines.store_category_baseline(store, use_all_cores(snapshot.tickets, "id"))
+    return store.read(baselines.BASELINE_PREDICTIONS)
 
 
 def gain_over_baseline(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,11 +59,18 @@ def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpack_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The answer text and token usage in every recorded response that isn't an error."""
-    replies = answers.accepted_replies(Snapshot(spark, folder).calls).distinct()
-    return answers.unpack_bodies(replies).select("call_id", "attempt", "readable", "content", *answers.TOKEN_COLUMNS)
+    return _once_per_attempt(_unpacked(spark, folder), "readable", "content", *answers.TOKEN_COLUMNS)
 
 
 def parse_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The labels, draft, confidence and escalation flag in each of those responses."""
-    parsed = answers.parse_contents(unpack_responses(spark, folder))
-    return parsed.select("call_id", "attempt", "valid", *answers.ANSWER_COLUMNS)
+    return _once_per_attempt(answers.parse_contents(_unpacked(spark, folder)), "valid", *answers.ANSWER_COLUMNS)
+
+
+def _unpacked(spark: SparkSession, folder: str) -> DataFrame:
+    return answers.unpack_bodies(answers.accepted_replies(Snapshot(spark, folder).calls))
+
+
+def _once_per_attempt(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Calls that were delivered twice are dropped after parsing, so that no raw body is shuffled."""
+    return parsed.select("call_id", "attempt", *columns).dropDuplicates(["call_id", "attempt"])

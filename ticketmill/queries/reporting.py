@@ -76,4 +76,4 @@ def publish_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tally(snapshot: Snapshot) -> DataFrame:
-    return metrics.tally_results(label_results(snapshot.results, snapshot.tickets))
+    return metrics.tally_results(snapshot.results, snapshot.tickets)

@@ -1,15 +1,23 @@
 """The standing jobs, each rehearsed on a snapshot's table. They return the table that the job keeps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketmill.functions.columns import is_true, or_zero
 from ticketmill.inference.answers import ANSWER_COLUMNS, TOKEN_COLUMNS
 from ticketmill.inference.recorded import RecordedEndpoint
 from ticketmill.operators.numbering import highest_id
+from ticketmill.plans.experiment import CALL_LOG
+from ticketmill.settings import Settings, in_experiments
+from ticketmill.sources import scratch
 from ticketmill.sources.exports import archive_id
 from ticketmill.sources.snapshot import Snapshot
+from ticketmill.sources.store import Store
 from ticketmill.sources.tables import EXPORT_FILES, EXPORT_ROWS, RESULTS, TICKET_FEED, TICKETS
 from ticketmill.streaming import monitors, tickets
+from ticketmill.streaming.polling import PollRequest, poll_backlog
 from ticketmill.streaming.replay import replay_exports, replay_rows
 from ticketmill.streaming.triage import triage_arrivals
 from ticketmill.vocabulary import DEFAULT_PROVIDER, TICKET_CONTENT, ZERO_SHOT
@@ -51,6 +59,41 @@ def triage_stream(spark: SparkSession, folder: str) -> DataFrame:
     return added.select("ticket_id", *ANSWER_COLUMNS, "latency_ms", *TOKEN_COLUMNS)
 
 
+def poll_stored_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each ticket when the store's backlog is polled while another writer loads the tickets.
+
+    After the first load the job polls once and is stopped. After the second it is started again and drains the
+    backlog. A ticket that failed gets its next recorded call each time. The prompts are read from text files.
+    """
+    snapshot = Snapshot(spark, folder)
+    loader = snapshot.trial_store(RESULTS)
+    prompts = scratch.new_folder(spark, "prompts")
+    for variant, template in snapshot.settings.templates.items():
+        (prompts / f"{variant}.txt").create_text(template)
+    endpoint = RecordedEndpoint(snapshot.calls, call_log=partial(loader.read, CALL_LOG))
+    read_settings = partial(Settings, spark, folder, prompts.path)
+
+    is_early = F.hash("id") < 0
+    for in_load, request in ((is_early, PollRequest()), (~is_early, PollRequest(until_drained=True))):
+        with loader.transaction() as change:
+            change.append(TICKETS, snapshot.tickets.where(in_load))
+        (run,) = poll_backlog(Store(spark, loader.root.path), endpoint, read_settings, [request])
+
+    is_new = F.col("id") > highest_id(snapshot.results)
+    answer = F.first(F.when(is_new, F.struct("pred_category", "confidence", "escalated")), ignorenulls=True)
+    own = loader.read(RESULTS).where(in_experiments(run.experiments))
+    answers = own.groupBy("ticket_id").agg(F.bool_or(~is_new).alias("earlier"), answer.alias("answer"))
+    calls = loader.read(CALL_LOG).groupBy("ticket_id").agg(F.count("call_id").alias("calls"))
+    state = F.when(is_true("earlier"), "earlier").when(F.col("answer").isNotNull(), "answered").otherwise("pending")
+    return (
+        loader.read(TICKETS)
+        .withColumnRenamed("id", "ticket_id")
+        .join(answers, "ticket_id", "left")
+        .join(calls, "ticket_id", "left")
+        .select("ticket_id", state.alias("state"), or_zero("calls").alias("calls_used"), "answer.*", "status")
+    )
+
+
 def stream_variant_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The comparison of experiments, kept current while the results arrive."""
     snapshot = Snapshot(spark, folder)

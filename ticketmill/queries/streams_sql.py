@@ -1,7 +1,7 @@
 """DuckDB definitions of the tables that the standing jobs end up with."""
 
 from ticketmill.queries.common_sql import ANSWERS, CLEAN_CONTENT, EXPORT_RECORDS, folded, holds_placeholder
-from ticketmill.queries.experiments_sql import RESULTS_OF_DEFAULT_RUN
+from ticketmill.queries.experiments_sql import DRAIN_BACKLOG, RESULTS_OF_DEFAULT_RUN
 from ticketmill.queries.reporting_sql import VARIANT_METRICS
 
 # Ids depend on the order of arrival, so this states the other columns of the ingested tickets.
@@ -25,6 +25,17 @@ SELECT * FROM winners UNION ALL SELECT *, NULL FROM tickets WHERE id NOT IN (SEL
 TRIAGE_STREAM = f"""
 SELECT * EXCLUDE (variant, provider, model) FROM ({RESULTS_OF_DEFAULT_RUN}) WHERE variant = 'zero_shot'"""
 
+POLL_STORED_BACKLOG = f"""
+WITH tried AS (
+    FROM ({DRAIN_BACKLOG}) WHERE provider = 'groq' AND variant = 'zero_shot'
+), variants AS (
+    SELECT ticket_id, variant FROM triage_results UNION SELECT ticket_id, variant FROM tried WHERE answered
+)
+SELECT t.id AS ticket_id, CASE answered WHEN true THEN 'answered' WHEN false THEN 'pending' ELSE 'earlier' END AS state,
+    coalesce(calls_used, 0) AS calls_used, pred_category, confidence, (confidence < 0.7)::INT AS escalated,
+    if((SELECT count(*) FROM variants v WHERE v.ticket_id = t.id) = 2, 'processed', t.status) AS status
+FROM tickets t LEFT JOIN tried ON tried.ticket_id = t.id"""
+
 STREAM_VARIANT_METRICS = VARIANT_METRICS
 
 STREAM_TICKET_COMPLETION = """

@@ -14,9 +14,7 @@ from ticketmill.functions.columns import ColumnOrName, or_zero
 from ticketmill.sizing import collect_at_most
 from ticketmill.sources.files import Location
 from ticketmill.sources.tables import COST_PROFILES, PROMPT_TEMPLATES, PROVIDERS, Table
-from ticketmill.vocabulary import BOTH_VARIANTS, DEFAULT_COST_PROFILE, VARIANTS
-
-_MAX_ENTRIES = 1_000
+from ticketmill.vocabulary import BOTH_VARIANTS, DEFAULT_COST_PROFILE, TEXT_SLOT, VARIANTS
 
 
 @dataclass(frozen=True)
@@ -75,11 +73,19 @@ class CostProfile:
 
 
 class Settings:
-    """The settings tables in `folder`, each read on first use. A table that isn't there has defaults."""
+    """The settings tables in `folder`, each read on first use. A table that isn't there has defaults.
+
+    A text file such as `zero_shot.txt` overrides that variant's template. It is looked for in the folder
+    `prompts`, or else in `folder`. A table of more than `max_entries` rows is taken for a mistake and refused.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, prompts: str | None = None, max_entries: int = 1_000
+    ):
         self._spark = spark
-        self._folder = None if folder is None else Location(spark, folder)
+        self._folder = folder
+        self._prompts = prompts or folder
+        self._max_entries = max_entries
 
     @cached_property
     def providers(self) -> dict[str, Provider]:
@@ -88,7 +94,13 @@ class Settings:
 
     @cached_property
     def templates(self) -> dict[str, str]:
-        return dict(self._rows(PROMPT_TEMPLATES, defaults.PROMPT_TEMPLATES))
+        edited = {}
+        for variant in VARIANTS:
+            if file := self._find(self._prompts, f"{variant}.txt"):
+                edited[variant] = file.read_text().removeprefix("\ufeff")
+                if TEXT_SLOT not in edited[variant]:
+                    raise Refused(f"{file.path} lacks the slot {TEXT_SLOT}.")
+        return dict(self._rows(PROMPT_TEMPLATES, defaults.PROMPT_TEMPLATES)) | edited
 
     @cached_property
     def cost_profiles(self) -> dict[str, CostProfile]:
@@ -112,15 +124,19 @@ class Settings:
         ]
 
     def _rows(self, table: Table, default: list[tuple]) -> list[tuple]:
-        if self._folder is None:
-            return default
-        if not self._folder.exists():
-            raise Refused(f"The settings folder {self._folder.path} does not exist.")
-        location = self._folder / f"{table.name}.parquet"
-        if not location.exists():
+        location = self._find(self._folder, f"{table.name}.parquet")
+        if location is None:
             return default
         rows = self._spark.read.schema(table.schema).parquet(location.pattern)
-        return collect_at_most(rows, _MAX_ENTRIES, table.name)
+        return collect_at_most(rows, self._max_entries, table.name)
+
+    def _find(self, folder: str | None, name: str) -> Location | None:
+        if folder is None:
+            return None
+        root = Location(self._spark, folder)
+        if not root.exists():
+            raise Refused(f"The settings folder {folder} does not exist.")
+        return root / name if (root / name).exists() else None
 
 
 def _choose[T](kind: str, name: str, known: dict[str, T]) -> T:

@@ -1,14 +1,21 @@
 """Guards and remedies for data whose size or spread isn't known in advance."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ticketmill.errors import Refused
+from ticketmill.sources.files import observed, write_parquet
+from ticketmill.sources.scratch import new_folder
 
 _BROADCAST_ROWS = 100_000
-_BROADCAST_BYTES = 32 * 2**20
+_BROADCAST_FILE_BYTES = 8 * 2**20
+
+_MAX_KEY_RANGES = 64
 
 # A key with at least this share of the rows is salted. Milder skew is left to adaptive execution.
 _HOT_SHARE = 0.02
@@ -23,15 +30,16 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = _BROADCAST_ROWS) -> DataFrame:
-    """The same rows, marked for broadcast if a look at them proves them small, else left to a shuffle."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > _BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    """The rows as a written table, marked for broadcast if that proves them small, else left to a shuffle."""
+    folder = new_folder(rows.sparkSession, "side")
+    counted, totals = observed(rows, count=F.count("*"))
+    written = write_parquet(counted, folder)
+    is_small = totals.get["count"] <= max_rows and folder.size() <= _BROADCAST_FILE_BYTES
+    return F.broadcast(written) if is_small else written
 
 
 def fetch_texts(rows: DataFrame, tickets: DataFrame, id_column: str) -> DataFrame:
-    """The rows with the `text` of the ticket in their `id_column`. They should be cheap to read twice.
+    """The rows with the `text` of the ticket in their `id_column`.
 
     Few rows are sent to the texts, so that those needn't be shuffled. The texts are never broadcast, as
     Spark might choose to do since it takes every string to be short.
@@ -50,6 +58,11 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if len(scan.inputFiles()) < cores else scan
 
 
+def in_one_task_if_small(written: DataFrame) -> DataFrame:
+    """A scratch table that one task wrote, as one partition. Grouping and sorting it then need no shuffle."""
+    return written.coalesce(1) if len(written.inputFiles()) == 1 else written
+
+
 def in_fewer_tasks(rows: DataFrame) -> DataFrame:
     """Merge partitions, without a shuffle, ahead of an aggregate with few groups and a large state.
 
@@ -63,17 +76,42 @@ def in_fewer_tasks(rows: DataFrame) -> DataFrame:
 class KeySet:
     """The values in one column of a small batch, for finding their rows in large stored tables.
 
-    Their range is handed to the Parquet scan, which skips all data outside it. Since new rows tend to have
-    new ids, a batch usually reads just the recent end of a table.
+    The ranges that they lie in are handed to the Parquet scan, which skips all data outside them. Since new
+    rows tend to have new ids, a batch usually reads just the recent end of a table, and a late id adds only
+    a range of its own. The batch should be cheap to read again.
     """
 
     def __init__(self, batch: DataFrame, column: str):
-        self._values = batch.select(F.col(column).alias("_key")).distinct()
-        self._range = tuple(batch.agg(F.min(column), F.max(column)).first())
+        keys = batch.select(F.col(column).alias("_key")).dropna()
+        self._values = keys.distinct()
+        # Either way there are at most some ten thousand cells, whatever the keys.
+        if isinstance(batch.schema[column].dataType, IntegralType):
+            cell = F.floor(256 * F.asinh("_key"))
+        else:
+            cell = F.substring(F.col("_key").cast("binary"), 1, 2)
+        cells = keys.groupBy(cell).agg(F.min("_key"), F.max("_key")).collect()
+        self.ranges = _bridge_small_gaps(sorted((low, high) for _, low, high in cells))
 
     def find(self, stored: DataFrame, column: str) -> DataFrame:
-        in_range = stored.where(F.col(column).between(*self._range))
-        return in_range.join(self._values, F.col(column) == F.col("_key"), "left_semi")
+        in_ranges = reduce(or_, (F.col(column).between(*limits) for limits in self.ranges), F.lit(False))
+        return stored.where(in_ranges).join(self._values, F.col(column) == F.col("_key"), "left_semi")
+
+
+def _bridge_small_gaps(ranges: list[tuple]) -> list[tuple]:
+    """Join sorted ranges, except across gaps so wide that there can be only few of them."""
+
+    def place(key: int | str | bytes) -> int:
+        if isinstance(key, int):
+            return key
+        return int.from_bytes((key.encode() if isinstance(key, str) else key)[:8].ljust(8, b"\0"))
+
+    joined = ranges[:1]
+    for low, high in ranges[1:]:
+        if (place(low) - place(joined[-1][1]) - 1) * _MAX_KEY_RANGES > place(ranges[-1][1]) - place(ranges[0][0]):
+            joined.append((low, high))
+        else:
+            joined[-1] = (joined[-1][0], high)
+    return joined
 
 
 def salted_join(

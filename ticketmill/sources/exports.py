@@ -3,19 +3,25 @@
 Spark's CSV source applies one header to all files, can't split a file whose fields span lines, and alters
 the line breaks inside such fields. Exports differ in layout from file to file and their text must arrive
 verbatim, so records and fields are cut out with regular expressions instead, still inside the JVM.
+
+One grammar holds for files of every size. A quote opens a field only at the field's start, and only if the
+file closes it again. Any other quote, such as an inch mark, is plain text.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ticketmill.sizing import broadcast_if_small, collect_at_most, use_all_cores
-from ticketmill.sources.files import Location, uri_pattern
+from ticketmill.functions.columns import constant, or_zero
+from ticketmill.sizing import broadcast_if_small, use_all_cores
+from ticketmill.sources.files import Location, canonical_uri, uri_pattern
 from ticketmill.sources.scratch import materialize
 
 # The record's fields and the export headers that hold them. All five are required.
@@ -29,11 +35,19 @@ HEADERS = {
 
 # Files up to this size are parsed by one task each. Larger ones are split.
 WHOLE_FILE_BYTES = 64 * 2**20
-_MAX_LARGE_FILES = 2_000_000
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORDS_PER_PIECE = 256
+
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+{_PLAIN_TEXT}'
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 _RECORD_PAST_BYTE_ORDER_MARK = rf"(?!\A\ufeff){_RECORD}"
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT},)*+"{_QUOTED_TEXT}\z'
+_CLOSES_QUOTES = rf'\A{_QUOTED_TEXT}"'
+
+# The names that Spark's readers pass over.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_")
 
 
 @dataclass(frozen=True)
@@ -41,45 +55,29 @@ class Exports:
     """CSV files, cut into records but not yet into fields.
 
     `headers` has each `file_id` with the `names` in its header. `pieces` has one or more rows per file, with
-    the text of some of its `records` and the `positions` of the required fields, 0 for a missing one.
+    those `names` and the text of some of its `records`. `unread` gives the reason for each file that Spark
+    passes over.
     """
 
     headers: DataFrame
     pieces: DataFrame
+    unread: tuple[tuple[str, str], ...] = ()
 
     @classmethod
     def from_contents(cls, files: DataFrame) -> "Exports":
         """Exports from a table with one whole file per row, in `file_id` and `content`."""
         pattern = _RECORD_PAST_BYTE_ORDER_MARK
         headers = files.select("file_id", _names(F.regexp_extract("content", pattern, 0)).alias("names"))
-        pieces = (
-            files.select("file_id", F.regexp_extract_all("content", F.lit(pattern), 0).alias("records"))
-            .withColumn("names", _names(F.get("records", 0)))
-            .select("file_id", _positions(), F.slice("records", 2, F.size("records")).alias("records"))
-        )
-        return cls(headers, pieces)
-
-    @classmethod
-    def from_archive(cls, files: DataFrame, whole_row_bytes: int = 4 * 2**20) -> "Exports":
-        """As `from_contents`, but the records of a large file are dealt out to all tasks for the further work."""
-        is_large = F.octet_length("content") > whole_row_bytes
-        small = cls.from_contents(use_all_cores(files.where(~is_large), "file_id"))
-        # From an inner explode Spark would infer a filter that cuts the file into records several times over.
-        dealt = (
-            cls.from_contents(files.where(is_large))
-            .pieces.select("file_id", "positions", F.posexplode_outer("records").alias("index", "record"))
-            .where(F.col("index").isNotNull())
-            .repartition("file_id", "index")
-            .select("file_id", "positions", F.array("record").alias("records"))
-        )
-        return cls(cls.from_contents(files).headers, small.pieces.unionByName(dealt))
+        cut = files.select("file_id", F.regexp_extract_all("content", F.lit(pattern), 0).alias("records"))
+        body = F.slice("records", 2, F.size("records"))
+        return cls(headers, cut.select("file_id", _names(F.get("records", 0)).alias("names"), body.alias("records")))
 
     @classmethod
     def from_scan(cls, files: DataFrame) -> "Exports":
         """Exports from the rows of `scan_files`. A file's id is its URI."""
         small = cls.from_contents(files.where(~F.col("is_large")))
         large = files.where("is_large").select("file_id")
-        uris = [row.file_id for row in collect_at_most(large, _MAX_LARGE_FILES, "large exports")]
+        uris = [row.file_id for row in large.collect()]
         if not uris:
             return small
         split = _with_headers(large, _join_lines(_read_lines(files.sparkSession, uris)))
@@ -88,28 +86,39 @@ class Exports:
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> "Exports":
         """Exports from a CSV file, or from all files under a folder."""
-        return cls.from_scan(scan_files(spark.read, path, whole_file_bytes))
+        exports = cls.from_scan(scan_files(spark.read, path, whole_file_bytes))
+        return replace(exports, unread=unread_files(Location(spark, path), set()))
 
     def check_headers(self) -> DataFrame:
         """One row per file: whether it is `accepted`, with its missing and its available columns."""
-        missing = F.concat_ws(", ", F.array_except(F.lit(list(HEADERS.values())), "names"))
         return self.headers.select(
             "file_id",
-            (missing == "").alias("accepted"),
-            missing.alias("missing_columns"),
+            (_missing_columns() == "").alias("accepted"),
+            _missing_columns().alias("missing_columns"),
             F.concat_ws(", ", "names").alias("available_columns"),
         )
 
     def records(self) -> DataFrame:
         """The required fields of every record of the accepted files. Empty and missing fields are null."""
-        accepted_records = F.when(F.array_min("positions") > 0, F.col("records"))
+        return self._fields(F.explode).drop("fault")
+
+    def records_and_faults(self) -> DataFrame:
+        """As `records`, but in the same scan every file that has none gets a blank row, with its `fault` if any."""
+        return self._fields(F.explode_outer)
+
+    def _fields(self, explode: Callable[[Column], Column]) -> DataFrame:
+        positions = F.array(*(F.array_position("names", name).cast("int") for name in HEADERS.values()))
+        is_accepted = F.array_min("positions") > 0
+        fault = F.format_string("missing columns: %s (available: %s)", _missing_columns(), F.concat_ws(", ", "names"))
         values = F.transform("positions", lambda position: _unquote(F.try_element_at("fields", position)))
         named = [F.nullif(F.get("values", index), F.lit("")).alias(name) for index, name in enumerate(HEADERS)]
         return (
-            self.pieces.withColumn("record", F.explode(accepted_records))
+            self.pieces.withColumn("positions", positions)
+            .withColumn("fault", F.when(~is_accepted, fault))
+            .withColumn("record", explode(F.when(is_accepted, F.col("records"))))
             .withColumn("fields", _raw_fields(F.col("record")))
             .withColumn("values", values)
-            .select("file_id", *named)
+            .select("file_id", "fault", *named)
         )
 
 
@@ -118,7 +127,7 @@ def scan_files(
 ) -> DataFrame:
     """One row per file under `path`: `file_id`, `is_large` and, unless it is large, its `content`.
 
-    Spark passes over files that are empty or whose name starts with a dot or an underscore.
+    `unread_files` names the files that get no row.
     """
     files = (
         reader.format("binaryFile")
@@ -134,6 +143,19 @@ def scan_files(
     return small.unionByName(large, allowMissingColumns=True)
 
 
+def unread_files(pattern: Location, looked_at: set[str]) -> tuple[tuple[str, str], ...]:
+    """The URI of each file that Spark's scan passes over, with the reason. It notes the files `looked_at`."""
+    depth, unread = pattern.uri.count("/"), []
+    for path, size in pattern.files(passed=looked_at):
+        looked_at.add(path)
+        parts = path.split("/")
+        if any(map(_HIDDEN.fullmatch, parts[depth + 1 :] or parts[-1:])):
+            unread.append((canonical_uri(quote(path)), "hidden name: rename it without the leading dot or underscore"))
+        elif size == 0:
+            unread.append((canonical_uri(quote(path)), "missing columns: the file is empty"))
+    return tuple(unread)
+
+
 def unpack_archive(files: DataFrame, folder: Location) -> None:
     """Write each row's `content` to the file `name` under `folder`. A repeated task writes the same bytes."""
     uri = folder.uri.replace("s3a://", "s3://", 1)
@@ -156,38 +178,67 @@ def archive_id(uri: str) -> Column:
 
 
 def _read_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """The lines of large files, each with its `place` and the file's number of `odd_lines` up to it.
+    """The lines of large files, each with its `place` and the `piece` of whole records that it belongs to.
 
-    A line `is_odd` if its number of quotes is. They are counted within each block that Spark reads, on top
-    of the totals of the file's earlier blocks.
+    Whether a line ends a record depends on whether it starts inside quotes. Each block that Spark reads is
+    worked through for both cases at once. One row per block then settles which case holds.
     """
+    opens = F.col("text").rlike(_ENDS_IN_QUOTES)
     lines = spark.read.text([uri_pattern(uri) for uri in uris], lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
         F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("is_odd"),
     )
-    odd_before = F.sum("odd").over(Window.partitionBy("file_id").orderBy("block")) - F.col("odd")
-    blocks = lines.groupBy("file_id", "block").agg(F.sum("is_odd").alias("odd")).withColumn("odd", odd_before)
+    steps = lines.withColumn("line", F.monotonically_increasing_id()).withColumns(
+        {
+            "place": F.struct("block", "line"),
+            "opens": opens,
+            "settles": opens == F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES),
+        }
+    )
     in_block = Window.partitionBy("file_id", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .join(broadcast_if_small(blocks), ["file_id", "block"])
-        .withColumns({"place": F.struct("block", "line"), "odd_lines": F.col("odd") + F.sum("is_odd").over(in_block)})
+    ends = {"from_outside": ~F.col("opens"), "from_inside": F.col("opens") != F.col("settles")}
+    ends = {name: condition.cast("bigint") for name, condition in ends.items()}
+    ended_before = {name: F.sum(end).over(in_block) - end for name, end in ends.items()}
+    steps = materialize(_chain_steps(steps, in_block).withColumns(ended_before), "lines")
+
+    blocks = steps.groupBy("file_id", "block").agg(
+        *(F.max_by(name, "line").alias(name) for name in ("opens", "settles")),
+        *(F.sum(end).alias(name) for name, end in ends.items()),
+        F.max(F.when(F.col("text").rlike(_CLOSES_QUOTES), F.col("place"))).alias("last_quote"),
+    )
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    ended = F.when(F.col("inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    starts = _chain_steps(blocks, in_file).withColumn("inside", F.lag("opens", 1, False).over(in_file))
+    starts = starts.select(
+        "file_id",
+        "block",
+        "inside",
+        (F.sum(ended).over(in_file) - ended).alias("earlier"),
+        F.max("last_quote").over(Window.partitionBy("file_id")).alias("last_quote"),
     )
+    # Past the last quote that could close a field, every line is a record, even if that quote seemed to open one.
+    loose = F.when(F.col("place") > F.col("last_quote"), F.struct("block", F.expr(f"line div {_RECORDS_PER_PIECE}")))
+    piece = F.struct(F.floor((F.col("earlier") + ended) / _RECORDS_PER_PIECE), loose)
+    return steps.join(broadcast_if_small(starts), ["file_id", "block"]).withColumn("piece", piece)
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join lines into pieces of whole `records`.
+def _chain_steps(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each step by the effect of all steps up to it.
 
-    A record that spans lines runs from one odd line to the next and makes a piece of its own. The lines
-    between two such records are joined about a thousand at a time.
+    A step `opens` if it leads from outside quotes to inside. From inside it leads to the same state if it
+    `settles`, and else to the other one. So what counts is the parity of `opens` since the last that settles.
     """
-    spans_lines = (F.col("is_odd") == 1) | (F.col("odd_lines") % 2 == 1)
-    spanning_records_before = F.shiftright(F.col("odd_lines") - F.col("is_odd"), 1)
-    stretch = F.when(~spans_lines, F.struct("block", F.shiftright("line", 10)))
+    opens = F.col("opens").cast("int")
+    counted = steps.withColumn("opened", F.sum(opens).over(order))
+    settled_at = F.max(F.when(F.col("settles"), F.col("opened") - opens)).over(order)
+    is_inside = (F.col("opened") - or_zero(settled_at)) % 2 == 1
+    return counted.withColumns({"opens": is_inside, "settles": settled_at.isNotNull()}).drop("opened")
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
     text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "")
-    pieces = lines.groupBy("file_id", spanning_records_before, stretch).agg(
+    pieces = lines.groupBy("file_id", "piece").agg(
         F.min("place").alias("place"), F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records")
     )
     return materialize(pieces.select("file_id", "place", "records"), "records")
@@ -200,11 +251,11 @@ def _with_headers(files: DataFrame, pieces: DataFrame) -> Exports:
         F.min_by(F.get("records", 0), place_if_filled).alias("header"), F.min(place_if_filled).alias("header_place")
     )
     headers = files.join(first_records, "file_id", "left").withColumn("names", _names(F.col("header")))
-    layouts = broadcast_if_small(headers.select("file_id", "header_place", _positions()))
+    layouts = broadcast_if_small(headers.select("file_id", "header_place", "names"))
     first_data_record = F.when(F.col("place") == F.col("header_place"), 2).otherwise(1)
     records = F.slice("records", first_data_record, F.size("records")).alias("records")
     return Exports(
-        headers.select("file_id", "names"), pieces.join(layouts, "file_id").select("file_id", "positions", records)
+        headers.select("file_id", "names"), pieces.join(layouts, "file_id").select("file_id", "names", records)
     )
 
 
@@ -221,5 +272,5 @@ def _names(header: Column) -> Column:
     return F.when(header != "", F.transform(_raw_fields(header), _unquote)).otherwise(F.array())
 
 
-def _positions() -> Column:
-    return F.array(*(F.array_position("names", name).cast("int") for name in HEADERS.values())).alias("positions")
+def _missing_columns() -> Column:
+    return F.concat_ws(", ", F.array_except(constant(list(HEADERS.values()), "array<string>"), "names"))

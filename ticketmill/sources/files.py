@@ -2,11 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Container, Iterator
 from functools import cached_property
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 class Location:
@@ -48,6 +48,26 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def files(self, passed: Container[str] = ()) -> Iterator[tuple[str, int]]:
+        """The path and size of each file that this pattern names or that lies below, but for the `passed` ones."""
+        as_sequence = self._java("scala.Predef").genericWrapArray
+        paths_of = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths
+        listings = [self._file_system.globStatus(self._hadoop_path)]
+        while listings:
+            entries = listings.pop()
+            # Each call into the JVM is slow, so a folder's paths are fetched in one.
+            paths = as_sequence(paths_of(entries)).mkString("\0").split("\0") if entries else []
+            for index, path in enumerate(paths):
+                if path in passed:
+                    continue
+                if (entry := entries[index]).isDirectory():
+                    listings.append(self._file_system.listStatus(entry.getPath()))
+                else:
+                    yield path, entry.getLen()
+
+    def size(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -64,28 +84,29 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make this file appear whole or not at all. Raises `FileExistsError` if it is there already."""
-        self._write_draft([text]).move_to(self)
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
 
-    def replace_text(self, pieces: Iterable[str]) -> None:
-        """Write this file. What it held stays until the new text is complete."""
-        draft = self._write_draft(pieces)
+    def replace_text(self, lines: DataFrame) -> None:
+        """Have Spark write one partition of lines to this file. What it held stays until the new text is complete."""
+        drafts = OwnFolder(Location(self.spark, unquote(self.uri).rpartition("/")[0]), "_draft")
         rename_option = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
         options[0] = rename_option.OVERWRITE
         context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
             self._file_system.getUri(), self._file_system.getConf()
         )
-        context.rename(draft._hadoop_path, self._hadoop_path, options)
-
-    def _write_draft(self, pieces: Iterable[str]) -> "Location":
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            for piece in pieces:
-                stream.write(piece.encode())
+            lines.write.text(drafts.path)
+            (part,) = (name for name in drafts.names() if name.startswith("part-"))
+            context.rename((drafts / part)._hadoop_path, self._hadoop_path, options)
         finally:
-            stream.close()
-        return draft
+            drafts.remove()
 
 
 class OwnFolder(Location):
@@ -120,3 +141,9 @@ def write_parquet(rows: DataFrame, folder: Location, **options) -> DataFrame:
     """Write rows to a new folder and return them as read back."""
     rows.write.options(**options).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.pattern)
+
+
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates over them that can be read once the rows are written, without another job."""
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketmill.errors import Refused
 from ticketmill.settings import Settings
 from ticketmill.sources import scratch
 from ticketmill.sources.files import Location
@@ -19,19 +20,21 @@ class Snapshot:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.settings = Settings(spark, folder)
-        self._store = Store(spark, folder)
-        self._stored_files = self._store.latest().files
+        self._stored = Store(spark, folder).latest().paths
 
     def path_of(self, name: str) -> str:
         return (self.folder / f"{name}.parquet").pattern
 
     def has(self, table: Table) -> bool:
-        return table.name in self._stored_files or (self.folder / f"{table.name}.parquet").exists()
+        return table.name in self._stored or (self.folder / f"{table.name}.parquet").exists()
+
+    def uris_of(self, table: Table) -> list[str]:
+        if not self.has(table):
+            raise Refused(f"There is no table {table.name} in {self.folder.path}.")
+        return self._stored.get(table.name, [(self.folder / f"{table.name}.parquet").uri])
 
     def read(self, table: Table) -> DataFrame:
-        if table.name in self._stored_files:
-            return self._store.read_files(table, self._stored_files[table.name])
-        return self.spark.read.schema(table.schema).parquet(self.path_of(table.name))
+        return table.read(self.spark, self.uris_of(table))
 
     @cached_property
     def tickets(self) -> DataFrame:
@@ -50,5 +53,5 @@ class Snapshot:
         store = Store(self.spark, scratch.new_folder(self.spark, "store").path)
         with store.transaction() as change:
             for table in tables:
-                change.adopt(table, self.read(table).inputFiles())
+                change.adopt(table, self.uris_of(table))
         return store

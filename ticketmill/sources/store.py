@@ -2,10 +2,10 @@
 
 Plain Parquet can't update a row or change two tables at once, and the jobs need both: a reload must drop
 the old results together with the old tickets, and a stream must note a batch together with its rows. So
-data files are never changed. Spark writes new ones, and a small numbered JSON file then lists the files
-that make up each table:
+data files are never changed. Spark writes a new folder, and a small numbered JSON file then lists the
+folders that make up each table. Single files are listed only where the rest of their folder was rewritten.
 
-    <root>/data/<table>/<write>/part-*.parquet
+    <root>/data/<table>/<write>/[<partition>/]part-*.parquet
     <root>/commits/0000000007.json
 
 A job that stops before that last step has changed nothing, and a frame read earlier keeps its rows.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.errors import WriteConflict
 from ticketmill.sizing import KeySet
-from ticketmill.sources.files import Location, OwnFolder, canonical_uri, uri_pattern, write_parquet
+from ticketmill.sources.files import Location, OwnFolder, canonical_uri, observed
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.tables import Table
 
@@ -40,27 +40,27 @@ _commit_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class Commit:
-    """The files of each table, and marks in which jobs note how far they have come.
+    """The paths of each table, and marks in which jobs note how far they have come.
 
-    Files inside the store are written down relative to its root, so that a store can be moved or copied.
+    Paths inside the store are written down relative to its root, so that a store can be moved or copied.
     """
 
     version: int = 0
-    files: dict[str, list[str]] = field(default_factory=dict)
+    paths: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int | None] = field(default_factory=dict)
 
     def to_json(self, root: str) -> str:
-        files = {name: [uri.removeprefix(f"{root}/") for uri in uris] for name, uris in self.files.items()}
-        return json.dumps({"version": self.version, "files": files, "marks": self.marks})
+        paths = {name: [uri.removeprefix(f"{root}/") for uri in uris] for name, uris in self.paths.items()}
+        return json.dumps({"version": self.version, "files": paths, "marks": self.marks})
 
     @classmethod
     def from_json(cls, text: str, root: str) -> "Commit":
         saved = json.loads(text)
-        files = {
-            name: [f"{root}/{path}" if path.startswith("data/") else path for path in paths]
-            for name, paths in saved["files"].items()
+        paths = {
+            name: [f"{root}/{path}" if path.startswith("data/") else path for path in listed]
+            for name, listed in saved["files"].items()
         }
-        return cls(saved["version"], files, saved["marks"])
+        return cls(saved["version"], paths, saved["marks"])
 
 
 class Store:
@@ -74,25 +74,20 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. One that was never written is empty."""
-        return self.read_files(table, self.latest().files.get(table.name, []))
-
-    def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
-        if not files:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*map(uri_pattern, files))
+        return table.read(self.spark, self.latest().paths.get(table.name, []))
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect changes and commit them together, unless the block raises."""
         change = Transaction(self, self.latest())
         yield change
-        if change.files or change.marks:
+        if change.paths or change.marks:
             with _commit_lock:
                 self._commit(change)
 
     def obsolete_folders(self) -> list[str]:
         """The data folders that no table uses any more. They may be deleted while no job is running."""
-        in_use = {file.rsplit("/", 2)[1] for files in self.latest().files.values() for file in files}
+        in_use = {part for uris in self.latest().paths.values() for uri in uris for part in uri.split("/")}
         tables = [self.root / f"data/{name}" for name in (self.root / "data").names()]
         return [(table / write).path for table in tables for write in table.names() if write not in in_use]
 
@@ -113,10 +108,10 @@ class Store:
 
     def _commit(self, change: "Transaction") -> None:
         latest = self.latest()
-        stale = [name for name in change.used if latest.files.get(name) != change.base.files.get(name)]
+        stale = [name for name in change.used if latest.paths.get(name) != change.base.paths.get(name)]
         if stale:
             raise WriteConflict(f"Another job changed {', '.join(sorted(stale))} in {self.root.path}.")
-        commit = Commit(latest.version + 1, latest.files | change.files, latest.marks | change.marks)
+        commit = Commit(latest.version + 1, latest.paths | change.paths, latest.marks | change.marks)
         try:
             self._commit_file(commit.version).create_text(commit.to_json(self.root.uri))
         except FileExistsError:
@@ -131,77 +126,77 @@ class Transaction:
     def __init__(self, store: Store, base: Commit):
         self.store = store
         self.base = base
-        self.files: dict[str, list[str]] = {}
+        self.paths: dict[str, list[str]] = {}
         self.marks: dict[str, int | None] = {}
         self.used: set[str] = set()
 
-    def read(self, table: Table) -> DataFrame:
-        return self.store.read_files(table, self._files_of(table))
+    def read(self, table: Table, seen: Collection[str] = ()) -> DataFrame:
+        """The table's rows. Without the paths `seen` earlier, they still include all that were added since."""
+        return table.read(self.store.spark, [path for path in self.paths_of(table) if path not in seen])
 
-    def read_unseen(self, table: Table, seen_files: Collection[str]) -> DataFrame:
-        """The rows in the table's other files, among which are all that were added since."""
-        return self.store.read_files(table, [file for file in self._files_of(table) if file not in seen_files])
+    def paths_of(self, table: Table) -> list[str]:
+        self.used.add(table.name)
+        return self.paths.get(table.name, self.base.paths.get(table.name, []))
 
     def highest_id(self, table: Table) -> int:
-        """The table's highest `id`, or 0. It is noted, so that the next search can skip everything below it."""
-        mark = f"{table.name}/highest_id"
-        noted = self.mark(mark)
-        rows = self.read(table) if noted is None else self.read(table).where(F.col("id") > noted)
-        found = rows.agg(F.max("id")).first()[0]
-        if found is not None:
-            self.marks[mark] = found
+        """The highest `id` that the table has had, or 0. Once it is known, every write keeps it current."""
+        mark = f"{table.name}/top_id"
+        if self.paths_of(table) and self.mark(mark) is None:
+            self.marks[mark] = self.read(table).agg(F.max("id")).first()[0]
         return self.mark(mark) or 0
 
     def mark(self, name: str) -> int | None:
         return self.marks.get(name, self.base.marks.get(name))
 
-    def adopt(self, table: Table, files: Sequence[str]) -> None:
-        """Add existing Parquet files, given as URIs, to the table where they lie. They are only ever read."""
-        self.files[table.name] = self._files_of(table) + sorted(map(canonical_uri, files))
+    def adopt(self, table: Table, uris: Sequence[str]) -> None:
+        """Let a new table start with existing Parquet files or folders, where they lie. They are only ever read."""
+        self.paths[table.name] = self.paths_of(table) + list(uris)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written. Adding none is no change."""
-        folder = self._new_folder(table)
-        written = write_parquet(table.conform(rows), folder)
-        files = written.inputFiles()
-        # For no rows, Spark writes a single file that holds just the schema.
-        if len(files) == 1 and written.isEmpty():
+        folder = OwnFolder(self.store.root / f"data/{table.name}", table.folder_prefix(self.base.version + 1))
+        top_id = self.mark(f"{table.name}/top_id")
+        top = F.max(F.lit(None) if top_id is None else F.greatest("id", F.lit(top_id)))
+        rows, totals = observed(table.conform(rows), count=F.count("*"), top=top)
+        table.write(rows, folder)
+        if not totals.get["count"]:
             folder.remove()
             return table.empty(self.store.spark)
-        self.adopt(table, files)
-        return written
+        self.marks[f"{table.name}/top_id"] = totals.get["top"]
+        self.paths[table.name] = [*self.paths_of(table), folder.uri]
+        return table.read(self.store.spark, [folder.uri])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows and return the new ones as written."""
-        return self._swap(table, self._files_of(table), rows)
+        return self._swap(table, self.paths_of(table), rows)
 
     def clear_all(self) -> None:
-        """Empty every table and forget every mark. This begins a new `GENERATION`."""
-        self.marks = dict.fromkeys(self.base.marks) | {GENERATION: self.base.version + 1}
-        self.files = {name: [] for name in self.base.files | self.files}
-        self.used.update(self.files)
+        """Empty every table and begin a new `GENERATION`. Only the batches that streams have taken stay noted."""
+        forgotten = dict.fromkeys(name for name in self.base.marks if not name.startswith("streams/"))
+        self.marks = forgotten | {GENERATION: self.base.version + 1}
+        self.paths = {name: [] for name in self.base.paths | self.paths}
+        self.used.update(self.paths)
 
     def update(self, table: Table, find: Transform, edit: Transform) -> None:
         """Rewrite, through `edit`, the files that hold a row which `find` selects.
 
         `edit` gets all rows of those files and must pass on the ones it has no business with.
         """
-        files = self._files_holding(table, find)
-        if files:
-            self._swap(table, files, edit(self.store.read_files(table, files)))
+        if paths := self.paths_of(table) if self._is_small(table) else self._files_holding(table, find):
+            self._swap(table, paths, edit(table.read(self.store.spark, paths)))
 
     def merge(self, table: Table, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the files that may share a key with `changes` by `resolve(their rows, changes)`.
 
         A large table is written in key order, so that changes to nearby keys keep touching few files.
         """
-        if len(self._files_of(table)) <= self.store.few_files:
+        if self._is_small(table):
             self.replace(table, resolve(self.read(table), changes))
             return
         changes = materialize(changes, "changes")
         leading = table.key[0]
         files = self._files_holding(table, lambda rows: KeySet(changes, leading).find(rows, leading))
-        self._swap(table, files, resolve(self.store.read_files(table, files), changes).orderBy(*table.key))
+        self._swap(table, files, resolve(table.read(self.store.spark, files), changes).orderBy(*table.key))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows with unique keys, replacing stored rows that have the same key."""
@@ -215,23 +210,18 @@ class Transaction:
         """Fold rows into the table. `combine` reduces stored and new rows together to one per key."""
         self.merge(table, table.conform(rows), lambda stored, new: combine(stored.unionByName(new)))
 
-    def _files_of(self, table: Table) -> list[str]:
-        self.used.add(table.name)
-        return self.files.get(table.name, self.base.files.get(table.name, []))
+    def _is_small(self, table: Table) -> bool:
+        few = self.store.few_files
+        return len(self.paths_of(table)) <= few and len(self.read(table).inputFiles()) <= few
 
     def _files_holding(self, table: Table, find: Transform) -> list[str]:
-        files = self._files_of(table)
-        if len(files) <= self.store.few_files:
-            return files
-        located = self.store.read_files(table, files).withColumn("_file", F.col("_metadata.file_path"))
+        located = table.read(self.store.spark, self.paths_of(table), F.col("_metadata.file_path").alias("_file"))
         return sorted(canonical_uri(row[0]) for row in find(located).select("_file").distinct().collect())
 
-    def _new_folder(self, table: Table) -> OwnFolder:
-        return OwnFolder(self.store.root / f"data/{table.name}", f"{self.base.version + 1:010d}")
-
-    def _swap(self, table: Table, old_files: Sequence[str], rows: DataFrame) -> DataFrame:
-        written = write_parquet(table.conform(rows), self._new_folder(table))
-        dropped = set(old_files)
-        self.files[table.name] = [file for file in self._files_of(table) if file not in dropped]
-        self.adopt(table, written.inputFiles())
-        return written
+    def _swap(self, table: Table, old_paths: Sequence[str], rows: DataFrame) -> DataFrame:
+        dropped = set(old_paths)
+        others = set(self.paths_of(table)) - dropped
+        opened = others & {file.rsplit("/", up)[0] for file in dropped for up in (1, 1 + len(table.partition_by))}
+        spared = set(map(canonical_uri, table.read(self.store.spark, list(opened)).inputFiles())) - dropped
+        self.paths[table.name] = sorted(others - opened | spared)
+        return self.append(table, rows)

@@ -1,17 +1,32 @@
 """Declared schemas of the input tables. A table that a job derives is declared beside that job."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketmill.sources.files import Location, uri_pattern
+
+# A write's folder starts like this if it is partitioned, so that Spark can read many of them as one table.
+_PARTITIONED_WRITE = "write="
+
 
 @dataclass(frozen=True)
 class Table:
+    """A table's files lie in folders by the `partition_by` columns, and each is sorted by `sort_by`.
+
+    Filters on either then spare a reader most of the table.
+    """
+
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -29,6 +44,29 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in self.columns))).limit(0)
 
+    def folder_prefix(self, version: int) -> str:
+        return f"{_PARTITIONED_WRITE if self.partition_by else ''}{version:010d}"
+
+    def write(self, rows: DataFrame, folder: Location) -> None:
+        """In a folder's name a value follows a `v`, or Spark would read '' as null and '3.10' as a number."""
+        named = rows.withColumns({name: F.concat(F.lit("v"), F.url_encode(name)) for name in self.partition_by})
+        ordered = named.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else named
+        ordered.write.partitionBy(*self.partition_by).parquet(folder.path)
+
+    def read(self, spark: SparkSession, uris: Sequence[str], *extra: Column) -> DataFrame:
+        """The rows in these files and folders, be they written by `write` or plain Parquet."""
+
+        def base_of(uri: str) -> str:
+            return uri.rpartition(f"/{_PARTITIONED_WRITE}")[0] if self.partition_by else ""
+
+        parts = []
+        for base, group in groupby(sorted(uris, key=base_of), base_of):
+            reader = spark.read.option("basePath", unquote(base)) if base else spark.read
+            rows = reader.schema(self.schema).parquet(*map(uri_pattern, group)).select(*self.columns, *extra)
+            values = {name: F.url_decode(F.substr(name, F.lit(2))) for name in self.partition_by if base}
+            parts.append(rows.withColumns(values))
+        return reduce(DataFrame.union, parts) if parts else self.empty(spark)
+
 
 MODEL_COLUMNS = {"provider": "string", "model": "string"}
 EXPERIMENT_COLUMNS = {**MODEL_COLUMNS, "variant": "string"}
@@ -57,6 +95,8 @@ RESULTS = Table(
         "created_at": "timestamp",
     },
     key=("id",),
+    partition_by=tuple(EXPERIMENT_COLUMNS),
+    sort_by=("ticket_id",),
 )
 
 LEGACY_RESULTS = Table(

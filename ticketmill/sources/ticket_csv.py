@@ -1,20 +1,21 @@
 """Tickets as a four-column CSV data set, for people and tools outside Spark.
 
-Each write goes to a new numbered edition under the folder, and readers take the newest complete one. So a
-write that fails leaves the earlier edition in force, and a mistyped folder loses nothing.
+The files are always in `<folder>/tickets`. A new hand-over is written beside it and then takes its place, so a
+write that fails leaves the earlier one in force. That one is never deleted. It gets a name with a leading
+underscore, which readers of data sets pass over, so a mistyped folder loses nothing.
 """
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.errors import Refused
-from ticketmill.sources.files import Location
+from ticketmill.sources.files import Location, OwnFolder
 from ticketmill.sources.tables import CONTENT_COLUMNS, Table
 
 TICKET_CSV = Table("ticket_csv", CONTENT_COLUMNS)
 
-_EDITION_NAME = re.compile(r"edition-(\d+)")
+_CURRENT = "tickets"
 
 _DIALECT = {
     "header": True,
@@ -32,28 +33,20 @@ _ROWS_PER_FILE = 250_000
 
 
 def write_ticket_csv(tickets: DataFrame, folder: str) -> str:
-    """Publish the tickets in place of the earlier edition, and return the folder with the new CSV files."""
+    """Publish the tickets in place of the earlier ones, and return the folder with the CSV files."""
     root = Location(tickets.sparkSession, folder)
-    edition = _edition(root, max(_edition_numbers(root), default=0) + 1)
+    draft, current = OwnFolder(root, "_draft"), root / _CURRENT
     writer = TICKET_CSV.conform(tickets).write
-    writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(edition.path)
-    (edition / "_COMPLETE").create_text("")
-    return edition.path
+    writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(draft.path)
+    if current.exists():
+        current.move_to(root / f"_superseded-{uuid.uuid4().hex}")
+    draft.move_to(current)
+    return current.path
 
 
 def read_ticket_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete edition. Empty fields come back as null."""
-    root = Location(spark, folder)
-    for number in sorted(_edition_numbers(root), reverse=True):
-        edition = _edition(root, number)
-        if (edition / "_COMPLETE").exists():
-            return spark.read.schema(TICKET_CSV.schema).options(**_DIALECT, **_READING).csv(edition.pattern)
-    raise Refused(f"No ticket CSV has been published in {folder}.")
-
-
-def _edition(root: Location, number: int) -> Location:
-    return root / f"edition-{number:06d}"
-
-
-def _edition_numbers(root: Location) -> list[int]:
-    return [int(match[1]) for match in map(_EDITION_NAME.fullmatch, root.names()) if match]
+    """The published tickets. Empty fields come back as null."""
+    current = Location(spark, folder) / _CURRENT
+    if not current.exists():
+        raise Refused(f"No ticket CSV has been published in {folder}.")
+    return spark.read.schema(TICKET_CSV.schema).options(**_DIALECT, **_READING).csv(current.pattern)

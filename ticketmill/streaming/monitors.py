@@ -1,15 +1,17 @@
 """Standing jobs that keep tables about answers and calls current.
 
-Rows may come any number of days late and must still count, so nothing here has a watermark. Where a table
-can be added to, it is its own state. Otherwise Spark's state is kept on disk in RocksDB.
+Rows may come any number of days late and must still count, so nothing here has a watermark. All state is in
+the store's tables. It is thus committed with each batch, and a load that replaces the tickets clears it too.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketmill.evaluation.metrics import TALLY, tally_results, variant_metrics
-from ticketmill.evaluation.scoring import has_both_variants, label_results, latest_pairs, name_unknown_models
+from ticketmill.evaluation.scoring import name_unknown_models
 from ticketmill.functions.columns import is_true, or_zero
 from ticketmill.functions.dates import HOUR, floor_time
 from ticketmill.functions.text import casefold
@@ -19,7 +21,7 @@ from ticketmill.sizing import KeySet
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.store import Store, Transaction
 from ticketmill.sources.tables import EXPERIMENT_COLUMNS, MODEL_CALLS, MODEL_COLUMNS, RESULTS, TICKETS, Table
-from ticketmill.streaming.runner import Inbox, start_aggregation, start_exactly_once
+from ticketmill.streaming.runner import Inbox, start_exactly_once
 from ticketmill.vocabulary import EXPERIMENT, MODEL, PENDING, PROCESSED, VARIANTS
 
 VARIANT_METRICS = Table(
@@ -78,6 +80,9 @@ DISAGREEMENTS = Table(
     key=("ticket_id", *MODEL),
 )
 
+# The current answers of each ticket and model, whether or not they differ.
+CURRENT_PAIRS = replace(DISAGREEMENTS, name="current_pairs")
+
 ESCALATION_WINDOWS = Table(
     "escalation_windows",
     {
@@ -96,7 +101,7 @@ def track_variant_metrics(store: Store, inbox: Inbox, profile: CostProfile) -> S
     """Keep the comparison of experiments current, scoring arriving results against the stored tickets."""
 
     def apply(change: Transaction, results: DataFrame) -> None:
-        added = tally_results(label_results(results, store.read(TICKETS)))
+        added = tally_results(results, KeySet(results, "ticket_id").find(store.read(TICKETS), "id"))
         tally = change.replace(TALLY, TALLY.sum_by_key(change.read(TALLY).unionByName(added)))
         change.replace(VARIANT_METRICS, variant_metrics(tally, profile))
 
@@ -163,55 +168,57 @@ def track_call_health(store: Store, inbox: Inbox) -> StreamingQuery:
     return start_exactly_once(store, CALL_HEALTH.name, inbox, calls, apply)
 
 
-def track_disagreements(store: Store, inbox: Inbox, state_partitions: int | None = None) -> StreamingQuery:
-    """Keep the list of tickets on which a model's current zero-shot and few-shot answers differ.
+def track_disagreements(store: Store, inbox: Inbox) -> StreamingQuery:
+    """Keep the list of tickets on which a model's current zero-shot and few-shot answers differ."""
+    key = list(DISAGREEMENTS.key)
 
-    The state has one entry per ticket and model, by default in one partition per core.
-    """
+    def newest(rows: DataFrame) -> DataFrame:
+        ids = (F.max(f"{variant}_id").alias(f"{variant}_id") for variant in VARIANTS)
+        labels = (F.max_by(f"{name}_category", f"{name}_id").alias(f"{name}_category") for name in VARIANTS)
+        return rows.groupBy(*key).agg(*ids, *labels)
 
     def relist(listed: DataFrame, changed: DataFrame) -> DataFrame:
-        untouched = listed.join(changed, list(DISAGREEMENTS.key), "left_anti")
+        has_both = F.col("zero_shot_id").isNotNull() & F.col("few_shot_id").isNotNull()
         differ = ~casefold("zero_shot_category").eqNullSafe(casefold("few_shot_category"))
-        return untouched.unionByName(changed.where(differ))
+        return listed.join(changed, key, "left_anti").unionByName(changed.where(has_both & differ))
 
-    def apply(change: Transaction, changed: DataFrame) -> None:
+    def apply(change: Transaction, answers: DataFrame) -> None:
+        stored = KeySet(answers, "ticket_id").find(change.read(CURRENT_PAIRS), "ticket_id")
+        changed = materialize(newest(stored.unionByName(answers)), "pairs")
+        change.upsert(CURRENT_PAIRS, changed)
         change.merge(DISAGREEMENTS, changed, relist)
 
-    pairs = (
-        latest_pairs(inbox.watch(store.spark, RESULTS), "id", "pred_category")
-        .where(has_both_variants())
-        .select(
-            *DISAGREEMENTS.key,
-            *(F.col(f"{variant}.id").alias(f"{variant}_id") for variant in VARIANTS),
-            *(F.col(f"{variant}.pred_category").alias(f"{variant}_category") for variant in VARIANTS),
-        )
+    answers = name_unknown_models(inbox.watch(store.spark, RESULTS)).select(
+        *key,
+        *(
+            F.when(F.col("variant") == variant, F.col(source)).alias(f"{variant}_{name}")
+            for name, source in (("id", "id"), ("category", "pred_category"))
+            for variant in VARIANTS
+        ),
     )
-    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
-    return start_aggregation(store, DISAGREEMENTS.name, inbox, pairs, apply, partitions)
+    return start_exactly_once(store, CURRENT_PAIRS.name, inbox, answers, apply)
 
 
 def track_escalations(store: Store, inbox: Inbox, alert_rate: float = 0.25, min_results: int = 10) -> StreamingQuery:
-    """Keep each experiment's escalation rate over days that start every six hours, and flag high ones.
+    """Keep each experiment's escalation rate over days that start every six hours, and flag high ones."""
 
-    The state grows by four windows per experiment and day, however many results there are.
-    """
+    def combine(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("results", "escalations"))
+        rate = F.col("escalations") / F.col("results")
+        alert = (F.col("results") >= min_results) & (rate > alert_rate)
+        return rows.groupBy(*ESCALATION_WINDOWS.key).agg(*sums).withColumns({"escalation_rate": rate, "alert": alert})
 
-    def apply(change: Transaction, changed: DataFrame) -> None:
-        change.upsert(ESCALATION_WINDOWS, changed)
+    def apply(change: Transaction, answers: DataFrame) -> None:
+        change.accumulate(ESCALATION_WINDOWS, combine(answers), combine)
 
-    day = F.window("created_at", "24 hours", "6 hours")
-    rate = F.col("escalations") / F.col("results")
-    windows = (
+    answers = (
         name_unknown_models(inbox.watch(store.spark, RESULTS))
         .where(F.col("escalated").isNotNull())
-        .groupBy(*EXPERIMENT, day)
-        .agg(F.count("*").alias("results"), F.count_if(F.col("escalated") == 1).alias("escalations"))
-        .withColumns(
-            {
-                "window_start": F.col("window.start"),
-                "escalation_rate": rate,
-                "alert": (F.col("results") >= min_results) & (rate > alert_rate),
-            }
+        .select(
+            *EXPERIMENT,
+            F.window("created_at", "24 hours", "6 hours")["start"].alias("window_start"),
+            F.lit(1).alias("results"),
+            (F.col("escalated") == 1).cast("int").alias("escalations"),
         )
     )
-    return start_aggregation(store, ESCALATION_WINDOWS.name, inbox, windows, apply, state_partitions=2)
+    return start_exactly_once(store, "escalation_counts", inbox, answers, apply)

@@ -1,15 +1,13 @@
 """What the standing jobs share: watching a folder, and applying each batch to a store exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ticketmill.sources import scratch
-from ticketmill.sources.files import escape_wildcards, write_parquet
+from ticketmill.sources.files import escape_wildcards
 from ticketmill.sources.store import Store, Transaction
 from ticketmill.sources.tables import Table
 
@@ -17,14 +15,6 @@ type BatchChange = Callable[[Transaction, DataFrame], None]
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_start_lock = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -51,12 +41,7 @@ class Inbox:
 
 
 def start(
-    store: Store,
-    name: str,
-    inbox: Inbox,
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    store: Store, name: str, inbox: Inbox, rows: DataFrame, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Run `handle` on each batch; after a crash it sees the last one again. Progress is kept in the store."""
 
@@ -64,7 +49,7 @@ def start(
         with scratch.scope():
             handle(batch, batch_id)
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope)
+    writer = rows.writeStream.foreachBatch(handle_in_scope)
     if inbox.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -90,38 +75,3 @@ def start_exactly_once(store: Store, name: str, inbox: Inbox, rows: DataFrame, a
                 apply(change, batch)
 
     return start(store, name, inbox, rows, handle)
-
-
-def start_aggregation(
-    store: Store, name: str, inbox: Inbox, aggregated: DataFrame, apply: BatchChange, state_partitions: int
-) -> StreamingQuery:
-    """Commit what `apply` does with the groups that each batch changed. Repeating that must be harmless.
-
-    The aggregation's state is kept in RocksDB. Its number of partitions is fixed by the job's first start.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Read back through the store's session: the batch's own has adaptive execution switched off.
-        changed = write_parquet(batch, scratch.new_folder(store.spark, "changed"))
-        with store.transaction() as change:
-            apply(change, changed)
-
-    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions)}
-    with _start_lock, _configured(store.spark, settings):
-        return start(store, name, inbox, aggregated, handle, "update")
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings just long enough for a query to copy them as it starts."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

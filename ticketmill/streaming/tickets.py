@@ -1,5 +1,7 @@
 """Standing jobs that bring tickets into a store."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,8 @@ from ticketmill.operators.constraints import ticket_fault
 from ticketmill.operators.numbering import number_rows
 from ticketmill.plans.load import REFUSED_EXPORTS, REJECTED_MESSAGES, append_pending, screen_files
 from ticketmill.sizing import KeySet, use_all_cores
-from ticketmill.sources.exports import Exports, scan_files
-from ticketmill.sources.files import escape_wildcards
+from ticketmill.sources.exports import Exports, scan_files, unread_files
+from ticketmill.sources.files import Location, escape_wildcards
 from ticketmill.sources.scratch import materialize
 from ticketmill.sources.store import Store, Transaction
 from ticketmill.sources.tables import CONTENT_COLUMNS, EXPORT_ROWS, TICKET_FEED, TICKETS, Table
@@ -22,7 +24,7 @@ from ticketmill.vocabulary import TICKET_CONTENT
 TICKET_ORIGINS = Table("ticket_origins", {"id": "bigint", "export": "string"}, key=("id",))
 
 # A digest of every ticket content that has been stored from a stream of records.
-SEEN_CONTENT = Table("seen_content", {"digest": "binary"}, key=("digest",))
+SEEN_CONTENT = Table("seen_content", {"digest": "binary"}, key=("digest",), sort_by=("digest",))
 
 # Cleaned records in which the product placeholder survived.
 QUARANTINED_RECORDS = Table("quarantined_records", {"row_id": "bigint", "export_id": "bigint", **CONTENT_COLUMNS})
@@ -35,29 +37,35 @@ TICKET_VERSIONS = Table(
 
 def ingest_exports(store: Store, inbox: Inbox) -> StreamingQuery:
     """Append the distinct clean records of each CSV export that lands. A refused file is noted and passed."""
+    pattern, looked_at = escape_wildcards(inbox.folder), set()
 
     def apply(change: Transaction, files: DataFrame) -> None:
-        screened = screen_files(Exports.from_scan(materialize(use_all_cores(files, "file_id"), "exports")))
+        exports = Exports.from_scan(materialize(use_all_cores(files, "file_id"), "exports"))
+        unread = unread_files(Location(store.spark, pattern), looked_at)
+        screened = screen_files(replace(exports, unread=unread))
         numbered = _with_new_ids(change, screened.kept.distinct())
         append_pending(change, numbered)
         change.append(TICKET_ORIGINS, numbered)
-        change.append(REFUSED_EXPORTS, screened.refused)
+        # After a restart, the unread files of earlier batches are seen again.
+        refused = screened.refused.subtract(change.read(REFUSED_EXPORTS)) if unread else screened.refused
+        change.append(REFUSED_EXPORTS, refused)
 
-    files = scan_files(inbox.reader(store.spark), escape_wildcards(inbox.folder))
+    files = scan_files(inbox.reader(store.spark), pattern)
     return start_exactly_once(store, "export_ingest", inbox, files, apply)
 
 
 def ingest_distinct_records(store: Store, inbox: Inbox) -> StreamingQuery:
     """Store each distinct ticket among the arriving export records once, however late a copy comes.
 
-    Copies must be recognised for ever, so what has been seen is a table of digests, not stream state.
+    Copies must be recognised for ever, so what has been seen is a table of digests, not stream state. Its
+    files are sorted, so a small batch reads only the pages around its own digests.
     """
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         cleaned = materialize(batch, "cleaned")
         tainted = cleaning.has_placeholder("text")
         distinct = cleaned.where(~tainted).select("digest", *TICKET_CONTENT).distinct()
-        seen = change.read(SEEN_CONTENT).join(cleaned.select("digest").distinct(), "digest", "left_semi")
+        seen = KeySet(cleaned, "digest").find(change.read(SEEN_CONTENT), "digest")
         numbered = _with_new_ids(change, distinct.join(seen, "digest", "left_anti"))
         append_pending(change, numbered)
         change.append(SEEN_CONTENT, numbered)

@@ -1,23 +1,27 @@
 """The standing job that answers tickets as they arrive."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketmill.functions.columns import is_true
 from ticketmill.inference.endpoint import Endpoint
-from ticketmill.operators.backlog import pending_work
+from ticketmill.operators.backlog import fan_out
 from ticketmill.operators.constraints import ticket_fault
 from ticketmill.plans.experiment import Run, RunOptions
-from ticketmill.plans.upkeep import mark_processed
+from ticketmill.plans.upkeep import set_processed
 from ticketmill.settings import Experiment
-from ticketmill.sizing import KeySet
+from ticketmill.sizing import KeySet, in_one_task_if_small
+from ticketmill.sources.files import observed
 from ticketmill.sources.scratch import materialize
-from ticketmill.sources.store import Store
+from ticketmill.sources.store import Store, Transaction
 from ticketmill.sources.tables import RESULTS, TICKETS, Table
 from ticketmill.streaming.runner import Inbox, claim_batch, start
-from ticketmill.vocabulary import RUN_KEY
+from ticketmill.vocabulary import EXPERIMENT, PROCESSED, VARIANTS
 
 REJECTED_TICKETS = Table("rejected_tickets", {**TICKETS.columns, "reason": "string"})
 
@@ -34,22 +38,61 @@ def triage_arrivals(
     """Store each arriving ticket that is new, and answer those that an experiment has no result for.
 
     Where an id is stored already, the stored ticket is the one answered. Tickets that break the table's rules
-    are set aside, and failed calls are logged and stay pending for a batch run. Every step looks at the store
-    first, so a batch that is repeated after a crash only does what is left.
+    are set aside, and failed calls are logged and stay pending for a poll or a batch run. A batch is looked up
+    in the store once, so one that is repeated after a crash only does what is left. Tickets, results, log and
+    status are then committed together, chunk by chunk.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(batch.where(F.col("reason").isNull()).dropDuplicates(["id"]), "arrivals")
+        batch, faults = observed(batch, count=F.count("reason"))
+        batch = in_one_task_if_small(materialize(batch, "arrivals"))
+        if faults.get["count"]:
+            with store.transaction() as change:
+                if claim_batch(change, _NAME, batch_id):
+                    change.append(REJECTED_TICKETS, batch.where(F.col("reason").isNotNull()))
+        arrivals = batch.where(F.col("reason").isNull())
         arrived = KeySet(arrivals, "id")
-        with store.transaction() as change:
-            if claim_batch(change, _NAME, batch_id):
-                change.append(TICKETS, arrivals.join(arrived.find(change.read(TICKETS), "id"), "id", "left_anti"))
-                change.append(REJECTED_TICKETS, batch.where(F.col("reason").isNotNull()))
-
-        run = Run(store, endpoint, experiments, options)
-        answered = arrived.find(store.read(RESULTS).select(*RUN_KEY).distinct(), "ticket_id")
-        run.answer(pending_work(arrived.find(store.read(TICKETS), "id"), answered, experiments))
-        mark_processed(store, among=arrived)
+        _triage(Run(store, endpoint.for_tickets(arrived), experiments, options), arrivals, arrived)
 
     reason = F.when(F.col("id").isNull(), "null_id").otherwise(ticket_fault())
     return start(store, _NAME, inbox, inbox.watch(store.spark, TICKETS).withColumn("reason", reason), handle)
+
+
+def _triage(run: Run, arrivals: DataFrame, arrived: KeySet) -> None:
+    seen = set(run.store.latest().paths.get(TICKETS.name, []))
+    known, totals = observed(_look_up(run, arrivals, arrived), stored=F.count_if("is_stored"))
+    known = materialize(known, "known")
+    asked = {experiment.variant for experiment in run.experiments}
+
+    def store_tickets(chunk: DataFrame, change: Transaction, results: DataFrame) -> None:
+        has_variant = {variant: is_true(variant) for variant in VARIANTS}
+        for variant in asked:
+            has_variant[variant] |= F.col("id").isin(results.where(F.col("variant") == variant).select("ticket_id"))
+        is_due = reduce(and_, has_variant.values()) & ~F.col("status").eqNullSafe(PROCESSED)
+        new = chunk.where("NOT is_stored").join(change.read(TICKETS, seen), "id", "left_anti")
+        if totals.get["stored"]:
+            set_processed(change, materialize(chunk.where(F.col("is_stored") & is_due).select("id"), "completed"))
+        change.append(TICKETS, new.withColumn("status", F.when(is_due, PROCESSED).otherwise(F.col("status"))))
+
+    for chunk in run.in_chunks(known, len(run.experiments)):
+        work = fan_out(chunk, run.experiments, per_experiment=["answered"]).where(~is_true("answered"))
+        run.answer_chunk(work, partial(store_tickets, chunk))
+
+
+def _look_up(run: Run, arrivals: DataFrame, arrived: KeySet) -> DataFrame:
+    """Each arrived ticket once: whether it `is_stored`, which experiments have `answered`, and under which variants.
+
+    Arrivals, stored tickets and results meet in one aggregate, so a ticket with very many rows is no burden.
+    """
+    content = F.struct(*(name for name in TICKETS.columns if name != "id"))
+    tickets = run.store.read(TICKETS).select("id", content.alias("stored"))
+    results = run.store.read(RESULTS).select(F.col("ticket_id").alias("id"), *EXPERIMENT)
+    found = arrived.find(tickets.unionByName(results, allowMissingColumns=True), "id")
+    rows = arrivals.select("id", content.alias("arrived")).unionByName(found, allowMissingColumns=True)
+    summary = rows.groupBy("id").agg(
+        F.coalesce(F.first("stored", ignorenulls=True), F.first("arrived", ignorenulls=True)).alias("ticket"),
+        (F.count("stored") > 0).alias("is_stored"),
+        F.array(*(F.bool_or(experiment.owns_row()) for experiment in run.experiments)).alias("answered"),
+        *(F.bool_or(F.col("variant") == variant).alias(variant) for variant in VARIANTS),
+    )
+    return summary.select("id", "ticket.*", "is_stored", "answered", *VARIANTS)

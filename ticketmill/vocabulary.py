@@ -10,6 +10,9 @@ FEW_SHOT = "few_shot"
 VARIANTS = (ZERO_SHOT, FEW_SHOT)
 BOTH_VARIANTS = "both"
 
+# Where a prompt template takes the ticket's text.
+TEXT_SLOT = "{{ticket_text}}"
+
 PENDING = "pending"
 PROCESSED = "processed"
 STATUSES = (PENDING, PROCESSED)
