@@ -6,7 +6,7 @@ from tests.llm.corpora import by_id, documents, edited, overlapping_texts, prose
 from ticketmill.errors import Refused
 from ticketmill.llm import queries
 from ticketmill.llm.chosen_path import ChosenPaths
-from ticketmill.llm.jaccard_join import Similarity, link_similar
+from ticketmill.llm.jaccard_join import Similarity, drop_similar, link_similar
 
 
 def test_hot_groups_chains_and_odd_texts_match_brute_force(spark):
@@ -15,8 +15,11 @@ def test_hot_groups_chains_and_odd_texts_match_brute_force(spark):
     texts += [edited(template, number, number % 4) for number in range(400)]
     texts += [f"{passage} {prose(number, 25)}" for number in range(150)]
     texts += [" ".join(long[start : start + 100]) for start in range(0, 300, 10)]
-    linked = link_similar(documents(spark, texts), Similarity(recall=0.9999, bucket_limit=32))
-    assert by_id(linked, "class_id", "n_links") == similarity_classes(texts)
+    texts += [f"{prose('flood', 60)} {number}" for number in range(300)]
+    docs, expected = documents(spark, texts), similarity_classes(texts)
+    thorough = Similarity(recall=0.9999, bucket_limit=32)
+    assert by_id(link_similar(docs, thorough), "class_id", "n_links") == expected
+    assert {row.doc_id for row in drop_similar(docs, thorough).collect()} == {row["class_id"] for row in expected}
 
 
 def test_pairs_at_the_threshold_reach_the_recall_and_those_below_are_never_linked(spark):

@@ -108,10 +108,8 @@ def map_texts(
     return renamed.select(*_restored(docs.columns, spark_type.names), *spark_type.names)
 
 
-def with_group_totals(
-    rows: DataFrame, group: Sequence[str], lowest: Column | None = None, size: Column | int = 1
-) -> DataFrame:
-    """Add `group_size`, the sum of `size`, and if asked the group's `lowest` value to rows that have a `key`.
+def with_group_totals(rows: DataFrame, group: Sequence[str], lowest: Column | None = None, **sums: Column) -> DataFrame:
+    """Add `group_size`, and if asked the group's `lowest` value and other `sums`, to rows that have a `key`.
 
     Groups are counted and joined back in salted parts, so one of any size is spread over many tasks. There are
     about as many parts as tasks, since the parts of a group are added up in one place.
@@ -119,7 +117,9 @@ def with_group_totals(
     salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(salts)))
     whole_group = Window.partitionBy(*group)
-    parts, totals = [F.sum(F.lit(size)).alias("group_size")], {"group_size": F.sum("group_size").over(whole_group)}
+    sums = {"group_size": F.lit(1), **sums}
+    parts = [F.sum(amount).alias(name) for name, amount in sums.items()]
+    totals = {name: F.sum(name).over(whole_group) for name in sums}
     if lowest is not None:
         parts.append(F.min(lowest).alias("lowest"))
         totals["lowest"] = F.min("lowest").over(whole_group)

@@ -3,6 +3,10 @@
 Documents with the same words become one weighted set. The chosen-path search connects the sets that may be
 similar, and within each group of candidates the true similarities are then worked out in tiles. Only link
 counts and spanning edges leave a tile, so no step has a row for every pair.
+
+A large group is first compared with one pivot. The members close to it form a core whose pairs are all linked,
+by the triangle inequality of the Jaccard distance. Only pairs with a member of the rim are left to compare, so
+a flood of close copies costs time in proportion to its size.
 """
 
 from dataclasses import dataclass
@@ -11,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.errors import Refused
@@ -66,6 +70,11 @@ class Similarity:
         if self.shingle_words < 1 or self.bucket_limit < 2:
             raise Refused("A shingle needs a word, and a bucket room for two sets.")
 
+    @property
+    def least(self) -> Fraction:
+        """The threshold as an exact ratio, so that 4 shingles of 5 reach 0.8."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def link_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `class_id`, `n_links` and `kept` to each document.
@@ -78,16 +87,21 @@ def link_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     without words, null included, is linked to nothing.
     """
     corpus = Corpus(docs)
-    return corpus.attach(_classes(corpus, similarity).withColumn("kept", F.col("key") == F.col("class_id")), "inner")
+    classes = _classes(corpus, similarity, core_similarity=(1 + similarity.least) / 2)
+    return corpus.attach(classes.withColumn("kept", F.col("key") == F.col("class_id")), "inner")
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that `link_similar` keeps, with their columns unchanged."""
+    """The documents that `link_similar` keeps, with their columns unchanged.
+
+    Links needn't be counted here, so the core takes in every set that is linked to the pivot at all.
+    """
     corpus = Corpus(docs)
-    return corpus.attach(_classes(corpus, similarity).where("key != class_id").select("key"), "left_anti")
+    classes = _classes(corpus, similarity, core_similarity=similarity.least)
+    return corpus.attach(classes.where("key != class_id").select("key"), "left_anti")
 
 
-def _classes(corpus: Corpus, similarity: Similarity) -> DataFrame:
+def _classes(corpus: Corpus, similarity: Similarity, core_similarity: Fraction) -> DataFrame:
     with workspace(corpus.spark, "classes") as keep:
         schema = "shingles bigint, wording bigint, samples binary, sketch binary"
         sketched = map_texts(corpus.texts, partial(_sketch, similarity=similarity), schema, piece_bytes=2**18)
@@ -97,7 +111,8 @@ def _classes(corpus: Corpus, similarity: Similarity) -> DataFrame:
         sets = copies.where("key = lowest").drop("lowest").withColumnRenamed("group_size", "weight")
 
         search = ChosenPaths(similarity.threshold, similarity.recall, similarity.bucket_limit, similarity.seed)
-        tiles = materialize(_verify(component_roots(search.candidate_edges(sets)), sets, corpus, similarity), "tiles")
+        groups = _groups(component_roots(search.candidate_edges(sets)), sets)
+        tiles = materialize(_verify(groups, corpus, similarity, core_similarity), "tiles")
         roots = component_roots(tiles.where("key != root"))
         linked = tiles.groupBy("key").agg(F.sum("links").alias("links")).join(roots, "key", "left")
         linked = materialize(linked.withColumnRenamed("key", "lowest"), "linked")
@@ -110,35 +125,66 @@ def _classes(corpus: Corpus, similarity: Similarity) -> DataFrame:
         return keep(classes.union(sketched.where("shingles = 0").select("key", "key", F.lit(0))))
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, corpus: Corpus, similarity: Similarity) -> DataFrame:
-    """Per tile and set with a link in it: the documents that it `links` to, and the lowest set connected to it."""
+def _groups(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each candidate with its group's `root` and `total` load. The `pivot` is the set with most documents."""
     members = candidates.union(candidates.select(F.col("root").alias("key"), "root").distinct())
-    loaded = members.join(sets.select("key", "weight", "shingles"), "key")
-    load = F.col("group_size")
-    blocks = F.greatest(F.least(F.ceil(load / _SMALL_BLOCK), F.lit(_ENOUGH_BLOCKS)), F.ceil(load / _LARGE_BLOCK))
-    own_load = F.least(F.greatest("shingles", F.lit(_LEAST_LOAD)), F.lit(_LARGE_BLOCK))
-    blocked = with_group_totals(materialize(loaded, "candidates"), ["root"], size=own_load).select(
-        "key", "root", "weight", blocks.alias("blocks"), F.pmod(F.xxhash64("key"), blocks).alias("block")
+    load = F.least(F.greatest("shingles", F.lit(_LEAST_LOAD)), F.lit(_LARGE_BLOCK))
+    loaded = materialize(members.join(sets.select("key", "weight", load.alias("load")), "key"), "candidates")
+    totals = with_group_totals(loaded, ["root"], F.struct(-F.col("weight"), "key"), total=F.col("load"))
+    return materialize(totals.select(*loaded.columns, "total", F.col("lowest.key").alias("pivot")), "groups")
+
+
+def _verify(groups: DataFrame, corpus: Corpus, similarity: Similarity, core_similarity: Fraction) -> DataFrame:
+    """Rows that give a set some of its `links` to other documents, and a `root` that it is connected to."""
+    compare = partial(_compare_groups, corpus=corpus, width=similarity.shingle_words)
+    large = groups.where(F.col("total") > 2 * _SMALL_BLOCK)
+    if large.isEmpty():
+        return compare(groups.withColumns({"in_core": F.lit(False), "rim": F.col("total")}), similarity.least)
+
+    against_pivot = large.withColumns({"in_core": F.col("key") != F.col("pivot"), "rim": F.lit(1)})
+    close = materialize(compare(against_pivot, core_similarity).select("key").distinct(), "close")
+    marked = groups.join(close.withColumn("in_core", F.lit(True)), "key", "left").fillna(False)
+    in_core = F.col("in_core")
+    marked = with_group_totals(
+        marked,
+        ["root"],
+        F.when(in_core, F.col("key")),
+        core_weight=F.when(in_core, F.col("weight")),
+        rim=F.when(in_core, 0).otherwise(F.col("load")),
     )
-    texts = sieve(corpus.texts, members).join(blocked.hint("shuffle_hash"), "key")
-    dealt = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = dealt.withColumn("tile", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
+    marked = materialize(marked, "cores")
+    within_core = marked.where(in_core).select("key", "lowest", F.col("core_weight") - F.col("weight"))
+    return compare(marked, similarity.least).union(within_core)
+
+
+def _compare_groups(groups: DataFrame, least: Fraction, corpus: Corpus, width: int) -> DataFrame:
+    """Compare each set that isn't `in_core` with its whole group. Those sets' load is `rim`, and their blocks lead."""
+
+    def blocks_for(load: Column) -> Column:
+        return F.greatest(F.least(F.ceil(load / _SMALL_BLOCK), F.lit(_ENOUGH_BLOCKS)), F.ceil(load / _LARGE_BLOCK))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, similarity)
+        return _compare_tile(tile, least, width)
 
-    return tiled.groupBy("root", "tile").applyInArrow(compare, "key bigint, root bigint, links bigint")
+    rim, core, draw = blocks_for(F.col("rim")), blocks_for(F.col("total") - F.col("rim")), F.xxhash64("key")
+    block = F.when(F.col("in_core"), rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
+    partners = F.when(F.col("in_core"), rim).otherwise(rim + core)
+    open_groups = groups.where("rim > 0")
+    blocked = open_groups.select("key", "root", "weight", block.alias("block"), partners.alias("partners"))
+    texts = sieve(corpus.texts, open_groups).join(blocked.hint("shuffle_hash"), "key")
+    dealt = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    tiled = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    return tiled.groupBy("root", "first", "second").applyInArrow(compare, "key bigint, root bigint, links bigint")
 
 
-def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _compare_tile(tile: pa.Table, least: Fraction, width: int) -> pa.Table:
     """All pairs within one block, or all pairs across two."""
     tile = tile.sort_by("key")
     keys, weights, block, other = (tile[name].to_numpy() for name in ("key", "weight", "block", "other"))
     left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
-    shingles, bounds = _shingles(Texts.of(tile["text"].combine_chunks()), similarity.shingle_words)
+    shingles, bounds = _shingles(Texts.of(tile["text"].combine_chunks()), width)
     sizes, shared = _overlaps(shingles, bounds, left, right)
 
-    least = Fraction(str(similarity.threshold)).limit_denominator(10**6)
     united = sizes[left, None] + sizes[right] - shared
     is_pair = (left[:, None] < right) | (block[left, None] != block[right])
     rows, columns = np.nonzero(is_pair & (shared * least.denominator >= united * least.numerator))
