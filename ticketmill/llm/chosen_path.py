@@ -94,8 +94,9 @@ class ChosenPaths:
             frontier = crowded.join(dense, "path", "left_anti").withColumn("paths", F.array("path"))
             splits = _SPLITS_PER_PASS
         compare = partial(_link_similar, min_agreement=self.min_agreement)
-        edges.append(_buckets(reduce(DataFrame.union, small)).mapInArrow(compare, "key bigint, root bigint"))
-        return reduce(DataFrame.union, edges), depth
+        compared = _buckets(reduce(DataFrame.union, small)).mapInArrow(compare, "key bigint, root bigint")
+        # A repeated task may connect the same sets by other edges, so they are written down before any shuffle.
+        return reduce(DataFrame.union, edges, materialize(compared, "compared")), depth
 
     def _split(self, frontier: DataFrame, times: int, sets: DataFrame) -> DataFrame:
         """The members of the buckets that lie so many splits below the frontier's `paths`. A lone set drops out."""

@@ -7,6 +7,7 @@ bucket that the record goes to.
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -21,15 +22,21 @@ type Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 FAN_OUT = 4096
 
 _BLOCK_RECORDS = 2**19
-_PARCELS = pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("parcel", pa.binary())])
+_PARCELS = pa.schema([("target", pa.int32()), ("size", pa.int32()), ("parcel", pa.binary())])
 
 
 def send(rows: DataFrame, produce: Producer, fields: int, buckets: int, fan_out: int = FAN_OUT) -> DataFrame:
     """Parcels of the records that `produce` makes of each partition, arranged for `receive`.
 
     A block is cut into at most `fan_out` parcels, so that they stay large. With more buckets than that,
-    records travel in several hops, each to some bucket within a narrower range, and a task has several buckets.
+    records travel in several hops, each to a narrower range of buckets, and a task has several buckets.
+
+    A task that is repeated must produce the same records, since some readers may have those of its first attempt.
     """
+
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return in_blocks(_unpack(content, fields, size) for _, size, content in _parcels(batches))
+
     span = 1
     while span * fan_out < buckets:
         span *= fan_out
@@ -37,14 +44,13 @@ def send(rows: DataFrame, produce: Producer, fields: int, buckets: int, fan_out:
     parcels = _hop(rows, produce, buckets, span, partitions)
     while span > 1:
         span //= fan_out
-        parcels = _hop(parcels, lambda batches: receive(batches, fields), buckets, span, partitions)
+        parcels = _hop(parcels, forward, buckets, span, partitions)
     return parcels
 
 
 def receive(batches: Iterator[pa.RecordBatch], fields: int) -> Iterator[np.ndarray]:
     """The records of each bucket in one partition of what `send` returned."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for _, parcels in groupby(rows, itemgetter(0)):
+    for _, parcels in groupby(_parcels(batches), itemgetter(0)):
         _, sizes, contents = zip(*parcels)
         records = np.empty((fields, sum(sizes)), np.int64)
         for start, size, content in zip(bounds_of(sizes), sizes, contents):
@@ -66,20 +72,26 @@ def in_blocks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _hop(rows: DataFrame, produce: Producer, buckets: int, span: int, partitions: int) -> DataFrame:
+    """Send each record to its range of `span` buckets. Where ranges are few, several tasks share each."""
+    n_ranges = ceil(buckets / span)
+    sharing = max(1, partitions // n_ranges)
+
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, block in enumerate(produce(batches), TaskContext.get().partitionId() * 7919):
-            lowest = block[0] // span * span
-            order = stable_order(lowest)
-            firsts = np.flatnonzero(run_starts(lowest[order]))
-            if not len(firsts):
-                continue
-            parcels = [_pack(block.take(members, axis=1)) for members in np.split(order, firsts[1:])]
-            lowest = lowest[order[firsts]]
-            targets = lowest + turn % np.minimum(span, buckets - lowest)
-            yield pa.record_batch([targets, np.diff(firsts, append=len(order)), parcels], schema=_PARCELS)
-
-    dealt = rows.mapInArrow(address, "bucket int, size int, parcel binary").repartitionById(partitions, "bucket")
-    return dealt if partitions == buckets else dealt.sortWithinPartitions("bucket")
+        for block in produce(batches):
+            targets = block[0] // span * sharing + TaskContext.get().partitionId() % sharing
+            order = stable_order(targets)
+            firsts = np.flatnonzero(run_starts(targets[order]))
+            if len(firsts):
+                parcels = [_pack(block.take(members, axis=1)) for members in np.split(order, firsts[1:])]
+                sizes = np.diff(firsts, append=len(order))
+                yield pa.record_batch([targets[order[firsts]], sizes, parcels], schema=_PARCELS)
+
+    dealt = rows.mapInArrow(address, "target int, size int, parcel binary").repartitionById(partitions, "target")
+    return dealt if n_ranges <= partitions else dealt.sortWithinPartitions("target")
+
+
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
 
 def _pack(records: np.ndarray) -> bytes:

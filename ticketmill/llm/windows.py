@@ -96,7 +96,8 @@ def repeated_spans(
             spans = span_column(Slices(starts, stops, np.append(firsts, len(keys))))
             yield pa.record_batch({"key": keys[firsts], "spans": spans})
 
-    by_window = send(rows, count_in_blocks, 5, buckets)
+    # What a block settles depends on its rows, so a task that is repeated has to see them in the same order.
+    by_window = send(rows.sortWithinPartitions("key"), count_in_blocks, 5, buckets)
     return send(by_window, count_across_blocks, 4, buckets).mapInArrow(merge, f"key bigint, spans {SPANS}")
 
 
