@@ -102,6 +102,15 @@ def test_results_lie_in_ticket_order_and_their_highest_id_is_kept_current(spark,
         fill(store, RESULTS, [result(next_id, 1)])
 
 
+def test_an_adopted_folder_is_partly_rewritten_whatever_its_layout(spark, three_files, tmp_path):
+    nested = frame(spark, RESULTS, [result(1, 1), result(2, 2)]).withColumn("day", F.col("id"))
+    nested.write.partitionBy("day").parquet(str(tmp_path / "outside"))
+    with three_files.transaction() as change:
+        change.adopt(RESULTS, [Location(spark, str(tmp_path / "outside")).uri])
+        change.upsert(RESULTS, frame(spark, RESULTS, [result(2, 9)]))
+    assert tuples(three_files.read(RESULTS), "id", "ticket_id") == [(1, 1), (2, 9)]
+
+
 def test_a_store_can_be_moved(spark, three_files, tmp_path):
     Path(three_files.root.path).rename(tmp_path / "moved")
     assert Store(spark, str(tmp_path / "moved")).read(TICKETS).count() == 30

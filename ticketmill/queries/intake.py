@@ -7,7 +7,7 @@ from ticketmill.errors import refusal_logged
 from ticketmill.operators import cleaning, sampling
 from ticketmill.plans import load
 from ticketmill.sources import scratch
-from ticketmill.sources.exports import WHOLE_FILE_BYTES, Exports, archive_id, unpack_archive
+from ticketmill.sources.exports import WHOLE_FILE_BYTES, Exports, archive_id, scan_files, unpack_archive
 from ticketmill.sources.snapshot import Snapshot
 from ticketmill.sources.tables import EXPORT_FILES, EXPORT_ROWS, TICKET_FEED, TICKETS
 from ticketmill.sources.ticket_csv import read_ticket_csv, write_ticket_csv
@@ -15,12 +15,12 @@ from ticketmill.sources.ticket_csv import read_ticket_csv, write_ticket_csv
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The five required fields of every record in the CSV exports, whatever each file's layout."""
-    return _export_files(Snapshot(spark, folder)).records().withColumn("file_id", archive_id("file_id"))
+    return csv_scan(spark, folder, WHOLE_FILE_BYTES)
 
 
 def csv_scan(spark: SparkSession, folder: str, whole_file_bytes: int = 2**16) -> DataFrame:
     """The same records, with every file over `whole_file_bytes` split across tasks as a huge export would be."""
-    exports = _export_files(Snapshot(spark, folder), whole_file_bytes)
+    exports = Exports.from_scan(scan_files(spark.read, _export_folder(Snapshot(spark, folder)), whole_file_bytes))
     return exports.records().withColumn("file_id", archive_id("file_id"))
 
 
@@ -115,14 +115,15 @@ def insert_feed_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load_exports(snapshot: Snapshot, options: load.LoadOptions) -> DataFrame:
     store = snapshot.trial_store()
+    exports = Exports.from_path(snapshot.spark, _export_folder(snapshot))
     with refusal_logged():
-        load.load_tickets(store, load.screen_files(_export_files(snapshot)), options)
+        load.load_tickets(store, load.screen_files(exports), options)
     return store.read(TICKETS)
 
 
-def _export_files(snapshot: Snapshot, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Exports:
-    """The archived exports, restored byte for byte as CSV files and read from there."""
+def _export_folder(snapshot: Snapshot) -> str:
+    """A folder in which the archived exports are restored, byte for byte, as CSV files."""
     unpacked = scratch.new_folder(snapshot.spark, "exports")
     unpacked.make_folder()
     unpack_archive(snapshot.read(EXPORT_FILES).withColumn("name", F.format_string("%d.csv", "file_id")), unpacked)
-    return Exports.from_path(snapshot.spark, unpacked.pattern, whole_file_bytes)
+    return unpacked.pattern

@@ -221,7 +221,7 @@ class Transaction:
     def _swap(self, table: Table, old_paths: Sequence[str], rows: DataFrame) -> DataFrame:
         dropped = set(old_paths)
         others = set(self.paths_of(table)) - dropped
-        opened = others & {file.rsplit("/", up)[0] for file in dropped for up in (1, 1 + len(table.partition_by))}
+        opened = others & {file.rsplit("/", up)[0] for file in dropped for up in range(file.count("/"))}
         spared = set(map(canonical_uri, table.read(self.store.spark, list(opened)).inputFiles())) - dropped
         self.paths[table.name] = sorted(others - opened | spared)
         return self.append(table, rows)
