@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, frame, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose
 from ticketmill.llm import queries
 from ticketmill.llm.chain import Chain
 from ticketmill.llm.labelled import Sample, SampleBound, draw_sample, is_held_out, known_labels
@@ -80,6 +80,13 @@ def test_the_sample_keeps_its_bounds_and_whole_texts(spark):
     assert 900 < sum(len(text.encode()) for text in sample) <= 1_000
 
 
+def test_copies_with_one_label_enter_the_sample_once(spark):
+    original = prose("original", 200)
+    texts = [original, original, edited(original, 1, 2), prose("other", 200), edited(original, 2, 2)]
+    known = spark.createDataFrame(pa.table({"doc_id": range(5), "label": [0, 0, 0, 0, 1]}))
+    assert draw_sample(documents(spark, texts), known, SampleBound()).texts.to_pylist() == [original, *texts[3:]]
+
+
 def test_forward_backward_equals_summing_over_all_labellings():
     random = np.random.default_rng(0)
     counts = np.array([3, 0, 1, 9, 2])

@@ -20,18 +20,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.errors import Refused
 from ticketmill.functions.columns import or_zero
-from ticketmill.llm.arrays import (
-    HASH_BASES,
-    bounds_of,
-    group_sums,
-    in_longer_run,
-    lowest_connected,
-    owners,
-    ranges,
-    rolling_hashes,
-    run_starts,
-    scramble,
-)
+from ticketmill.llm.arrays import group_sums, in_longer_run, lowest_connected, owners, ranges, run_starts, scramble
 from ticketmill.llm.chosen_path import ChosenPaths, minhashes
 from ticketmill.llm.components import component_roots
 from ticketmill.llm.corpus import Corpus, map_texts, sieve, with_group_totals, workspace
@@ -182,7 +171,7 @@ def _compare_tile(tile: pa.Table, least: Fraction, width: int) -> pa.Table:
     tile = tile.sort_by("key")
     keys, weights, block, other = (tile[name].to_numpy() for name in ("key", "weight", "block", "other"))
     left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
-    shingles, bounds = _shingles(Texts.of(tile["text"].combine_chunks()), width)
+    shingles, bounds = Texts.of(tile["text"].combine_chunks()).shingles(width)
     sizes, shared = _overlaps(shingles, bounds, left, right)
 
     united = sizes[left, None] + sizes[right] - shared
@@ -216,16 +205,7 @@ def _overlaps(
 
 
 def _sketch(texts: Texts, similarity: Similarity) -> dict:
-    shingles, bounds = _shingles(texts, similarity.shingle_words)
+    shingles, bounds = texts.shingles(similarity.shingle_words)
     counts = np.diff(bounds)
     wording = group_sums(scramble(shingles + ranges(0, counts).view(np.uint64)), bounds, np.uint64)
     return {"shingles": counts, "wording": wording.view(np.int64), **minhashes(shingles, bounds, similarity.seed)}
-
-
-def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of each shingle in order, and the bounds of the texts among them."""
-    words = texts.words()
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    firsts = ranges(words.bounds[:-1], counts)
-    stops = firsts + np.repeat(np.minimum(words.counts, width), counts)
-    return rolling_hashes(texts.hashes(words.starts, words.stops), firsts, stops, HASH_BASES[0]), bounds_of(counts)

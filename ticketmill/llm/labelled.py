@@ -1,6 +1,7 @@
 """The labelled documents that a classifier learns from."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,12 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.hashing import random_key
 from ticketmill.llm.corpus import text_or_empty
+from ticketmill.llm.texts import pieces
 from ticketmill.vocabulary import DEFAULT_SEED
 
+_SHINGLE_WORDS = 5
+_SKETCH_SHINGLES = 32
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -40,7 +45,10 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def draw_sample(docs: DataFrame, known: DataFrame, bound: SampleBound) -> Sample:
-    """Draw ids by the sizes of their texts, then fetch only those texts. Equal texts count once."""
+    """Draw ids by the sizes of their texts, then fetch only those texts.
+
+    Copies and near copies count once, or every rare word in a much-copied text would seem to bring its label.
+    """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     sizes = texts.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.sum(F.octet_length("text")).alias("n_bytes"))
     drawn = sizes.join(known, "doc_id").orderBy(random_key(bound.seed, "sample", "doc_id"), "doc_id")
@@ -52,10 +60,22 @@ def draw_sample(docs: DataFrame, known: DataFrame, bound: SampleBound) -> Sample
             rows_left, bytes_left = rows_left - n_rows, bytes_left - n_bytes
     wanted = pa.table({"doc_id": pa.array(chosen, pa.int64()), "label": pa.array(chosen.values(), pa.int32())})
     fetched = texts.join(F.broadcast(docs.sparkSession.createDataFrame(wanted)), "doc_id")
-    distinct = fetched.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-    table = distinct.toArrow().sort_by("doc_id")
+    table = fetched.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    table = table.filter(_is_novel(table["text"].combine_chunks(), table["label"].to_numpy()))
     return Sample(wanted["doc_id"].combine_chunks(), table["text"].combine_chunks(), table["label"].to_numpy())
 
 
+def _is_novel(column: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Marks each text unless most of its lowest shingles have come up in earlier texts with its label."""
+    seen, marks = (set(), set()), []
+    for rows, texts in pieces(column):
+        shingles, bounds = texts.shingles(_SHINGLE_WORDS)
+        for label, (start, stop) in zip(labels[rows], pairwise(bounds)):
+            lowest = set(np.sort(shingles[start:stop])[:_SKETCH_SHINGLES].tolist())
+            marks.append(2 * len(lowest & seen[label]) <= len(lowest))
+            seen[label].update(lowest)
+    return np.array(marks, bool)
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)

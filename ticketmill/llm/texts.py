@@ -7,7 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ticketmill.llm.arrays import GOLDEN, bounds_of, group_sums, owners, portions, ranges, scramble
+from ticketmill.llm.arrays import (
+    GOLDEN,
+    HASH_BASES,
+    bounds_of,
+    group_sums,
+    owners,
+    portions,
+    ranges,
+    rolling_hashes,
+    scramble,
+)
 
 # Working on about this many bytes at a time keeps the arrays of a step in the processor's caches.
 PIECE_BYTES = 2**19
@@ -103,6 +113,14 @@ class Texts:
         hashes[longer] += group_sums(scramble(tails ^ scramble(offsets)), bounds_of(counts), np.uint64)
         return hashes
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each run of `width` words, and the texts' bounds among them. Fewer words make one shingle."""
+        words = self.words()
+        counts = np.maximum(words.counts - width + 1, words.counts > 0)
+        firsts = ranges(words.bounds[:-1], counts)
+        stops = firsts + np.repeat(np.minimum(words.counts, width), counts)
+        return rolling_hashes(self.hashes(words.starts, words.stops), firsts, stops, HASH_BASES[0]), bounds_of(counts)
+
     def codes(self, marked: np.ndarray, runs: Slices) -> np.ndarray:
         """Small integers for the `runs` of marked bytes, equal exactly where the bytes are."""
         packed = Texts(self.data[marked], bounds_of(runs.lengths))
