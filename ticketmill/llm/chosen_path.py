@@ -115,7 +115,7 @@ class ChosenPaths:
             F.col("paths").cast("array<bigint>"),
             lambda paths, _: F.flatten(F.transform(paths, children)),
         )
-        placed = frontier.select("key", F.explode(below).alias("path"))
+        placed = materialize(frontier.select("key", F.explode(below).alias("path")), "paths")
         together = with_group_totals(placed, ["path"], F.col("key")).where("group_size > 1")
         return materialize(together.join(sets.select("key", "samples", "sketch"), "key"), "buckets")
 
