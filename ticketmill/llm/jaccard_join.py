@@ -159,11 +159,18 @@ def _compare_groups(groups: DataFrame, least: Fraction, corpus: Corpus, width: i
     block = F.when(F.col("in_core"), rim + F.pmod(draw, core)).otherwise(F.pmod(draw, rim))
     partners = F.when(F.col("in_core"), rim).otherwise(rim + core)
     open_groups = groups.where("rim > 0")
-    blocked = open_groups.select("key", "root", "weight", block.alias("block"), partners.alias("partners"))
+    layout = [block.alias("block"), (rim + core).alias("blocks"), partners.alias("partners")]
+    blocked = open_groups.select("key", "root", "weight", *layout)
     texts = sieve(corpus.texts, open_groups).join(blocked.hint("shuffle_hash"), "key")
     dealt = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-    tiled = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-    return tiled.groupBy("root", "first", "second").applyInArrow(compare, "key bigint, root bigint, links bigint")
+
+    # A group's tiles are numbered without gaps and go to tasks in turn. Hashing would heap them up by chance.
+    first, second = F.least("block", "other"), F.greatest("block", "other")
+    tiled = dealt.withColumn("tile", first * F.col("blocks") - F.shiftright(first * (first + 1), 1) + second)
+    tasks = int(corpus.spark.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash("root") + F.col("tile"), F.lit(tasks)).cast("int")
+    spread = tiled.withColumn("task", task).repartitionById(tasks, "task")
+    return spread.groupBy("task", "root", "tile").applyInArrow(compare, "key bigint, root bigint, links bigint")
 
 
 def _compare_tile(tile: pa.Table, least: Fraction, width: int) -> pa.Table:
