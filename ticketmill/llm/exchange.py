@@ -19,7 +19,7 @@ from ticketmill.llm.arrays import bounds_of, run_starts, stable_order
 
 type Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
-FAN_OUT = 4096
+FAN_OUT = 8192
 
 _BLOCK_RECORDS = 2**19
 _PARCELS = pa.schema([("target", pa.int32()), ("size", pa.int32()), ("parcel", pa.binary())])
