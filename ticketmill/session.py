@@ -11,6 +11,10 @@ _CONFIGURATION = {
     "spark.speculation": "false",
     # Recording the call site of every column expression slows down building plans several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream batches and iterative jobs repeat their plans, whose generated classes outnumber the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each stream compiles those classes anew. No job adds artifacts of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
