@@ -2,12 +2,15 @@ import random
 from itertools import compress
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import covered_by_repeats, digest, spans_of
 from tests.llm.corpora import by_id, documents, overlapping_texts, prose, sample_texts
+from ticketmill.errors import Refused, WriteConflict
 from ticketmill.llm import queries
-from ticketmill.llm.suffix_dedup import SuffixIndex, remove_repeated_bytes
+from ticketmill.llm.suffix_dedup import SuffixIndex, cut_spans, remove_repeated_bytes
 
 
 def expected_rows(texts: list[str | None], width: int) -> list[dict]:
@@ -37,20 +40,48 @@ def test_matches_brute_force(spark, configure, make_texts, width, batches):
     assert by_id(remove_repeated_bytes(documents(spark, texts), width, batches), *expected[0]) == expected
 
 
-def test_levels_merge_like_a_binary_counter_and_still_match(spark):
+def test_levels_merge_like_a_binary_counter_and_still_match(spark, tmp_path):
     passage = prose("passage", 30)
     texts = documents(spark, [f"<{passage}>", *(prose(seed, 30) for seed in range(3)), f"[{passage}]"])
-    index, shapes = SuffixIndex(min_match=50), []
+    texts = texts.withColumnRenamed("doc_id", "key")
+    index, shapes = SuffixIndex(spark, str(tmp_path), min_match=50), []
     for batch in range(5):
-        index.add(texts.where(F.col("doc_id") == batch).select(F.col("doc_id").alias("key"), "text"))
+        index.add(texts.where(F.col("key") == batch))
         shapes.append([level.batches for level in index.levels])
     assert shapes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
     suffixes = index.levels[0].entries.toArrow()["suffix"].to_pylist()
     assert suffixes == sorted(suffixes)
-    covered = {key: {place for span in spans for place in range(*span)} for key, spans in index.repeats().collect()}
+    assert index.obsolete_folders() == []
+    repeats = index.repeats(texts).collect()
+    covered = {key: {place for span in spans for place in range(*span)} for key, spans in repeats}
     assert covered == dict.fromkeys([0, 4], set(range(1, len(passage.encode()) + 1)))
 
 
+def test_an_index_is_reopened_and_outlives_failed_and_rival_batches(spark, tmp_path):
+    texts, folder = [*coin_tosses(), None], str(tmp_path / "index [1]")
+    docs = documents(spark, texts).withColumn("key", F.col("doc_id").cast("int"))
+    rival = SuffixIndex(spark, folder, 17)
+    for batch in range(2):
+        SuffixIndex(spark, folder, 17).add(docs.where(F.col("key") % 3 == batch))
+    with pytest.raises(WriteConflict):
+        rival.add(docs)
+    with pytest.raises(Refused):
+        SuffixIndex(spark, folder, 18)
+
+    index = SuffixIndex(spark, folder, 17)
+    earlier = {level.folder.path for level in index.levels}
+    with pytest.raises((Py4JJavaError, PySparkException), match="unreadable"):
+        index.add(docs.withColumn("text", F.raise_error("unreadable")))
+    assert index.batches == SuffixIndex(spark, folder, 17).batches == 2
+    index.add(docs.where(F.col("key") % 3 == 2))
+
+    index, expected = SuffixIndex(spark, folder, 17), expected_rows(texts, 17)
+    assert [level.batches for level in index.levels] == [2, 1]
+    assert earlier <= set(rival.obsolete_folders())
+    assert {level.folder.path for level in index.levels}.isdisjoint(rival.obsolete_folders())
+    assert by_id(cut_spans(docs.join(index.repeats(docs), "key", "left")), *expected[0]) == expected
+
+
 def test_query_on_sample_data(spark, small):
     expected = expected_rows(sample_texts(small), 400)
     for row in expected:

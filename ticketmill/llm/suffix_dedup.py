@@ -10,6 +10,7 @@ context are a long match. Neighbours that share the suffix only are where a matc
 each window is checked.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,18 +18,18 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ticketmill.errors import Refused
+from ticketmill.errors import Refused, WriteConflict
 from ticketmill.llm.arrays import GOLDEN, group_sums, merge_spans, ranges, scramble
-from ticketmill.llm.corpus import Corpus, map_texts, sieve, workspace
+from ticketmill.llm.corpus import Corpus, map_texts, sieve, text_or_empty, workspace
 from ticketmill.llm.texts import Slices, Texts, pieces
 from ticketmill.llm.windows import SPANS, Windows, read_spans, repeated_spans, span_column, spans_or_none
 from ticketmill.session import ship_with_tasks
 from ticketmill.sources import scratch
-from ticketmill.sources.files import OwnFolder, write_parquet
+from ticketmill.sources.files import Location, OwnFolder
 
 _SUFFIX_BYTES = 64
 _SUFFIX_ORDER = ("suffix", "context", "key", "start")
@@ -53,13 +54,19 @@ def remove_repeated_bytes(docs: DataFrame, min_match: int = 400, batches: int =
     """
     if batches < 1:
         raise Refused("There must be at least one batch.")
-    index, corpus = SuffixIndex(min_match), Corpus(docs)
+    corpus = Corpus(docs)
     with workspace(corpus.spark, "repeats") as keep:
+        index = SuffixIndex(corpus.spark, scratch.new_folder(corpus.spark, "suffixes").path, min_match)
         for batch in range(batches):
             index.add(corpus.texts.where(F.pmod(F.xxhash64("key"), F.lit(batches)) == batch))
-        spans = keep(index.repeats().withColumnRenamed("spans", "removed_spans"))
+        spans = keep(index.repeats(corpus.texts))
+    return cut_spans(corpus.attach(spans))
+
+
+def cut_spans(docs: DataFrame) -> DataFrame:
+    """Merge each row's `removed_spans`, of which null means none, and add `n_bytes`, `n_removed` and `kept_bytes`."""
     schema = f"removed_spans {SPANS}, n_bytes bigint, n_removed bigint, kept_bytes binary"
-    return map_texts(corpus.attach(spans), _cut_bytes, schema, spans_or_none("removed_spans"))
+    return map_texts(docs, _cut_bytes, schema, spans_or_none("removed_spans"))
 
 
 @dataclass(frozen=True)
@@ -67,67 +74,115 @@ class Level:
     """The suffix array of a number of batches."""
 
     batches: int
-    entries: DataFrame
-    folder: OwnFolder
+    folder: Location
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.folder.spark.read.schema(_ENTRIES).parquet(self.folder.pattern)
+
+    @property
+    def entries(self) -> DataFrame:
+        return self.rows.where("suffix IS NOT NULL")
 
 
 class SuffixIndex:
     """Suffix arrays over a corpus that grows batch by batch, and the matches found so far.
 
     Levels of equally many batches merge into one of twice as many, like the digits of a binary counter. So
-    `n` batches lie in about log2(n) levels, and each entry has been rewritten that often. The tables are in
-    the shared scratch folder and last as long as the application.
+    `n` batches lie in about log2(n) levels, and each entry has been rewritten that often.
+
+    The tables are Parquet under the shared `folder`, where a later application finds them and goes on. A batch
+    counts once a small note names its tables, so one that fails leaves the index as it was.
     """
 
-    def __init__(self, min_match: int = 400):
+    def __init__(self, spark: SparkSession, folder: str, min_match: int = 400):
         if min_match < 1:
             raise Refused("A match needs at least one byte.")
-        self.min_match = min_match
-        self.levels: list[Level] = []
-        self._texts: list[DataFrame] = []
-        self._matches: list[DataFrame] = []
+        self.spark, self.folder, self.min_match = spark, folder, min_match
+        self._tables, self._notes = Location(spark, folder) / "tables", Location(spark, folder) / "batches"
+        notes = [json.loads((self._notes / name).read_text()) for name in self._notes.names() if name.endswith(".json")]
+        latest = notes[-1] if notes else {"min_match": min_match, "levels": []}
+        if latest["min_match"] != min_match:
+            raise Refused(f"The index in {folder} is for matches of {latest['min_match']} bytes.")
+        self.levels = [Level(batches, self._tables / name) for batches, name in latest["levels"]]
+        self._matches = [self._tables / note["matches"] for note in notes]
+
+    @property
+    def batches(self) -> int:
+        """How many batches are in the index. A job that is started again skips that many."""
+        return len(self._matches)
 
     def add(self, texts: DataFrame) -> None:
         """Index a batch of `key` and `text`, and note its matches with itself and with all earlier batches.
 
-        Keys must be unique across the batches, and texts not null.
+        Keys must be unique across the batches and not null. A null text is empty. No earlier text is read.
+        Raises `WriteConflict` if another job has added a batch since this one opened the index.
         """
         ship_with_tasks()
-        self._merge_equal_levels()
-        folder = scratch.new_folder(texts.sparkSession, "level")
-        sampled = texts.mapInArrow(partial(_sample_suffixes, width=self.min_match), _ENTRIES)
-        written = write_parquet(sampled.sortWithinPartitions(*_SUFFIX_ORDER), folder)
-        new = Level(1, written.where("suffix IS NOT NULL"), folder)
+        levels, merged_away = self._merge_equal_levels()
+        batch = texts.select(F.col("key").cast("bigint"), text_or_empty().alias("text"))
+        sampled = batch.mapInArrow(partial(_sample_suffixes, width=self.min_match), _ENTRIES)
+        new = Level(1, self._write(sampled.sortWithinPartitions(*_SUFFIX_ORDER), "level"))
+        levels.append(new)
 
-        tagged = [level.entries.withColumn("is_new", F.lit(level is new)) for level in (*self.levels, new)]
+        tagged = [level.entries.withColumn("is_new", F.lit(level is new)) for level in levels]
         scanned = _merged(tagged).mapInArrow(_scan_neighbours, _MATCHES)
-        nearby = written.where("suffix IS NULL").select("key", "start", "stop", F.lit(True), F.lit(False))
-        self._matches.append(scratch.materialize(scanned.union(nearby), "matches"))
-        self._texts.append(texts)
-        self.levels.append(new)
-
-    def repeats(self) -> DataFrame:
-        """`key` and `spans` of every document with repeated bytes. Its spans may overlap and have no order."""
-        matches, span = reduce(DataFrame.union, self._matches), F.struct("start", "stop")
-        doubtful = matches.where("doubtful")
+        nearby = new.rows.where("suffix IS NULL").select("key", "start", "stop", F.lit(True), F.lit(False))
+        self._note_batch(levels, self._write(scanned.union(nearby), "matches"))
+        for level in merged_away:
+            if isinstance(level.folder, OwnFolder):
+                level.folder.remove()
+
+    def repeats(self, texts: DataFrame) -> DataFrame:
+        """`key` and `removed_spans` of every document with repeated bytes. Its spans may overlap and have no order.
+
+        `texts` has the `key` and `text` of all batches, from which the edges of the matches are settled.
+        """
+        matches = self.spark.read.schema(_MATCHES).parquet(*(folder.pattern for folder in self._matches))
+        doubtful, span = matches.where("doubtful"), F.struct("start", "stop")
         n_windows = doubtful.agg(F.sum(F.col("stop") - F.col("start") - self.min_match + 1)).first()[0] or 0
         stretches = doubtful.groupBy("key").agg(F.collect_list(span).alias("spans"))
-        to_check = sieve(reduce(DataFrame.union, self._texts), doubtful).join(stretches.hint("shuffle_hash"), "key")
+        texts = texts.select(F.col("key").cast("bigint"), "text")
+        to_check = sieve(texts, doubtful).join(stretches.hint("shuffle_hash"), "key")
         windows_of = partial(_windows_in_spans, width=self.min_match)
         checked = repeated_spans(to_check, windows_of, self.min_match, n_windows, spare_first=False)
         certain = matches.where("certain").select("key", span.alias("span"))
         found = certain.union(checked.select("key", F.explode("spans")))
-        return found.groupBy("key").agg(F.collect_list("span").alias("spans"))
-
-    def _merge_equal_levels(self) -> None:
-        """This waits for the next batch, since only that gains from it."""
-        while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
-            older, newer = self.levels[-2:]
-            folder = scratch.new_folder(older.entries.sparkSession, "level")
-            entries = write_parquet(_merged([older.entries, newer.entries]), folder)
-            self.levels[-2:] = [Level(older.batches + newer.batches, entries, folder)]
-            older.folder.remove()
-            newer.folder.remove()
+        return found.groupBy("key").agg(F.collect_list("span").alias("removed_spans"))
+
+    def obsolete_folders(self) -> list[str]:
+        """What failed batches left, and merged levels of earlier runs. They may be deleted while no job is running."""
+        latest = SuffixIndex(self.spark, self.folder, self.min_match)
+        in_use = {folder.path for folder in (*latest._matches, *(level.folder for level in latest.levels))}
+        return sorted({(self._tables / name).path for name in self._tables.names()} - in_use)
+
+    def _merge_equal_levels(self) -> tuple[list[Level], list[Level]]:
+        """The levels after merging, and those it replaces. This waits for the next batch, as only that gains."""
+        levels, merged_away = list(self.levels), []
+        while len(levels) > 1 and levels[-1].batches == levels[-2].batches:
+            older, newer = levels[-2:]
+            folder = self._write(_merged([older.entries, newer.entries]), "level")
+            levels[-2:] = [Level(older.batches + newer.batches, folder)]
+            merged_away += [older, newer]
+        return levels, merged_away
+
+    def _write(self, rows: DataFrame, purpose: str) -> OwnFolder:
+        folder = OwnFolder(self._tables, purpose)
+        rows.write.parquet(folder.path)
+        return folder
+
+    def _note_batch(self, levels: list[Level], matches: Location) -> None:
+        def name(folder: Location) -> str:
+            return folder.path.rpartition("/")[2]
+
+        listed = [(level.batches, name(level.folder)) for level in levels]
+        note = json.dumps({"min_match": self.min_match, "levels": listed, "matches": name(matches)})
+        try:
+            (self._notes / f"{self.batches:010d}.json").create_text(note)
+        except FileExistsError as taken:
+            raise WriteConflict(f"Another job added a batch in {self._notes.path}.") from taken
+        self.levels = levels
+        self._matches.append(matches)
 
 
 def _merged(arrays: list[DataFrame]) -> DataFrame:
