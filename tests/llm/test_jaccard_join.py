@@ -4,9 +4,9 @@ import pytest
 from tests.llm.brute_force import similarity_classes
 from tests.llm.corpora import by_id, documents, edited, overlapping_texts, prose, sample_texts
 from ticketmill.errors import Refused
-from ticketmill.llm import queries
+from ticketmill.llm import jaccard_join, queries
 from ticketmill.llm.chosen_path import ChosenPaths
-from ticketmill.llm.jaccard_join import Similarity, drop_similar, link_similar
+from ticketmill.llm.jaccard_join import Similarity, drop_similar, link_similar, nearby_blocks
 
 
 def test_hot_groups_chains_and_odd_texts_match_brute_force(spark):
@@ -22,6 +22,24 @@ def test_hot_groups_chains_and_odd_texts_match_brute_force(spark):
     assert {row.doc_id for row in drop_similar(docs, thorough).collect()} == {row["class_id"] for row in expected}
 
 
+def test_a_wide_group_of_revisions_and_a_flood_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_WIDE_RIM", 0)
+    words = prose("revisions", 2_100).split()
+    texts = [" ".join(words[start : start + 100]) for start in range(0, 2_000, 5)]
+    texts += [f"{texts[origin]} {number}" for origin in (0, 200) for number in range(80)] + [texts[0]]
+    linked = link_similar(documents(spark, texts), Similarity(recall=0.9999, bucket_limit=64))
+    assert by_id(linked, "class_id", "n_links") == similarity_classes(texts)
+
+
+def test_a_set_in_a_chain_meets_only_the_blocks_of_its_neighbours(spark):
+    blocked = spark.range(1_000).selectExpr("id AS key", "id div 500 AS root", "id % 100 AS block")
+    buckets = blocked.selectExpr("key", "explode(array(key, key + 1)) AS path", "false AS dense")
+    buckets = buckets.union(spark.sql("SELECT 7L, -1L, true"))
+    nearby = {key: sorted(blocks) for key, blocks in nearby_blocks(blocked, buckets).collect()}
+    assert nearby.keys() == set(range(1_000)) - {7}
+    assert (nearby[8], nearby[250], nearby[499]) == ([7, 8, 9], [49, 50, 51], [98, 99])
+
+
 def test_pairs_at_the_threshold_reach_the_recall_and_those_below_are_never_linked(spark):
     pairs, texts = 600, []
     for seed in range(2 * pairs):

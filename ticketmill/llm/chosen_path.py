@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import accumulate, count
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,17 @@ def minhashes(tokens: np.ndarray, bounds: np.ndarray, seed: int) -> dict[str, pa
     }
 
 
+class Candidates(NamedTuple):
+    """`edges` from a `key` to a lower `root` connect the sets that may be similar.
+
+    `buckets` has each `key` with every `path` at which its search ended, and whether that bucket is `dense`.
+    The others have at most `bucket_limit` members.
+    """
+
+    edges: DataFrame
+    buckets: DataFrame
+
+
 class ChosenPaths:
     """A search that finds a pair at the `threshold` with probability `recall`, and closer pairs more surely."""
 
@@ -55,17 +67,14 @@ class ChosenPaths:
         # A tenth of the misses allowed may come from sketches that happen to agree too little.
         self.min_agreement = sum(total <= (1 - recall) / 10 for total in accumulate(self._agreement_chances))
 
-    def candidate_edges(self, sets: DataFrame) -> DataFrame:
-        """Edges from a `key` to a lower `root` that connect the candidates among sets with `minhashes`.
-
-        A bucket yields one edge per member at most, never its pairs.
-        """
-        edges, runs, deepest = [], 0, _USUAL_DEPTH
+    def candidates(self, sets: DataFrame) -> Candidates:
+        """Search among sets with `minhashes`. A bucket yields one edge per member at most, never its pairs."""
+        parts, runs, deepest = [], 0, _USUAL_DEPTH
         while runs < (needed := self.runs_needed(deepest)):
             found, depth = self._descend(sets, range(runs, needed))
-            edges.append(found)
+            parts.append(found)
             runs, deepest = needed, max(deepest, depth)
-        return reduce(DataFrame.union, edges)
+        return Candidates(*(reduce(DataFrame.union, frames) for frames in zip(*parts)))
 
     def runs_needed(self, depth: int) -> int:
         """How many runs reach the recall if a pair has to stay together through `depth` splits."""
@@ -76,27 +85,30 @@ class ChosenPaths:
             found = 1 - (1 - agreement * found) ** sure_splits * (1 - extra_split * agreement * found)
         return next(runs for runs in count(1) if (1 - found) ** runs @ self._agreement_chances <= 1 - self.recall)
 
-    def _descend(self, sets: DataFrame, runs: range) -> tuple[DataFrame, int]:
-        """Make some runs side by side, until every bucket is small or dense. Returns the edges and the depth."""
+    def _descend(self, sets: DataFrame, runs: range) -> tuple[Candidates, int]:
+        """Make some runs side by side, until every bucket is small or dense. Returns their finds and the depth."""
         origins = F.array(*(random_key(self.seed, "run", F.lit(run)) for run in runs))
         frontier, splits, depth = sets.withColumn("paths", origins), 1, 0
         is_crowded = F.col("group_size") > self.bucket_limit
-        small, edges = [], []
+        small, edges, ends = [], [], []
         while True:
             members, depth = self._split(frontier, splits, sets), depth + splits
             small.append(members.where(~is_crowded))
+            ends.append(small[-1].select("key", "path", F.lit(False).alias("dense")))
             crowded = members.where(is_crowded)
             if crowded.isEmpty():
                 break
             dense = materialize(self._dense_paths(crowded), "dense")
-            stars = crowded.join(dense, "path").where("key != lowest")
-            edges.append(stars.select("key", F.col("lowest").alias("root")))
+            stars = crowded.join(dense, "path")
+            edges.append(stars.where("key != lowest").select("key", F.col("lowest").alias("root")))
+            ends.append(stars.select("key", "path", F.lit(True).alias("dense")))
             frontier = crowded.join(dense, "path", "left_anti").withColumn("paths", F.array("path"))
             splits = _SPLITS_PER_PASS
         compare = partial(_link_similar, min_agreement=self.min_agreement)
         compared = _buckets(reduce(DataFrame.union, small)).mapInArrow(compare, "key bigint, root bigint")
         # A repeated task may connect the same sets by other edges, so they are written down before any shuffle.
-        return reduce(DataFrame.union, edges, materialize(compared, "compared")), depth
+        connections = reduce(DataFrame.union, edges, materialize(compared, "compared"))
+        return Candidates(connections, reduce(DataFrame.union, ends)), depth
 
     def _split(self, frontier: DataFrame, times: int, sets: DataFrame) -> DataFrame:
         """The members of the buckets that lie so many splits below the frontier's `paths`. A lone set drops out."""

@@ -7,6 +7,10 @@ counts and spanning edges leave a tile, so no step has a row for every pair.
 A large group is first compared with one pivot. The members close to it form a core whose pairs are all linked,
 by the triangle inequality of the Jaccard distance. Only pairs with a member of the rim are left to compare, so
 a flood of close copies costs time in proportion to its size.
+
+A group with a wide rim may be a long chain, such as the revisions of a page, in which each set resembles only a
+few others. There a set goes only to the tiles in which it meets a set from one of its own buckets, so a chain
+too costs time in proportion to its length.
 """
 
 from dataclasses import dataclass
@@ -15,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.errors import Refused
@@ -36,6 +40,9 @@ _SMALL_BLOCK = 2**16
 _LARGE_BLOCK = 2**19
 _ENOUGH_BLOCKS = 32
 
+# Up to this load of the rim, filling all tiles costs less than finding out which are needed.
+_WIDE_RIM = _ENOUGH_BLOCKS * _SMALL_BLOCK
+
 _SHINGLES_PER_PRODUCT = 2048
 
 
@@ -100,8 +107,9 @@ def _classes(corpus: Corpus, similarity: Similarity, core_similarity: Fraction)
         sets = copies.where("key = lowest").drop("lowest").withColumnRenamed("group_size", "weight")
 
         search = ChosenPaths(similarity.threshold, similarity.recall, similarity.bucket_limit, similarity.seed)
-        groups = _groups(component_roots(search.candidate_edges(sets)), sets)
-        tiles = materialize(_verify(groups, corpus, similarity, core_similarity), "tiles")
+        edges, buckets = search.candidates(sets)
+        groups = _groups(component_roots(edges), sets)
+        tiles = materialize(_verify(groups, buckets, corpus, similarity, core_similarity), "tiles")
         roots = component_roots(tiles.where("key != root"))
         linked = tiles.groupBy("key").agg(F.sum("links").alias("links")).join(roots, "key", "left")
         linked = materialize(linked.withColumnRenamed("key", "lowest"), "linked")
@@ -123,7 +131,9 @@ def _groups(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     return materialize(totals.select(*loaded.columns, "total", F.col("lowest.key").alias("pivot")), "groups")
 
 
-def _verify(groups: DataFrame, corpus: Corpus, similarity: Similarity, core_similarity: Fraction) -> DataFrame:
+def _verify(
+    groups: DataFrame, buckets: DataFrame, corpus: Corpus, similarity: Similarity, core_similarity: Fraction
+) -> DataFrame:
     """Rows that give a set some of its `links` to other documents, and a `root` that it is connected to."""
     compare = partial(_compare_groups, corpus=corpus, width=similarity.shingle_words)
     large = groups.where(F.col("total") > 2 * _SMALL_BLOCK)
@@ -143,11 +153,18 @@ def _verify(groups: DataFrame, corpus: Corpus, similarity: Similarity, core_simi
     )
     marked = materialize(marked, "cores")
     within_core = marked.where(in_core).select("key", "lowest", F.col("core_weight") - F.col("weight"))
-    return compare(marked, similarity.least).union(within_core)
+    wide = marked.where(F.col("rim") > _WIDE_RIM)
+    of_wide_groups = None if wide.isEmpty() else buckets.join(wide, "key", "left_semi")
+    return compare(marked, similarity.least, buckets=of_wide_groups).union(within_core)
 
 
-def _compare_groups(groups: DataFrame, least: Fraction, corpus: Corpus, width: int) -> DataFrame:
-    """Compare each set that isn't `in_core` with its whole group. Those sets' load is `rim`, and their blocks lead."""
+def _compare_groups(
+    groups: DataFrame, least: Fraction, corpus: Corpus, width: int, buckets: DataFrame | None = None
+) -> DataFrame:
+    """Compare each set that isn't `in_core` with its group. Those sets' load is `rim`, and their blocks lead.
+
+    A set that is listed in `buckets` meets only its `nearby_blocks`. A pair has one tile, so it is counted once.
+    """
 
     def blocks_for(load: Column) -> Column:
         return F.greatest(F.least(F.ceil(load / _SMALL_BLOCK), F.lit(_ENOUGH_BLOCKS)), F.ceil(load / _LARGE_BLOCK))
@@ -161,8 +178,12 @@ def _compare_groups(groups: DataFrame, least: Fraction, corpus: Corpus, width: i
     open_groups = groups.where("rim > 0")
     layout = [block.alias("block"), (rim + core).alias("blocks"), partners.alias("partners")]
     blocked = open_groups.select("key", "root", "weight", *layout)
+    others = F.sequence(F.lit(0), F.col("partners") - 1)
+    if buckets is not None:
+        blocked = blocked.join(nearby_blocks(blocked, buckets), "key", "left")
+        others = F.coalesce(F.filter("nearby", lambda other: other < F.col("partners")), others)
     texts = sieve(corpus.texts, open_groups).join(blocked.hint("shuffle_hash"), "key")
-    dealt = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    dealt = texts.withColumn("other", F.explode(others)).drop("nearby")
 
     # A group's tiles are numbered without gaps and go to tasks in turn. Hashing would heap them up by chance.
     first, second = F.least("block", "other"), F.greatest("block", "other")
@@ -173,6 +194,17 @@ def _compare_groups(groups: DataFrame, least: Fraction, corpus: Corpus, width: i
     return spread.groupBy("task", "root", "tile").applyInArrow(compare, "key bigint, root bigint, links bigint")
 
 
+def nearby_blocks(blocked: DataFrame, buckets: DataFrame) -> DataFrame:
+    """For each `key`, the blocks `nearby`: those of the sets that have its `root` and share a bucket with it.
+
+    A member of a dense bucket, whose size has no bound, gets no row and has to meet all blocks.
+    """
+    in_bucket = F.collect_set("block").over(Window.partitionBy("path", "root"))
+    placed = buckets.where("NOT dense").join(blocked, "key").select("key", in_bucket.alias("in_bucket"))
+    nearby = placed.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("in_bucket"))).alias("nearby"))
+    return nearby.join(buckets.where("dense"), "key", "left_anti")
+
+
 def _compare_tile(tile: pa.Table, least: Fraction, width: int) -> pa.Table:
     """All pairs within one block, or all pairs across two."""
     tile = tile.sort_by("key")
