@@ -4,7 +4,9 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 the documents' own columns. A null or empty text is too short and goes in the first stage; rows delivered twice
 become one in the second; a null id, language or source stops nothing; and an empty table stays empty.
 
-    spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder> [--work <shared folder>]
+
+With `--work`, every stage's result is kept there, and the same command goes on where a failed run stopped.
 """
 
 import argparse
@@ -19,8 +21,9 @@ from ticketmill.llm.jaccard_join import drop_similar
 from ticketmill.llm.mixing import mixed_documents
 from ticketmill.llm.quality_rules import drop_low_quality
 from ticketmill.llm.queries import read_table
+from ticketmill.llm.stages import resume_stages
 from ticketmill.session import session_builder
-from ticketmill.sources.files import write_parquet
+from ticketmill.sources.files import Location, write_parquet
 from ticketmill.sources.scratch import new_folder
 
 
@@ -78,8 +81,15 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
     parser.add_argument("folder", help="a folder with documents.parquet")
     parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    parser.add_argument("--work", help="a shared folder that keeps the finished stages for a later run")
     args = parser.parse_args()
-    run(session_builder("corpus").getOrCreate(), args.folder).write.parquet(args.output)
+    spark = session_builder("corpus").getOrCreate()
+    # Both are needed only at the very end, which is too late to find out that they won't do.
+    presets.word_codec(spark)
+    if Location(spark, args.output).exists():
+        parser.error(f"{args.output} exists already")
+    tokenized = resume_stages(spark, STAGES, args.folder, args.work) if args.work else run(spark, args.folder)
+    tokenized.write.parquet(args.output)
 
 
 if __name__ == "__main__":
