@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, frame, prose
+from ticketmill.errors import Refused
 from ticketmill.llm import queries
 from ticketmill.llm.chain import Chain
 from ticketmill.llm.labelled import Sample, SampleBound, draw_sample, is_held_out, known_labels
-from ticketmill.llm.quality_classifier import fit_line_model
+from ticketmill.llm.model_files import load_model, save_model
+from ticketmill.llm.quality_classifier import LineModel, fit_line_model
 from ticketmill.llm.texts import Texts
-from ticketmill.llm.toxicity import calibrate, fit_network
+from ticketmill.llm.toxicity import Network, calibrate, fit_network, flag_by_language, score_toxicity
 
 
 def as_texts(texts: list[str | None]) -> Texts:
@@ -117,3 +119,24 @@ def test_a_document_is_as_good_as_its_lines_by_length():
     assert judged["score"][1] > 0.9
     assert judged["score"][2:5].tolist() == [0, 0, 0]
     assert np.all((judged["score"] >= 0) & (judged["score"] <= 1))
+
+
+def test_saved_models_judge_a_later_batch_alike(spark, tmp_path):
+    # "grobnak" is an insult made up for the test.
+    labels = [int(seed % 4 == 0) for seed in range(200)]
+    sample = as_sample([prose(seed, 40) + " grobnak" * label for seed, label in enumerate(labels)], labels)
+    network, lines, later = fit_network(sample, seed=0), fit_line_model(sample), as_texts([*ODD_TEXTS, "grobnak"])
+    save_model(spark, network, f"{tmp_path}/network")
+    save_model(spark, lines, f"{tmp_path}/lines")
+
+    loaded = load_model(spark, Network, f"{tmp_path}/network")
+    assert np.array_equal(loaded.score(later), network.score(later))
+    judged = load_model(spark, LineModel, f"{tmp_path}/lines").judge(later)
+    assert np.array_equal(judged["score"], lines.judge(later)["score"])
+    with pytest.raises(Refused, match="no Network"):
+        load_model(spark, Network, f"{tmp_path}/lines")
+
+    batch = frame(spark, [(0, "grobnak", "en"), (1, "grobnak", "de"), (2, None, "en"), (3, None, None)])
+    thresholds = spark.sql("VALUES ('de', 1.1D), (NULL, 0D) AS calibrated(lang, threshold)")
+    flagged = flag_by_language(score_toxicity(batch.withColumn("threshold", F.lit("own")), loaded), thresholds)
+    assert [row["flagged"] for row in by_id(flagged, "flagged")] == [True, False, False, True]

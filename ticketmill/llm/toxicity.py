@@ -65,7 +65,15 @@ def detect_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sam
     scores = materialize(scored.select("doc_id", F.col("lang").cast("string"), "score"), "toxicity")
 
     fitted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"doc_id": sample.doc_ids})))
-    thresholds = calibrate(scores.join(known.join(fitted, "doc_id", "left_anti"), "doc_id"))
+    return flag_by_language(scores, calibrate(scores.join(known.join(fitted, "doc_id", "left_anti"), "doc_id")))
+
+
+def flag_by_language(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Each row's `doc_id`, `lang` and `score`, with its `threshold` from `calibrate` and whether it is `flagged`.
+
+    Null is a language of its own, and a language without a threshold gets `DEFAULT_THRESHOLD`.
+    """
+    scores = scored.select("doc_id", "lang", "score")
     thresholds = materialize(thresholds.withColumnRenamed("lang", "calibrated"), "thresholds")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scores.join(thresholds, F.col("lang").eqNullSafe(F.col("calibrated")), "left").select(
