@@ -215,7 +215,7 @@ class Transaction:
         return len(self.paths_of(table)) <= few and len(self.read(table).inputFiles()) <= few
 
     def _files_holding(self, table: Table, find: Transform) -> list[str]:
-        located = table.read(self.store.spark, self.paths_of(table), F.col("_metadata.file_path").alias("_file"))
+        located = table.read(self.store.spark, self.paths_of(table), "_metadata.file_path AS _file")
         return sorted(canonical_uri(row[0]) for row in find(located).select("_file").distinct().collect())
 
     def _swap(self, table: Table, old_paths: Sequence[str], rows: DataFrame) -> DataFrame:

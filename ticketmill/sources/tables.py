@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.sources.files import Location, uri_pattern
@@ -53,8 +53,8 @@ class Table:
         ordered = named.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else named
         ordered.write.partitionBy(*self.partition_by).parquet(folder.path)
 
-    def read(self, spark: SparkSession, uris: Sequence[str], *extra: Column) -> DataFrame:
-        """The rows in these files and folders, be they written by `write` or plain Parquet."""
+    def read(self, spark: SparkSession, uris: Sequence[str], *extra: str) -> DataFrame:
+        """The rows in these files and folders, be they written by `write` or plain Parquet, and `extra` expressions."""
 
         def base_of(uri: str) -> str:
             return uri.rpartition(f"/{_PARTITIONED_WRITE}")[0] if self.partition_by else ""
@@ -62,9 +62,9 @@ class Table:
         parts = []
         for base, group in groupby(sorted(uris, key=base_of), base_of):
             reader = spark.read.option("basePath", unquote(base)) if base else spark.read
-            rows = reader.schema(self.schema).parquet(*map(uri_pattern, group)).select(*self.columns, *extra)
-            values = {name: F.url_decode(F.substr(name, F.lit(2))) for name in self.partition_by if base}
-            parts.append(rows.withColumns(values))
+            decoded = {name: f"url_decode(substr(`{name}`, 2)) AS `{name}`" for name in self.partition_by if base}
+            values = (decoded.get(name, f"`{name}`") for name in self.columns)
+            parts.append(reader.schema(self.schema).parquet(*map(uri_pattern, group)).selectExpr(*values, *extra))
         return reduce(DataFrame.union, parts) if parts else self.empty(spark)
 
 
