@@ -87,3 +87,18 @@ def test_query_on_sample_data(spark, small):
     for row in expected:
         row.update(n_spans=len(row["removed_spans"]), kept_sha256=digest(row.pop("kept_bytes")))
     assert by_id(queries.suffix_array_dedup(spark, small), *expected[0]) == expected
+
+
+def test_query_measures_a_shared_passage_in_bytes_not_words(spark, tmp_path):
+    # Made up for the test: 80 words in 399 bytes, and 40 words in 400 bytes that are only 280 characters.
+    too_short = " ".join(f"w{number:03d}" for number in range(80))
+    long_enough = "".join(f"éßé{number:03d} " for number in range(40))
+    texts = [f"<{too_short}>", f"[{too_short}]", f"<{long_enough}>", f"[{long_enough}]"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        {"n_bytes": 401, "n_removed": 0, "n_spans": 0, "kept_sha256": digest(texts[0])},
+        {"n_bytes": 401, "n_removed": 0, "n_spans": 0, "kept_sha256": digest(texts[1])},
+        {"n_bytes": 402, "n_removed": 400, "n_spans": 1, "kept_sha256": digest("<>")},
+        {"n_bytes": 402, "n_removed": 400, "n_spans": 1, "kept_sha256": digest("[]")},
+    ]
+    assert by_id(queries.suffix_array_dedup(spark, str(tmp_path)), *expected[0]) == expected
