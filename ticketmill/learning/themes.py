@@ -23,8 +23,9 @@ _MAX_WORD_SHARE = 0.4
 def misrouted_tickets(results: DataFrame, tickets: DataFrame) -> DataFrame:
     """The tickets on which most experiments are wrong, with the label they are usually `mistaken_for`."""
     wrong_label = F.when(~F.col("correct"), casefold("pred_category"))
+    # The tasks that join also sort the ticket texts. Picking the answers there too would raise their memory.
     verdicts = (
-        latest_scored(results, tickets)
+        latest_scored(results, tickets, one_shuffle=False)
         .groupBy(F.col("ticket_id").alias("id"), wrong_label.alias("label"))
         .agg(F.count("*").alias("answers"), F.count_if(~F.col("correct")).alias("errors"))
         .groupBy("id")
