@@ -15,7 +15,7 @@ from ticketmill.vocabulary import CATEGORIES, PRIORITIES, VARIANTS
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
-TABLES_READ = {"escalation_threshold_sweep": 2}
+TABLES_READ = {"escalation_threshold_sweep": 2, "priority_errors": 2}
 
 TICKET_IDS = range(1_000)
 

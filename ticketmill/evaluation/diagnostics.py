priority_errors: shuffle priority levels once, by ticket

Symptom: The query shuffled nearly twice the size of its input tables.
Evidence: On 1.02 million results it wrote and read 52.1 MB: 26 MB of priority labels by run key to pick the latest answers, then 24 MB for the same rows by ticket to join them.
Fix: Results cross the network once, as priority levels partitioned by ticket, which serves both picking and joining; hot tickets lose their superseded results first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 173 -> 199 s, shuffle 0.53 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.18 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 143 -> 70 MB; at 6 GB of input CPU 482 -> 404 s, shuffle 3.20 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.09 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 196 -> 197 s, shuffle 0.45 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.18 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 143 -> 69 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.evaluation.scoring import latest_answers, latest_scored, ticket_columns
+from ticketmill.evaluation.scoring import by_ticket, latest_answers, latest_scored, ticket_columns
 from ticketmill.functions.columns import commonest, lookup, or_zero, share, sum_if
 from ticketmill.functions.dates import utc_monday
 from ticketmill.functions.text import casefold, same_label, strip
@@ -46,10 +46,11 @@ def priority_level(label: str) -> Column:
 def priority_errors(results: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per experiment and true priority, how many answers were right, too low, too high or unreadable."""
     rated = tickets.where(priority_level("true_priority").isNotNull())
-    answers = latest_answers(results, "pred_priority").join(ticket_columns(rated), "ticket_id")
+    levels = results.withColumn("pred_level", priority_level("pred_priority"))
+    answers = latest_answers(by_ticket(levels), "pred_level").join(ticket_columns(rated), "ticket_id")
     error = F.col("error")
     return (
-        answers.withColumn("error", priority_level("pred_priority") - priority_level("true_priority"))
+        answers.withColumn("error", F.col("pred_level") - priority_level("true_priority"))
         .groupBy(*EXPERIMENT, casefold("true_priority").alias("true_priority"))
         .agg(
             F.count("*").alias("results"),
