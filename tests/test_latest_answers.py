@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import frame, read_rows, result, ticket, tuples, write_snapshot
 from tests.sql_check import assert_matches_sql
+from ticketmill.evaluation.panel import ballots, distinct_ballots, two_vote_ballots
 from ticketmill.evaluation.scoring import by_ticket, latest_answers
 from ticketmill.queries import analysis, analysis_sql
 from ticketmill.sizing import partition_evenly
@@ -15,7 +16,7 @@ from ticketmill.vocabulary import CATEGORIES, PRIORITIES, VARIANTS
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
-TABLES_READ = {"escalation_threshold_sweep": 2, "priority_errors": 2}
+TABLES_READ = {"escalation_threshold_sweep": 2, "priority_errors": 2, "experiment_agreement": 1}
 
 TICKET_IDS = range(1_000)
 
@@ -69,13 +70,18 @@ def test_hot_tickets_cause_no_read_of_texts_or_drafts(spark, odd, name):
 
 
 @pytest.mark.parametrize("name", TABLES_READ)
-def test_query_matches_its_sql_on_hot_tickets_nulls_and_repeated_ids(spark, odd, tmp_path, name):
-    """A result that is stored twice counts once. The SQL takes ids to be unique, so it gets one copy."""
-    twice = 2 * read_rows(odd, "triage_results")
-    folder = write_snapshot(tmp_path, tickets=read_rows(odd, "tickets"), triage_results=twice)
-    rows = getattr(analysis, name)(spark, folder).toArrow()
+def test_query_matches_its_sql_on_hot_tickets_nulls_and_repeated_ids(spark, odd, tmp_path_factory, name):
+    """A result stored twice counts once, and all null ticket ids count as one missing ticket.
+
+    The SQL expects neither, so it gets one copy of each result and the id of a missing ticket for null.
+    """
+    tickets, results = read_rows(odd, "tickets"), read_rows(odd, "triage_results")
+    filled = [row | {"ticket_id": -2} if row["ticket_id"] is None else row for row in results]
+    twice = write_snapshot(tmp_path_factory.mktemp("twice"), tickets=tickets, triage_results=2 * results)
+    plain = write_snapshot(tmp_path_factory.mktemp("plain"), tickets=tickets, triage_results=filled)
+    rows = getattr(analysis, name)(spark, twice).toArrow()
     assert rows.num_rows > 0
-    assert_matches_sql(rows, getattr(analysis_sql, name.upper()), odd)
+    assert_matches_sql(rows, getattr(analysis_sql, name.upper()), plain)
 
 
 @pytest.mark.parametrize("hot", [[], [1], [None], [1, None]])
@@ -103,3 +109,16 @@ def test_partitions_grow_with_the_rows(spark):
         for rows in (2_000_000, 4_000_000)
     ]
     assert counts[1] == 2 * counts[0]
+
+
+def test_ballots_keep_a_partitioning_by_ticket_of_any_size(spark):
+    votes = spark.range(10).withColumn("ticket_id", F.col("id") % 3).repartition(13, "ticket_id")
+    assert ballots(votes, F.col("id")).rdd.getNumPartitions() == 13
+
+
+def test_pairs_of_votes_collapse_where_all_whole_ballots_differ(spark):
+    """Eight experiments give two labels in all 256 possible ways."""
+    votes = spark.range(256 * 8).selectExpr("id div 8 AS ticket_id", "int(id % 8) AS experiment")
+    per_ticket = ballots(votes, F.struct("experiment", F.getbit("ticket_id", "experiment").alias("label")))
+    assert distinct_ballots(per_ticket).count() == 256
+    assert tuples(distinct_ballots(two_vote_ballots(per_ticket)), "tickets") == 28 * 4 * [(64,)]
